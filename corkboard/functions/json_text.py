@@ -25,7 +25,7 @@ _LINE = (
 _BREAK_AT_BRACKET = r"\n(?:(?<=[\[{]\n)|(?= [\]}]))"
 
 
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]
 
@@ -53,7 +53,7 @@ def parse_strictly(text: Column, value_type: DataType) -> Column:
         sealed = F.map_keys(parsed[_SEAL]) == F.lit(["value", _SEAL])
         return F.when(parsed["error"].isNull() & sealed, F.array(parsed[_SEAL]["value"]))
 
-    return _bind(F.from_json(framed, schema, _STRICT), unframe)
+    return bind(F.from_json(framed, schema, _STRICT), unframe)
 
 
 def is_json(text: Column) -> Column:

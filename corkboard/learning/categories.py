@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from corkboard.functions.text import as_label, distinct_words
 from corkboard.learning.holdout import is_held_out
 from corkboard.operators.cleaning import cleaned
+from corkboard.operators.costly_columns import on_all_cores
 
 
 def predict_categories(
@@ -19,7 +20,7 @@ def predict_categories(
     aggregation trains. It is sent to every executor, so its size is fixed at ``model_weights``
     numbers, shared among the ``max_labels`` commonest labels.
     """
-    rows = pins.where(F.col("unique_id").isNotNull()).select(
+    rows = on_all_cores(pins).where(F.col("unique_id").isNotNull()).select(
         "index",
         "unique_id",
         as_label(F.col("category")).alias("label"),

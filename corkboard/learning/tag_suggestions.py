@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from corkboard.functions.text import as_label, distinct_words, split_tags
 from corkboard.learning.holdout import is_held_out
 from corkboard.operators.cleaning import cleaned
+from corkboard.operators.costly_columns import on_all_cores
 from corkboard.operators.joins import join_hot_keys
 from corkboard.operators.ordering import top_per_group
 from corkboard.workspace import materialize
@@ -21,7 +22,7 @@ def suggest(pins: DataFrame, places: int = 3) -> DataFrame:
     description is also used as a tag; the other is how often a category's pins carry the tag.
     Both are counted in linear time. The commonest tags of all fill any places left.
     """
-    rows = pins.where(F.col("unique_id").isNotNull()).select(
+    rows = on_all_cores(pins).where(F.col("unique_id").isNotNull()).select(
         "unique_id",
         is_held_out().alias("held_out"),
         F.coalesce(as_label(F.col("category")), F.lit("")).alias("subject"),

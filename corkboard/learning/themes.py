@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from corkboard.functions.text import as_label, distinct_words
 from corkboard.operators.cleaning import cleaned
+from corkboard.operators.costly_columns import on_all_cores
 from corkboard.operators.joins import join_hot_keys
 from corkboard.operators.ordering import top_per_group
 from corkboard.workspace import materialize
@@ -41,7 +42,7 @@ def discover_themes(pins: DataFrame, vocabulary: int = 100, typical_words: int =
     """
     words = distinct_words(cleaned("title"), cleaned("description"), cleaned("tag_list"))
     subject = F.coalesce(as_label(F.col("category")), F.lit("")).alias("subject")
-    named = pins.where(F.col("unique_id").isNotNull())
+    named = on_all_cores(pins).where(F.col("unique_id").isNotNull())
     texts = materialize(named.select("unique_id", subject, words.alias("words")))
     uses = texts.select("unique_id", "subject", F.explode("words").alias("word"))
     chosen = materialize(_distinctive_words(uses, vocabulary))
@@ -141,4 +142,8 @@ def split_by_modularity(links: np.ndarray) -> list[np.ndarray]:
             pending += [members[side], members[~side]]
         else:
             groups.append(members)
+    # An early split can cut through a group that a later one finds, so let each node move once.
+    linked = np.flatnonzero(degrees)
+    choice = np.argmax([surplus[np.ix_(linked, members)].sum(axis=1) for members in groups], axis=0)
+    groups = [linked[choice == number] for number in np.unique(choice)]
     return sorted(groups, key=lambda members: (-degrees[members].sum(), members[0]))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.functions.numbers import quotient_up
+from corkboard.operators.joins import join_hot_keys
 from corkboard.workspace import materialize
 
 SHORT_LIMIT = 256
@@ -29,19 +30,28 @@ class Baskets:
     short_limit: int
 
     @classmethod
-    def of(cls, rows: DataFrame, basket: str, item: str, short_limit: int = SHORT_LIMIT) -> "Baskets":
-        """Group distinct, non-null (``basket``, ``item``) rows. Sizes are counted first, so that
-        no array grows past the limit.
+    def of(cls, rows: DataFrame, short_limit: int = SHORT_LIMIT) -> "Baskets":
+        """Unite the item arrays (second column) of the rows of each basket (first column).
+
+        The items are counted first, so that no basket is collected past the limit.
         """
-        members = materialize(rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")))
-        sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-        oversized = sizes.where(F.col("size") > short_limit)
+        rows = rows.toDF("basket", "items")
+        loads = rows.groupBy("basket").agg(F.sum(F.size("items")).alias("load"))
+        heavy = materialize(loads.where(F.col("load") > short_limit))
+        # Empty arrays add no load, so they must not be collected either.
+        filled = F.when(F.size("items") > 0, F.col("items"))
+        united = F.sort_array(F.array_distinct(F.flatten(F.collect_list(filled))))
         long = None
-        if not oversized.isEmpty():
-            oversized = materialize(oversized)
-            long = materialize(members.join(oversized, "basket"))
-            members = members.join(oversized, "basket", "left_anti")
-        short = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+        if not heavy.isEmpty():
+            listed = rows.join(heavy, "basket").select("basket", F.explode("items").alias("item"))
+            members = materialize(listed.distinct())
+            sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+            members = materialize(join_hot_keys(members, sizes, "basket"))
+            is_long = F.col("size") > short_limit
+            only_repeated = members.where(~is_long).select("basket", F.array("item"))
+            rows = rows.join(heavy, "basket", "left_anti").union(only_repeated)
+            long = None if members.where(is_long).isEmpty() else members.where(is_long)
+        short = rows.groupBy("basket").agg(united.alias("items")).where(F.size("items") > 0)
         return cls(materialize(short), long, short_limit)
 
     def count(self) -> int:

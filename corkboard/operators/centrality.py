@@ -6,6 +6,7 @@ hands that back to them, which has the same solution as linking all its pairs.
 """
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,95 +15,128 @@ from corkboard.operators.baskets import Baskets, neighbour_counts
 from corkboard.operators.joins import join_hot_keys
 from corkboard.workspace import materialize
 
+# A node's state is three numbers, so this many make a broadcast of about 100 MB.
+BROADCAST_NODES = 2_000_000
 _STEPS_PER_CHECK = 5
-_BROADCAST_BYTES = 32 << 20
-_BYTES_PER_ROW = 48
-# Items and relays share one key column and are told apart by its first letter.
-_ITEM, _RELAY = "i", "r"
 
 
-def rank_items(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
+def rank_items(
+    baskets: Baskets,
+    damping: float = 0.85,
+    tolerance: float = 0.01,
+    broadcast_nodes: int = BROADCAST_NODES,
+) -> DataFrame:
     """One row (item, neighbours, score) per item that has a neighbour.
 
-    It iterates until the last change bounds every score's relative error by ``tolerance``.
+    It iterates until the residual proves every score's relative error to be within ``tolerance``.
     """
-    if not (0 < damping < 1 and tolerance > 0):
-        raise ValueError("damping must lie between 0 and 1, and tolerance must be positive")
-    links = materialize(_links(baskets, damping))
+    if not (0 < damping < 1 and 0 < tolerance < 1):
+        raise ValueError("damping and tolerance must lie between 0 and 1")
+    pairs = materialize(baskets.short_pairs())
+    pairs = pairs.union(pairs.select("b", "a", "shared"))
+    links = _links(pairs, baskets.long, damping)
     nodes = materialize(
-        links.groupBy(F.col("target").alias("node")).agg(
-            *(F.sum(name).alias(name) for name in ("weight", "pull", "mass"))
-        )
+        links.groupBy(F.col("target").alias("node"))
+        .agg(*(F.sum(name).alias(name) for name in ("weight", "pull", "mass")))
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    is_item = F.col("node").startswith(_ITEM)
-    items, size = nodes.agg(F.count_if(is_item), F.sum(F.octet_length("node") + _BYTES_PER_ROW)).first()
-    even_score = 1 / max(items, 1)
-    base = F.when(is_item, (1 - damping) * even_score).otherwise(0.0)
-
-    def advance(shares: DataFrame) -> DataFrame:
-        if size <= _BROADCAST_BYTES:
-            flows = links.join(F.broadcast(shares), "node")
-        else:
-            flows = join_hot_keys(links, shares, "node")
-        return (
-            flows.groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("pull") * F.col("share")).alias("inflow"), F.sum("mass").alias("mass"))
-            .select("node", ((base + F.col("inflow")) / F.col("mass")).alias("share"))
-        )
-
-    state = nodes.select("node", (even_score / F.col("mass")).alias("share"))
-    settled = items == 0
+    is_item = ~F.col("node.is_relay")
+    node_count, item_count, total_weight = nodes.agg(
+        F.count("*"), F.count_if(is_item), F.sum(F.when(is_item, F.col("weight")))
+    ).first()
+    base = F.when(is_item, (1 - damping) / max(item_count, 1)).otherwise(0) / F.col("mass")
+    terms = materialize(_terms(links, nodes.withColumn("base", base)))
+
+    momenta = _chebyshev_momenta(damping if baskets.long is None else math.sqrt(damping))
+    least_share = damping / (total_weight or 1)
+    state = nodes.select("id", (base + least_share).alias("share"))
+    state = state.withColumns({"previous": F.col("share"), "estimate": F.col("share")})
+    settled = item_count == 0
     while not settled:
-        shares = state.select("node", "share")
-        for _ in range(_STEPS_PER_CHECK - 1):
-            shares = advance(shares)
-        state = materialize(advance(shares).join(shares.toDF("node", "previous"), "node"))
-        settled = _is_settled(state.join(nodes, "node"), is_item, base, tolerance)
-
-    direct = links.where(is_item & F.col("target").startswith(_ITEM))
-    counts = neighbour_counts(baskets, direct.select(_item("node", "a"), _item("target", "b")))
-    scores = state.where(is_item).join(nodes, "node")
-    score = F.col("share") * F.col("weight")
-    return counts.join(scores.select(_item("node", "item"), score.alias("score")), "item")
-
-
-def _links(baskets: Baskets, damping: float) -> DataFrame:
-    """Directed links, such that share = (base + sum(pull * sender's share)) / sum(mass)."""
-
-    def key(kind: str, column: str) -> Column:
-        return F.concat(F.lit(kind), F.col(column))
-
-    def link(node: Column, target: Column, weight: Column, pull: Column, mass: Column) -> Column:
-        return F.struct(
-            node.alias("node"),
-            target.alias("target"),
-            weight.cast("double").alias("weight"),
-            pull.cast("double").alias("pull"),
-            mass.cast("double").alias("mass"),
-        )
-
-    a, b, shared = key(_ITEM, "a"), key(_ITEM, "b"), F.col("shared")
-    terms = (shared, shared * damping, shared)
-    links = baskets.short_pairs().select(F.inline(F.array(link(a, b, *terms), link(b, a, *terms))))
-    if baskets.long is None:
+        for _ in range(_STEPS_PER_CHECK):
+            state = _advance(terms, state, next(momenta), node_count <= broadcast_nodes)
+        state = materialize(state)
+        settled, least_share = _check(state, least_share, tolerance)
+
+    score = F.col("estimate") * F.col("weight")
+    scores = state.join(nodes.where(is_item), "id").select("node.name", score).toDF("item", "score")
+    return neighbour_counts(baskets, pairs).join(scores, "item")
+
+
+def _chebyshev_momenta(radius: float) -> Iterator[float]:
+    """The best momentum for each step, given real eigenvalues of at most ``radius``.
+
+    They are real because links are symmetric. This takes about a third of the plain steps.
+    """
+    yield 1.0
+    momentum = 2.0
+    while True:
+        momentum = 1 / (1 - momentum * radius**2 / 4)
+        yield momentum
+
+
+def _links(pairs: DataFrame, long: DataFrame | None, damping: float) -> DataFrame:
+    """Directed links, such that share = base + sum(pull * the source's share) / sum(mass)."""
+
+    def node(name: str, is_relay: bool = False) -> Column:
+        return F.struct(F.col(name).alias("name"), F.lit(is_relay).alias("is_relay"))
+
+    shared, size = F.col("shared"), F.col("size")
+    links = pairs.select(node("a"), node("b"), shared, shared * damping, shared)
+    links = links.toDF("source", "target", "weight", "pull", "mass")
+    if long is None:
         return links
     # Each of the two hops damps by the square root. The average includes the item's own share,
     # which the extra mass of ``damping`` cancels.
-    item, relay, size, hop = key(_ITEM, "item"), key(_RELAY, "basket"), F.col("size"), math.sqrt(damping)
-    there = link(item, relay, F.lit(1), F.lit(hop), F.lit(1))
-    back = link(relay, item, size - 1, size * hop, size - 1 + damping)
-    return links.union(baskets.long.select(F.inline(F.array(there, back))))
+    item, relay, hop = node("item"), node("basket", is_relay=True), math.sqrt(damping)
+    there = long.select(item, relay, F.lit(1), F.lit(hop), F.lit(1))
+    back = long.select(relay, item, size - 1, size * hop, size - 1 + damping)
+    return links.union(there).union(back)
+
+
+def _terms(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The links as (id, target, factor), plus a loop per node that carries its constants."""
+    sources = nodes.select(F.col("node").alias("source"), "id")
+    targets = nodes.select("node", "id", "mass").toDF("target", "target_id", "total_mass")
+    factor = F.col("pull") / F.col("total_mass")
+    slack = 1 - F.col("pull") / F.col("mass")
+    loops = nodes.select("id", F.col("id").alias("target"), "base", slack.alias("slack"))
+    return (
+        links.join(sources, "source")
+        .join(targets, "target")
+        .select("id", F.col("target_id").alias("target"), factor.alias("factor"))
+        .unionByName(loops, allowMissingColumns=True)
+        .hint("rebalance", "target")
+    )
 
 
-def _is_settled(state: DataFrame, is_item: Column, base: Column, tolerance: float) -> bool:
-    """The equations are linear with non-negative terms. So a residual of at most e * base is an
-    error of at most e * share, and one of at most c * (mass - pull) an error of at most c.
-    """
-    least_share = state.where(is_item).agg(F.min("share")).first()[0]
-    residual = F.abs(F.col("share") - F.col("previous")) * F.col("mass")
-    allowed = (base + (F.col("mass") - F.col("pull")) * least_share) * (tolerance / 2)
-    return state.where(residual > allowed).count() == 0
+def _advance(terms: DataFrame, state: DataFrame, momentum: float, broadcast: bool) -> DataFrame:
+    """One step: ``estimate`` is the plain update, and ``share`` overshoots it by the momentum."""
+    shares = state.select("id", "share", "previous")
+    flows = terms.join(F.broadcast(shares), "id") if broadcast else join_hot_keys(terms, shares, "id")
+
+    def own(name: str) -> Column:
+        return F.max(F.when(F.col("factor").isNull(), F.col(name)))
+
+    estimate = F.max("base") + F.sum(F.col("factor") * F.col("share"))
+    return flows.groupBy(F.col("target").alias("id")).agg(
+        estimate.alias("estimate"),
+        (estimate * momentum + own("previous") * (1 - momentum)).alias("share"),
+        own("share").alias("previous"),
+        F.max("base").alias("base"),
+        F.max("slack").alias("slack"),
+    )
 
 
-def _item(node: str, name: str) -> Column:
-    return F.substr(node, F.lit(2)).alias(name)
+def _check(state: DataFrame, scale: float, tolerance: float) -> tuple[bool, float]:
+    """Whether the estimates are close enough, and the least of them as the next ``scale``.
+
+    The equations are linear with non-negative terms. So if no residual exceeds
+    e * (base + scale * slack), no share is off by more than e * (its true value + scale).
+    """
+    residual = F.abs(F.col("estimate") - F.col("previous"))
+    excess = residual / (F.col("base") + F.col("slack") * scale)
+    worst, least = state.agg(F.max(excess), F.min("estimate")).first()
+    if least <= 0:
+        return False, scale
+    return worst * (1 + scale / least) <= tolerance / (1 + tolerance), least

@@ -1,4 +1,4 @@
-"""From JSON documents to typed, uncleaned pin records, without a shuffle.
+"""From JSON documents to typed, uncleaned pin records.
 
 An object gives one record and an array of objects or nulls one per element; anything else gives
 none. Keys are case-sensitive, unknown keys are dropped, and of a repeated key the last counts.
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
 
 from corkboard.functions.json_text import parse_records, utf8_text
+from corkboard.operators.costly_columns import on_all_cores, with_computed_once
 from corkboard.schema import MESSAGE_POSITION, PIN_FIELDS, PIN_SCHEMA
 
 # The kinds of JSON value, as ``schema_of_variant`` names them, that each column type accepts.
@@ -37,11 +38,16 @@ def pin_schema(fields: Sequence[str]) -> StructType:
     return StructType([PIN_SCHEMA[name] for name in fields])
 
 
+def parsing_schema(schema: StructType) -> StructType:
+    """``schema`` with variants for its non-strings, so that a mistyped value spoils no other."""
+    return StructType(
+        [f if f.dataType == StringType() else StructField(f.name, VariantType()) for f in schema]
+    )
+
+
 def _parse(rows: DataFrame, payload: str, schema: StructType) -> Column:
-    """Non-string fields are parsed as variants, so that a mistyped one spoils no other field."""
     allow_repeated_keys(rows.sparkSession)
-    lenient = [f if f.dataType == StringType() else StructField(f.name, VariantType()) for f in schema]
-    return parse_records(utf8_text(F.col(payload)), StructType(lenient))
+    return parse_records(utf8_text(F.col(payload)), parsing_schema(schema))
 
 
 def _convert(value: Column, data_type: DataType) -> Column:
@@ -59,8 +65,7 @@ def _typed_fields(record: Column, schema: StructType) -> list[Column]:
 def with_records(rows: DataFrame, payload: str, schema: StructType = PIN_SCHEMA) -> DataFrame:
     """Add ``records``, the array of records in the column ``payload``; empty if there are none."""
     typed = F.transform(_parse(rows, payload, schema), lambda r: F.struct(*_typed_fields(r, schema)))
-    # A later filter would be pushed through a plain projection, and would parse the text again.
-    return rows.withColumn("records", F.explode(F.array(F.coalesce(typed, F.array()))))
+    return with_computed_once(on_all_cores(rows), "records", F.coalesce(typed, F.array()))
 
 
 def decode_documents(
@@ -76,7 +81,8 @@ def decode_documents(
     null. Only such rows still have their ``payload``.
     """
     flatten = F.posexplode_outer if keep_unreadable else F.posexplode
-    records = rows.select("*", flatten(_parse(rows, payload, schema)).alias("element_no", "record"))
+    elements = flatten(_parse(rows, payload, schema)).alias("element_no", "record")
+    records = on_all_cores(rows).select("*", elements)
     columns = [*keep, "element_no", *_typed_fields(F.col("record"), schema)]
     if keep_unreadable:
         columns.append(F.when(F.col("element_no").isNull(), F.col(payload)).alias(payload))

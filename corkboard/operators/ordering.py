@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 from corkboard.functions.numbers import quotient
 from corkboard.workspace import materialize
 
-OFFSETS_PER_SLICE = 65_536
 
-
-def offset_slice() -> Column:
-    """Slices for messages in the order of their offsets."""
-    return quotient(F.col("msg_offset"), OFFSETS_PER_SLICE)
+def integer_slices(number: Column) -> list[Column]:
+    """Coarse and fine slices for rows in the order of a mostly dense integer, such as an offset."""
+    return [quotient(number, 1 << 24), quotient(number, 1 << 10)]
 
 
 def spread_by_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -32,26 +30,29 @@ def spread_by_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def number_rows(
-    rows: DataFrame, name: str, order: Sequence[str] = (), keys: Sequence[str] = ()
+    rows: DataFrame, name: str, order: Sequence[str] = (), flag: str | None = None
 ) -> DataFrame:
-    """Number the rows of each key from 0 without gaps, ascending by ``order`` with nulls last.
+    """Number the rows from 0 without gaps, ascending by ``order`` with nulls last.
 
-    Without an order the numbers are arbitrary and nothing is shuffled. The rows are stored first,
-    so a retried task cannot number them differently.
+    Without an order the numbers are arbitrary and nothing is shuffled. Rows are numbered
+    separately for each value of the boolean column ``flag``. They are stored first, so a retried
+    task cannot number them differently.
     """
     if order:
-        rows = spread_by_range(rows, [*keys, *order])
-    if keys or order:
-        rows = rows.sortWithinPartitions(*(F.col(c).asc_nulls_last() for c in [*keys, *order]))
+        rows = spread_by_range(rows, order)
+    if local_order := [*([flag] if flag else []), *order]:
+        rows = rows.sortWithinPartitions(*map(F.asc_nulls_last, local_order))
     stored = materialize(
         rows.withColumns({"_task": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    ).withColumn("_slice", F.struct(*keys, "_task"))
-    # One row per task and key; ids are consecutive within each.
-    slices = stored.groupBy("_slice").agg(F.count("*").alias("rows"), F.min("_id").alias("first"))
-    so_far = Window.partitionBy(F.col("_slice").withField("_task", F.lit(0))).orderBy("_slice")
+    )
+    side = F.col(flag).cast("boolean") if flag else F.lit(True)
+    sliced = stored.withColumn("_slice", F.struct(side.alias("side"), "_task"))
+    # Ids are consecutive within a slice, and a task has at most three slices, which bounds both
+    # the window and the broadcast.
+    slices = sliced.groupBy("_slice").agg(F.count("*").alias("rows"), F.min("_id").alias("first"))
+    so_far = Window.partitionBy("_slice.side").orderBy("_slice._task")
     shift = F.sum("rows").over(so_far) - F.col("rows") - F.col("first")
-    shifts = materialize(slices.select("_slice", shift.alias("_shift")))
-    numbered = stored.join(shifts, "_slice")
+    numbered = sliced.join(F.broadcast(slices.select("_slice", shift.alias("_shift"))), "_slice", "left")
     return numbered.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
 
 
@@ -61,16 +62,19 @@ def with_sum_before(
     value: Column,
     *,
     keys: Sequence[str],
-    slices: Column,
-    order: Sequence[str],
+    slices: Sequence[Column],
+    order: str,
 ) -> DataFrame:
     """Add the sum of ``value`` over the key's earlier rows; 0 for its first row.
 
-    ``slices`` must never decrease along ``order``. ``rows`` is evaluated twice.
+    ``slices`` go from coarse to fine, and rows are ordered by them and then by ``order``.
+    ``rows`` is evaluated twice.
     """
-    parts = _with_parts_before(rows, F.sum, value, keys, slices, order)
-    total = F.coalesce("_in_slice", F.lit(0)) + F.coalesce("_before_slice", F.lit(0))
-    return parts.select(*rows.columns, total.alias(name))
+
+    def add(*parts: Column) -> Column:
+        return sum(F.coalesce(part, F.lit(0)) for part in parts)
+
+    return _with_before(rows, name, value, F.sum, add, [_key(keys), *slices], order)
 
 
 def with_max_before(
@@ -79,38 +83,47 @@ def with_max_before(
     value: Column,
     *,
     keys: Sequence[str],
-    slices: Column,
-    order: Sequence[str],
+    slices: Sequence[Column],
+    order: str,
 ) -> DataFrame:
     """Add the greatest non-null ``value`` among the key's earlier rows; null if there is none.
 
-    For a struct that starts with the order columns, that is the previous row. ``slices`` must
-    never decrease along ``order``. ``rows`` is evaluated twice.
+    For a struct that starts with the order column, that is the previous row. The other arguments
+    are as for ``with_sum_before``.
     """
-    parts = _with_parts_before(rows, F.max, value, keys, slices, order)
-    return parts.select(*rows.columns, F.greatest("_in_slice", "_before_slice").alias(name))
+    return _with_before(rows, name, value, F.max, F.greatest, [_key(keys), *slices], order)
+
 
+def _key(keys: Sequence[str]) -> Column:
+    return F.struct(*keys) if keys else F.lit(0)
 
-def _with_parts_before(
+
+def _with_before(
     rows: DataFrame,
-    aggregate: Callable[[Column], Column],
+    name: str,
     value: Column,
-    keys: Sequence[str],
-    slices: Column,
-    order: Sequence[str],
+    aggregate: Callable[[Column], Column],
+    combine: Callable[[Column, Column], Column],
+    levels: Sequence[Column],
+    order: str,
 ) -> DataFrame:
-    earlier = (Window.unboundedPreceding, -1)
+    """Aggregate within the finest slices, and solve the same problem for their summaries."""
     # As one struct, null keys match each other, and the window and the join share a shuffle.
-    sliced = rows.withColumn("_slice", F.struct(*keys, slices.alias("_number")))
-    in_slice = Window.partitionBy("_slice").orderBy(*order).rowsBetween(*earlier)
-    key = F.col("_slice").withField("_number", F.lit(0))
-    across = Window.partitionBy(key).orderBy("_slice._number").rowsBetween(*earlier)
-    carried = (
-        sliced.groupBy("_slice")
-        .agg(aggregate(value).alias("whole"))
-        .select("_slice", aggregate(F.col("whole")).over(across).alias("_before_slice"))
+    part = f"_slice{len(levels)}"
+    fields = [f"level{depth}" for depth in range(len(levels))]
+    sliced = rows.withColumn(part, F.struct(*(c.alias(f) for c, f in zip(levels, fields))))
+    earlier = Window.partitionBy(part).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = sliced.withColumn(name, aggregate(value).over(earlier))
+    if len(levels) == 1:
+        return local.drop(part)
+    *coarser, finest = (f"{part}.{field}" for field in fields)
+    summaries = sliced.groupBy(part).agg(aggregate(value).alias("_whole"))
+    carry = f"{part}_carry"
+    carried = _with_before(
+        summaries, carry, F.col("_whole"), aggregate, combine, [*map(F.col, coarser)], finest
     )
-    return sliced.withColumn("_in_slice", aggregate(value).over(in_slice)).join(carried, "_slice")
+    joined = local.join(carried.select(part, carry), part)
+    return joined.select(*rows.columns, combine(F.col(name), F.col(carry)).alias(name))
 
 
 def top_per_group(

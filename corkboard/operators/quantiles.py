@@ -5,13 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corkboard.functions.numbers import quotient
 from corkboard.operators.joins import join_hot_keys
-from corkboard.operators.ordering import with_sum_before
+from corkboard.operators.ordering import integer_slices, with_sum_before
 from corkboard.workspace import materialize
 
-_VALUES_PER_SLICE = 1 << 20
-
 
 def exact_percentiles(
     rows: DataFrame,
@@ -40,8 +37,8 @@ def exact_percentiles(
         "below",
         known_rows,
         keys=["group"],
-        slices=quotient(F.col("value"), _VALUES_PER_SLICE),
-        order=["value"],
+        slices=integer_slices(F.col("value")),
+        order="value",
     )
     reached = (F.col("below") + F.col("rows")) * 100
     percentiles = [

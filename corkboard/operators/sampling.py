@@ -5,7 +5,7 @@ A row's position counts from 0, ascending by the ``order`` columns with nulls la
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corkboard.operators.ordering import number_rows
@@ -29,18 +29,19 @@ def rows_at(rows: DataFrame, order: Sequence[str], positions: Iterable[int]) ->
     wanted = F.col("row_position").isin(sorted(set(positions)))
     lead = F.struct(order[0]).alias("_lead")
     ranked = number_rows(rows.select(order[0]), "row_position", order[:1])
-    # Both broadcast tables have at most one row per requested position.
+    # The broadcast tables and the window have at most one row per requested position.
     hit = F.broadcast(ranked.where(wanted).select(lead))
-    starts = (
+    end = F.max("row_position") + 1
+    skips = (
         ranked.select(lead, "row_position")
         .join(hit, "_lead", "left_semi")
         .groupBy("_lead")
-        .agg(F.min("row_position").alias("_start"))
+        .agg((end - F.sum(F.count("*")).over(Window.orderBy(end))).alias("_skipped"))
     )
-    candidates = materialize(rows.select("*", lead).join(F.broadcast(starts), "_lead"))
+    candidates = materialize(rows.select("*", lead).join(F.broadcast(skips), "_lead"))
     return (
-        number_rows(candidates, "_rank", order, keys=["_start"])
-        .select((F.col("_start") + F.col("_rank")).alias("row_position"), *rows.columns)
+        number_rows(candidates, "_rank", order)
+        .select((F.col("_skipped") + F.col("_rank")).alias("row_position"), *rows.columns)
         .where(wanted)
     )
 

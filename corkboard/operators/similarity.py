@@ -37,28 +37,39 @@ def similar_baskets(
     if threshold * (baskets.short_limit + 1) < _BANDS[-1][0]:
         raise ValueError("the limit of short baskets is too low for this threshold")
 
-    counts = materialize(baskets.item_counts())
-    sets = _numbered_sets(baskets, counts, min_size)
+    # Items and baskets get numbers, so that the bulk of the work moves no text.
+    items = materialize(baskets.item_counts().withColumn("code", F.monotonically_increasing_id()))
+    sets = _numbered_sets(baskets, items, min_size)
     entries = [_short_entries(sets, rule, *band) for band in _BANDS]
     long = None
     if baskets.long is not None:
-        long = materialize(baskets.long.join(sets.select("basket", "id"), "basket").drop("basket"))
-        entries.append(_long_entries(long, counts, rule))
+        members = baskets.long.join(sets.select("basket", "id"), "basket").join(items, "item")
+        long = materialize(members.where(F.col("uses") > 1).select("id", "size", "code", "uses"))
+        entries.append(_long_entries(long, rule))
     entries = materialize(reduce(DataFrame.unionByName, entries))
 
-    def verified(candidates: DataFrame) -> DataFrame:
-        return _verify(candidates, sets, long, rule)
+    def partners_among(candidates: DataFrame) -> DataFrame:
+        return _similar(_overlaps(candidates, sets, long, baskets.short_limit), rule)
 
-    # Twice the number wanted leaves room for the basket itself and for members that do not match.
-    front = _bucket_fronts(entries, 2 * wanted + 1)
-    tried = entries.join(front, "key")
-    first_choice = tried.select("id", "size", "reach", F.inline("front")).where(_can_qualify())
-    found = materialize(verified(first_choice))
-    satisfied = found.groupBy("id").count().where(F.col("count") >= wanted)
-    searching = tried.where("overflows").select(*entries.columns).join(satisfied, "id", "left_anti")
-    found = found.union(verified(_other_members(materialize(searching), entries))).distinct()
-    best = top_per_group(found, ["basket"], [F.desc("similarity"), "partner"], wanted)
-    return best.select("basket", "partner", "similarity")
+    def best(partners: DataFrame) -> DataFrame:
+        order = [F.desc("similarity"), "other_id"]
+        return top_per_group(partners, ["id"], order, wanted)
+
+    fronts = materialize(_bucket_fronts(entries, wanted + 1))
+    found = materialize(best(partners_among(entries.join(fronts, "key").where(_can_qualify()))))
+    searching = materialize(
+        entries.join(fronts.where("overflows"), "key", "left_semi").join(
+            found.where(F.col("place") == wanted), "id", "left_anti"
+        )
+    )
+    more = partners_among(_other_members(searching, entries))
+    names = sets.select("id", "basket")
+    return (
+        best(found.drop("place").union(more).distinct())
+        .join(names, "id")
+        .join(names.toDF("other_id", "partner"), "other_id")
+        .select("basket", "partner", "similarity")
+    )
 
 
 class _Rule:
@@ -82,17 +93,17 @@ class _Rule:
         return quotient(overlap * (self.part + self.whole), self.part) - size
 
 
-def _numbered_sets(baskets: Baskets, counts: DataFrame, min_size: int) -> DataFrame:
-    """Rows (basket, items, size, id), with items from rare to common; null for long baskets."""
+def _numbered_sets(baskets: Baskets, items: DataFrame, min_size: int) -> DataFrame:
+    """Rows (basket, codes, size, id). ``codes`` is null for a long basket; for a short one it lists
+    the items that another basket has too, from rare to common.
+    """
+    shareable = F.when(F.col("uses") > 1, F.struct("uses", "code"))
     sets = (
         baskets.short.where(F.size("items") >= min_size)
         .select("basket", F.explode("items").alias("item"))
-        .join(counts, "item")
+        .join(items, "item")
         .groupBy("basket")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("uses", "item")))["item"].alias("items"),
-            F.count("*").alias("size"),
-        )
+        .agg(F.sort_array(F.collect_list(shareable))["code"].alias("codes"), F.count("*").alias("size"))
     )
     if baskets.long is not None:
         long = baskets.long.select("basket", "size").where(F.col("size") >= min_size).distinct()
@@ -100,38 +111,40 @@ def _numbered_sets(baskets: Baskets, counts: DataFrame, min_size: int) -> DataFr
     return materialize(sets.withColumn("id", F.monotonically_increasing_id()))
 
 
-def _short_entries(sets: DataFrame, rule: _Rule, low: int, high: int | None, length: int) -> DataFrame:
+def _short_entries(
+    sets: DataFrame, rule: _Rule, low: int, high: int | None, length: int
+) -> DataFrame:
     """Rows (key, id, size, reach) for each choice of ``length`` items that can be the first that a
     basket shares with a partner. The later the last of them, the smaller that partner must be.
     """
-    size = F.col("size")
+    size, shareable = F.col("size"), F.array_size("codes")
     needed = F.greatest(rule.least_overlap(size), F.lit(low))
-    rows = sets.where(F.col("items").isNotNull() & (needed <= F.least(size, F.lit(high))))
-    rows = rows.withColumn("spare", size - needed)
+    rows = sets.withColumn("spare", shareable - needed).where(F.col("spare") >= 0)
+    if high is not None:
+        rows = rows.where(needed <= high)
     places = [F.lit(0)]
     for number in range(1, length + 1):
         choices = F.sequence(places[-1] + 1, (F.col("spare") + number).cast("int"))
         rows = rows.withColumn(f"place_{number}", F.explode(choices))
         places.append(F.col(f"place_{number}"))
-    key = F.xxhash64(*(F.element_at("items", place) for place in places[1:]))
-    reach = rule.reach(size, size - places[-1] + length)
+    key = F.xxhash64(*(F.element_at("codes", place) for place in places[1:]))
+    reach = rule.reach(size, shareable - places[-1] + length)
     return rows.select(key.alias("key"), "id", "size", reach.alias("reach"))
 
 
-def _long_entries(long: DataFrame, counts: DataFrame, rule: _Rule) -> DataFrame:
+def _long_entries(long: DataFrame, rule: _Rule) -> DataFrame:
     """Single-item entries for long baskets. To spare a sort, equally rare items share a place."""
     size = F.col("size")
-    members = long.join(counts, "item")
     at_least_as_common = Window.partitionBy("id").orderBy(F.desc("uses"))
     prefixes = (
-        members.groupBy("id", "size", "uses")
+        long.groupBy("id", "size", "uses")
         .count()
         .withColumn("remaining", F.sum("count").over(at_least_as_common))
         .where(F.col("remaining") >= rule.least_overlap(size))
         .select("id", "uses", rule.reach(size, F.col("remaining")).alias("reach"))
     )
-    in_prefix = members.join(prefixes, ["id", "uses"])
-    return in_prefix.select(F.xxhash64("item").alias("key"), "id", "size", "reach")
+    in_prefix = long.join(prefixes, ["id", "uses"])
+    return in_prefix.select(F.xxhash64("code").alias("key"), "id", "size", "reach")
 
 
 def _as_others(entries: DataFrame) -> DataFrame:
@@ -143,15 +156,18 @@ def _can_qualify() -> Column:
 
 
 def _bucket_fronts(entries: DataFrame, length: int) -> DataFrame:
-    """Rows (key, front, overflows): the ``length`` smallest members of each bucket of two or more."""
+    """The ``length`` smallest members of each bucket, and the next one, which ``overflows``.
+
+    Most buckets have a single member; they are left out.
+    """
     order = ["other_size", F.desc("other_reach"), "other_id"]
-    member = F.struct("other_id", "other_size", "other_reach")
-    return materialize(
+    place = F.col("place")
+    return (
         top_per_group(_as_others(entries), ["key"], order, length + 1)
-        .groupBy("key")
-        .agg(F.collect_list(member).alias("front"))
-        .where(F.size("front") > 1)
-        .withColumn("overflows", F.size("front") > length)
+        .withColumn("members", F.max(place).over(Window.partitionBy("key")))
+        .where(F.col("members") > 1)
+        .withColumn("overflows", place > length)
+        .drop("place", "members")
     )
 
 
@@ -160,36 +176,38 @@ def _other_members(searching: DataFrame, entries: DataFrame) -> DataFrame:
 
     Members are matched in classes of equal size and reach, so the others are never visited.
     """
-    members = _as_others(entries).join(searching, "key", "left_semi")
+    members = materialize(_as_others(entries).join(searching, "key", "left_semi"))
     classes = ["key", "other_size", "other_reach"]
     fitting = searching.join(members.select(*classes).distinct(), "key").where(_can_qualify())
     return fitting.join(members, classes)
 
 
-def _verify(candidates: DataFrame, sets: DataFrame, long: DataFrame | None, rule: _Rule) -> DataFrame:
-    """Rows (id, basket, partner, similarity) for the candidates (id, other_id) that are similar."""
-    pairs = (
-        candidates.select("id", "other_id")
-        .where(F.col("id") != F.col("other_id"))
-        .distinct()
-        .join(sets, "id")
-        .join(sets.toDF(*(f"other_{name}" for name in sets.columns)), "other_id")
-        .withColumn("overlap", F.array_size(F.array_intersect("items", "other_items")))
+def _overlaps(
+    candidates: DataFrame, sets: DataFrame, long: DataFrame | None, short_limit: int
+) -> DataFrame:
+    """Rows (id, other_id, size, other_size, overlap), one per distinct candidate pair."""
+    columns = ["id", "other_id", "size", "other_size"]
+    pairs = candidates.select(*columns).where(F.col("id") != F.col("other_id")).distinct()
+    both_short = F.greatest("size", "other_size") <= short_limit
+    codes = sets.select("id", "codes")
+    intersected = (
+        pairs.where(both_short)
+        .join(codes.toDF("other_id", "other_codes"), "other_id")
+        .join(codes, "id")
+        .select(*columns, F.size(F.array_intersect("codes", "other_codes")).alias("overlap"))
     )
-    if long is not None:
-        pairs = materialize(pairs.drop("items", "other_items"))
-        members = sets.select("id", F.explode("items").alias("item")).union(long.select("id", "item"))
-        counted = (
-            pairs.where(F.col("overlap").isNull())
-            .join(members, "id")
-            .join(members.toDF("other_id", "item"), ["other_id", "item"])
-            .groupBy("id", "other_id")
-            .count()
-        )
-        pairs = pairs.join(counted, ["id", "other_id"], "left")
-        pairs = pairs.withColumn("overlap", F.coalesce("overlap", "count"))
-    overlap = F.col("overlap")
-    similarity = overlap / (F.col("size") + F.col("other_size") - overlap)
-    return pairs.where(F.col("other_size") <= rule.reach(F.col("size"), overlap)).select(
-        "id", "basket", F.col("other_basket").alias("partner"), similarity.alias("similarity")
+    if long is None:
+        return intersected
+    members = long.select("id", "code").union(codes.select("id", F.explode("codes")))
+    joined = (
+        pairs.where(~both_short)
+        .join(members, "id")
+        .join(members.toDF("other_id", "code"), ["other_id", "code"])
     )
+    return intersected.union(joined.groupBy(*columns).count())
+
+
+def _similar(pairs: DataFrame, rule: _Rule) -> DataFrame:
+    size, other_size, overlap = F.col("size"), F.col("other_size"), F.col("overlap")
+    similarity = (overlap / (size + other_size - overlap)).alias("similarity")
+    return pairs.where(other_size <= rule.reach(size, overlap)).select("id", "other_id", similarity)

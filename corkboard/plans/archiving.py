@@ -13,7 +13,7 @@ from corkboard.functions.json_text import indent_json, is_json, utf8_text
 from corkboard.functions.times import utc_clock
 from corkboard.operators.decoding import decode_objects, decode_postings
 from corkboard.operators.joins import join_hot_keys
-from corkboard.operators.ordering import offset_slice, with_sum_before
+from corkboard.operators.ordering import integer_slices, with_sum_before
 from corkboard.schema import MESSAGE_POSITION, MESSAGE_SCHEMA, OBJECT_SCHEMA
 from corkboard.sources.archive import document_key, document_number
 from corkboard.sources.outputs import BatchTable
@@ -96,12 +96,13 @@ def backfill(messages: DataFrame, objects: DataFrame, location: str) -> None:
 
 
 def _store_numbered(messages: DataFrame, last_number: int, location: str) -> None:
+    coarse, fine = integer_slices(F.col("msg_offset"))
     numbered = with_sum_before(
         messages.select(*MESSAGE_POSITION, "msg_value", "readable"),
         "documents_before",
         F.col("readable").cast("int"),
         keys=[],
-        slices=F.struct("msg_partition", offset_slice()),
-        order=["msg_offset"],
+        slices=[F.struct("msg_partition", coarse), fine],
+        order="msg_offset",
     )
     store_messages(numbered, F.col("documents_before") + last_number + 1, location, indent=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from corkboard.functions.json_text import is_json, utf8_text
 from corkboard.functions.times import floor_time, millis_between
 from corkboard.operators.decoding import decode_objects, decode_postings, with_records
-from corkboard.operators.ordering import offset_slice, with_max_before
+from corkboard.operators.ordering import integer_slices, with_max_before
 from corkboard.operators.quantiles import exact_percentiles
 from corkboard.operators.validation import is_accepted, validate_bodies
 from corkboard.schema import MESSAGE_POSITION, PIN_FIELDS
@@ -107,8 +107,8 @@ def _with_earlier_max(messages: DataFrame, value: Column) -> DataFrame:
         "earlier",
         value,
         keys=["msg_partition"],
-        slices=offset_slice(),
-        order=["msg_offset"],
+        slices=integer_slices(F.col("msg_offset")),
+        order="msg_offset",
     )
 
 
@@ -181,8 +181,8 @@ def _with_latest_posting(messages: DataFrame, objects: DataFrame) -> DataFrame:
         "posted_before",
         F.col("posted_at"),
         keys=["unique_id"],
-        slices=floor_time(F.col("at"), timedelta(hours=1)),
-        order=["at"],
+        slices=[floor_time(F.col("at"), timedelta(hours=1))],
+        order="at",
     )
     latest = F.coalesce("posted_at", "posted_before").alias("posted_at")
     return matched.where(F.col("archived") > 0).select("at", "archived", latest)

@@ -16,6 +16,7 @@ from pyspark.sql.types import (
 )
 
 from corkboard.functions.json_text import parse_records, utf8_text
+from corkboard.operators.costly_columns import on_all_cores
 from corkboard.operators.decoding import allow_repeated_keys
 
 MAX_INFERRED_COLUMNS = 1_000
@@ -88,8 +89,10 @@ def _members(objects: DataFrame) -> DataFrame:
     )
     repeats = F.size(F.array_distinct(keys)) < F.size(keys)
     members = F.inline(F.when(repeats, last_of_each_key).otherwise(entries))
-    return objects.select("modified_at", F.explode(records).alias("record")).select(
-        "modified_at", members.alias("field_name", "value")
+    return (
+        on_all_cores(objects)
+        .select("modified_at", F.explode(records).alias("record"))
+        .select("modified_at", members.alias("field_name", "value"))
     )
 
 

@@ -6,14 +6,19 @@ from pyspark.sql import functions as F
 from corkboard.functions.text import split_tags
 from corkboard.operators.baskets import Baskets, frequent_pairs
 from corkboard.operators.centrality import rank_items
+from corkboard.operators.costly_columns import on_all_cores
 from corkboard.operators.decoding import decode_postings
 from corkboard.operators.ordering import top_per_group
 
 
+def _named(pins: DataFrame) -> DataFrame:
+    return on_all_cores(pins).where(F.col("unique_id").isNotNull())
+
+
 def tags_of_pins(pins: DataFrame) -> DataFrame:
     """One row per ``unique_id`` and ``tag``, with the number of the pin's rows that have it."""
     return (
-        pins.where(F.col("unique_id").isNotNull())
+        _named(pins)
         .select("unique_id", F.explode(split_tags(F.col("tag_list"))).alias("tag"))
         .groupBy("unique_id", "tag")
         .agg(F.count("*").alias("row_count"))
@@ -22,7 +27,7 @@ def tags_of_pins(pins: DataFrame) -> DataFrame:
 
 def tag_baskets(pins: DataFrame) -> Baskets:
     """Each pin as a basket of its tags."""
-    return Baskets.of(tags_of_pins(pins), "unique_id", "tag")
+    return Baskets.of(_named(pins).select("unique_id", split_tags(F.col("tag_list"))))
 
 
 def store_tag_index(pins: DataFrame, location: str) -> DataFrame:
@@ -41,7 +46,7 @@ def most_used(pins: DataFrame, places: int = 10) -> DataFrame:
     # Every pin also gets a null tag. That counts the category's pins and always ranks first.
     tags = F.explode(F.array_append(split_tags(F.col("tag_list")), None)).alias("tag")
     counts = (
-        pins.where(F.col("unique_id").isNotNull())
+        _named(pins)
         .select("category", "unique_id", tags)
         .groupBy("category", "tag")
         .agg(F.count_distinct("unique_id").alias("pins"))

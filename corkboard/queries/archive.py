@@ -1,8 +1,9 @@
 """Writing, reading and maintaining the archive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from corkboard.operators.decoding import decode_documents, decode_objects
+from corkboard.operators.decoding import decode_objects, with_records
 from corkboard.operators.sampling import PREVIEW_ROWS
 from corkboard.plans import archiving, compaction, curation, schema_inference
 from corkboard.queries import sql_parts as sql
@@ -39,7 +40,7 @@ def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of the objects named like documents, with all fields found in them."""
     documents = dataset.objects(spark, data_dir).where(key_matches(DOCUMENT_PATTERN))
     schema = schema_inference.infer_schema(documents)
-    return decode_documents(documents, "body", [], schema).select(*schema.names)
+    return with_records(documents, "body", schema).select(F.inline("records"))
 
 
 def curate_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,12 +34,14 @@ def awkward_sets() -> dict[str, set[str]]:
 
 
 SETS = awkward_sets()
+SET_SCHEMA = "name string, words array<string>"
 
 
 @pytest.fixture(scope="module")
 def baskets(spark) -> Baskets:
-    rows = [(name, item) for name, items in SETS.items() for item in items]
-    return Baskets.of(spark.createDataFrame(rows, "set string, word string"), "set", "word", 20)
+    """The sets, each given in two overlapping rows, and one basket without any items."""
+    rows = [(name, sorted(items)[start:]) for name, items in SETS.items() for start in (0, 3)]
+    return Baskets.of(spark.createDataFrame([*rows, ("empty", [])], SET_SCHEMA), short_limit=20)
 
 
 def pair_counts(sets: dict[str, set[str]]) -> Counter:
@@ -110,8 +112,8 @@ def test_a_partner_behind_the_front_of_its_buckets_is_found(spark):
     sets = {name: {*shared, f"{name}1", f"{name}2"} for name in ("twin-a", "twin-b")}
     for n, triple in enumerate(list(combinations(shared, 3)) * 5):
         sets[f"decoy{n}"] = {*triple, "common1", "common2", "common3"}
-    rows = [(name, item) for name, items in sets.items() for item in items]
-    baskets = Baskets.of(spark.createDataFrame(rows, "set string, word string"), "set", "word")
+    rows = [(name, sorted(items)) for name, items in sets.items()]
+    baskets = Baskets.of(spark.createDataFrame(rows, SET_SCHEMA))
     assert_similar(similar_baskets(baskets, Fraction(1, 2), 1, 3), sets, Fraction(1, 2), 1, 3)
 
 

@@ -37,11 +37,12 @@ def test_numbering_follows_the_order(rows):
     assert bag(numbered) == bag((*row, n) for n, row in enumerate(SORTED_ROWS))
 
 
-def test_numbering_by_key_is_dense(rows):
-    numbered = ordering.number_rows(rows, "n", keys=["number"]).collect()
-    for key in (1, 2, 3, None):
-        numbers = sorted(row.n for row in numbered if row.number == key)
-        assert numbers == list(range(sum(number == key for number, _ in ROWS)))
+def test_numbering_is_dense_on_each_side_of_a_flag(rows):
+    flagged = rows.withColumn("is_one", F.col("number") == 1)
+    numbered = ordering.number_rows(flagged, "n", flag="is_one").collect()
+    for side, values in {True: [1], False: [2, 3], None: [None]}.items():
+        numbers = sorted(row.n for row in numbered if row.is_one is side)
+        assert numbers == list(range(sum(number in values for number, _ in ROWS)))
 
 
 def test_identical_rows_are_spread_over_tasks(spark):
@@ -54,7 +55,7 @@ def test_running_totals_cross_slices(spark):
     chance = random.Random(5)
     data = [(chance.choice(["x", None]), n, chance.choice([None, -n, n])) for n in range(-60, 60)]
     rows = spark.createDataFrame(data, "key string, n int, value int")
-    how = {"keys": ["key"], "slices": F.floor(F.col("n") / 7), "order": ["n"]}
+    how = {"keys": ["key"], "slices": [F.floor(F.col("n") / w) for w in (25, 7)], "order": "n"}
     rows = ordering.with_sum_before(rows, "total", F.col("value"), **how)
     result = ordering.with_max_before(rows, "peak", F.col("value"), **how).collect()
     assert len(result) == len(data)

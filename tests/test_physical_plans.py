@@ -31,8 +31,8 @@ def test_record_work_needs_no_shuffle_and_no_python(spark, odd_data, name):
     ],
 )
 def test_json_is_parsed_by_one_operator(spark, odd_data, name):
-    operators = final_plan(QUERIES[name](spark, odd_data)).splitlines()
-    assert sum("from_json" in line for line in operators) == 1
+    operators = final_plan(QUERIES[name](spark, odd_data)).replace(":- ", "+- ").split("+- ")
+    assert sum("from_json" in operator for operator in operators) == 1
 
 
 def test_offset_audits_do_not_read_payloads(spark, odd_data):
