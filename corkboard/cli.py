@@ -27,6 +27,7 @@ from corkboard.sources import dataset
 from corkboard.sources.archive import (
     DOCUMENT_PATTERN,
     Archive,
+    ListedArchive,
     LooseArchive,
     PackedArchive,
     write_loose_objects,
@@ -79,6 +80,7 @@ _OPTIONS = {
     "--topic": {"required": True, "help": "a folder, or kafka://HOST:PORT[,HOST:PORT]/NAME"},
     "--archive": {"required": True, "help": "folder or bucket of the archive"},
     "--loose": {"action": "store_true", "help": "the archive has one file per document"},
+    "--inventory": {"help": "Parquet list of a loose archive's keys, to fetch it without listing"},
     "--source": {"required": True, "help": "the source table: Parquet files or a jdbc: URL"},
     "--table": {"default": "pin_source", "help": "table name in the database"},
     "--split-column": {"default": dataset.SOURCE_INDEX, "help": "integer column to read by"},
@@ -103,7 +105,7 @@ _OPTIONS = {
     "job": {"choices": list(_TOPIC_STREAMS)},
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
-_ARCHIVE = ("--archive", "--loose")
+_ARCHIVE = ("--archive", "--loose", "--inventory")
 _SOURCE = ("--source", "--table", "--split-column", "--connection", "--readers")
 _STREAM = ("--topic", "--output", "--follow")
 
@@ -130,6 +132,8 @@ def _topic(args: Namespace) -> Topic:
 
 
 def _archive(args: Namespace) -> Archive:
+    if args.inventory:
+        return ListedArchive(args.archive, args.inventory, dict(args.option))
     return (LooseArchive if args.loose else PackedArchive)(args.archive, dict(args.option))
 
 

@@ -33,7 +33,8 @@ def read_count_leniently(text: str) -> int | None:
 def parse_count_batch(texts: pd.Series) -> pd.Series:
     """The standard follower-count cleaner, for a batch of values."""
     suffixes = "".join(COUNT_SUFFIXES)
-    readable = texts.where(texts.str.fullmatch(rf"(?:[0-9]+| *[+-]?[0-9]+ *[{suffixes}])", na=False))
+    pattern = rf"(?:[0-9]+| *[+-]?[0-9]+ *[{suffixes}])"
+    readable = texts.where(texts.str.fullmatch(pattern, na=False))
     factors = readable.str[-1].map(COUNT_SUFFIXES).astype("Float64").fillna(1)
     # Doubles hold every int exactly, and larger numbers only need to be seen as too large.
     counts = readable.str.strip(f" +{suffixes}").astype("Float64") * factors

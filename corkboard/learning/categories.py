@@ -5,10 +5,9 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corkboard.functions.text import as_label, distinct_words
+from corkboard.functions.text import as_label
+from corkboard.learning.features import identified, words_of
 from corkboard.learning.holdout import is_held_out
-from corkboard.operators.cleaning import cleaned
-from corkboard.operators.costly_columns import on_all_cores
 
 
 def predict_categories(
@@ -20,11 +19,11 @@ def predict_categories(
     aggregation trains. It is sent to every executor, so its size is fixed at ``model_weights``
     numbers, shared among the ``max_labels`` commonest labels.
     """
-    rows = on_all_cores(pins).where(F.col("unique_id").isNotNull()).select(
+    rows = identified(pins).select(
         "index",
         "unique_id",
         as_label(F.col("category")).alias("label"),
-        distinct_words(cleaned("title"), cleaned("description"), cleaned("tag_list")).alias("words"),
+        words_of("title", "description", "tag_list"),
     )
     trains = F.col("label").isNotNull() & ~is_held_out()
     commonest = rows.where(trains).groupBy("label").count().orderBy(F.desc("count"), "label")
@@ -35,7 +34,8 @@ def predict_categories(
         return rows.where(~trains).select(*columns, only.alias("predicted"))
 
     names = F.lit(labels)
-    hashing = HashingTF(numFeatures=model_weights // len(labels), inputCol="words", outputCol="features")
+    features = model_weights // len(labels)
+    hashing = HashingTF(numFeatures=features, inputCol="words", outputCol="features")
     examples = rows.where(trains & F.col("label").isin(labels)).select(
         "words", (F.array_position(names, F.col("label")) - 1).alias("class")
     )

@@ -41,7 +41,8 @@ def predict_failures(pins: DataFrame, model_weights: int = 1 << 14) -> DataFrame
     regression = LogisticRegression(
         weightCol="count", regParam=_PRIOR_ROWS / total, standardization=False, tol=1e-4
     )
-    scored = regression.fit(hasher.transform(cells)).transform(hasher.transform(rows.where(~trains)))
+    model = regression.fit(hasher.transform(cells))
+    scored = model.transform(hasher.transform(rows.where(~trains)))
     return scored.select(*columns, vector_to_array(F.col("probability"))[1].alias("risk"))
 
 

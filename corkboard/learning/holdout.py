@@ -39,6 +39,7 @@ def separation(predictions: DataFrame) -> float | None:
         F.count_if(~F.col("failed")).cast("double").alias("successes"),
     )
     slices = [F.floor(F.col("risk") * _RISK_SLICES)]
-    ranked = with_sum_before(levels, "safer", F.col("successes"), keys=[], slices=slices, order="risk")
-    wins = F.sum(F.col("failures") * (F.col("safer") + F.col("successes") / 2))
+    successes = F.col("successes")
+    ranked = with_sum_before(levels, "safer", successes, keys=[], slices=slices, order="risk")
+    wins = F.sum(F.col("failures") * (F.col("safer") + successes / 2))
     return ranked.agg(F.try_divide(wins, F.sum("failures") * F.sum("successes"))).first()[0]

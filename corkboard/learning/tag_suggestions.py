@@ -1,50 +1,46 @@
-"""Suggesting tags for the pins that have none."""
+"""Suggesting tags for the pins that have none.
+
+A tag is scored by the best of three estimates of the chance that a pin carries it: how often the
+same word in a title or description is also a tag, how often the category's pins carry it, and how
+often any pin does. All three are counted in linear time.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corkboard.functions.text import as_label, distinct_words, split_tags
+from corkboard.functions.text import split_tags
+from corkboard.learning.features import identified, subject, words_of
 from corkboard.learning.holdout import is_held_out
-from corkboard.operators.cleaning import cleaned
-from corkboard.operators.costly_columns import on_all_cores
 from corkboard.operators.joins import join_hot_keys
 from corkboard.operators.ordering import top_per_group
 from corkboard.workspace import materialize
 
-# Added to every denominator, so that a rule seen once or twice does not look certain.
-_PRIOR_ROWS = 5
+# Rows added to the denominators, so that a rule with little evidence does not look certain. A
+# category's leading tags are the luckiest of many, and need more of this.
+_WORD_PRIOR = 2
+_CATEGORY_PRIOR = 60
 
 
 def suggest(pins: DataFrame, places: int = 3) -> DataFrame:
-    """Rows (unique_id, place, tag) for the pins that are held out or have no tags.
-
-    A tag is scored by its best rule. One kind of rule is how often a word of the title or
-    description is also used as a tag; the other is how often a category's pins carry the tag.
-    Both are counted in linear time. The commonest tags of all fill any places left.
-    """
-    rows = on_all_cores(pins).where(F.col("unique_id").isNotNull()).select(
-        "unique_id",
-        is_held_out().alias("held_out"),
-        F.coalesce(as_label(F.col("category")), F.lit("")).alias("subject"),
-        distinct_words(cleaned("title"), cleaned("description")).alias("words"),
-        split_tags(F.col("tag_list")).alias("tags"),
-    )
-    rows = materialize(rows.withColumn("trains", ~F.col("held_out") & (F.size("tags") > 0)))
+    """Rows (unique_id, place, tag) for the pins that are held out or have no tags."""
+    tags = split_tags(F.when(~is_held_out(), F.col("tag_list"))).alias("tags")
+    rows = identified(pins).select("unique_id", subject(), words_of("title", "description"), tags)
+    rows = materialize(rows.withColumn("trains", F.size("tags") > 0))
     training = rows.where("trains")
     trained_pins = training.select("unique_id").distinct()
-    targets = join_hot_keys(rows.where(~F.col("trains")), trained_pins, "unique_id", "left_anti")
-    targets = materialize(targets.select("unique_id", "subject", "words"))
+    untagged = rows.where(~F.col("trains"))
+    targets = materialize(join_hot_keys(untagged, trained_pins, "unique_id", "left_anti"))
 
-    # The null tag counts the category's rows.
-    tags = F.explode(F.array_append("tags", None)).alias("tag")
-    usage = materialize(training.select("subject", tags).groupBy("subject", "tag").count())
+    # Every row also gets a null tag, which counts the rows and ranks first.
+    counted = F.explode(F.array_append("tags", None)).alias("tag")
+    usage = materialize(training.select("subject", counted).groupBy("subject", "tag").count())
     words = targets.select("unique_id", F.explode("words").alias("tag"))
     columns = ["unique_id", "tag", "score"]
     candidates = (
-        words.join(materialize(_word_rules(training)), "tag")
+        join_hot_keys(words, _word_rules(training), "tag")
         .select(*columns)
         .union(join_hot_keys(targets, _category_rules(usage, places), "subject").select(*columns))
-        .union(_fillers(targets, usage, places).select(*columns))
+        .union(_with_commonest_tags(targets, usage, places).select(*columns))
         .groupBy("unique_id", "tag")
         .agg(F.max("score").alias("score"))
     )
@@ -53,13 +49,12 @@ def suggest(pins: DataFrame, places: int = 3) -> DataFrame:
 
 
 def _word_rules(training: DataFrame) -> DataFrame:
-    # Listing the words that are also tags first saves a search of the tags for each word.
-    echoed = F.array_intersect("words", "tags")
+    plain_and_tagged = F.array(F.array_except("words", "tags"), F.array_intersect("words", "tags"))
     return (
-        training.select(F.size(echoed).alias("echoes"), F.array_union(echoed, "words").alias("words"))
-        .select("echoes", F.posexplode_outer("words").alias("place", "tag"))
+        training.select(F.posexplode(plain_and_tagged).alias("tagged", "some_words"))
+        .select("tagged", F.explode("some_words").alias("tag"))
         .groupBy("tag")
-        .agg((F.count_if(F.col("place") < F.col("echoes")) / (F.count("*") + _PRIOR_ROWS)).alias("score"))
+        .agg((F.sum("tagged") / (F.count("*") + _WORD_PRIOR)).alias("score"))
         .where(F.col("score") > 0)
     )
 
@@ -67,12 +62,14 @@ def _word_rules(training: DataFrame) -> DataFrame:
 def _category_rules(usage: DataFrame, places: int) -> DataFrame:
     leading = top_per_group(usage, ["subject"], [F.desc("count"), "tag"], places + 1)
     category_rows = F.max("count").over(Window.partitionBy("subject"))
-    scored = leading.withColumn("score", F.col("count") / (category_rows + _PRIOR_ROWS))
+    scored = leading.withColumn("score", F.col("count") / (category_rows + _CATEGORY_PRIOR))
     return scored.where(F.col("tag").isNotNull())
 
 
-def _fillers(targets: DataFrame, usage: DataFrame, places: int) -> DataFrame:
-    overall = usage.where(F.col("tag").isNotNull()).groupBy("tag").agg(F.sum("count").alias("uses"))
-    commonest = [row.tag for row in overall.orderBy(F.desc("uses"), "tag").take(places)]
-    offers = F.posexplode(F.lit(commonest).cast("array<string>")).alias("rank", "tag")
-    return targets.select("unique_id", offers).withColumn("score", -F.col("rank"))
+def _with_commonest_tags(targets: DataFrame, usage: DataFrame, places: int) -> DataFrame:
+    """Offer every pin enough tags to fill all places, even if it has no text and no category."""
+    overall = usage.groupBy("tag").agg(F.sum("count").alias("uses"))
+    uses = dict(overall.orderBy(F.desc("uses"), "tag").take(places + 1))
+    all_rows = uses.pop(None, 0)
+    rates = F.create_map(*(F.lit(part) for tag in uses for part in (tag, uses[tag] / all_rows)))
+    return targets.select("unique_id", F.explode(rates).alias("tag", "score"))

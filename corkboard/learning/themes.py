@@ -5,8 +5,8 @@ instead of the pins needs a fixed number of passes over the data:
 
 1. choose the words that set each category apart from the others;
 2. count how often they occur together, a summary of fixed size per category;
-3. split each summary into groups by modularity ("Modularity and community structure in networks",
-   Newman, 2006), which also decides how many themes there are;
+3. group each summary's words by modularity ("Fast algorithm for detecting community structure in
+   networks", Newman, 2004), which also decides how many themes there are;
 4. give each pin the theme from which it uses the most words.
 """
 
@@ -15,12 +15,10 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corkboard.functions.text import as_label, distinct_words
-from corkboard.operators.cleaning import cleaned
-from corkboard.operators.costly_columns import on_all_cores
+from corkboard.learning.features import identified, subject, words_of
 from corkboard.operators.joins import join_hot_keys
 from corkboard.operators.ordering import top_per_group
 from corkboard.workspace import materialize
@@ -30,8 +28,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The theme of pins that use none of their category's words.
 NO_THEME = 0
-# A split must raise the modularity by this much; smaller gains are noise.
-_MIN_GAIN = 0.01
 
 
 def discover_themes(pins: DataFrame, vocabulary: int = 100, typical_words: int = 8) -> DataFrame:
@@ -40,44 +36,28 @@ def discover_themes(pins: DataFrame, vocabulary: int = 100, typical_words: int =
     Categories are trimmed and lower-cased, and each gets up to ``vocabulary`` words. Themes are
     numbered from 1 within their category, the one with the most used words first.
     """
-    words = distinct_words(cleaned("title"), cleaned("description"), cleaned("tag_list"))
-    subject = F.coalesce(as_label(F.col("category")), F.lit("")).alias("subject")
-    named = on_all_cores(pins).where(F.col("unique_id").isNotNull())
-    texts = materialize(named.select("unique_id", subject, words.alias("words")))
-    uses = texts.select("unique_id", "subject", F.explode("words").alias("word"))
-    chosen = materialize(_distinctive_words(uses, vocabulary))
+    words = words_of("title", "description", "tag_list")
+    texts = materialize(identified(pins).select("unique_id", subject(), words))
+    uses = texts.select("unique_id", "subject", F.explode_outer("words").alias("word"))
+    chosen = materialize(_distinctive_words(uses.dropna(subset="word"), vocabulary))
     # A pin's set of word numbers cannot outgrow the vocabulary, however many rows the pin has.
     profiles = materialize(
-        texts.select("unique_id", "subject", F.explode_outer("words").alias("word"))
-        .join(chosen, ["subject", "word"], "left")
+        uses.join(chosen, ["subject", "word"], "left")
         .groupBy("unique_id", "subject")
         .agg(F.sort_array(F.collect_set("place")).alias("places"))
     )
     themes = materialize(_group_words(profiles, chosen, typical_words))
-
-    votes = F.transform("places", lambda place: F.element_at("theme_of_place", place))
-    tally = F.transform(
-        F.array_distinct("votes"),
-        lambda theme: F.struct(F.size(F.array_remove("votes", theme)), theme.alias("theme")),
-    )
-    assigned = materialize(
-        profiles.join(themes.select("subject", "theme_of_place"), "subject", "left")
-        .withColumn("votes", F.array_remove(votes, NO_THEME))
-        .select("unique_id", "subject", F.array_min(tally)["theme"].alias("theme_no"))
-        .fillna({"theme_no": NO_THEME})
-    )
+    assigned = materialize(_assign(profiles, themes))
+    description = F.get("descriptions", F.col("theme_no") - 1).alias("typical_words")
     described = (
         assigned.groupBy("subject", "theme_no")
         .agg(F.count("*").alias("theme_pins"))
         .join(themes, "subject", "left")
-        .withColumn("typical_words", F.get("descriptions", F.col("theme_no") - 1))
+        .select("subject", "theme_no", "theme_pins", description)
     )
-    return assigned.join(materialize(described.drop(*themes.columns[1:])), ["subject", "theme_no"]).select(
-        "unique_id",
-        F.nullif("subject", F.lit("")).alias("category"),
-        "theme_no",
-        "theme_pins",
-        "typical_words",
+    category = F.nullif("subject", F.lit("")).alias("category")
+    return join_hot_keys(assigned, described, ["subject", "theme_no"]).select(
+        "unique_id", category, "theme_no", "theme_pins", "typical_words"
     )
 
 
@@ -115,7 +95,7 @@ def _group_words(profiles: DataFrame, chosen: DataFrame, typical_words: int) ->
         words = vocabulary.sort_values("place")["word"].to_numpy()
         links = np.zeros((len(words), len(words)))
         links[counts["a"] - 1, counts["b"] - 1] = counts["count"]
-        groups = split_by_modularity(links + links.T)
+        groups = _communities(links + links.T)
         theme_of_place = np.full(len(words), NO_THEME, dtype=np.int32)
         for theme_no, members in enumerate(groups, 1):
             theme_of_place[members] = theme_no
@@ -123,27 +103,41 @@ def _group_words(profiles: DataFrame, chosen: DataFrame, typical_words: int) ->
         return pd.DataFrame([[vocabulary["subject"].iloc[0], theme_of_place, descriptions]])
 
     schema = "subject string, theme_of_place array<int>, descriptions array<string>"
-    return chosen.groupBy("subject").cogroup(together.groupBy("subject")).applyInPandas(group, schema)
+    by_subject = chosen.groupBy("subject").cogroup(together.groupBy("subject"))
+    return by_subject.applyInPandas(group, schema)
+
 
+def _communities(links: np.ndarray) -> list[np.ndarray]:
+    """Groups of the linked nodes of a symmetric weight matrix, the heaviest group first.
 
-def split_by_modularity(links: np.ndarray) -> list[np.ndarray]:
-    """Groups of the linked nodes of a symmetric weight matrix, the heaviest group first."""
+    The two groups with the greatest surplus of links over chance merge, until none has a surplus.
+    """
     degrees = links.sum(axis=1)
-    total = degrees.sum()
-    if total == 0:
-        return []
-    surplus = (links - np.outer(degrees, degrees) / total) / total
-    groups, pending = [], [np.flatnonzero(degrees)]
-    while pending:
-        members = pending.pop()
-        inner = surplus[np.ix_(members, members)]
-        side = np.linalg.eigh(inner - np.diag(inner.sum(axis=1))).eigenvectors[:, -1] > 0
-        if -2 * inner[np.ix_(side, ~side)].sum() >= _MIN_GAIN:
-            pending += [members[side], members[~side]]
-        else:
-            groups.append(members)
-    # An early split can cut through a group that a later one finds, so let each node move once.
     linked = np.flatnonzero(degrees)
-    choice = np.argmax([surplus[np.ix_(linked, members)].sum(axis=1) for members in groups], axis=0)
-    groups = [linked[choice == number] for number in np.unique(choice)]
+    if len(linked) == 0:
+        return []
+    surplus = (links - np.outer(degrees, degrees) / degrees.sum())[np.ix_(linked, linked)]
+    np.fill_diagonal(surplus, -np.inf)
+    group_of = np.arange(len(linked))
+    while surplus.max() > 0:
+        kept, merged = np.unravel_index(surplus.argmax(), surplus.shape)
+        group_of[group_of == merged] = kept
+        surplus[kept] = surplus[:, kept] = surplus[kept] + surplus[merged]
+        surplus[merged] = surplus[:, merged] = -np.inf
+    groups = [linked[group_of == group] for group in np.unique(group_of)]
     return sorted(groups, key=lambda members: (-degrees[members].sum(), members[0]))
+
+
+def _assign(profiles: DataFrame, themes: DataFrame) -> DataFrame:
+    """Each of a pin's words votes for its theme. The theme with the fewest votes against wins."""
+    votes = F.transform("places", lambda place: F.element_at("theme_of_place", place))
+    against = F.transform(
+        F.array_distinct("votes"),
+        lambda theme: F.struct(F.size(F.array_remove("votes", theme)), theme.alias("theme")),
+    )
+    winner = F.coalesce(F.array_min(against)["theme"], F.lit(NO_THEME))
+    return (
+        profiles.join(themes, "subject", "left")
+        .withColumn("votes", F.array_remove(votes, NO_THEME))
+        .select("unique_id", "subject", winner.alias("theme_no"))
+    )

@@ -77,7 +77,7 @@ class Baskets:
 
 
 def frequent_pairs(baskets: Baskets, min_shared: int) -> DataFrame:
-    """One row (a, b, shared, lift) with a < b per pair that at least ``min_shared`` baskets hold."""
+    """One row (a, b, shared, lift) with a < b per pair in at least ``min_shared`` baskets."""
     pairs = baskets.short_pairs()
     if baskets.long is not None:
         pairs = materialize(pairs)

@@ -113,7 +113,10 @@ def _terms(links: DataFrame, nodes: DataFrame) -> DataFrame:
 def _advance(terms: DataFrame, state: DataFrame, momentum: float, broadcast: bool) -> DataFrame:
     """One step: ``estimate`` is the plain update, and ``share`` overshoots it by the momentum."""
     shares = state.select("id", "share", "previous")
-    flows = terms.join(F.broadcast(shares), "id") if broadcast else join_hot_keys(terms, shares, "id")
+    if broadcast:
+        flows = terms.join(F.broadcast(shares), "id")
+    else:
+        flows = join_hot_keys(terms, shares, "id")
 
     def own(name: str) -> Column:
         return F.max(F.when(F.col("factor").isNull(), F.col(name)))

@@ -66,7 +66,8 @@ def clean(pins: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     unknown = [name for name in rules.columns if name not in (*present, *PIN_FIELDS)]
     if unknown:
         raise ValueError(f"cleaning rules name unknown columns: {unknown}")
-    return pins.withColumns({name: rules.cleaned(name) for name in rules.columns if name in present})
+    applicable = [name for name in rules.columns if name in present]
+    return pins.withColumns({name: rules.cleaned(name) for name in applicable})
 
 
 def curate(

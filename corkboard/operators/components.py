@@ -39,7 +39,9 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     for merge in reversed(merges):
         followed = merge.join(roots.toDF("leader", "root"), "leader", "left")
         roots = materialize(followed.select("node", F.coalesce("root", "leader").alias("leader")))
-    names = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    names = roots.groupBy("leader").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return join_hot_keys(roots, names, "leader").select("node", "component", "size")
 
 

@@ -64,7 +64,8 @@ def _typed_fields(record: Column, schema: StructType) -> list[Column]:
 
 def with_records(rows: DataFrame, payload: str, schema: StructType = PIN_SCHEMA) -> DataFrame:
     """Add ``records``, the array of records in the column ``payload``; empty if there are none."""
-    typed = F.transform(_parse(rows, payload, schema), lambda r: F.struct(*_typed_fields(r, schema)))
+    parsed = _parse(rows, payload, schema)
+    typed = F.transform(parsed, lambda record: F.struct(*_typed_fields(record, schema)))
     return with_computed_once(on_all_cores(rows), "records", F.coalesce(typed, F.array()))
 
 

@@ -24,7 +24,7 @@ def spread_by_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     The partition a row comes from breaks ties, so even a mass of identical rows is split up.
     """
-    ascending = [F.col(name).asc_nulls_last() for name in order]
+    ascending = [F.asc_nulls_last(name) for name in order]
     salted = rows.withColumn("_origin", F.spark_partition_id())
     return salted.repartitionByRange(*ascending, "_origin").drop("_origin")
 
@@ -52,7 +52,8 @@ def number_rows(
     slices = sliced.groupBy("_slice").agg(F.count("*").alias("rows"), F.min("_id").alias("first"))
     so_far = Window.partitionBy("_slice.side").orderBy("_slice._task")
     shift = F.sum("rows").over(so_far) - F.col("rows") - F.col("first")
-    numbered = sliced.join(F.broadcast(slices.select("_slice", shift.alias("_shift"))), "_slice", "left")
+    shifts = F.broadcast(slices.select("_slice", shift.alias("_shift")))
+    numbered = sliced.join(shifts, "_slice", "left")
     return numbered.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
 
 

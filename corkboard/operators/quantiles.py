@@ -5,10 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corkboard.functions.numbers import quotient
 from corkboard.operators.joins import join_hot_keys
-from corkboard.operators.ordering import integer_slices, with_sum_before
+from corkboard.operators.ordering import with_sum_before
 from corkboard.workspace import materialize
 
+_VALUES_PER_SLICE = 1 << 20
+
 
 def exact_percentiles(
     rows: DataFrame,
@@ -17,7 +20,7 @@ def exact_percentiles(
     percents: Mapping[str, int],
     weight: Column | None = None,
 ) -> DataFrame:
-    """Nearest-rank percentiles of an integer ``value`` per key, one column per entry of ``percents``.
+    """Nearest-rank percentiles of an integer ``value`` per key, named as in ``percents``.
 
     Of n non-null values in ascending order, percentile p is number ceil(p * n / 100). ``known`` is
     n and ``not_known`` counts the nulls. A row counts ``weight`` times, by default once.
@@ -37,7 +40,7 @@ def exact_percentiles(
         "below",
         known_rows,
         keys=["group"],
-        slices=integer_slices(F.col("value")),
+        slices=[quotient(F.col("value"), _VALUES_PER_SLICE)],
         order="value",
     )
     reached = (F.col("below") + F.col("rows")) * 100

@@ -15,9 +15,12 @@ PREVIEW_ROWS = 20
 DEFAULT_SEED = 100
 
 
-def first_rows(rows: DataFrame, order: Sequence[str], count: int = PREVIEW_ROWS) -> DataFrame:
-    """The first ``count`` rows in order. Each task keeps only that many, so nothing is sorted."""
-    return rows.orderBy(*(F.col(name).asc_nulls_last() for name in order)).limit(count)
+def preview(rows: DataFrame, order: Sequence[str], count: int = PREVIEW_ROWS) -> DataFrame:
+    """Print and return the first ``count`` rows. This is one scan, without a full sort."""
+    ascending = [F.asc_nulls_last(name) for name in order]
+    first = materialize(rows.orderBy(*ascending).limit(count)).orderBy(*ascending).limit(count)
+    first.show(count)
+    return first
 
 
 def rows_at(rows: DataFrame, order: Sequence[str], positions: Iterable[int]) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from corkboard.functions.numbers import quotient, quotient_up
 from corkboard.operators.baskets import Baskets
-from corkboard.operators.joins import join_hot_keys
 from corkboard.operators.ordering import top_per_group
 from corkboard.workspace import materialize
 
@@ -24,10 +23,8 @@ from corkboard.workspace import materialize
 _BANDS = ((2, 2, 2), (3, 8, 3), (9, None, 1))
 
 
-def similar_baskets(
-    baskets: Baskets, threshold: Fraction, wanted: int, min_size: int
-) -> DataFrame:
-    """Rows (basket, partner, similarity): ``wanted`` partners per basket, or all if there are fewer.
+def similar_baskets(baskets: Baskets, threshold: Fraction, wanted: int, min_size: int) -> DataFrame:
+    """Rows (basket, partner, similarity): ``wanted`` partners per basket, or all it has.
 
     Partners have a similarity of at least ``threshold``. Baskets under ``min_size`` take no part.
     """
@@ -98,12 +95,13 @@ def _numbered_sets(baskets: Baskets, items: DataFrame, min_size: int) -> DataFra
     the items that another basket has too, from rare to common.
     """
     shareable = F.when(F.col("uses") > 1, F.struct("uses", "code"))
+    codes = F.sort_array(F.collect_list(shareable))["code"]
     sets = (
         baskets.short.where(F.size("items") >= min_size)
         .select("basket", F.explode("items").alias("item"))
         .join(items, "item")
         .groupBy("basket")
-        .agg(F.sort_array(F.collect_list(shareable))["code"].alias("codes"), F.count("*").alias("size"))
+        .agg(codes.alias("codes"), F.count("*").alias("size"))
     )
     if baskets.long is not None:
         long = baskets.long.select("basket", "size").where(F.col("size") >= min_size).distinct()

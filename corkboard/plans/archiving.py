@@ -18,7 +18,7 @@ from corkboard.schema import MESSAGE_POSITION, MESSAGE_SCHEMA, OBJECT_SCHEMA
 from corkboard.sources.archive import document_key, document_number
 from corkboard.sources.outputs import BatchTable
 from corkboard.sources.topic import at_or_after
-from corkboard.workspace import materialize
+from corkboard.workspace import materialize, scratch_scope
 
 _ENTRY_SCHEMA = StructType(
     [*OBJECT_SCHEMA, *(MESSAGE_SCHEMA[name] for name in (*MESSAGE_POSITION, "msg_value"))]
@@ -79,6 +79,7 @@ def archive_messages(messages: DataFrame, location: str) -> None:
     _store_numbered(with_readable(messages), last_number, location)
 
 
+@scratch_scope()
 def backfill(messages: DataFrame, objects: DataFrame, location: str) -> None:
     """Store the messages that name a pin of which the archive has no record.
 
@@ -89,7 +90,8 @@ def backfill(messages: DataFrame, objects: DataFrame, location: str) -> None:
     archive = objects.unionByName(added, allowMissingColumns=True)
     last_number = archive.agg(F.max(document_number(F.col("object_key")))).first()[0] or 0
     archived_ids = decode_objects(archive, ["unique_id"]).select("unique_id").distinct()
-    unarchived = join_hot_keys(decode_postings(messages, []), archived_ids, "unique_id", "left_anti")
+    postings = decode_postings(messages, [])
+    unarchived = join_hot_keys(postings, archived_ids, "unique_id", "left_anti")
     positions = materialize(unarchived.select(*MESSAGE_POSITION))
     missing = messages.join(positions, list(MESSAGE_POSITION), "left_semi")
     _store_numbered(missing.withColumn("readable", F.lit(True)), last_number, location)

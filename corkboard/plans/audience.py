@@ -103,12 +103,13 @@ def most_posted(messages: DataFrame, places: int = 100) -> DataFrame:
 
 
 def daily_novelty(messages: DataFrame, source: DataFrame) -> DataFrame:
-    """Per day: postings, distinct and new pins, and the share of the source's pins posted so far."""
+    """Per day: postings, distinct and new pins, and the share of the source posted so far."""
     day = F.col("post_day")
-    postings = decode_postings(messages, []).select("unique_id", F.to_date("msg_ts").alias("post_day"))
+    postings = decode_postings(messages, []).withColumn("post_day", F.to_date("msg_ts"))
     # Source rows take part as postings without a day, so each table is read once.
     known = source.select("unique_id").where(F.col("unique_id").isNotNull())
-    pin_days = postings.unionByName(known, allowMissingColumns=True).groupBy("unique_id", day).count()
+    both = postings.unionByName(known, allowMissingColumns=True)
+    pin_days = both.groupBy("unique_id", day).count()
     # Every window below has at most one row per day.
     of_pin = Window.partitionBy("unique_id")
     days = (

@@ -7,6 +7,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from corkboard.plans.curation import read_records
 from corkboard.schema import OBJECT_SCHEMA, PIN_SCHEMA
+from corkboard.workspace import scratch_scope
 
 # About 300 MB of JSON.
 RECORDS_PER_FILE = 500_000
@@ -23,6 +24,7 @@ _PACKED_SCHEMA = StructType(
 _FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+@scratch_scope()
 def compact(
     objects: DataFrame, location: str, quarantine: str, records_per_file: int = RECORDS_PER_FILE
 ) -> None:

@@ -44,14 +44,14 @@ def curate_objects(
     """
     documents = objects.where(key_matches(pattern))
     declared = pin_schema(CURATED_FIELDS)
-    found = {field.name: field for field in infer_schema(documents, CURATED_FIELDS)} if infer else {}
+    if not infer:
+        return curate(read_records(documents, quarantine, declared), rules=rules)
+    found = {field.name: field for field in infer_schema(documents, CURATED_FIELDS)}
     schema = StructType([found.get(field.name, field) for field in declared])
     # Whatever was inferred, the cleaners get the types they are written for.
-    cleaner_inputs = {
-        name: F.col(name).try_cast(declared[name].dataType) for name in rules.columns if name in found
-    }
-    records = read_records(documents, quarantine, schema).withColumns(cleaner_inputs)
-    return curate(records, rules=rules)
+    to_clean = [field for field in declared if field.name in rules.columns]
+    casts = {field.name: F.col(field.name).try_cast(field.dataType) for field in to_clean}
+    return curate(read_records(documents, quarantine, schema).withColumns(casts), rules=rules)
 
 
 def follower_counts(objects: DataFrame, quarantine: str) -> DataFrame:

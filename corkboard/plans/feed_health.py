@@ -21,7 +21,7 @@ LATENESS_BANDS = {"on_time": 0, "minute": 60_000, "hour": 3_600_000, "day": 86_4
 
 
 def summarize_rejections(requests: DataFrame) -> DataFrame:
-    """Per day, field and reason: the requests with that fault and their share of the day's total."""
+    """Per day, field and reason: the requests with that fault and their share of the day's."""
     # The null fault that every request gets counts the day's total in the same pass.
     faults = F.explode(F.array_append("faults", None)).alias("fault")
     is_total = F.col("fault").isNull()
@@ -44,9 +44,8 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     the fields that some record lacks.
     """
     size = F.coalesce(F.length("msg_value"), F.lit(0))
-    null_fields = F.concat_ws(
-        ",", *(F.when(F.exists(F.col("records")[name], F.isnull), name) for name in sorted(PIN_FIELDS))
-    )
+    lacking = [F.when(F.exists(f"records.{name}", F.isnull), name) for name in sorted(PIN_FIELDS)]
+    null_fields = F.concat_ws(",", *lacking)
     has_records = F.size("records") > 0
     reason = (
         F.when(has_records, "incomplete")
@@ -122,7 +121,7 @@ def reconcile(requests: DataFrame, messages: DataFrame, objects: DataFrame) -> D
         "published": decode_postings(messages, []),
         "archived": decode_objects(objects.where(key_matches(DOCUMENT_PATTERN)), ["unique_id"]),
     }
-    sightings = (rows.select("unique_id", F.lit(name).alias("stage")) for name, rows in stages.items())
+    sightings = (stages[name].select("unique_id", F.lit(name).alias("stage")) for name in stages)
     return (
         reduce(DataFrame.unionByName, sightings)
         .where(F.col("unique_id").isNotNull())

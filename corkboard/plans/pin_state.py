@@ -39,8 +39,8 @@ def merge_newest(table: KeyedTable, messages: DataFrame) -> None:
         .when(F.col("starting") == F.struct(*PIN_FIELDS), "unchanged")
         .otherwise("updated")
     )
-    changes = newest.join(starting, "unique_id", "left").select(*PIN_FIELDS, outcome.alias("outcome"))
-    table.upsert(changes, table.version() + 1)
+    compared = newest.join(starting, "unique_id", "left")
+    table.upsert(compared.select(*PIN_FIELDS, outcome.alias("outcome")), table.version() + 1)
 
 
 def version_history(messages: DataFrame) -> DataFrame:

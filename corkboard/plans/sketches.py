@@ -82,8 +82,9 @@ def estimate_frequent_tags(messages: DataFrame, one_in: int = 200) -> DataFrame:
         F.sum("uses").alias("total_uses"),
         F.expr(f"approx_top_k_combine(summary, {_TRACKED_TAGS})").alias("summary"),
     )
+    leaders = F.expr(f"approx_top_k_estimate(summary, {2 * one_in})")
     return (
-        merged.select(F.inline(F.expr(f"approx_top_k_estimate(summary, {2 * one_in})")), "total_uses")
+        merged.select(F.inline(leaders), "total_uses")
         .toDF("tag", "posts_estimate", "total_uses")
         .where(F.col("posts_estimate") * one_in >= F.col("total_uses"))
     )

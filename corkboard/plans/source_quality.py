@@ -29,7 +29,7 @@ def audit_cleaning(pins: DataFrame, rules: CleaningRules = STANDARD_RULES) -> Da
 
 
 def unparsed_count_shapes(pins: DataFrame) -> DataFrame:
-    """The follower counts that cleaning cannot read, by shape (``12.5k`` has the shape ``9.9k``)."""
+    """The follower counts that cleaning cannot read, by shape (``9.9k`` for ``12.5k``)."""
     raw = F.col("follower_count")
     return (
         pins.groupBy(raw)

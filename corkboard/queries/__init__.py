@@ -1,4 +1,4 @@
-"""Every job, ready to run on a data folder: functions of ``(spark, data_dir)`` returning a DataFrame.
+"""Every job, ready to run on a data folder: functions from ``(spark, data_dir)`` to a DataFrame.
 
 Jobs that write do so in a scratch folder and return what they read back from it. Where plain SQL
 can state a result, a ``*_SQL`` constant next to the function does, in DuckDB's dialect; the tests

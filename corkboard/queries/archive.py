@@ -23,7 +23,8 @@ def archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the messages whose pins the archive lacks and read the new documents back."""
     location = scratch_folder(spark)
-    archiving.backfill(dataset.messages(spark, data_dir), dataset.objects(spark, data_dir), location)
+    messages, objects = dataset.messages(spark, data_dir), dataset.objects(spark, data_dir)
+    archiving.backfill(messages, objects, location)
     return archiving.read_documents(spark, location)
 
 

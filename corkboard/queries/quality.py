@@ -13,11 +13,11 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_quality.audit_cleaning(dataset.source_pins(spark, data_dir))
 
 
-_CLEANED_COLUMNS = "title, description, tag_list, image_src, save_location, downloaded, follower_count"
-_NON_NULL_COUNTS = f"""(
+_NON_NULL_COUNTS = """(
     UNPIVOT (SELECT category, count(*) AS total, count(COLUMNS(* EXCLUDE category))
-        FROM {{pins}} GROUP BY category)
-    ON {_CLEANED_COLUMNS} INTO NAME column_name VALUE filled)"""
+        FROM {pins} GROUP BY category)
+    ON title, description, tag_list, image_src, save_location, downloaded, follower_count
+    INTO NAME column_name VALUE filled)"""
 CLEANING_AUDIT_SQL = f"""
 SELECT a.category, a.column_name, a.total - a.filled AS null_before, a.filled - b.filled AS nulled,
     b.filled AS usable, b.filled / a.total AS usable_share
@@ -178,7 +178,8 @@ FROM (
     SELECT unique_id, 1 AS stage FROM {sql.ACCEPTED}
     UNION ALL SELECT unique_id, 2 FROM {sql.TOPIC_RECORDS}
     UNION ALL SELECT unique_id, 3 FROM {sql.ARCHIVE_RECORDS} WHERE {sql.IS_DOCUMENT}
-) WHERE unique_id IS NOT NULL GROUP BY unique_id HAVING topic_surplus <> 0 OR archive_surplus <> 0"""
+) WHERE unique_id IS NOT NULL GROUP BY unique_id
+HAVING topic_surplus <> 0 OR archive_surplus <> 0"""
 
 
 def archive_latency(spark: SparkSession, data_dir: str) -> DataFrame:

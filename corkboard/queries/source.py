@@ -9,7 +9,7 @@ from corkboard.functions import python_cleaners
 from corkboard.functions.cleaners import PLACEHOLDERS, SAVE_LOCATION_LABEL
 from corkboard.functions.json_text import to_ascii_json
 from corkboard.operators import sampling
-from corkboard.operators.cleaning import CleaningRules, clean, cleaned, curate
+from corkboard.operators.cleaning import CleaningRules, clean, curate
 from corkboard.operators.custom_cleaning import apply_batch_cleaner, apply_value_cleaner
 from corkboard.queries import sql_parts as sql
 from corkboard.schema import CURATED_FIELDS, PIN_FIELDS, SOURCE_ORDER
@@ -107,9 +107,7 @@ def encoded_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show and return the first 20 curated pins, in the order of their columns."""
-    first = sampling.first_rows(curated_pins(spark, data_dir), CURATED_FIELDS)
-    first.show(sampling.PREVIEW_ROWS)
-    return first
+    return sampling.preview(curated_pins(spark, data_dir), CURATED_FIELDS)
 
 
 PREVIEW_CURATED_SQL = f"{CURATED_PINS_SQL} ORDER BY ALL NULLS LAST LIMIT 20"

@@ -125,11 +125,18 @@ def judged(requests: str) -> str:
 _DECODED = ", ".join(map(_decoded, _FIELDS))
 
 SOURCE = f"(SELECT {PIN_COLUMNS} FROM (SELECT *, pin_index AS index FROM pin_source))"
-PIN_TAGS = f"(SELECT DISTINCT unique_id, unnest({TAGS}) AS tag FROM pin_source WHERE unique_id NOTNULL)"
+PIN_TAGS = f"""(
+    SELECT DISTINCT unique_id, unnest({TAGS}) AS tag FROM pin_source WHERE unique_id IS NOT NULL)"""
+
 REQUESTS = judged(with_members(with_document("pin_requests", "body"), "doc"))
-ACCEPTED = f"(SELECT request_id, received_at, {PIN_COLUMNS} FROM {REQUESTS} WHERE status = 'accepted')"
+ACCEPTED = f"""(
+    SELECT request_id, received_at, {PIN_COLUMNS} FROM {REQUESTS} WHERE status = 'accepted')"""
+
 MESSAGES = with_document("pin_messages", "try(decode(msg_value))")
-TOPIC_RECORDS = f"(SELECT msg_partition, msg_offset, element_no, msg_ts, {_DECODED} FROM {elements(MESSAGES)})"
+TOPIC_RECORDS = f"""(
+    SELECT msg_partition, msg_offset, element_no, msg_ts, {_DECODED} FROM {elements(MESSAGES)})"""
 POSTINGS = f"(SELECT * FROM {TOPIC_RECORDS} WHERE unique_id IS NOT NULL)"
+
 ARCHIVE_ELEMENTS = elements(with_document("pin_archive", "body"))
-ARCHIVE_RECORDS = f"(SELECT object_key, element_no, modified_at, {_DECODED} FROM {ARCHIVE_ELEMENTS})"
+ARCHIVE_RECORDS = f"""(
+    SELECT object_key, element_no, modified_at, {_DECODED} FROM {ARCHIVE_ELEMENTS})"""

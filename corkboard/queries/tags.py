@@ -31,7 +31,8 @@ WITH uses AS (
         count(DISTINCT unique_id) OVER (PARTITION BY category) AS total
     FROM pin_source WHERE unique_id IS NOT NULL
 )
-SELECT category, row_number() OVER (PARTITION BY category ORDER BY pins DESC, tag)::INTEGER AS place,
+SELECT category,
+    row_number() OVER (PARTITION BY category ORDER BY pins DESC, tag)::INTEGER AS place,
     tag, pins, pins / total AS share
 FROM (SELECT category, tag, total, count(DISTINCT unique_id) AS pins FROM uses GROUP BY ALL)
 QUALIFY place <= 10"""
@@ -63,7 +64,8 @@ WITH daily AS (
     SELECT a.*, coalesce(b.pins, 0) AS pins_before, a.pins - pins_before AS gain
     FROM daily a LEFT JOIN daily b ON a.tag = b.tag AND a.post_day = b.post_day + 1
 )
-SELECT post_day, row_number() OVER (PARTITION BY post_day ORDER BY gain DESC, tag)::INTEGER AS place,
+SELECT post_day,
+    row_number() OVER (PARTITION BY post_day ORDER BY gain DESC, tag)::INTEGER AS place,
     tag, pins, pins_before, gain
 FROM compared WHERE gain > 0 QUALIFY place <= 20"""
 

@@ -1,10 +1,11 @@
-"""The archive of raw JSON documents, in either of two layouts.
+"""The archive of raw JSON documents, packed into Parquet files or as one file each.
 
-Both deliver ``OBJECT_SCHEMA``, one row per object, so no job depends on the layout.
+All readers deliver ``OBJECT_SCHEMA``, one row per object, so no job depends on the layout.
 """
 
 import re
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -24,6 +25,8 @@ DOCUMENT_PATTERN = f"{DOCUMENT_PREFIX}*{DOCUMENT_SUFFIX}"
 
 _WILDCARDS = {"**": ".*", "*": "[^/]*", "?": "[^/]"}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_INVENTORY_SCHEMA = "object_key string, modified_at timestamp_ntz"
+_REQUESTS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -49,7 +52,8 @@ class PackedArchive:
 class LooseArchive:
     """One file per document, in a folder or bucket; the key is the path below ``location``.
 
-    Spark treats names that start with ``_`` or ``.`` as bookkeeping and does not read them.
+    Spark keeps the list of files in memory, and skips names that start with ``_`` or ``.``.
+    ``ListedArchive`` has neither limit.
     """
 
     location: str
@@ -73,7 +77,46 @@ class LooseArchive:
         )
 
 
-Archive = PackedArchive | LooseArchive
+@dataclass(frozen=True)
+class ListedArchive:
+    """One file per document, fetched by an ``inventory`` instead of a listing.
+
+    The inventory is a Parquet table of ``object_key`` and ``modified_at``; object stores can
+    export such lists. The tasks fetch the files themselves, so ``location`` is an absolute path on
+    shared storage or a URI that PyArrow understands.
+    """
+
+    location: str
+    inventory: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._fetch(FileSource(self.inventory, _INVENTORY_SCHEMA, self.options).read(spark))
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        keys = FileSource(self.inventory, _INVENTORY_SCHEMA, self.options).stream(spark)
+        return self._fetch(keys)
+
+    def _fetch(self, keys: DataFrame) -> DataFrame:
+        store, root = pyarrow.fs.FileSystem.from_uri(self.location)
+
+        def content(key: str) -> bytes:
+            with store.open_input_stream(f"{root}/{key}", compression=None) as source:
+                return source.read()
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
+                for batch in batches:
+                    bodies = list(pool.map(content, batch["object_key"].to_pylist()))
+                    yield batch.append_column("body", pa.array(bodies, pa.binary()))
+
+        # A key is small but slow to fetch, so the inventory's own splits would be far too few.
+        spread = keys.repartition(keys.sparkSession.sparkContext.defaultParallelism, "object_key")
+        fetched = spread.mapInArrow(fetch, f"{_INVENTORY_SCHEMA}, body binary")
+        return fetched.withColumn("body", F.col("body").cast("string"))
+
+
+Archive = PackedArchive | LooseArchive | ListedArchive
 
 
 def key_matches(pattern: str) -> Column:

@@ -30,7 +30,8 @@ def read_pins_csv(
 ) -> DataFrame:
     """Read raw pins by the declared schema. A file whose header differs from it is an error.
 
-    Files with multi-line values cannot be split, so there is at most one task per file.
+    Files with multi-line values cannot be split, so there is at most one task per file. For files
+    whose lines end in CR LF, set the option ``lineSep``.
     """
     reading = {
         "multiLine": "true",

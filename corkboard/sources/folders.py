@@ -1,5 +1,6 @@
 """The few folder operations the jobs need, on any file system that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Callable, Mapping
 
@@ -35,17 +36,29 @@ class Folder:
         """The values in the names of the ``column=value`` subfolders, sorted as text."""
         if not self.exists():
             return []
-        prefix = f"{column}="
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        # Fetched as one text, "{path,path}": a stream has thousands of batches, and asking the JVM
+        # for each name would take seconds.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(re.findall(rf"/{re.escape(column)}=([\w.-]+)[,}}]", listing))
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+    def create_temporary(self) -> Callable[[], None]:
+        """Create this folder, which must be new, and return a function that removes it again.
+
+        If that is never called, the folder is removed when the application ends.
+        """
         if self.exists():
             raise FileExistsError(self.location)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
+        def remove() -> None:
+            self._files.delete(self._path, True)
+            self._files.cancelDeleteOnExit(self._path)
+
+        return remove
+
     def add_once(self, name: str, write: Callable[[str], None]) -> bool:
         """Add the subfolder ``name``, filled by ``write(location)``, unless it is there already.
 

@@ -104,7 +104,8 @@ class KeyedTable:
             *(f"{root}/batch={version}" for version in versions)
         )
         key = F.struct(*self.keys).alias("_key")
-        newest = changes.groupBy(key).agg(F.max_by(F.struct(*snapshot.columns), "batch").alias("row"))
+        row = F.max_by(F.struct(*snapshot.columns), "batch").alias("row")
+        newest = changes.groupBy(key).agg(row)
         untouched = snapshot.select("*", key).join(newest.select("_key"), "_key", "left_anti")
         return untouched.drop("_key").unionByName(newest.select("row.*"))
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from corkboard.functions.text import fingerprint
@@ -17,7 +16,11 @@ from corkboard.sources.topic import Topic
 from corkboard.streaming.runner import BatchWriter, StreamJob, start_appending, start_stream
 
 _OUTCOME_SCHEMA = StructType(
-    [REQUEST_SCHEMA["request_id"], StructField("published", BooleanType()), *pin_schema(RECEIPT_FIELDS)]
+    [
+        REQUEST_SCHEMA["request_id"],
+        StructField("published", BooleanType()),
+        *pin_schema(RECEIPT_FIELDS),
+    ]
 )
 # The copies of one record are spread over this many tasks before they meet in one.
 _DEDUPLICATION_SALTS = 256
@@ -76,25 +79,21 @@ def start_watching(
     return StreamJob(start_stream(records, write, location, follow), table.read)
 
 
-def start_cleaning_into(
+def start_cleaning(
     messages: DataFrame,
-    write: BatchWriter,
     location: str,
     follow: bool = False,
     rules: CleaningRules = STANDARD_RULES,
-) -> StreamingQuery:
-    """Hand each micro-batch of cleaned pins and its id to the caller's ``write``.
+    write: BatchWriter | None = None,
+) -> StreamJob:
+    """Hand each micro-batch of cleaned pins and its id to ``write``.
 
-    ``location`` holds the checkpoint. ``write`` must cope with getting the last id a second time.
+    By default that appends them to the table at ``location``. A caller's own writer must cope with
+    getting the last id a second time; ``location`` then holds only the checkpoint.
     """
-    return start_stream(_cleaned_pins(messages, rules), write, location, follow)
-
-
-def start_cleaning(
-    messages: DataFrame, location: str, follow: bool = False, rules: CleaningRules = STANDARD_RULES
-) -> StreamJob:
-    """Append every record, cleaned, to the table at ``location``."""
-    return start_appending(_cleaned_pins(messages, rules), location, follow)
+    pins = clean(decode_messages(messages), rules).select(*PIN_FIELDS)
+    table = BatchTable(messages.sparkSession, location, pins.schema)
+    return StreamJob(start_stream(pins, write or table.append, location, follow), table.read)
 
 
 def start_deduplicating(messages: DataFrame, location: str, follow: bool = False) -> StreamJob:
@@ -111,7 +110,3 @@ def start_deduplicating(messages: DataFrame, location: str, follow: bool = False
         .dropDuplicates(["content"])
     )
     return start_appending(firsts.select(*PIN_FIELDS), location, follow)
-
-
-def _cleaned_pins(messages: DataFrame, rules: CleaningRules) -> DataFrame:
-    return clean(decode_messages(messages), rules).select(*PIN_FIELDS)

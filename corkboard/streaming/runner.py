@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from corkboard.sources.outputs import BatchTable, KeyedTable, no_rows
+from corkboard.workspace import scratch_scope
 
 BatchWriter = Callable[[DataFrame, int], object]
 
@@ -47,7 +48,12 @@ def start_stream(
     rows: DataFrame, write: BatchWriter, location: str, follow: bool = False, mode: str = "append"
 ) -> StreamingQuery:
     """Hand each micro-batch and its id to ``write``. After a failure, the last may come again."""
-    writer = rows.writeStream.outputMode(mode).foreachBatch(write)
+
+    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            write(batch, batch_id)
+
+    writer = rows.writeStream.outputMode(mode).foreachBatch(write_and_tidy)
     writer = writer.option("checkpointLocation", f"{location}/_checkpoint")
     if not follow:
         writer = writer.trigger(availableNow=True)
@@ -71,7 +77,8 @@ def start_upserting(
     def read() -> DataFrame:
         return no_rows(spark, totals.schema) if table.version() is None else table.read()
 
-    return StreamJob(start_stream(totals, _consuming(table.upsert), location, follow, "update"), read)
+    query = start_stream(totals, _consuming(table.upsert), location, follow, mode="update")
+    return StreamJob(query, read)
 
 
 def _consuming(store: Callable[[DataFrame, int], bool]) -> BatchWriter:

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from corkboard.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_removals: ContextVar[list[Callable[[], None]]] = ContextVar("removals")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -22,12 +27,32 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder in the shared folder. It is removed when the application ends."""
+    """Make a new, empty folder in the shared folder.
+
+    It is removed at the end of the enclosing ``scratch_scope``, or else of the application.
+    """
     folder = Folder(spark, _shared_folder(spark)) / f"corkboard-{uuid.uuid4().hex}"
-    folder.create_temporary()
+    remove = folder.create_temporary()
+    _removals.get([]).append(remove)
     return folder.location
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block, so that a long run does not pile them up.
+
+    No DataFrame that reads from them may be used afterwards. This also works as a decorator.
+    """
+    removals = []
+    token = _removals.set(removals)
+    try:
+        yield
+    finally:
+        _removals.reset(token)
+        for remove in removals:
+            remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a scratch table and return a scan of it.
 

@@ -89,8 +89,8 @@ def source_rows() -> list[dict]:
     for name, text in PLACEHOLDERS.items():
         variants = (text, f" {text}", text.upper(), f"{text}..", f"{text} .", text[:-1])
         rows += [source_row(**{name: variant}) for variant in variants]
-    locations = ("Local save in /a/Local save in b", "Local Local save in save in x", "local save in")
-    rows += [source_row(save_location=text, downloaded=0, image_src="http://a") for text in locations]
+    for text in ("Local save in /a/Local save in b", "Local Local save in save in x", "local save"):
+        rows.append(source_row(save_location=text, downloaded=0, image_src="http://a"))
     rows += [source_row(downloaded=flag, index=2**63 - 1) for flag in (2, -1, None)]
     rows += [source_row(**dict.fromkeys(PIN_FIELDS))] * 2 + [source_row()] * 3
     return rows + [source_row(**{name: None}) for name in PIN_FIELDS]

@@ -107,8 +107,8 @@ def test_curation_with_an_inferred_schema(spark, tmp_path):
         body(without="title", index="7", follower_count=5, downloaded="yes"),
         body(without="title", index=8, follower_count=6),
     ]
-    objects = (archived(f"consumer{n}.json", text) for n, text in enumerate(bodies))
-    curated = curation.curate_objects(frame(spark, objects, OBJECT_SCHEMA), str(tmp_path), infer=True)
+    rows = (archived(f"consumer{n}.json", text) for n, text in enumerate(bodies))
+    curated = curation.curate_objects(frame(spark, rows, OBJECT_SCHEMA), str(tmp_path), infer=True)
     found = curated.select("index", "title", "follower_count", "downloaded")
     assert bag(found) == bag([("7", None, 5, None), ("8", None, 6, True)])
 
@@ -137,9 +137,10 @@ def test_compaction_writes_few_files_with_a_record_per_line(spark, tmp_path):
 def test_incremental_curation_takes_each_object_once(spark, tmp_path):
     bucket = tmp_path / "bucket"
     bucket.mkdir()
+    archive = LooseArchive(str(bucket))
 
     def run() -> list[str]:
-        curated = incremental.curate_new_objects(spark, LooseArchive(str(bucket)), f"{tmp_path}/out")
+        curated = incremental.curate_new_objects(spark, archive, f"{tmp_path}/out")
         return sorted(row.object_key for row in curated.collect())
 
     assert run() == []

@@ -32,7 +32,7 @@ def test_from_requests_to_curated_files(spark, command, tmp_path):
     command("unpack --archive @archive --output @bucket")
     command("curate --archive @bucket --loose --quarantine @bad --rules @rules.json --save-to @out")
     assert json.loads((tmp_path / "bucket/consumer1.json").read_text())["follower_count"] == "5K"
-    assert [row.follower_count for row in spark.read.parquet(f"{tmp_path}/out").collect()] == [5_000]
+    assert spark.read.parquet(f"{tmp_path}/out").select("follower_count").collect() == [(5_000,)]
 
 
 def test_from_the_source_table_to_streams(spark, command, tmp_path):

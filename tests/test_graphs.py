@@ -81,7 +81,7 @@ def test_tag_rank(spark, odd_data, odd_tables):
     assert_ranks(tag_rank(spark, odd_data), brute_force.tags_by_pin(odd_tables["pin_source"]))
 
 
-def assert_similar(result, sets: dict[str, set[str]], threshold, wanted: int, min_size: int) -> None:
+def assert_similar(result, sets: dict, threshold: Fraction, wanted: int, min_size: int) -> None:
     """Every pair is similar, and every set has as many partners as it can have."""
     sets = {name: items for name, items in sets.items() if len(items) >= min_size}
     similar = {
@@ -141,12 +141,11 @@ def test_components_of_long_chains_and_hubs(spark, links_per_chunk):
 
 def test_repin_groups(spark, odd_data, odd_tables):
     rows = [row for row in odd_tables["pin_source"] if row["unique_id"] is not None]
-    links = [
+    linked = [row for row in rows if (row["image_src"] or "").startswith(("http://", "https://"))]
+    links = [(row["unique_id"], row["unique_id"]) for row in rows] + [
         (a["unique_id"], b["unique_id"])
-        for a in rows
-        for b in rows
-        if a is b
-        or (a["image_src"] == b["image_src"] and (a["image_src"] or "").startswith(("http://", "https://")))
+        for a, b in combinations(linked, 2)
+        if a["image_src"] == b["image_src"]
     ]
     expected = ((pin, min(group), len(group)) for pin, group in components(links).items())
     assert bag(repin_groups(spark, odd_data)) == bag(expected)

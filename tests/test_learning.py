@@ -99,7 +99,8 @@ def test_held_out_answers_do_not_leak(spark, model, answer, wrong, prediction):
         for n in range(120)
     ]
     altered = [row | {answer: wrong} if held_out(row["unique_id"]) else row for row in pins]
-    before, after = (model(frame(spark, rows)).select("unique_id", prediction) for rows in (pins, altered))
+    before = model(frame(spark, pins)).select("unique_id", prediction)
+    after = model(frame(spark, altered)).select("unique_id", prediction)
     assert bag(before) == bag(after) != Counter()
 
 

@@ -13,7 +13,9 @@ from corkboard.queries.topic import PIN_VERSION_HISTORY_SQL, pin_version_history
 from tests.support import assert_equals_sql, at, bag, body, message, write_data_folder
 
 CHANCE = random.Random(3)
-ROWS = [(CHANCE.choice([1, 1, 2, 3, None]), CHANCE.choice(["a", "B", "é", None])) for _ in range(300)]
+ROWS = [
+    (CHANCE.choice([1, 1, 2, 3, None]), CHANCE.choice(["a", "B", "é", None])) for _ in range(300)
+]
 SORTED_ROWS = sorted(ROWS, key=lambda row: [(value is None, value) for value in row])
 
 
@@ -93,10 +95,10 @@ def test_draws_follow_the_seed(rows):
 
 def test_versions_of_a_viral_pin_are_joined_across_ranges(spark, tmp_path):
     chance = random.Random(11)
-    titles = [title for _ in range(12) for title in [chance.choice(["A", None])] * chance.choice([1, 90])]
-    log = [
-        message(n, body(unique_id=chance.choice(["viral"] * 9 + ["a", "z"]), title=title), at(hours=n // 200))
-        for n, title in enumerate(titles)
-    ]
+    log = []
+    for _ in range(12):
+        for title in [chance.choice(["A", None])] * chance.choice([1, 90]):
+            text = body(unique_id=chance.choice(["viral"] * 9 + ["a", "z"]), title=title)
+            log.append(message(len(log), text, at(hours=len(log) // 200)))
     data = write_data_folder(tmp_path, pin_messages=log)
     assert_equals_sql(pin_version_history(spark, data), PIN_VERSION_HISTORY_SQL, data)

@@ -46,7 +46,9 @@ def test_a_replay_skips_old_offsets_in_the_scan(spark, odd_data, configure):
     assert "GreaterThanOrEqual(msg_offset," in plan
 
 
-@pytest.mark.parametrize("name", ["top_pins_per_category", "top_tags_per_category", "trending_tags"])
+@pytest.mark.parametrize(
+    "name", ["top_pins_per_category", "top_tags_per_category", "trending_tags"]
+)
 def test_top_lists_are_cut_before_the_shuffle(spark, odd_data, name):
     operators = final_plan(QUERIES[name](spark, odd_data)).splitlines()
     assert any("WindowGroupLimit" in line and "Partial" in line for line in operators)

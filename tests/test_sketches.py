@@ -70,7 +70,8 @@ def test_frequent_tags(spark, feed):
     counts = Counter(tag for _, record in records for tag in brute_force.tags(record["tag_list"]))
     total = counts.total()
     rows = approx_frequent_tags(spark, folder).collect()
-    assert {row.tag for row in rows} >= {tag for tag in counts if counts[tag] >= total / 200} != set()
+    dominant = {tag for tag in counts if counts[tag] >= total / 200}
+    assert dominant and dominant <= {row.tag for row in rows}
     for row in rows:
         assert row.total_uses == total and counts[row.tag] >= total / 400
         assert 0 <= row.posts_estimate - counts[row.tag] <= total / 1_000

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from corkboard.schema import MESSAGE_SCHEMA, OBJECT_SCHEMA, PIN_FIELDS
 from corkboard.sources import dataset
-from corkboard.sources.archive import LooseArchive, key_matches, write_loose_objects
+from corkboard.sources.archive import ListedArchive, LooseArchive, key_matches, write_loose_objects
 from corkboard.sources.csv_files import read_pins_csv, write_pins_csv
 from corkboard.sources.database import DatabaseTable
+from corkboard.sources.folders import Folder
 from corkboard.sources.outputs import BatchTable, DailyTable, KeyedTable
 from corkboard.sources.topic import KafkaTopic, from_kafka_rows, to_kafka_rows
-from corkboard.workspace import SHARED_FOLDER_SETTING, materialize
-from tests.support import archived, bag, frame, pin
+from corkboard.streaming.runner import start_appending
+from corkboard.workspace import SHARED_FOLDER_SETTING, materialize, scratch_folder, scratch_scope
+from tests.support import archived, bag, frame, pin, write_rows
 
 
 def test_csv_files(spark, odd_data, tmp_path):
@@ -83,6 +85,15 @@ def test_loose_objects(spark, tmp_path):
         write_loose_objects(frame(spark, objects, OBJECT_SCHEMA), location)
 
 
+def test_an_inventory_reaches_objects_of_any_name(spark, tmp_path):
+    objects = [archived(key, f"é {key}") for key in ("consumer1.json", "export/_SUCCESS", ".x.gz")]
+    write_loose_objects(frame(spark, objects, OBJECT_SCHEMA), f"{tmp_path}/bucket")
+    write_rows(tmp_path / "inventory/1", objects, OBJECT_SCHEMA[:2])
+    archive = ListedArchive(f"{tmp_path}/bucket", f"{tmp_path}/inventory")
+    assert bag(archive.read(spark)) == bag(objects)
+    assert bag(start_appending(archive.stream(spark), f"{tmp_path}/copy").result()) == bag(objects)
+
+
 def test_a_key_cannot_lead_out_of_the_folder(spark, tmp_path):
     with pytest.raises(Exception, match="out of the target folder"):
         write_loose_objects(frame(spark, [archived("../x", "{}")], OBJECT_SCHEMA), f"{tmp_path}/b")
@@ -104,14 +115,15 @@ def test_key_patterns(spark, pattern, expected):
 
 
 def test_kafka_columns(spark):
+    sent_at = datetime(2024, 3, 10, 2, 30, 0, 1000)
     received = spark.createDataFrame(
-        [(None, b"{}", "pins", 2, 37, datetime(2024, 3, 10, 2, 30, 0, 1000, tzinfo=UTC), 0)],
+        [(None, b"{}", "pins", 2, 37, sent_at.replace(tzinfo=UTC), 0)],
         "key binary, value binary, topic string, partition int, offset bigint,"
         " timestamp timestamp, timestampType int",
     )
     messages = from_kafka_rows(received)
     assert messages.schema == MESSAGE_SCHEMA
-    assert messages.first() == (37, 2, "pins", None, b"{}", datetime(2024, 3, 10, 2, 30, 0, 1000), 0)
+    assert messages.first() == (37, 2, "pins", None, b"{}", sent_at, 0)
     assert to_kafka_rows(messages, "d1").first() == (b"{}", [("delivery", b"d1")])
     options = KafkaTopic("broker.example:9092").reader_options(spark)
     assert (options["subscribe"], options["startingOffsets"]) == ("pins", "earliest")
@@ -158,3 +170,11 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert stored.count() == 3
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
+
+
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    outside = scratch_folder(spark)
+    with scratch_scope():
+        inside = scratch_folder(spark)
+        assert Folder(spark, inside).exists()
+    assert Folder(spark, outside).exists() and not Folder(spark, inside).exists()

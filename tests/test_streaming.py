@@ -1,4 +1,4 @@
-"""Streams give the batch answer however their input is cut up, and survive a stop at the worst time."""
+"""Streams give the batch answer however their input is cut up, and survive an untimely stop."""
 
 import random
 from pathlib import Path
@@ -134,7 +134,8 @@ def test_a_following_stream_hands_each_batch_to_the_writer(spark, tmp_path):
         rows = [message(number, body(follower_count="1k"))]
         write_rows(tmp_path / f"topic/{number}", rows, MESSAGE_SCHEMA)
     topic = FolderTopic(f"{tmp_path}/topic", options={"maxFilesPerTrigger": "1"})
-    query = feed.start_cleaning_into(topic.stream(spark), write, f"{tmp_path}/out", follow=True)
+    messages = topic.stream(spark)
+    query = feed.start_cleaning(messages, f"{tmp_path}/out", follow=True, write=write).query
     try:
         query.processAllAvailable()
         assert query.isActive
