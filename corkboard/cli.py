@@ -37,6 +37,7 @@ from corkboard.sources.database import DatabaseTable
 from corkboard.sources.files import FileSource
 from corkboard.sources.topic import DEFAULT_NAME, FolderTopic, KafkaTopic, Topic
 from corkboard.streaming import aggregates, feed, matching
+from corkboard.workspace import materialize
 
 # A command may return rows, which are then shown and, with --save-to, written.
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -107,7 +108,7 @@ _OPTIONS = {
 }
 _ARCHIVE = ("--archive", "--loose", "--inventory")
 _SOURCE = ("--source", "--table", "--split-column", "--connection", "--readers")
-_STREAM = ("--topic", "--output", "--follow")
+_STREAM = ("--topic", "--output", "--follow", "--save-to")
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -140,7 +141,8 @@ def _archive(args: Namespace) -> Archive:
 def _source(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.source.startswith("jdbc:"):
         table = DatabaseTable(args.source, args.table, args.split_column, args.connection)
-        return dataset.as_pins(table.read(spark, args.readers))
+        # Stored, so that a job with several passes reads the database once and sees one state.
+        return dataset.as_pins(materialize(table.read(spark, args.readers)))
     files = FileSource(args.source, dataset.SOURCE_SCHEMA, dict(args.option))
     return dataset.as_pins(files.read(spark))
 

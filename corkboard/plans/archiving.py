@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from corkboard.functions.json_text import indent_json, is_json, utf8_text
 from corkboard.functions.times import utc_clock
+from corkboard.operators.costly_columns import on_all_cores
 from corkboard.operators.decoding import decode_objects, decode_postings
 from corkboard.operators.joins import join_hot_keys
 from corkboard.operators.ordering import integer_slices, with_sum_before
@@ -39,25 +40,33 @@ def read_documents(spark: SparkSession, location: str) -> DataFrame:
     return documents.select("object_key", *MESSAGE_POSITION, "body")
 
 
-def with_readable(messages: DataFrame) -> DataFrame:
-    """Add ``readable``: whether the message is strict UTF-8 JSON of any kind."""
-    return messages.withColumn("readable", is_json(utf8_text(F.col("msg_value"))))
-
-
-def store_messages(
-    messages: DataFrame, label: Column, location: str, *, indent: bool, batch: str | None = None
-) -> bool:
-    """Store ``readable`` messages as documents named by ``label`` and set the others aside."""
+def as_entries(messages: DataFrame, indent: bool) -> DataFrame:
+    """Each message's position with either a ``body``, if it is strict UTF-8 JSON of any kind, or
+    else its ``msg_value``.
+    """
     readable, text = F.col("readable"), F.col("msg_value").cast("string")
-    entries = messages.select(
-        F.when(readable, document_key(label)).alias("object_key"),
-        utc_clock(F.current_timestamp()).alias("modified_at"),
-        F.when(readable, indent_json(text) if indent else text).alias("body"),
+    return messages.withColumn("readable", is_json(utf8_text(text))).select(
         *MESSAGE_POSITION,
+        readable,
+        F.when(readable, indent_json(text) if indent else text).alias("body"),
         F.when(~readable, F.col("msg_value")).alias("msg_value"),
-        F.when(readable, "document").otherwise("unreadable").alias("kind"),
     )
-    return BatchTable(messages.sparkSession, location).append(entries, batch, ["kind"])
+
+
+def store_entries(
+    entries: DataFrame, label: Column, location: str, batch: str | None = None
+) -> None:
+    """Store the readable entries as documents named by ``label``, and set the others aside."""
+    readable = F.col("readable")
+    named = entries.withColumns(
+        {
+            "object_key": F.when(readable, document_key(label)),
+            "modified_at": utc_clock(F.current_timestamp()),
+            "kind": F.when(readable, "document").otherwise("unreadable"),
+        }
+    )
+    table = BatchTable(entries.sparkSession, location)
+    table.append(named.select(*_ENTRY_SCHEMA.names, "kind"), batch, partition_by=["kind"])
 
 
 def archive_messages(messages: DataFrame, location: str) -> None:
@@ -76,7 +85,7 @@ def archive_messages(messages: DataFrame, location: str) -> None:
     if resume_at:
         messages = messages.where(at_or_after(resume_at) | ~F.col("msg_partition").isin(*resume_at))
     last_number = max((number or 0 for _, _, number in progress), default=0)
-    _store_numbered(with_readable(messages), last_number, location)
+    _store_numbered(on_all_cores(messages), last_number, location)
 
 
 @scratch_scope()
@@ -93,18 +102,18 @@ def backfill(messages: DataFrame, objects: DataFrame, location: str) -> None:
     postings = decode_postings(messages, [])
     unarchived = join_hot_keys(postings, archived_ids, "unique_id", "left_anti")
     positions = materialize(unarchived.select(*MESSAGE_POSITION))
-    missing = messages.join(positions, list(MESSAGE_POSITION), "left_semi")
-    _store_numbered(missing.withColumn("readable", F.lit(True)), last_number, location)
+    missing = materialize(messages.join(positions, list(MESSAGE_POSITION), "left_semi"))
+    _store_numbered(missing, last_number, location)
 
 
 def _store_numbered(messages: DataFrame, last_number: int, location: str) -> None:
     coarse, fine = integer_slices(F.col("msg_offset"))
     numbered = with_sum_before(
-        messages.select(*MESSAGE_POSITION, "msg_value", "readable"),
+        as_entries(messages, indent=True),
         "documents_before",
         F.col("readable").cast("int"),
         keys=[],
         slices=[F.struct("msg_partition", coarse), fine],
         order="msg_offset",
     )
-    store_messages(numbered, F.col("documents_before") + last_number + 1, location, indent=True)
+    store_entries(numbered, F.col("documents_before") + last_number + 1, location)

@@ -15,6 +15,7 @@ from corkboard.functions.times import utc_clock
 from corkboard.schema import MESSAGE_SCHEMA
 from corkboard.sources.files import FileSource
 from corkboard.sources.outputs import BatchTable
+from corkboard.workspace import materialize
 
 DEFAULT_NAME = "pins"
 DEFAULT_PARTITIONS = 3
@@ -76,8 +77,11 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All messages, from the earliest to the latest offset."""
-        return self._load(spark, spark.read)
+        """A stored snapshot of all messages, from the earliest to the latest offset.
+
+        The topic keeps growing, so two passes over the connector would not see the same messages.
+        """
+        return materialize(self._load(spark, spark.read))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest offset on, as they arrive."""

@@ -54,9 +54,9 @@ def start_archiving(messages: DataFrame, location: str, follow: bool = False) ->
     label = F.concat_ws("-", F.lit(""), *MESSAGE_POSITION)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        archiving.store_messages(batch, label, location, indent=False, batch=f"stream-{batch_id}")
+        archiving.store_entries(batch, label, location, f"stream-{batch_id}")
 
-    query = start_stream(archiving.with_readable(messages), write, location, follow)
+    query = start_stream(archiving.as_entries(messages, indent=False), write, location, follow)
     return StreamJob(query, lambda: archiving.read_entries(messages.sparkSession, location))
 
 

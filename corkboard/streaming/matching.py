@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from corkboard.functions.text import fingerprint
 from corkboard.functions.times import clock_literal, floor_time
+from corkboard.operators.costly_columns import on_all_cores
 from corkboard.operators.decoding import decode_postings
+from corkboard.operators.joins import join_hot_keys
 from corkboard.operators.validation import is_accepted, validate_bodies
 from corkboard.schema import MESSAGE_POSITION, PIN_FIELDS
-from corkboard.sources.outputs import BatchTable, no_rows
+from corkboard.sources.outputs import BatchTable
 from corkboard.streaming.runner import StreamJob, start_stream
 from corkboard.workspace import materialize
 
+_CHANGE_COLUMNS = (*MESSAGE_POSITION, "element_no", "unique_id")
+
 
 def start_change_detection(
     messages: DataFrame, source: DataFrame, location: str, follow: bool = False
@@ -23,32 +27,33 @@ def start_change_detection(
     ``change_kind`` is ``new`` if the source lacks the pin, else ``changed``. The source is reduced
     to fingerprints when the job starts, so a restart picks up its changes.
     """
-    spark = messages.sparkSession
     content = fingerprint(PIN_FIELDS).alias("content")
-    # Ids and contents in one lookup table; the two kinds of fingerprint cannot be confused.
-    keys = F.explode(F.array(content, fingerprint(["pin"]))).alias("known")
-    named = source.withColumn("pin", F.col("unique_id")).where(F.col("pin").isNotNull())
-    lookup = materialize(named.select(keys).distinct())
-    position = [*MESSAGE_POSITION, "element_no"]
-    records = decode_postings(messages).select(*position, F.col("unique_id").alias("pin"), content)
-
-    def changes(batch: DataFrame) -> DataFrame:
-        kind = F.when(F.col("known").isNull(), "new").otherwise("changed")
-        return (
-            batch.join(lookup, F.col("content") == F.col("known"), "left_anti")
-            .join(lookup, fingerprint(["pin"]) == F.col("known"), "left")
-            .select(*position, F.col("pin").alias("unique_id"), kind.alias("change_kind"))
-        )
-
-    table = BatchTable(spark, location, changes(no_rows(spark, records.schema)).schema)
-
-    # Joining inside the micro-batch lets adaptive execution split the records of a viral pin.
+    known = materialize(on_all_cores(source).select("unique_id", content))
+    records = decode_postings(messages).select(*_CHANGE_COLUMNS, content)
+    schema = records.select(*_CHANGE_COLUMNS, F.lit("").alias("change_kind")).schema
+    table = BatchTable(messages.sparkSession, location, schema)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.append(changes(batch), batch_id)
+        table.append(_changes(materialize(batch), known), batch_id)
 
     return StreamJob(start_stream(records, write, location, follow), table.read)
 
 
+def _changes(records: DataFrame, known: DataFrame) -> DataFrame:
+    """The source is first narrowed to the pins in the micro-batch. Spark broadcasts a small batch
+    for that, where a stream-static anti join would shuffle the whole source every time.
+    """
+    posted = records.select("unique_id").distinct()
+    versions = materialize(join_hot_keys(known, posted, "unique_id", "left_semi"))
+    changed = join_hot_keys(records, versions.select("content").distinct(), "content", "left_anti")
+    pins = versions.select("unique_id", F.lit("changed").alias("change_kind")).distinct()
+    return (
+        join_hot_keys(changed, pins, "unique_id", "left")
+        .fillna({"change_kind": "new"})
+        .select(*_CHANGE_COLUMNS, "change_kind")
+    )
+
+
 def start_delivery_check(
     requests: DataFrame,
     messages: DataFrame,

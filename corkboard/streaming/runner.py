@@ -19,6 +19,7 @@ from corkboard.workspace import scratch_scope
 
 BatchWriter = Callable[[DataFrame, int], object]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -57,7 +58,7 @@ def start_stream(
     writer = writer.option("checkpointLocation", f"{location}/_checkpoint")
     if not follow:
         writer = writer.trigger(availableNow=True)
-    with _state_on_disk(rows.sparkSession):
+    with _state_defaults(rows.sparkSession):
         return writer.start()
 
 
@@ -92,11 +93,18 @@ def _consuming(store: Callable[[DataFrame, int], bool]) -> BatchWriter:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the settings when it starts, so the session can have its own back."""
-    unset = _STATE_SETTINGS.keys() - spark.conf.getAll.keys()
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, just while a stream copies them.
+
+    Adaptive execution never resizes state partitions, and each is a database that commits with
+    every micro-batch, so there is one per core. A cluster may not have all its cores yet.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, int(spark.conf.get(_PARTITIONS)))
+    defaults = {**_STATE_SETTINGS, _PARTITIONS: str(partitions)}
+    unset = defaults.keys() - spark.conf.getAll.keys()
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
