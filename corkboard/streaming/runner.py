@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from corkboard.sources.outputs import BatchTable, KeyedTable, no_rows
-from corkboard.workspace import scratch_scope
+from corkboard.workspace import is_local, scratch_scope
 
 BatchWriter = Callable[[DataFrame, int], object]
 
