@@ -44,7 +44,9 @@ class Baskets:
         long = None
         if not heavy.isEmpty():
             listed = rows.join(heavy, "basket").select("basket", F.explode("items").alias("item"))
-            members = materialize(listed.distinct())
+            # As a struct, or Spark would keep the join's partitioning: one task per basket.
+            member = F.struct("basket", "item").alias("member")
+            members = materialize(listed.select(member).distinct().select("member.*"))
             sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
             members = materialize(join_hot_keys(members, sizes, "basket"))
             is_long = F.col("size") > short_limit

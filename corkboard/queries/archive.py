@@ -44,9 +44,10 @@ def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_records(documents, "body", schema).select(F.inline("records"))
 
 
-def curate_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def curate_archive(spark: SparkSession, data_dir: str, infer: bool = False) -> DataFrame:
     """The main batch job: read the documents, clean them, and show the first curated rows."""
-    curated = curation.curate_objects(dataset.objects(spark, data_dir), scratch_folder(spark))
+    objects = dataset.objects(spark, data_dir)
+    curated = curation.curate_objects(objects, scratch_folder(spark), infer=infer)
     curated.show(PREVIEW_ROWS)
     return curated
 

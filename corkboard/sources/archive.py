@@ -52,8 +52,8 @@ class PackedArchive:
 class LooseArchive:
     """One file per document, in a folder or bucket; the key is the path below ``location``.
 
-    Spark keeps the list of files in memory, and skips names that start with ``_`` or ``.``.
-    ``ListedArchive`` has neither limit.
+    Spark keeps the list of files in memory, and skips empty files and names that start with ``_``
+    or ``.``. ``ListedArchive`` has none of these limits.
     """
 
     location: str
@@ -70,8 +70,10 @@ class LooseArchive:
 
     def _objects(self, files: DataFrame) -> DataFrame:
         root = Folder(files.sparkSession, self.location, self.options).qualified()
+        # With the key taken from the metadata, a filter on it drops files before they are fetched.
+        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
         return files.select(
-            F.substr("path", F.length(F.lit(f"{root}/")) + 1).alias("object_key"),
+            F.substr(path, F.length(F.lit(f"{root}/")) + 1).alias("object_key"),
             utc_clock(F.col("modificationTime")).alias("modified_at"),
             F.col("content").cast("string").alias("body"),
         )

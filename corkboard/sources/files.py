@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 # By default a file stream silently skips files that are a week older than the newest one.
 _NO_AGE_LIMIT = "36500d"
+# A long backlog is taken in steps, so that a failure does not lose all progress.
+_BYTES_PER_MICRO_BATCH = 256 << 30
 
 
 @dataclass(frozen=True)
@@ -15,7 +17,7 @@ class FileSource:
     """Immutable files under ``location``, subfolders included.
 
     ``options`` go to Spark's reader: store settings such as ``fs.s3a.endpoint``, or
-    ``maxBytesPerTrigger`` to bound the size of a micro-batch.
+    ``maxBytesPerTrigger`` to change the size of a micro-batch.
     """
 
     location: str
@@ -27,7 +29,10 @@ class FileSource:
         return self._load(spark.read)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark.readStream.option("maxFileAge", _NO_AGE_LIMIT))
+        reader = spark.readStream.option("maxFileAge", _NO_AGE_LIMIT)
+        if "maxfilespertrigger" not in map(str.lower, self.options):
+            reader = reader.option("maxBytesPerTrigger", _BYTES_PER_MICRO_BATCH)
+        return self._load(reader)
 
     def _load(self, reader) -> DataFrame:
         return (

@@ -1,11 +1,14 @@
 """The few folder operations the jobs need, on any file system that Spark can reach."""
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import SparkSession
 
+_log = logging.getLogger(__name__)
+
 
 class Folder:
     """A location such as ``/data/pins`` or ``hdfs:///pins``, which need not exist yet."""
@@ -67,6 +70,7 @@ class Folder:
         """
         target = self / name
         if target.exists():
+            _log.warning("%s was written by an earlier run and is kept", target.location)
             return False
         draft = self / f".draft-{uuid.uuid4().hex}"
         write(draft.location)

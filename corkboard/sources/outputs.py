@@ -35,12 +35,15 @@ class BatchTable:
     def batch_numbers(self) -> list[int]:
         return sorted(int(batch) for batch in self.batches() if batch.isdigit())
 
+    def next_number(self) -> int:
+        return max(self.batch_numbers(), default=-1) + 1
+
     def append(
         self, rows: DataFrame, batch: int | str | None = None, partition_by: Sequence[str] = ()
     ) -> bool:
         """Store ``rows`` as ``batch`` (default: the next number); false if it exists already."""
         if batch is None:
-            batch = max(self.batch_numbers(), default=-1) + 1
+            batch = self.next_number()
         return self.folder.add_once(f"batch={batch}", rows.write.partitionBy(*partition_by).parquet)
 
     def read(self, batches: Iterable[int | str] | None = None) -> DataFrame:
@@ -60,15 +63,16 @@ class BatchTable:
 class KeyedTable:
     """A table with one row per key, in which an upsert costs only as much as the rows it changes.
 
-    Changes are merged with the last snapshot when the table is read. A new snapshot is taken every
-    ``snapshot_every`` upserts, which bounds that work. Null is a key value like any other.
+    Changes are merged with the last snapshot when the table is read. Every ``check_every`` upserts,
+    a new snapshot is taken if the changes have outgrown the old one. That bounds the work of a read
+    and keeps snapshots from taking much more room than the changes. Null is a key like any other.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, keys: Sequence[str], snapshot_every: int = 32
+        self, spark: SparkSession, location: str, keys: Sequence[str], check_every: int = 32
     ):
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
+        self.check_every = check_every
         self._snapshots = BatchTable(spark, f"{location}/snapshots")
         self._changes = BatchTable(spark, f"{location}/changes")
 
@@ -84,8 +88,10 @@ class KeyedTable:
         if version <= current:
             return False
         self._changes.append(rows, version)
-        if version - self._snapshots.batch_numbers()[-1] >= self.snapshot_every:
-            self._snapshots.append(self.read(), version)
+        if version % self.check_every == 0:
+            snapshot, changes = self._snapshot_and_changes()
+            if changes.count() >= snapshot.count():
+                self._snapshots.append(self.read(), version)
         return True
 
     def read_first(self) -> DataFrame:
@@ -94,21 +100,24 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        last = self._snapshots.batch_numbers()[-1:]
-        snapshot = self._snapshots.read(last)
-        versions = [version for version in self._changes.batch_numbers() if version > last[0]]
-        if not versions:
+        snapshot, changes = self._snapshot_and_changes()
+        if changes is None:
             return snapshot
-        root = self._changes.folder.location
-        changes = snapshot.sparkSession.read.option("basePath", root).parquet(
-            *(f"{root}/batch={version}" for version in versions)
-        )
         key = F.struct(*self.keys).alias("_key")
         row = F.max_by(F.struct(*snapshot.columns), "batch").alias("row")
         newest = changes.groupBy(key).agg(row)
         untouched = snapshot.select("*", key).join(newest.select("_key"), "_key", "left_anti")
         return untouched.drop("_key").unionByName(newest.select("row.*"))
 
+    def _snapshot_and_changes(self) -> tuple[DataFrame, DataFrame | None]:
+        """The last snapshot, and any later changes with their version in the column ``batch``."""
+        last = self._snapshots.batch_numbers()[-1:]
+        snapshot = self._snapshots.read(last)
+        root = self._changes.folder.location
+        paths = [f"{root}/batch={n}" for n in self._changes.batch_numbers() if n > last[0]]
+        reader = snapshot.sparkSession.read.option("basePath", root)
+        return snapshot, reader.parquet(*paths) if paths else None
+
 
 class DailyTable:
     """A table partitioned by a date column, in which a day can be read or replaced alone.
@@ -130,7 +139,7 @@ class DailyTable:
     def replace_day(self, rows: DataFrame, day: date) -> None:
         """Replace one day by its share of ``rows``, even if that is empty."""
         share = rows.where(F.col(self.day_column) == day).drop(self.day_column).hint("rebalance")
-        batch = max(self._batches.batch_numbers(), default=-1) + 1
+        batch = self._batches.next_number()
         self._batches.folder.add_once(
             f"batch={batch}", lambda draft: share.write.parquet(f"{draft}/{self.day_column}={day}")
         )

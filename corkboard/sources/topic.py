@@ -20,6 +20,7 @@ from corkboard.workspace import materialize
 DEFAULT_NAME = "pins"
 DEFAULT_PARTITIONS = 3
 _TIME_SET_BY_SENDER = 0
+_MESSAGES_PER_MICRO_BATCH = 100_000_000
 
 
 @dataclass(frozen=True)
@@ -99,6 +100,7 @@ class KafkaTopic:
             "startingOffsets": "earliest",
             # Without this, a topic of three partitions would be read by three tasks.
             "minPartitions": str(spark.sparkContext.defaultParallelism),
+            "maxOffsetsPerTrigger": str(_MESSAGES_PER_MICRO_BATCH),
             **self.options,
         }
 

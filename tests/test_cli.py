@@ -6,7 +6,7 @@ from corkboard import cli
 from corkboard.plans.pin_state import current_pins
 from corkboard.sources.outputs import BatchTable
 from corkboard.sources.topic import FolderTopic
-from tests.support import body, request, source_row, write_data_folder
+from tests.support import archived, body, message, request, source_row, write_data_folder
 
 
 @pytest.fixture
@@ -19,6 +19,8 @@ def command(spark, tmp_path):
     write_data_folder(
         tmp_path,
         pin_requests=[request(1, body(follower_count="5K")), request(2, "{cut")],
+        pin_messages=[message(0, body(unique_id="posted", title="Posted"))],
+        pin_archive=[archived("consumer1.json", body(title="Stored"))],
         pin_source=[source_row(unique_id=name) for name in "abc"],
     )
     return run
@@ -44,9 +46,47 @@ def test_from_the_source_table_to_streams(spark, command, tmp_path):
     assert current_pins(spark, f"{tmp_path}/current").read().count() == 3
 
 
-def test_a_query_is_shown(command, capsys):
-    command("query validate_requests --data-dir @")
-    assert "malformed" in capsys.readouterr().out
+REQUESTS = "--requests @pin_requests.parquet"
+TOPIC = "--topic @pin_messages.parquet"
+ARCHIVE = "--archive @pin_archive.parquet"
+SOURCE = "--source @pin_source.parquet"
+
+
+@pytest.mark.parametrize(
+    ("line", "shown"),
+    [
+        ("query validate_requests --data-dir @", "malformed"),
+        (f"fetch {SOURCE} --positions 1 9", " b|"),
+        (f"curate {ARCHIVE} --quarantine @bad --infer-schema", "Stored"),
+        (f"curate-new {ARCHIVE} --output @out", "consumer1.json"),
+        (f"follower-counts {ARCHIVE} --quarantine @bad", "12000"),
+        (f"route {REQUESTS} --output @out", "/data/art"),
+        (f"rebuild {TOPIC} --output @out --day 2024-05-06", "Posted"),
+        (f"replay {TOPIC} --start 2024-05-06T02:00+02:00", "Posted"),
+        (f"stream latest {TOPIC} --output @out", "Posted"),
+        (f"stream-ingest {REQUESTS} --topic @topic --output @out", "false"),
+        (f"stream-changes {TOPIC} {SOURCE} --output @out", "new"),
+        (f"stream-unpublished {REQUESTS} {TOPIC} --output @out", "pin-1"),
+    ],
+    ids=lambda text: text.split()[0],
+)
+def test_commands_show_their_rows(command, capsys, line, shown):
+    command(line)
+    assert shown in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        f"redrive {REQUESTS} --topic @topic --rejects @out",
+        f"backfill {TOPIC} {ARCHIVE} --output @out",
+        f"compact {ARCHIVE} --quarantine @bad --output @out",
+    ],
+    ids=lambda text: text.split()[0],
+)
+def test_commands_write_their_output(command, tmp_path, line):
+    command(line)
+    assert list((tmp_path / "out").rglob("part-*"))
 
 
 @pytest.mark.parametrize(

@@ -74,7 +74,7 @@ def test_connection_settings_are_not_printed():
 
 
 def test_loose_objects(spark, tmp_path):
-    keys = ["consumer1.json", "backup/2024/consumer2.json", "a b%20é.gz", "day=1/x"]
+    keys = ["consumer1.json", "backup/2024/consumer2.json", "a b+%20é.gz", "day=1/x"]
     objects = [archived(key, json.dumps(pin(title=key), indent=4)) for key in keys]
     location = f"{tmp_path}/the bucket"
     assert write_loose_objects(frame(spark, objects, OBJECT_SCHEMA), location) == len(keys)
@@ -85,6 +85,14 @@ def test_loose_objects(spark, tmp_path):
         write_loose_objects(frame(spark, objects, OBJECT_SCHEMA), location)
 
 
+def test_loose_objects_of_other_names_are_not_fetched(spark, tmp_path, configure):
+    configure({"spark.sql.sources.binaryFile.maxLength": "10"})
+    (tmp_path / "small.json").write_text("{}")
+    (tmp_path / "too-large.bin").write_bytes(bytes(100))
+    objects = LooseArchive(str(tmp_path)).read(spark).where(key_matches("*.json"))
+    assert objects.select("body").collect() == [("{}",)]
+
+
 def test_an_inventory_reaches_objects_of_any_name(spark, tmp_path):
     objects = [archived(key, f"é {key}") for key in ("consumer1.json", "export/_SUCCESS", ".x.gz")]
     write_loose_objects(frame(spark, objects, OBJECT_SCHEMA), f"{tmp_path}/bucket")
@@ -141,7 +149,7 @@ def test_a_batch_is_stored_once_and_whole(spark, tmp_path):
 
 
 def test_a_keyed_table_follows_its_upserts_through_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=3)
+    table = KeyedTable(spark, str(tmp_path), ["key"], check_every=3)
     expected = {}
     for version, keys in enumerate([["a", None], ["b"], [None, "b"], [], ["a"], ["c", "a"]], 8):
         rows = spark.createDataFrame([(key, version) for key in keys], "key string, value int")
@@ -150,6 +158,7 @@ def test_a_keyed_table_follows_its_upserts_through_snapshots(spark, tmp_path):
         expected |= dict.fromkeys(keys, version)
         assert bag(table.read()) == bag(expected.items())
     assert bag(table.read_first()) == bag([("a", 8), (None, 8)])
+    assert BatchTable(spark, f"{tmp_path}/snapshots").batch_numbers() == [8, 12]
 
 
 def test_a_day_is_replaced_alone_even_by_nothing(spark, tmp_path):
