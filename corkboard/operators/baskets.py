@@ -15,6 +15,7 @@ from corkboard.operators.joins import join_hot_keys
 from corkboard.workspace import materialize
 
 SHORT_LIMIT = 256
+_FEW_ITEMS = 16
 
 
 @dataclass(frozen=True)
@@ -69,12 +70,16 @@ class Baskets:
 
     def short_pairs(self) -> DataFrame:
         """One row (a, b, shared) with a < b per pair of items, counting short baskets only."""
+        # Copies of a basket are paired up once, if its pairs cost more than finding the copies.
+        has_many = F.size("items") > _FEW_ITEMS
+        counted = self.short.where(has_many).groupBy("items").count()
+        weighted = counted.union(self.short.where(~has_many).select("items", F.lit(1)))
         later = F.slice("items", F.col("place") + 2, F.size("items"))
         return (
-            self.short.select("items", F.posexplode("items").alias("place", "a"))
-            .select("a", F.explode(later).alias("b"))
+            weighted.select("*", F.posexplode("items").alias("place", "a"))
+            .select("a", F.explode(later).alias("b"), "count")
             .groupBy("a", "b")
-            .agg(F.count("*").alias("shared"))
+            .agg(F.sum("count").alias("shared"))
         )
 
 

@@ -3,8 +3,8 @@
 With items ordered from rare to common, two similar baskets share some of their first items (prefix
 filtering; "Can we beat the prefix filtering?", Wang, Li and Feng, 2012). Each basket is filed in
 buckets keyed by such items. A basket first tries only the few smallest members of each of its
-buckets, which settles the masses of near-copies at linear cost. If it is still short of partners
-it also tries the other members that can qualify, so no partner is missed.
+buckets. While it is short of partners it tries ever larger samples of the other members that can
+qualify, until none is left. So masses of near-copies settle at linear cost, and nothing is missed.
 """
 
 from fractions import Fraction
@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 
 from corkboard.functions.numbers import quotient, quotient_up
 from corkboard.operators.baskets import Baskets
+from corkboard.operators.joins import join_hot_keys
 from corkboard.operators.ordering import top_per_group
 from corkboard.workspace import materialize
 
 # (least overlap, greatest overlap, items per key). Pairs that need a small overlap are found by
 # keys of several items, which make for small buckets. Longer baskets would have too many of those.
 _BANDS = ((2, 2, 2), (3, 8, 3), (9, None, 1))
+# The members of a bucket that agree in these columns qualify for the same partners.
+_CLASS = ["key", "other_size", "other_reach"]
+_SAMPLE_GROWTH = 32
 
 
 def similar_baskets(baskets: Baskets, threshold: Fraction, wanted: int, min_size: int) -> DataFrame:
@@ -40,8 +44,8 @@ def similar_baskets(baskets: Baskets, threshold: Fraction, wanted: int, min_size
     entries = [_short_entries(sets, rule, *band) for band in _BANDS]
     long = None
     if baskets.long is not None:
-        members = baskets.long.join(sets.select("basket", "id"), "basket").join(items, "item")
-        long = materialize(members.where(F.col("uses") > 1).select("id", "size", "code", "uses"))
+        coded = baskets.long.join(sets.select("basket", "id"), "basket").join(items, "item")
+        long = materialize(coded.where(F.col("uses") > 1).select("id", "size", "code", "uses"))
         entries.append(_long_entries(long, rule))
     entries = materialize(reduce(DataFrame.unionByName, entries))
 
@@ -52,21 +56,24 @@ def similar_baskets(baskets: Baskets, threshold: Fraction, wanted: int, min_size
         order = [F.desc("similarity"), "other_id"]
         return top_per_group(partners, ["id"], order, wanted)
 
+    def unsatisfied(rows: DataFrame, found: DataFrame) -> DataFrame:
+        return materialize(rows.join(found.where(F.col("place") == wanted), "id", "left_anti"))
+
     fronts = materialize(_bucket_fronts(entries, wanted + 1))
     found = materialize(best(partners_among(entries.join(fronts, "key").where(_can_qualify()))))
-    searching = materialize(
-        entries.join(fronts.where("overflows"), "key", "left_semi").join(
-            found.where(F.col("place") == wanted), "id", "left_anti"
-        )
-    )
-    more = partners_among(_other_members(searching, entries))
+    searching = unsatisfied(entries.join(fronts.where("overflows"), "key", "left_semi"), found)
+    pending, members = _classes_to_try(searching, entries)
+    tried, sample_size = 0, _SAMPLE_GROWTH
+    while not pending.isEmpty():
+        sample = members.where(F.col("turn").between(tried, sample_size - 1))
+        more = partners_among(join_hot_keys(pending, sample, _CLASS))
+        found = materialize(best(found.drop("place").union(more).distinct()))
+        pending = unsatisfied(pending.where(F.col("class_size") > sample_size), found)
+        tried, sample_size = sample_size, sample_size * _SAMPLE_GROWTH
+
     names = sets.select("id", "basket")
-    return (
-        best(found.drop("place").union(more).distinct())
-        .join(names, "id")
-        .join(names.toDF("other_id", "partner"), "other_id")
-        .select("basket", "partner", "similarity")
-    )
+    named = found.join(names.toDF("other_id", "partner"), "other_id").join(names, "id")
+    return named.select("basket", "partner", "similarity")
 
 
 class _Rule:
@@ -169,15 +176,16 @@ def _bucket_fronts(entries: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _other_members(searching: DataFrame, entries: DataFrame) -> DataFrame:
-    """Pair each entry in ``searching`` with the members of its bucket that can qualify.
-
-    Members are matched in classes of equal size and reach, so the others are never visited.
+def _classes_to_try(searching: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each entry in ``searching`` with every class of its bucket that can qualify, and the members
+    of those buckets, each with a random ``turn`` below the size of its class.
     """
-    members = materialize(_as_others(entries).join(searching, "key", "left_semi"))
-    classes = ["key", "other_size", "other_reach"]
-    fitting = searching.join(members.select(*classes).distinct(), "key").where(_can_qualify())
-    return fitting.join(members, classes)
+    keys = searching.select("key").distinct()
+    members = materialize(join_hot_keys(_as_others(entries), keys, "key"))
+    classes = materialize(members.groupBy(*_CLASS).agg(F.count("*").alias("class_size")))
+    turn = F.pmod(F.xxhash64("other_id"), "class_size").alias("turn")
+    turns = members.join(classes, _CLASS).select(*_CLASS, "other_id", turn)
+    return searching.join(classes, "key").where(_can_qualify()), turns
 
 
 def _overlaps(

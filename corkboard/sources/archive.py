@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.fs
@@ -84,7 +85,7 @@ class ListedArchive:
     """One file per document, fetched by an ``inventory`` instead of a listing.
 
     The inventory is a Parquet table of ``object_key`` and ``modified_at``; object stores can
-    export such lists. The tasks fetch the files themselves, so ``location`` is an absolute path on
+    export such lists. The tasks fetch the files themselves, so ``location`` is a path on
     shared storage or a URI that PyArrow understands.
     """
 
@@ -100,7 +101,7 @@ class ListedArchive:
         return self._fetch(keys)
 
     def _fetch(self, keys: DataFrame) -> DataFrame:
-        store, root = pyarrow.fs.FileSystem.from_uri(self.location)
+        store, root = _open_store(self.location)
 
         def content(key: str) -> bytes:
             with store.open_input_stream(f"{root}/{key}", compression=None) as source:
@@ -141,13 +142,17 @@ def document_number(key: Column) -> Column:
     return F.nullif(F.regexp_extract(key, pattern, 1), F.lit("")).cast("bigint")
 
 
+def _open_store(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    return pyarrow.fs.FileSystem.from_uri(location if ":/" in location else Path(location))
+
+
 def write_loose_objects(objects: DataFrame, location: str) -> int:
     """Write each object to a file of its own in a new folder, and return how many there were.
 
     This serves tools that fetch single documents. The tasks write the files themselves, so
-    ``location`` is an absolute path on shared storage or a URI that PyArrow understands.
+    ``location`` is a path on shared storage or a URI that PyArrow understands.
     """
-    store, root = pyarrow.fs.FileSystem.from_uri(location)
+    store, root = _open_store(location)
     if store.get_file_info(root).type != pyarrow.fs.FileType.NotFound:
         raise FileExistsError(location)
 

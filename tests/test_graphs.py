@@ -22,7 +22,7 @@ def awkward_sets() -> dict[str, set[str]]:
     chance = random.Random(1)
     words = [f"w{n}" for n in range(150)]
     sets = [set(chance.sample(words[:14], chance.randint(1, 9))) for _ in range(250)]
-    sets += [{"w0", "w1", "w2"}] * 30
+    sets += [{"w0", "w1", "w2"}] * 30 + [set(words[40:58])] * 3
     sets += [{"w0", "w1", "w2", f"own{n}", f"mine{n}"} for n in range(30)]
     for size in (12, 18, 21, 30, 45):
         family = chance.sample(words, size)
@@ -117,6 +117,16 @@ def test_a_partner_behind_the_front_of_its_buckets_is_found(spark):
     assert_similar(similar_baskets(baskets, Fraction(1, 2), 1, 3), sets, Fraction(1, 2), 1, 3)
 
 
+def test_a_mass_of_copies_behind_the_fronts_is_not_compared_pairwise(spark):
+    # Small dissimilar sets lead every bucket. All pairs of the copies would be billions of rows.
+    words, copies = [f"w{n}" for n in range(8)], 20_000
+    rows = [(f"decoy{n}", triple) for n, triple in enumerate(list(combinations(words, 3)) * 8)]
+    rows += [(f"copy{n}", words) for n in range(copies)]
+    baskets = Baskets.of(spark.createDataFrame(rows, SET_SCHEMA))
+    result = similar_baskets(baskets, Fraction(1, 2), 5, 3)
+    assert bag(result.groupBy("similarity").count()) == bag([(1.0, 5 * len(rows))])
+
+
 def test_related_pins(spark, odd_data, odd_tables):
     pins = brute_force.tags_by_pin(odd_tables["pin_source"])
     assert_similar(related_pins(spark, odd_data), pins, Fraction(1, 2), 5, 3)
