@@ -1,27 +1,21 @@
 """A few similar baskets for every basket, by Jaccard similarity, without comparing all pairs.
 
-With items ordered from rare to common, two similar baskets share some of their first items (prefix
-filtering; "Can we beat the prefix filtering?", Wang, Li and Feng, 2012). Each basket is filed in
-buckets keyed by such items. A basket first tries only the few smallest members of each of its
-buckets. While it is short of partners it tries ever larger samples of the other members that can
+A basket first tries only the *front* of each of its buckets in a ``PrefixIndex``: the few smallest
+members. While it is short of partners it tries ever larger samples of the other members that can
 qualify, until none is left. So masses of near-copies settle at linear cost, and nothing is missed.
 """
 
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corkboard.functions.numbers import quotient, quotient_up
 from corkboard.operators.baskets import Baskets
 from corkboard.operators.joins import join_hot_keys
 from corkboard.operators.ordering import top_per_group
+from corkboard.operators.prefix_index import PrefixIndex
 from corkboard.workspace import materialize
 
-# (least overlap, greatest overlap, items per key). Pairs that need a small overlap are found by
-# keys of several items, which make for small buckets. Longer baskets would have too many of those.
-_BANDS = ((2, 2, 2), (3, 8, 3), (9, None, 1))
 # The members of a bucket that agree in these columns qualify for the same partners.
 _CLASS = ["key", "other_size", "other_reach"]
 _SAMPLE_GROWTH = 32
@@ -32,126 +26,32 @@ def similar_baskets(baskets: Baskets, threshold: Fraction, wanted: int, min_size
 
     Partners have a similarity of at least ``threshold``. Baskets under ``min_size`` take no part.
     """
-    rule = _Rule(Fraction(threshold).limit_denominator(1_000), min_size)
-    if rule.overlap(min_size, min_size) < _BANDS[0][0]:
-        raise ValueError("threshold and min_size must call for at least two shared items")
-    if threshold * (baskets.short_limit + 1) < _BANDS[-1][0]:
-        raise ValueError("the limit of short baskets is too low for this threshold")
-
-    # Items and baskets get numbers, so that the bulk of the work moves no text.
-    items = materialize(baskets.item_counts().withColumn("code", F.monotonically_increasing_id()))
-    sets = _numbered_sets(baskets, items, min_size)
-    entries = [_short_entries(sets, rule, *band) for band in _BANDS]
-    long = None
-    if baskets.long is not None:
-        coded = baskets.long.join(sets.select("basket", "id"), "basket").join(items, "item")
-        long = materialize(coded.where(F.col("uses") > 1).select("id", "size", "code", "uses"))
-        entries.append(_long_entries(long, rule))
-    entries = materialize(reduce(DataFrame.unionByName, entries))
-
-    def partners_among(candidates: DataFrame) -> DataFrame:
-        return _similar(_overlaps(candidates, sets, long, baskets.short_limit), rule)
+    index = PrefixIndex(baskets, threshold, min_size)
+    entries = index.entries
 
     def best(partners: DataFrame) -> DataFrame:
         order = [F.desc("similarity"), "other_id"]
-        return top_per_group(partners, ["id"], order, wanted)
+        return materialize(top_per_group(partners, ["id"], order, wanted))
 
     def unsatisfied(rows: DataFrame, found: DataFrame) -> DataFrame:
         return materialize(rows.join(found.where(F.col("place") == wanted), "id", "left_anti"))
 
     fronts = materialize(_bucket_fronts(entries, wanted + 1))
-    found = materialize(best(partners_among(entries.join(fronts, "key").where(_can_qualify()))))
+    found = best(index.similar_among(entries.join(fronts, "key").where(_can_qualify())))
     searching = unsatisfied(entries.join(fronts.where("overflows"), "key", "left_semi"), found)
     pending, members = _classes_to_try(searching, entries)
     tried, sample_size = 0, _SAMPLE_GROWTH
     while not pending.isEmpty():
         sample = members.where(F.col("turn").between(tried, sample_size - 1))
-        more = partners_among(join_hot_keys(pending, sample, _CLASS))
-        found = materialize(best(found.drop("place").union(more).distinct()))
+        more = index.similar_among(join_hot_keys(pending, sample, _CLASS))
+        found = best(found.drop("place").union(more).distinct())
         pending = unsatisfied(pending.where(F.col("class_size") > sample_size), found)
         tried, sample_size = sample_size, sample_size * _SAMPLE_GROWTH
 
-    names = sets.select("id", "basket")
-    named = found.join(names.toDF("other_id", "partner"), "other_id").join(names, "id")
+    named = found.join(index.names.toDF("other_id", "partner"), "other_id").join(index.names, "id")
     return named.select("basket", "partner", "similarity")
 
 
-class _Rule:
-    """Integer forms of "overlap / union >= threshold"."""
-
-    def __init__(self, threshold: Fraction, min_size: int):
-        if not 0 < threshold <= 1:
-            raise ValueError("threshold must be above 0 and at most 1")
-        self.part, self.whole, self.min_size = threshold.numerator, threshold.denominator, min_size
-
-    def overlap(self, size: int, other_size: int) -> int:
-        return -(-(size + other_size) * self.part // (self.part + self.whole))
-
-    def least_overlap(self, size: Column) -> Column:
-        """The overlap that a basket needs with its smallest possible partner."""
-        partner = F.greatest(quotient_up(size * self.part, self.whole), F.lit(self.min_size))
-        return quotient_up((size + partner) * self.part, self.part + self.whole)
-
-    def reach(self, size: Column, overlap: Column) -> Column:
-        """The largest partner for which ``overlap`` is enough."""
-        return quotient(overlap * (self.part + self.whole), self.part) - size
-
-
-def _numbered_sets(baskets: Baskets, items: DataFrame, min_size: int) -> DataFrame:
-    """Rows (basket, codes, size, id). ``codes`` is null for a long basket; for a short one it lists
-    the items that another basket has too, from rare to common.
-    """
-    shareable = F.when(F.col("uses") > 1, F.struct("uses", "code"))
-    codes = F.sort_array(F.collect_list(shareable))["code"]
-    sets = (
-        baskets.short.where(F.size("items") >= min_size)
-        .select("basket", F.explode("items").alias("item"))
-        .join(items, "item")
-        .groupBy("basket")
-        .agg(codes.alias("codes"), F.count("*").alias("size"))
-    )
-    if baskets.long is not None:
-        long = baskets.long.select("basket", "size").where(F.col("size") >= min_size).distinct()
-        sets = sets.unionByName(long, allowMissingColumns=True)
-    return materialize(sets.withColumn("id", F.monotonically_increasing_id()))
-
-
-def _short_entries(
-    sets: DataFrame, rule: _Rule, low: int, high: int | None, length: int
-) -> DataFrame:
-    """Rows (key, id, size, reach) for each choice of ``length`` items that can be the first that a
-    basket shares with a partner. The later the last of them, the smaller that partner must be.
-    """
-    size, shareable = F.col("size"), F.array_size("codes")
-    needed = F.greatest(rule.least_overlap(size), F.lit(low))
-    rows = sets.withColumn("spare", shareable - needed).where(F.col("spare") >= 0)
-    if high is not None:
-        rows = rows.where(needed <= high)
-    places = [F.lit(0)]
-    for number in range(1, length + 1):
-        choices = F.sequence(places[-1] + 1, (F.col("spare") + number).cast("int"))
-        rows = rows.withColumn(f"place_{number}", F.explode(choices))
-        places.append(F.col(f"place_{number}"))
-    key = F.xxhash64(*(F.element_at("codes", place) for place in places[1:]))
-    reach = rule.reach(size, shareable - places[-1] + length)
-    return rows.select(key.alias("key"), "id", "size", reach.alias("reach"))
-
-
-def _long_entries(long: DataFrame, rule: _Rule) -> DataFrame:
-    """Single-item entries for long baskets. To spare a sort, equally rare items share a place."""
-    size = F.col("size")
-    at_least_as_common = Window.partitionBy("id").orderBy(F.desc("uses"))
-    prefixes = (
-        long.groupBy("id", "size", "uses")
-        .count()
-        .withColumn("remaining", F.sum("count").over(at_least_as_common))
-        .where(F.col("remaining") >= rule.least_overlap(size))
-        .select("id", "uses", rule.reach(size, F.col("remaining")).alias("reach"))
-    )
-    in_prefix = long.join(prefixes, ["id", "uses"])
-    return in_prefix.select(F.xxhash64("code").alias("key"), "id", "size", "reach")
-
-
 def _as_others(entries: DataFrame) -> DataFrame:
     return entries.withColumnsRenamed({name: f"other_{name}" for name in ("id", "size", "reach")})
 
@@ -186,34 +86,3 @@ def _classes_to_try(searching: DataFrame, entries: DataFrame) -> tuple[DataFrame
     turn = F.pmod(F.xxhash64("other_id"), "class_size").alias("turn")
     turns = members.join(classes, _CLASS).select(*_CLASS, "other_id", turn)
     return searching.join(classes, "key").where(_can_qualify()), turns
-
-
-def _overlaps(
-    candidates: DataFrame, sets: DataFrame, long: DataFrame | None, short_limit: int
-) -> DataFrame:
-    """Rows (id, other_id, size, other_size, overlap), one per distinct candidate pair."""
-    columns = ["id", "other_id", "size", "other_size"]
-    pairs = candidates.select(*columns).where(F.col("id") != F.col("other_id")).distinct()
-    both_short = F.greatest("size", "other_size") <= short_limit
-    codes = sets.select("id", "codes")
-    intersected = (
-        pairs.where(both_short)
-        .join(codes.toDF("other_id", "other_codes"), "other_id")
-        .join(codes, "id")
-        .select(*columns, F.size(F.array_intersect("codes", "other_codes")).alias("overlap"))
-    )
-    if long is None:
-        return intersected
-    members = long.select("id", "code").union(codes.select("id", F.explode("codes")))
-    joined = (
-        pairs.where(~both_short)
-        .join(members, "id")
-        .join(members.toDF("other_id", "code"), ["other_id", "code"])
-    )
-    return intersected.union(joined.groupBy(*columns).count())
-
-
-def _similar(pairs: DataFrame, rule: _Rule) -> DataFrame:
-    size, other_size, overlap = F.col("size"), F.col("other_size"), F.col("overlap")
-    similarity = (overlap / (size + other_size - overlap)).alias("similarity")
-    return pairs.where(other_size <= rule.reach(size, overlap)).select("id", "other_id", similarity)

@@ -32,7 +32,10 @@ _REQUESTS_PER_TASK = 16
 
 @dataclass(frozen=True)
 class PackedArchive:
-    """Many named documents per Parquet file. This is the layout the archivers write."""
+    """Many named documents per Parquet file. This is the layout the archivers write.
+
+    To find one document, filter on ``object_key``; the filter is pushed into the scan.
+    """
 
     location: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)

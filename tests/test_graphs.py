@@ -73,8 +73,9 @@ def assert_ranks(result, sets: dict[str, set[str]]) -> None:
     np.testing.assert_allclose(found, scores, rtol=0.01)
 
 
-def test_ranks_with_long_baskets(baskets):
-    assert_ranks(rank_items(baskets), SETS)
+@pytest.mark.parametrize("broadcast_nodes", [0, 1_000])
+def test_ranks_with_long_baskets(baskets, broadcast_nodes):
+    assert_ranks(rank_items(baskets, broadcast_nodes=broadcast_nodes), SETS)
 
 
 def test_tag_rank(spark, odd_data, odd_tables):

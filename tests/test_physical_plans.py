@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from corkboard.operators.costly_columns import on_all_cores
 from corkboard.operators.joins import join_hot_keys
 from corkboard.queries.catalog import all_queries
 from tests.support import final_plan
@@ -35,6 +36,12 @@ def test_json_is_parsed_by_one_operator(spark, odd_data, name):
     assert sum("from_json" in operator for operator in operators) == 1
 
 
+@pytest.mark.parametrize(("rows", "spread"), [(100, False), (100_000, True), (10**10, False)])
+def test_only_inputs_of_a_few_megabytes_are_spread_over_the_cores(spark, rows, spread):
+    table = spark.range(rows)
+    assert (on_all_cores(table) is not table) == spread
+
+
 def test_offset_audits_do_not_read_payloads(spark, odd_data):
     for name in ("topic_offset_gaps", "topic_lateness"):
         assert "msg_value" not in final_plan(QUERIES[name](spark, odd_data))

@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, date, datetime
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -181,6 +182,12 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_cluster_never_gets_a_machine_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
     outside = scratch_folder(spark)
     with scratch_scope():

@@ -1,5 +1,6 @@
 """Streams give the batch answer however their input is cut up, and survive an untimely stop."""
 
+import itertools
 import random
 from pathlib import Path
 
@@ -45,13 +46,15 @@ class Arrivals:
     def requests(self):
         return dataset.request_log(str(self.folder)).stream(self.spark)
 
-    def run_with_a_crash(self, start):
+    def run_with_a_crash(self, start, fatal_write: int = 1):
         """Run after each part. The second run dies between a write and its checkpoint."""
-        add_once = Folder.add_once
+        add_once, writes = Folder.add_once, itertools.count(1)
 
         def add_and_die(folder, name, write):
-            add_once(folder, name, write)
-            raise InterruptedError("power cut")
+            added = add_once(folder, name, write)
+            if next(writes) == fatal_write:
+                raise InterruptedError("power cut")
+            return added
 
         self._deliver(0)
         start().query.awaitTermination()
@@ -79,10 +82,11 @@ def test_topic_jobs(arrivals, odd_data, start):
     assert_equals_sql(result, TOPIC_JOBS[start], odd_data)
 
 
-def test_ingest(spark, arrivals, odd_data, tmp_path):
+@pytest.mark.parametrize("fatal_write", [1, 2], ids=["after_rejects", "after_publishing"])
+def test_ingest(spark, arrivals, odd_data, tmp_path, fatal_write):
     topic = FolderTopic(f"{tmp_path}/published")
     outcomes = arrivals.run_with_a_crash(
-        lambda: feed.start_ingest(arrivals.requests(), topic, arrivals.output)
+        lambda: feed.start_ingest(arrivals.requests(), topic, arrivals.output), fatal_write
     )
     assert_equals_sql(outcomes, streams.STREAM_INGEST_REQUESTS_SQL, odd_data)
     messages = topic.read(spark)
@@ -115,12 +119,13 @@ def test_change_detection(spark, arrivals, odd_data):
     assert_equals_sql(result, streams.STREAM_SOURCE_CHANGES_SQL, odd_data)
 
 
-def test_delivery_check(arrivals, odd_data):
+@pytest.mark.parametrize("fatal_write", [1, 3], ids=["after_postings", "after_all_tables"])
+def test_delivery_check(arrivals, odd_data, fatal_write):
     def start():
         requests, messages = arrivals.requests(), arrivals.messages()
         return matching.start_delivery_check(requests, messages, arrivals.output)
 
-    result = arrivals.run_with_a_crash(start)
+    result = arrivals.run_with_a_crash(start, fatal_write)
     assert_equals_sql(result, streams.STREAM_UNPUBLISHED_REQUESTS_SQL, odd_data)
 
 
