@@ -23,6 +23,7 @@ _LINE = (
     rf"(?:([\[{{])\s*+([\]}}])?|({_STRING}|[\]}}]|[^\s,\]}}]++))\s*+(,?)"
 )
 _BREAK_AT_BRACKET = r"\n(?:(?<=[\[{]\n)|(?= [\]}]))"
+_BLOCKS_PER_STRETCH = 256
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -85,15 +86,31 @@ def indent_json(text: Column, width: int = 4) -> Column:
     # Every line now starts with a break, followed by a space unless the line has a key.
     lines = F.regexp_replace(text, _LINE, "\n$1$2 $3$4$5$6")
 
+    def lay_out(blocks: Column) -> Column:
+        # Appending copies the text so far, so a huge document is put together in stretches.
+        def add_stretch(done: Column, first: Column) -> Column:
+            return F.aggregate(
+                F.slice(blocks, first, _BLOCKS_PER_STRETCH),
+                _progress(done["depth"], F.lit("")),
+                add_block,
+                lambda part: _progress(part["depth"], F.concat(done["text"], part["text"])),
+            )
+
+        firsts = F.sequence(F.lit(1), F.size(blocks), F.lit(_BLOCKS_PER_STRETCH))
+        return F.aggregate(firsts, _progress(F.lit(0), F.lit("")), add_stretch)["text"]
+
     def add_block(done: Column, block: Column) -> Column:
+        """A block is a run of lines at one depth."""
         closes = F.left(block, F.lit(2)).isin(" }", " ]").cast("int")
         opens = (block.endswith("{") | block.endswith("[")).cast("int")
         depth = done["depth"] - closes
         flush_left = F.replace(F.concat(F.lit("\n"), block), F.lit("\n "), F.lit("\n"))
         margin = F.concat(F.lit("\n"), F.repeat(F.lit(" " * width), depth))
-        laid_out = F.concat(done["text"], F.replace(flush_left, F.lit("\n"), margin))
-        return F.struct((depth + opens).alias("depth"), laid_out.alias("text"))
+        indented = F.replace(flush_left, F.lit("\n"), margin)
+        return _progress(depth + opens, F.concat(done["text"], indented))
+
+    return F.ltrim(bind(F.split(lines, _BREAK_AT_BRACKET), lay_out), F.lit("\n"))
+
 
-    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
-    indented = F.aggregate(F.split(lines, _BREAK_AT_BRACKET), start, add_block)["text"]
-    return F.ltrim(indented, F.lit("\n"))
+def _progress(depth: Column, text: Column) -> Column:
+    return F.struct(depth.alias("depth"), text.alias("text"))

@@ -6,6 +6,7 @@ enumerated, so one enormous basket costs linear work. All results are exact eith
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +69,21 @@ class Baskets:
             items = items.unionByName(self.long.select("item"))
         return items.groupBy("item").agg(F.count("*").alias("uses"))
 
+    @cached_property
+    def distinct_long(self) -> DataFrame | None:
+        """``long`` with one basket for each distinct set of items, and its number of ``copies``."""
+        if self.long is None:
+            return None
+        # A 128-bit hash of the set, which does not depend on the order of its items.
+        content = [F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("hi", "lo")]
+        chosen = (
+            self.long.groupBy("basket")
+            .agg(*content)
+            .groupBy("hi", "lo")
+            .agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
+        )
+        return materialize(self.long.join(chosen.select("basket", "copies"), "basket"))
+
     def short_pairs(self) -> DataFrame:
         """One row (a, b, shared) with a < b per pair of items, counting short baskets only."""
         # Copies of a basket are paired up once, if its pairs cost more than finding the copies.
@@ -88,8 +104,8 @@ def frequent_pairs(baskets: Baskets, min_shared: int) -> DataFrame:
     pairs = baskets.short_pairs()
     if baskets.long is not None:
         pairs = materialize(pairs)
-        more = _pairs_in_long_baskets(baskets, pairs, min_shared).withColumn("shared", F.lit(1))
-        pairs = pairs.unionByName(more).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+        more = _pairs_in_long_baskets(baskets, pairs, min_shared)
+        pairs = pairs.union(more).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
     counts = materialize(baskets.item_counts())
     by_chance = F.col("uses_a").cast("double") * F.col("uses_b")
     lift = F.col("shared").cast("double") * baskets.count() / by_chance
@@ -102,20 +118,21 @@ def frequent_pairs(baskets: Baskets, min_shared: int) -> DataFrame:
 
 
 def _pairs_in_long_baskets(baskets: Baskets, short_pairs: DataFrame, min_shared: int) -> DataFrame:
-    """One row (a, b) per long basket and pair in it that can reach ``min_shared``.
+    """One row (a, b, copies) per distinct long basket and pair in it that can reach ``min_shared``.
 
     An item is scarce if fewer long baskets than that hold it. A pair with a scarce item needs a
     short basket too, so it is among ``short_pairs`` and is looked up in those few baskets.
     """
-    holders = baskets.long.groupBy("item").agg((F.count("*") < min_shared).alias("scarce"))
-    members = materialize(baskets.long.join(materialize(holders), "item"))
+    long = baskets.distinct_long
+    holders = long.groupBy("item").agg((F.sum("copies") < min_shared).alias("scarce"))
+    members = materialize(long.join(materialize(holders), "item"))
     scarce, common = members.where("scarce"), members.where(~F.col("scarce"))
 
     def probe(first: str, second: str, partners: DataFrame) -> DataFrame:
         return (
-            short_pairs.join(scarce.select(F.col("item").alias(first), "basket"), first)
+            short_pairs.join(scarce.withColumnRenamed("item", first), first)
             .join(partners.withColumnRenamed("item", second), ["basket", second], "left_semi")
-            .select("a", "b")
+            .select("a", "b", "copies")
         )
 
     both_common = _pair_up(common, common, baskets.short_limit).where(F.col("a") < F.col("b"))
@@ -130,13 +147,13 @@ def neighbour_counts(baskets: Baskets, short_links: DataFrame) -> DataFrame:
     """
     if baskets.long is None:
         return short_links.groupBy(F.col("a").alias("item")).agg(F.count("*").alias("neighbours"))
-    long = baskets.long
+    long = baskets.distinct_long
     largest = F.max(F.struct("size", "basket")).alias("largest")
     homes = materialize(long.groupBy("item").agg(largest).select("item", "largest.*"))
     away = long.join(homes, ["item", "basket"], "left_anti")
     outside_home = (
         short_links.select("a", "b")
-        .union(_pair_up(away, long, baskets.short_limit))
+        .union(_pair_up(away, long, baskets.short_limit).drop("copies"))
         .distinct()
         .join(homes.select(F.col("item").alias("a"), "basket"), "a", "left")
         .join(long.withColumnRenamed("item", "b"), ["basket", "b"], "left_anti")
@@ -150,19 +167,19 @@ def neighbour_counts(baskets: Baskets, short_links: DataFrame) -> DataFrame:
 
 
 def _pair_up(left: DataFrame, right: DataFrame, tile: int) -> DataFrame:
-    """Rows (a, b) for the items that ``left`` and ``right`` have in the same basket.
+    """Rows (a, b, copies) for the items that ``left`` and ``right`` have in the same basket.
 
     The work is cut into tiles of about ``tile`` by ``tile`` items, which any task can take.
     """
 
     def strips(members: DataFrame, name: str) -> DataFrame:
         strip = F.pmod(F.xxhash64("item"), quotient_up(F.col("size"), tile)).alias(f"strip_{name}")
-        return members.groupBy("basket", strip).agg(F.collect_list("item").alias(name))
+        return members.groupBy("basket", "copies", strip).agg(F.collect_list("item").alias(name))
 
     return (
         strips(left, "a")
-        .join(strips(right, "b"), "basket")
+        .join(strips(right, "b"), ["basket", "copies"])
         .repartition("basket", "strip_a", "strip_b")
-        .select(F.explode("a").alias("a"), "b")
-        .select("a", F.explode("b").alias("b"))
+        .select(F.explode("a").alias("a"), "b", "copies")
+        .select("a", F.explode("b").alias("b"), "copies")
     )

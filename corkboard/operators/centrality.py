@@ -34,7 +34,7 @@ def rank_items(
         raise ValueError("damping and tolerance must lie between 0 and 1")
     pairs = materialize(baskets.short_pairs())
     pairs = pairs.union(pairs.select("b", "a", "shared"))
-    links = _links(pairs, baskets.long, damping)
+    links = _links(pairs, baskets.distinct_long, damping)
     nodes = materialize(
         links.groupBy(F.col("target").alias("node"))
         .agg(*(F.sum(name).alias(name) for name in ("weight", "pull", "mass")))
@@ -90,7 +90,8 @@ def _links(pairs: DataFrame, long: DataFrame | None, damping: float) -> DataFram
     # which the extra mass of ``damping`` cancels.
     item, relay, hop = node("item"), node("basket", is_relay=True), math.sqrt(damping)
     there = long.select(item, relay, F.lit(1), F.lit(hop), F.lit(1))
-    back = long.select(relay, item, size - 1, size * hop, size - 1 + damping)
+    per_copy = (size - 1, size * hop, size - 1 + damping)
+    back = long.select(relay, item, *(term * F.col("copies") for term in per_copy))
     return links.union(there).union(back)
 
 

@@ -81,13 +81,20 @@ def decode_documents(
     With ``keep_unreadable``, a document without records gives one row whose ``element_no`` is
     null. Only such rows still have their ``payload``.
     """
-    flatten = F.posexplode_outer if keep_unreadable else F.posexplode
-    elements = flatten(_parse(rows, payload, schema)).alias("element_no", "record")
-    records = on_all_cores(rows).select("*", elements)
+    records = _parse(rows, payload, schema)
+    rows = on_all_cores(rows)
     columns = [*keep, "element_no", *_typed_fields(F.col("record"), schema)]
-    if keep_unreadable:
-        columns.append(F.when(F.col("element_no").isNull(), F.col(payload)).alias(payload))
-    return records.select(*columns)
+    if not keep_unreadable:
+        elements = F.posexplode(records).alias("element_no", "record")
+        return rows.select(*keep, elements).select(*columns)
+    # The payload is dropped before flattening, or it would be copied once per record.
+    evidence = F.when(F.array_size("records") > 0, None).otherwise(F.col(payload))
+    return (
+        with_computed_once(rows, "records", records)
+        .withColumn(payload, evidence)
+        .select(*keep, payload, F.posexplode_outer("records").alias("element_no", "record"))
+        .select(*columns, payload)
+    )
 
 
 def decode_messages(messages: DataFrame, fields: Sequence[str] = PIN_FIELDS) -> DataFrame:

@@ -84,6 +84,8 @@ def archive_messages(messages: DataFrame, location: str) -> None:
     resume_at = {partition: offset for partition, offset, _ in progress}
     if resume_at:
         messages = messages.where(at_or_after(resume_at) | ~F.col("msg_partition").isin(*resume_at))
+        if messages.isEmpty():
+            return
     last_number = max((number or 0 for _, _, number in progress), default=0)
     _store_numbered(on_all_cores(messages), last_number, location)
 

@@ -23,6 +23,7 @@ def awkward_sets() -> dict[str, set[str]]:
     words = [f"w{n}" for n in range(150)]
     sets = [set(chance.sample(words[:14], chance.randint(1, 9))) for _ in range(250)]
     sets += [{"w0", "w1", "w2"}] * 30 + [set(words[40:58])] * 3
+    sets += [set(words[60:85])] * 2 + [{f"twin{n}" for n in range(22)}] * 4
     sets += [{"w0", "w1", "w2", f"own{n}", f"mine{n}"} for n in range(30)]
     for size in (12, 18, 21, 30, 45):
         family = chance.sample(words, size)

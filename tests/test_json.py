@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from corkboard.functions.json_text import indent_json, is_json, to_ascii_json
-from corkboard.operators.decoding import decode_messages, with_records
+from corkboard.operators.decoding import decode_documents, decode_messages, with_records
 from corkboard.operators.validation import validate_bodies
 from corkboard.schema import MESSAGE_SCHEMA, PIN_FIELDS, REQUEST_SCHEMA
 from tests import brute_force
@@ -103,3 +103,11 @@ def test_indenting_keeps_every_value(spark):
     for text, indented in zip(WELL_FORMED, evaluate(spark, WELL_FORMED, indent_json), strict=True):
         exact = {"object_pairs_hook": list, "parse_float": str}
         assert json.loads(indented, **exact) == json.loads(text, **exact)
+
+
+def test_huge_documents(spark):
+    value = [{"index": n, "sizes": [n]} for n in range(30_000)]
+    assert evaluate(spark, [json.dumps(value)], indent_json) == [json.dumps(value, indent=4)]
+    rows = as_requests(spark, [json.dumps(value)])
+    records = decode_documents(rows, "body", [], keep_unreadable=True)
+    assert records.where("index = element_no AND body IS NULL").count() == len(value)
