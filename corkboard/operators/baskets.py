@@ -1,8 +1,6 @@
-"""Sets of items ("baskets"), such as the tags of each pin, and which items occur together.
+"""Sets of items ("baskets") of any size, such as the tags of each pin.
 
-Pairing up the items of a basket takes quadratic work. That is done only for *short* baskets, whose
-size has a fixed bound. *Long* baskets stay one row per item and are mostly probed rather than
-enumerated, so one enormous basket costs linear work. All results are exact either way.
+A *short* basket is one array. A *long* one stays one row per item, so no task has to hold it.
 """
 
 from dataclasses import dataclass
@@ -11,12 +9,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corkboard.functions.numbers import quotient_up
 from corkboard.operators.joins import join_hot_keys
 from corkboard.workspace import materialize
 
 SHORT_LIMIT = 256
-_FEW_ITEMS = 16
 
 
 @dataclass(frozen=True)
@@ -45,12 +41,7 @@ class Baskets:
         united = F.sort_array(F.array_distinct(F.flatten(F.collect_list(filled))))
         long = None
         if not heavy.isEmpty():
-            listed = rows.join(heavy, "basket").select("basket", F.explode("items").alias("item"))
-            # As a struct, or Spark would keep the join's partitioning: one task per basket.
-            member = F.struct("basket", "item").alias("member")
-            members = materialize(listed.select(member).distinct().select("member.*"))
-            sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-            members = materialize(join_hot_keys(members, sizes, "basket"))
+            members = _one_row_per_item(rows.join(heavy, "basket"))
             is_long = F.col("size") > short_limit
             only_repeated = members.where(~is_long).select("basket", F.array("item"))
             rows = rows.join(heavy, "basket", "left_anti").union(only_repeated)
@@ -84,102 +75,12 @@ class Baskets:
         )
         return materialize(self.long.join(chosen.select("basket", "copies"), "basket"))
 
-    def short_pairs(self) -> DataFrame:
-        """One row (a, b, shared) with a < b per pair of items, counting short baskets only."""
-        # Copies of a basket are paired up once, if its pairs cost more than finding the copies.
-        has_many = F.size("items") > _FEW_ITEMS
-        counted = self.short.where(has_many).groupBy("items").count()
-        weighted = counted.union(self.short.where(~has_many).select("items", F.lit(1)))
-        later = F.slice("items", F.col("place") + 2, F.size("items"))
-        return (
-            weighted.select("*", F.posexplode("items").alias("place", "a"))
-            .select("a", F.explode(later).alias("b"), "count")
-            .groupBy("a", "b")
-            .agg(F.sum("count").alias("shared"))
-        )
-
-
-def frequent_pairs(baskets: Baskets, min_shared: int) -> DataFrame:
-    """One row (a, b, shared, lift) with a < b per pair in at least ``min_shared`` baskets."""
-    pairs = baskets.short_pairs()
-    if baskets.long is not None:
-        pairs = materialize(pairs)
-        more = _pairs_in_long_baskets(baskets, pairs, min_shared)
-        pairs = pairs.union(more).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-    counts = materialize(baskets.item_counts())
-    by_chance = F.col("uses_a").cast("double") * F.col("uses_b")
-    lift = F.col("shared").cast("double") * baskets.count() / by_chance
-    return (
-        pairs.where(F.col("shared") >= min_shared)
-        .join(counts.toDF("a", "uses_a"), "a")
-        .join(counts.toDF("b", "uses_b"), "b")
-        .select("a", "b", "shared", lift.alias("lift"))
-    )
-
-
-def _pairs_in_long_baskets(baskets: Baskets, short_pairs: DataFrame, min_shared: int) -> DataFrame:
-    """One row (a, b, copies) per distinct long basket and pair in it that can reach ``min_shared``.
-
-    An item is scarce if fewer long baskets than that hold it. A pair with a scarce item needs a
-    short basket too, so it is among ``short_pairs`` and is looked up in those few baskets.
-    """
-    long = baskets.distinct_long
-    holders = long.groupBy("item").agg((F.sum("copies") < min_shared).alias("scarce"))
-    members = materialize(long.join(materialize(holders), "item"))
-    scarce, common = members.where("scarce"), members.where(~F.col("scarce"))
-
-    def probe(first: str, second: str, partners: DataFrame) -> DataFrame:
-        return (
-            short_pairs.join(scarce.withColumnRenamed("item", first), first)
-            .join(partners.withColumnRenamed("item", second), ["basket", second], "left_semi")
-            .select("a", "b", "copies")
-        )
-
-    both_common = _pair_up(common, common, baskets.short_limit).where(F.col("a") < F.col("b"))
-    return both_common.union(probe("a", "b", members)).union(probe("b", "a", common))
-
-
-def neighbour_counts(baskets: Baskets, short_links: DataFrame) -> DataFrame:
-    """One row (item, neighbours) per item that shares a basket with another.
-
-    ``short_links`` has the distinct (a, b) of the short baskets, in both directions. An item's
-    largest long basket is counted by its size, and only neighbours outside it are listed.
-    """
-    if baskets.long is None:
-        return short_links.groupBy(F.col("a").alias("item")).agg(F.count("*").alias("neighbours"))
-    long = baskets.distinct_long
-    largest = F.max(F.struct("size", "basket")).alias("largest")
-    homes = materialize(long.groupBy("item").agg(largest).select("item", "largest.*"))
-    away = long.join(homes, ["item", "basket"], "left_anti")
-    outside_home = (
-        short_links.select("a", "b")
-        .union(_pair_up(away, long, baskets.short_limit).drop("copies"))
-        .distinct()
-        .join(homes.select(F.col("item").alias("a"), "basket"), "a", "left")
-        .join(long.withColumnRenamed("item", "b"), ["basket", "b"], "left_anti")
-    )
-    return (
-        homes.select("item", (F.col("size") - 1).alias("neighbours"))
-        .union(outside_home.select("a", F.lit(1)))
-        .groupBy("item")
-        .agg(F.sum("neighbours").alias("neighbours"))
-    )
-
-
-def _pair_up(left: DataFrame, right: DataFrame, tile: int) -> DataFrame:
-    """Rows (a, b, copies) for the items that ``left`` and ``right`` have in the same basket.
-
-    The work is cut into tiles of about ``tile`` by ``tile`` items, which any task can take.
-    """
 
-    def strips(members: DataFrame, name: str) -> DataFrame:
-        strip = F.pmod(F.xxhash64("item"), quotient_up(F.col("size"), tile)).alias(f"strip_{name}")
-        return members.groupBy("basket", "copies", strip).agg(F.collect_list("item").alias(name))
-
-    return (
-        strips(left, "a")
-        .join(strips(right, "b"), ["basket", "copies"])
-        .repartition("basket", "strip_a", "strip_b")
-        .select(F.explode("a").alias("a"), "b", "copies")
-        .select("a", F.explode("b").alias("b"), "copies")
-    )
+def _one_row_per_item(rows: DataFrame) -> DataFrame:
+    """The distinct (basket, item) in the rows' arrays, with the ``size`` of the basket."""
+    listed = rows.select("basket", F.explode("items").alias("item"))
+    # As a struct, or Spark would keep a partitioning by basket, with one task for the largest.
+    member = F.struct("basket", "item").alias("member")
+    members = materialize(listed.select(member).distinct().select("member.*"))
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    return materialize(join_hot_keys(members, sizes, "basket"))

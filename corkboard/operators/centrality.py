@@ -11,7 +11,8 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corkboard.operators.baskets import Baskets, neighbour_counts
+from corkboard.operators.baskets import Baskets
+from corkboard.operators.cooccurrence import neighbour_counts, pairs_in_short_baskets
 from corkboard.operators.joins import join_hot_keys
 from corkboard.workspace import materialize
 
@@ -32,7 +33,7 @@ def rank_items(
     """
     if not (0 < damping < 1 and 0 < tolerance < 1):
         raise ValueError("damping and tolerance must lie between 0 and 1")
-    pairs = materialize(baskets.short_pairs())
+    pairs = materialize(pairs_in_short_baskets(baskets))
     pairs = pairs.union(pairs.select("b", "a", "shared"))
     links = _links(pairs, baskets.distinct_long, damping)
     nodes = materialize(

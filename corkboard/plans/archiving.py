@@ -2,7 +2,7 @@
 
 An archive folder gets one batch per run. Each batch holds ``kind=document``, which
 ``PackedArchive`` reads, and ``kind=unreadable``, the bytes of messages that are not JSON. Both
-are committed together, so a message is never in neither place nor in both.
+are committed together, so every message is in exactly one of them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corkboard.functions.text import split_tags
-from corkboard.operators.baskets import Baskets, frequent_pairs
+from corkboard.operators.baskets import Baskets
 from corkboard.operators.centrality import rank_items
+from corkboard.operators.cooccurrence import frequent_pairs
 from corkboard.operators.costly_columns import on_all_cores
 from corkboard.operators.decoding import decode_postings
 from corkboard.operators.ordering import top_per_group

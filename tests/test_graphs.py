@@ -8,9 +8,10 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from corkboard.operators.baskets import Baskets, frequent_pairs
+from corkboard.operators.baskets import Baskets
 from corkboard.operators.centrality import rank_items
 from corkboard.operators.components import connected_components
+from corkboard.operators.cooccurrence import frequent_pairs
 from corkboard.operators.similarity import similar_baskets
 from corkboard.queries.tags import related_pins, repin_groups, tag_rank
 from tests import brute_force

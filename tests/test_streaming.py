@@ -160,3 +160,13 @@ def test_mirroring_keeps_every_message_and_the_session_settings(spark, odd_data)
     before = spark.conf.getAll
     assert bag(streams.stream_messages(spark, odd_data)) == bag(dataset.messages(spark, odd_data))
     assert spark.conf.getAll == before
+
+
+def test_state_defaults_to_disk_and_one_partition_per_core(spark, odd_data, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    job = aggregates.start_category_counts(dataset.topic(odd_data).stream(session), str(tmp_path))
+    job.query.awaitTermination()
+    state = job.query.lastProgress.stateOperators[0]
+    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
