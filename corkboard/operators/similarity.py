@@ -6,6 +6,7 @@ qualify, until none is left. So masses of near-copies settle at linear cost, and
 """
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,14 +41,18 @@ def similar_baskets(baskets: Baskets, threshold: Fraction, wanted: int, min_size
     found = best(index.similar_among(entries.join(fronts, "key").where(_can_qualify())))
     searching = unsatisfied(entries.join(fronts.where("overflows"), "key", "left_semi"), found)
     pending, members = _classes_to_try(searching, entries)
+    settled = []
     tried, sample_size = 0, _SAMPLE_GROWTH
     while not pending.isEmpty():
         sample = members.where(F.col("turn").between(tried, sample_size - 1))
         more = index.similar_among(join_hot_keys(pending, sample, _CLASS))
-        found = best(found.drop("place").union(more).distinct())
+        open_ids = pending.select("id").distinct()
+        settled.append(found.join(open_ids, "id", "left_anti"))
+        found = best(found.join(open_ids, "id", "left_semi").drop("place").union(more).distinct())
         pending = unsatisfied(pending.where(F.col("class_size") > sample_size), found)
         tried, sample_size = sample_size, sample_size * _SAMPLE_GROWTH
 
+    found = reduce(DataFrame.unionByName, settled, found)
     named = found.join(index.names.toDF("other_id", "partner"), "other_id").join(index.names, "id")
     return named.select("basket", "partner", "similarity")
 
@@ -85,4 +90,4 @@ def _classes_to_try(searching: DataFrame, entries: DataFrame) -> tuple[DataFrame
     classes = materialize(members.groupBy(*_CLASS).agg(F.count("*").alias("class_size")))
     turn = F.pmod(F.xxhash64("other_id"), "class_size").alias("turn")
     turns = members.join(classes, _CLASS).select(*_CLASS, "other_id", turn)
-    return searching.join(classes, "key").where(_can_qualify()), turns
+    return materialize(searching.join(classes, "key").where(_can_qualify())), turns
