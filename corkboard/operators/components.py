@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.operators.joins import join_hot_keys
-from corkboard.workspace import materialize
+from corkboard.workspace import discard, materialize
 
 LINKS_PER_CHUNK = 1_000_000
 
@@ -26,19 +26,29 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     """
     edges = _distinct_edges(links.toDF("a", "b"))
     merges = []
-    while not merges or not edges.isEmpty():
-        merge = materialize(_choose_leaders(edges, len(merges), links_per_chunk))
-        merges.append(merge)
+    while (remaining := edges.count()) or not merges:
+        # The fuller its chunks, the more a pass contracts; a last single chunk leaves no links.
+        chunks = max(1, -(-remaining // links_per_chunk))
+        merges.append(
+            materialize(_choose_leaders(edges.coalesce(chunks), len(merges), links_per_chunk))
+        )
+        if chunks == 1:
+            break
+        contracted = edges
         for end in ("a", "b"):
-            edges = edges.join(merge.toDF(end, "leader"), end).withColumn(end, F.col("leader"))
-            edges = edges.select("a", "b")
-        edges = _distinct_edges(edges)
+            contracted = contracted.join(merges[-1].toDF(end, "leader"), end)
+            contracted = contracted.withColumn(end, F.col("leader")).select("a", "b")
+        superseded, edges = edges, _distinct_edges(contracted)
+        discard(superseded)
+    discard(edges)
 
     # Follow the merges from the last and smallest back to the first.
     roots = merges.pop()
     for merge in reversed(merges):
         followed = merge.join(roots.toDF("leader", "root"), "leader", "left")
+        superseded = roots
         roots = materialize(followed.select("node", F.coalesce("root", "leader").alias("leader")))
+        discard(superseded, merge)
     names = roots.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )

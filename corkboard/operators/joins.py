@@ -1,6 +1,17 @@
 """Joins in which one key may hold a large share of the rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Count a stored table of a few numeric columns, and have it broadcast if it is small enough.
+
+    This spares the shuffle of a much wider other side. Beyond the limit, the join shuffles.
+    """
+    return F.broadcast(rows) if rows.count() <= limit else rows
 
 
 def join_hot_keys(

@@ -5,14 +5,17 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from corkboard.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _removals: ContextVar[list[Callable[[], None]]] = ContextVar("removals")
+_table_removals: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -36,10 +39,14 @@ def scratch_folder(spark: SparkSession) -> str:
 
     It is removed at the end of the enclosing ``scratch_scope``, or else of the application.
     """
+    return _new_folder(spark)[0]
+
+
+def _new_folder(spark: SparkSession) -> tuple[str, Callable[[], None]]:
     folder = Folder(spark, _shared_folder(spark)) / f"corkboard-{uuid.uuid4().hex}"
     remove = folder.create_temporary()
     _removals.get([]).append(remove)
-    return folder.location
+    return folder.location, remove
 
 
 @contextmanager
@@ -63,9 +70,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage and lets several readers share one evaluation. Unlike a checkpoint, the
     table supports column pruning and has a true size, so Spark broadcasts it in a join only if it
-    really is below ``spark.sql.autoBroadcastJoinThreshold``.
+    really is below ``spark.sql.autoBroadcastJoinThreshold``. The shuffle files that led to the table
+    are freed as soon as it is written.
     """
     spark = rows.sparkSession
-    location = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    folder, remove = _new_folder(spark)
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.parquet(f"{folder}/rows")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _table_removals[table] = remove
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of results of ``materialize`` that nothing will read any more."""
+    for table in tables:
+        _table_removals.pop(table)()
