@@ -18,6 +18,8 @@ def byte_set(members: Iterable[int]) -> np.ndarray:
 
 
 NOT_WHITE_SPACE = ~byte_set(WHITE_SPACE)
+# Row n keeps the first n of 16 bytes.
+_LEADING_BYTES = (255 * np.tri(16, k=-1, dtype=np.uint8)).view("<u8")
 
 
 @dataclass(frozen=True)
@@ -49,10 +51,27 @@ def ascii_lower(texts: pa.Array) -> pa.Array:
     return binary_array(np.frombuffer(data.tobytes().lower(), np.uint8), bounds)
 
 
+def word_keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Two integers that identify each word: its bytes and length, or a 128-bit hash if it is long."""
+    data, bounds = buffers(words)
+    padded = np.concatenate([data, np.zeros(16, np.uint8)])
+    sixteens = np.ndarray(len(data) + 1, "V16", padded, strides=(1,))
+    lengths = np.diff(bounds)
+    keys = sixteens[bounds[:-1]].view("<u8").reshape(-1, 2)
+    keys &= _LEADING_BYTES.take(lengths, axis=0, mode="clip")
+    keys.view(np.uint8)[:, -1] = lengths
+    long = np.flatnonzero(lengths > 15)
+    digests = map(xxhash.xxh3_128_digest, words.take(long).to_numpy(zero_copy_only=False))
+    keys[long] = np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2)
+    return keys[:, 0], keys[:, 1]
+
+
 def hash_words(words: pa.Array) -> np.ndarray:
-    coded = words.dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
-    return hashes.take(coded.indices.to_numpy())
+    return _hash_keys(*word_keys(words))
+
+
+def _hash_keys(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    return scramble(scramble(scramble(scramble(low)) + high))
 
 
 def scramble(hashes: np.ndarray) -> np.ndarray:
