@@ -8,17 +8,25 @@ the environment variable ``TOKENIZER_DIR`` names, unless another is given.
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corkboard.llm.embedding_dedup import embedding_near_duplicates
+from corkboard.llm.jaccard_join import jaccard_join
 from corkboard.llm.mixing import Mix, mix_sources
+from corkboard.llm.quality_classifier import fit_quality_model, quality_scores
+from corkboard.llm.repeated_passages import remove_repeated_passages
+from corkboard.llm.secret_scan import RULES, TAGGED, find_secrets, tagger_for
 from corkboard.llm.sentence_pieces import decode_pieces, encode_pieces, load_piece_model
 from corkboard.llm.token_store import TokenEncoding, read_token_store, write_token_store
+from corkboard.llm.top_k_search import top_k_search
+from corkboard.llm.vectors import quantize
 from corkboard.workspace import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+LEAST_QUALITY = 0.5
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,3 +73,64 @@ def stored_tokens(
     write_token_store(table(spark, data_dir, "documents"), location, encoding)
     stored = read_token_store(spark, location, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents whose sets of three-word shingles agree to 90% or more."""
+    return jaccard_join(table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of vectors with a cosine of 0.9 or more, and the one of each class to keep."""
+    return embedding_near_duplicates(table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector, in steps of 1/64 per component."""
+    vectors = table(spark, data_dir, "embeddings").select(
+        "vec_id", quantize("embedding", 64).alias("embedding")
+    )
+    return top_k_search(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that earlier documents have."""
+    return remove_repeated_passages(table(spark, data_dir, "documents"), min_bytes=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has secrets, as ``kind:start:end``, with a digest of the rules' share."""
+    docs = table(spark, data_dir, "documents")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("found", lambda span: span["kind"].isin(*kinds))
+
+    def count(kind: str) -> Column:
+        return F.size(of_kind(kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    return docs.select("doc_id", find_secrets("text", tagger_for(docs)).alias("found")).select(
+        "doc_id",
+        *map(count, RULES),
+        F.sha2(listed(of_kind(*RULES)), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+        count(TAGGED),
+    )
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, by both views and by each, and whether it is kept."""
+    docs = table(spark, data_dir, "documents")
+    model = fit_quality_model(docs, table(spark, data_dir, "labels"))
+    return docs.select("doc_id", quality_scores(model).alias("scores")).select(
+        "doc_id", "scores.*", (F.col("scores.score") >= LEAST_QUALITY).alias("keep")
+    )
