@@ -5,10 +5,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 
-from corkboard.llm.batches import buffers, list_bounds, matrix, owners, run_bounds
-from corkboard.llm.words import NOT_WHITE_SPACE, ascii_lower, byte_set, hash_words, tokenize
+from corkboard.llm.batches import buffers, list_bounds, matrix, owners, run_bounds, run_starts
+from corkboard.llm.words import (
+    NOT_WHITE_SPACE,
+    ascii_lower,
+    byte_set,
+    hash_words,
+    scramble,
+    tokenize,
+)
 
 _BYTE_KINDS = np.column_stack(
     [
@@ -29,6 +35,7 @@ _BYTE_KINDS = np.column_stack(
 ).astype(np.float64)
 _WORD_LENGTH_STEPS = (2, 4, 7, 11, 21)
 _WORD_BUCKETS = 128
+_PHRASE_WORDS, _STRETCH_WORDS = 6, 32
 CATEGORY_BUCKETS = 64
 # Added to the denominators of shares, so that a text of a few words does not look extreme.
 _PRIOR_BYTES, _PRIOR_WORDS = 40, 8
@@ -47,27 +54,43 @@ def content_features(texts: pa.Array) -> np.ndarray:
         counts = np.bincount(text * buckets + bucket, minlength=len(texts) * buckets)
         return counts.reshape(len(texts), buckets) * per_word
 
-    codec = zstandard.ZstdCompressor(level=-1)
-    byte_counts, saved, repeats = [], [], []
-    for (start, stop), (first, last) in zip(pairwise(bounds), pairwise(tokens.text_bounds)):
-        byte_counts.append(np.bincount(data[start:stop], minlength=256))
-        saved.append([max(stop - start - len(codec.compress(data[start:stop])), 0)])
-        counts = np.diff(run_bounds(np.sort(words[first:last])))
-        repeats.append([counts.max(initial=1) - 1, (counts - 1).sum(), counts[counts > 1].sum()])
-
+    byte_counts = [np.bincount(data[start:stop], minlength=256) for start, stop in pairwise(bounds)]
     length_class = np.searchsorted(_WORD_LENGTH_STEPS, np.arange(32), side="right")
     lengths = length_class.take(tokens.ends - tokens.starts, mode="clip")
     shares = np.hstack(
         [
             np.array(byte_counts) @ _BYTE_KINDS * per_byte,
             word_shares(lengths, len(_WORD_LENGTH_STEPS) + 1),
-            saved * per_byte,
-            repeats * per_word,
+            _repeats(words, tokens.text_bounds) * per_word,
         ]
     )
     frequencies = word_shares(words.view(np.int64) & (_WORD_BUCKETS - 1), _WORD_BUCKETS)
-    # The scale sets how freely the penalised model may use a feature: the few shares go first.
-    return np.hstack([4 * np.sqrt(shares), 4 * shares**2, np.sqrt(frequencies)])
+    # The scale sets how freely the penalised model may use the features.
+    return 4 * np.hstack([np.sqrt(shares), shares**2, frequencies])
+
+
+def _repeats(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per text, the repeats of its commonest word, of words close to each other, and of phrases.
+
+    Unlike the repeats of all words, their shares in prose do not grow with its length.
+    """
+    text, texts = owners(bounds), len(bounds) - 1
+
+    def by_text(hashes: np.ndarray) -> np.ndarray:
+        """Sorted within each text, so that ``text`` still tells whose each value is."""
+        return np.sort(text << 40 | hashes.view(np.int64) & (1 << 40) - 1)
+
+    def repeated(hashes: np.ndarray) -> np.ndarray:
+        return np.bincount(text[~run_starts(by_text(hashes))], minlength=texts)
+
+    runs, commonest = run_bounds(by_text(words)), np.zeros(texts, np.int64)
+    np.maximum.at(commonest, text[runs[:-1]], np.diff(runs) - 1)
+    place = np.arange(len(words)) - bounds[text]
+    phrases = words
+    for back in range(1, _PHRASE_WORDS):
+        phrases = scramble(phrases) + np.roll(words, back) * (place >= back)
+    nearby = words + (place // _STRETCH_WORDS).view(np.uint64)
+    return np.column_stack([commonest, repeated(nearby), repeated(phrases)])
 
 
 def metadata_features(texts: pa.Array, categories: pa.Array, numbers: pa.Array) -> np.ndarray:
