@@ -4,7 +4,7 @@ import argparse
 import json
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, time
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from corkboard.plans import (
     incremental,
     ingest,
     pin_state,
+    recovery,
     reprocessing,
 )
 from corkboard.queries.catalog import all_queries
@@ -30,6 +31,7 @@ from corkboard.sources.archive import (
     ListedArchive,
     LooseArchive,
     PackedArchive,
+    key_matches,
     write_loose_objects,
 )
 from corkboard.sources.csv_files import read_pins_csv
@@ -138,6 +140,14 @@ def _archive(args: Namespace) -> Archive:
     return (LooseArchive if args.loose else PackedArchive)(args.archive, dict(args.option))
 
 
+def _objects(spark: SparkSession, args: Namespace, pattern: str = "**") -> DataFrame:
+    archive = _archive(args)
+    if isinstance(archive, PackedArchive):
+        return archive.read(spark)
+    # Stored, so that a job with several passes fetches each object once.
+    return materialize(archive.read(spark).where(key_matches(pattern)))
+
+
 def _source(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.source.startswith("jdbc:"):
         table = DatabaseTable(args.source, args.table, args.split_column, args.connection)
@@ -177,7 +187,7 @@ def _fetch(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("archive", "--topic", "--archive")
 def _archive_topic(spark: SparkSession, args: Namespace) -> None:
     """Store the topic's messages as numbered JSON documents."""
-    archiving.archive_messages(_topic(args).read(spark), args.archive)
+    archiving.archive_from(spark, _topic(args), args.archive, dict(args.option))
 
 
 @_command("backfill", "--topic", *_ARCHIVE, "--output")
@@ -189,13 +199,27 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 @_command("unpack", "--archive", "--output")
 def _unpack(spark: SparkSession, args: Namespace) -> None:
     """Copy a packed archive to one file per document."""
-    write_loose_objects(PackedArchive(args.archive, dict(args.option)).read(spark), args.output)
+    options = dict(args.option)
+    write_loose_objects(PackedArchive(args.archive, options).read(spark), args.output, options)
+
+
+@_command("inventory", *_ARCHIVE, "--output")
+def _inventory(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the archive's objects with size, checksum and readability."""
+    return recovery.take_inventory(_archive(args).read(spark), args.output, dict(args.option))
+
+
+@_command("restore", *_ARCHIVE, "--topic", "--quarantine", "--pattern")
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Publish the archived documents to a new topic."""
+    objects = _objects(spark, args, args.pattern)
+    recovery.restore_topic(objects, _topic(args), args.quarantine, args.pattern)
 
 
 @_command("compact", *_ARCHIVE, "--output", "--quarantine")
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Pack the archive's records into large JSON Lines files."""
-    compaction.compact(_archive(args).read(spark), args.output, args.quarantine)
+    compaction.compact(_objects(spark, args), args.output, args.quarantine)
 
 
 @_command(
@@ -203,8 +227,9 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 )
 def _curate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean the archive's documents."""
+    objects = _objects(spark, args, args.pattern)
     return curation.curate_objects(
-        _archive(args).read(spark), args.quarantine, args.pattern, args.infer_schema, args.rules
+        objects, args.quarantine, args.pattern, args.infer_schema, args.rules
     )
 
 
@@ -223,7 +248,7 @@ def _curate_new(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("follower-counts", *_ARCHIVE, "--quarantine", "--save-to")
 def _follower_counts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Parse the follower count of every object in the archive."""
-    return curation.follower_counts(_archive(args).read(spark), args.quarantine)
+    return curation.follower_counts(_objects(spark, args), args.quarantine)
 
 
 @_command("route", "--requests", "--output")
@@ -235,13 +260,14 @@ def _route(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("rebuild", "--topic", "--output", "--day")
 def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the curated table from the topic, whole or for one day."""
-    return reprocessing.rebuild(_topic(args).read(spark), args.output, args.day).read(args.day)
+    messages = _topic(args).read(spark, args.day and datetime.combine(args.day, time()))
+    return reprocessing.rebuild(messages, args.output, args.day).read(args.day)
 
 
 @_command("replay", "--topic", "--start", "--save-to")
 def _replay(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean the topic from a point in time on."""
-    return reprocessing.replay_from(_topic(args).read(spark), args.start)
+    return reprocessing.replay_from(_topic(args).read(spark, args.start), args.start)
 
 
 @_command("upsert", *_SOURCE, "--topic", "--output")

@@ -9,18 +9,21 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructTy
 
 # A key that no document can be expected to contain; see parse_strictly.
 _SEAL = uuid.uuid4().hex[:16]
+_NO_LIMIT = 2**31 - 1
 _STRICT = {
+    "maxStringLen": str(_NO_LIMIT),
+    "maxNumLen": str(_NO_LIMIT),
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
 _WHITE_SPACE = " \t\r\n"
 
-_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+STRING_PATTERN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # One line of an indented document: a key, if any; a bracket, an empty pair or a scalar; a comma.
 _LINE = (
-    rf"\s*+(?:({_STRING})\s*+(:)\s*+)?"
-    rf"(?:([\[{{])\s*+([\]}}])?|({_STRING}|[\]}}]|[^\s,\]}}]++))\s*+(,?)"
+    rf"\s*+(?:({STRING_PATTERN})\s*+(:)\s*+)?"
+    rf"(?:([\[{{])\s*+([\]}}])?|({STRING_PATTERN}|[\]}}]|[^\s,\]}}]++))\s*+(,?)"
 )
 _BREAK_AT_BRACKET = r"\n(?:(?<=[\[{]\n)|(?= [\]}]))"
 _BLOCKS_PER_STRETCH = 256
@@ -40,12 +43,15 @@ def opens_object(text: Column) -> Column:
     return F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{")
 
 
-def parse_strictly(text: Column, value_type: DataType) -> Column:
+def parse_strictly(text: Column, value_type: DataType, max_depth: int = _NO_LIMIT) -> Column:
     """An array holding the one JSON value in ``text``; null if malformed or of another type.
 
     On its own, ``from_json`` ignores whatever follows the first value and salvages parts of broken
     documents. So the text is parsed as the first member of a two-member object, and accepted only
     if there was no error and the parser found the sealing member right after it.
+
+    Variants are built by recursion. Where ``value_type`` has any, flatten their values first
+    (``json_values.shield``) or give a ``max_depth``.
     """
     framed = F.concat(F.lit(f'{{"{_SEAL}":{{"value":'), text, F.lit(f',"{_SEAL}":null}}}}'))
     schema = StructType().add(_SEAL, MapType(StringType(), value_type)).add("error", StringType())
@@ -54,22 +60,35 @@ def parse_strictly(text: Column, value_type: DataType) -> Column:
         sealed = F.map_keys(parsed[_SEAL]) == F.lit(["value", _SEAL])
         return F.when(parsed["error"].isNull() & sealed, F.array(parsed[_SEAL]["value"]))
 
-    return bind(F.from_json(framed, schema, _STRICT), unframe)
+    return bind(F.from_json(framed, schema, _STRICT | {"maxNestingDepth": str(max_depth)}), unframe)
 
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value, of any kind. Never null."""
-    return parse_strictly(text, StringType()).isNotNull()
+
+    def is_object(*parts: Column) -> Column:
+        return parse_strictly(F.concat(*parts), StructType()).isNotNull()
+
+    # Only a single value fits both as a member of an object and as the content of an array.
+    as_member = is_object(F.lit('{"value":'), text, F.lit("}"))
+    as_content = is_object(F.lit('{"value":['), text, F.lit("]}"))
+    return F.when(opens_object(text), is_object(text)).otherwise(as_member & as_content)
 
 
-def parse_records(text: Column, record_type: StructType | MapType) -> Column:
+def parse_records(
+    text: Column, record_type: StructType | MapType, max_depth: int = _NO_LIMIT
+) -> Column:
     """The records in a document: one for an object, one per element of an array of objects.
 
     A null element is a null record. Any other document gives null.
     """
-    return F.when(opens_object(text), parse_strictly(text, record_type)).otherwise(
-        parse_strictly(text, ArrayType(record_type))[0]
-    )
+
+    def parse(text: Column) -> Column:
+        return F.when(opens_object(text), parse_strictly(text, record_type, max_depth)).otherwise(
+            parse_strictly(text, ArrayType(record_type), max_depth)[0]
+        )
+
+    return bind(text, parse)
 
 
 def to_ascii_json(record: Column) -> Column:
@@ -78,6 +97,18 @@ def to_ascii_json(record: Column) -> Column:
     return F.to_json(record, options).cast("binary")
 
 
+def as_ascii_line(text: Column) -> Column:
+    """Well-formed JSON on one line and with every non-ASCII character escaped."""
+
+    def escaped(run: Column) -> Column:
+        units = F.regexp_replace(F.hex(F.encode(run, "UTF-16BE")), "....", r"\\u$0")
+        return F.when(F.ascii(run) < 0x80, run).otherwise(units)
+
+    line = F.regexp_replace(text, r"[\r\n]\s*+", "")
+    runs = F.regexp_extract_all(line, F.lit(r"\p{ASCII}++|\P{ASCII}++"), 0)
+    return F.array_join(F.transform(runs, escaped), "")
+
+
 def indent_json(text: Column, width: int = 4) -> Column:
     """Lay well-formed JSON out with one member per line.
 

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from corkboard.functions.text import as_label, distinct_words
 from corkboard.operators.cleaning import cleaned
-from corkboard.operators.costly_columns import on_all_cores
 
 
 def identified(pins: DataFrame) -> DataFrame:
     """The rows that have a ``unique_id``."""
-    return on_all_cores(pins).where(F.col("unique_id").isNotNull())
+    return pins.where(F.col("unique_id").isNotNull())
 
 
 def words_of(*fields: str) -> Column:

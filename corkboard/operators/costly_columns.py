@@ -3,24 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Below this, a shuffle takes longer than the work it would share out.
-_WORTH_SHARING_BYTES = 512 << 10
-# Spark makes no file split smaller than 4 MB, so below this most cores get none.
-_IDLE_BYTES_PER_CORE = 2 << 20
-
-
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input that is too small to give each core a file split; leave any other as it is.
-
-    A few megabytes of compressed text hold seconds of parsing for a single task.
-    """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    leaves_cores_idle = _WORTH_SHARING_BYTES < size < cores * _IDLE_BYTES_PER_CORE
-    return rows.repartition(cores) if leaves_cores_idle else rows
-
 
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column in such a way that a later filter on it does not compute it again.

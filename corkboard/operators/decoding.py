@@ -3,7 +3,9 @@
 An object gives one record and an array of objects or nulls one per element; anything else gives
 none. Keys are case-sensitive, unknown keys are dropped, and of a repeated key the last counts.
 A missing field is null. An integer field is null unless it holds a JSON integer that fits, and a
-non-string in a string field becomes its compact JSON text.
+non-string in a string field becomes its compact JSON text, with numbers as decimal text. Strings,
+numbers and nesting have no limits, except that Spark cannot spell out a value of over 1,000 levels
+for a string field; such a document counts as unreadable.
 """
 
 from collections.abc import Sequence
@@ -12,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
 
-from corkboard.functions.json_text import parse_records, utf8_text
-from corkboard.operators.costly_columns import on_all_cores, with_computed_once
+from corkboard.functions.json_text import bind, opens_object, parse_records, utf8_text
+from corkboard.functions.json_values import shield, unshield
+from corkboard.operators.costly_columns import with_computed_once
 from corkboard.schema import MESSAGE_POSITION, PIN_FIELDS, PIN_SCHEMA
 
 # The kinds of JSON value, as ``schema_of_variant`` names them, that each column type accepts.
@@ -47,15 +50,21 @@ def parsing_schema(schema: StructType) -> StructType:
 
 def _parse(rows: DataFrame, payload: str, schema: StructType) -> Column:
     allow_repeated_keys(rows.sparkSession)
-    return parse_records(utf8_text(F.col(payload)), parsing_schema(schema))
+    typed = [field.name for field in schema if field.dataType != StringType()]
+    text = utf8_text(F.col(payload))
+    return parse_records(shield(text, typed) if schema else text, parsing_schema(schema))
 
 
 def _convert(value: Column, data_type: DataType) -> Column:
     if data_type == StringType():
-        return value
+        return unshield(value)
     name = data_type.simpleString()
     kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin(*_ACCEPTED_KINDS[name]), F.try_variant_get(value, "$", name))
+    converted = F.when(kind.isin(*_ACCEPTED_KINDS[name]), F.try_variant_get(value, "$", name))
+    if name != "double":
+        return converted
+    text = value.try_cast("string")
+    return converted.when(unshield(text) != text, unshield(text).try_cast(name))
 
 
 def _typed_fields(record: Column, schema: StructType) -> list[Column]:
@@ -66,7 +75,18 @@ def with_records(rows: DataFrame, payload: str, schema: StructType = PIN_SCHEMA)
     """Add ``records``, the array of records in the column ``payload``; empty if there are none."""
     parsed = _parse(rows, payload, schema)
     typed = F.transform(parsed, lambda record: F.struct(*_typed_fields(record, schema)))
-    return with_computed_once(on_all_cores(rows), "records", F.coalesce(typed, F.array()))
+    return with_computed_once(rows, "records", F.coalesce(typed, F.array()))
+
+
+def string_member(rows: DataFrame, payload: str, key: str) -> Column:
+    """The value of ``key`` if the payload is a JSON object and the value a string, else null."""
+
+    def if_string(value: Column) -> Column:
+        text = value.try_cast("string")
+        return F.when((F.schema_of_variant(value) == "STRING") & (unshield(text) == text), text)
+
+    record = F.get(_parse(rows, payload, StructType().add(key, VariantType())), 0)
+    return F.when(opens_object(F.col(payload)), bind(record[key], if_string))
 
 
 def decode_documents(
@@ -82,7 +102,6 @@ def decode_documents(
     null. Only such rows still have their ``payload``.
     """
     records = _parse(rows, payload, schema)
-    rows = on_all_cores(rows)
     columns = [*keep, "element_no", *_typed_fields(F.col("record"), schema)]
     if not keep_unreadable:
         elements = F.posexplode(records).alias("element_no", "record")

@@ -5,33 +5,40 @@ An archive folder gets one batch per run. Each batch holds ``kind=document``, wh
 are committed together, so every message is in exactly one of them.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from corkboard.functions.json_text import indent_json, is_json, utf8_text
 from corkboard.functions.times import utc_clock
-from corkboard.operators.costly_columns import on_all_cores
 from corkboard.operators.decoding import decode_objects, decode_postings
 from corkboard.operators.joins import join_hot_keys
 from corkboard.operators.ordering import integer_slices, with_sum_before
 from corkboard.schema import MESSAGE_POSITION, MESSAGE_SCHEMA, OBJECT_SCHEMA
 from corkboard.sources.archive import document_key, document_number
 from corkboard.sources.outputs import BatchTable
-from corkboard.sources.topic import at_or_after
+from corkboard.sources.topic import Topic, at_or_after
 from corkboard.workspace import materialize, scratch_scope
 
 _ENTRY_SCHEMA = StructType(
     [*OBJECT_SCHEMA, *(MESSAGE_SCHEMA[name] for name in (*MESSAGE_POSITION, "msg_value"))]
 )
 
+StoreSettings = Mapping[str, str] | None
+
+
+def entry_table(spark: SparkSession, location: str, options: StoreSettings = None) -> BatchTable:
+    return BatchTable(spark, location, _ENTRY_SCHEMA, options)
+
 
 def read_entries(spark: SparkSession, location: str) -> DataFrame:
     """One row per archived message, with its position.
 
     A document has an ``object_key`` and a ``body``; a message set aside has its ``msg_value``.
     """
-    return BatchTable(spark, location, _ENTRY_SCHEMA).read()
+    return entry_table(spark, location).read()
 
 
 def read_documents(spark: SparkSession, location: str) -> DataFrame:
@@ -40,7 +47,7 @@ def read_documents(spark: SparkSession, location: str) -> DataFrame:
     return documents.select("object_key", *MESSAGE_POSITION, "body")
 
 
-def as_entries(messages: DataFrame, indent: bool) -> DataFrame:
+def as_entries(messages: DataFrame) -> DataFrame:
     """Each message's position with either a ``body``, if it is strict UTF-8 JSON of any kind, or
     else its ``msg_value``.
     """
@@ -48,14 +55,18 @@ def as_entries(messages: DataFrame, indent: bool) -> DataFrame:
     return messages.withColumn("readable", is_json(utf8_text(text))).select(
         *MESSAGE_POSITION,
         readable,
-        F.when(readable, indent_json(text) if indent else text).alias("body"),
+        F.when(readable, text).alias("body"),
         F.when(~readable, F.col("msg_value")).alias("msg_value"),
     )
 
 
 def store_entries(
-    entries: DataFrame, label: Column, location: str, batch: str | None = None
-) -> None:
+    entries: DataFrame,
+    label: Column,
+    location: str,
+    batch: str | None = None,
+    options: StoreSettings = None,
+) -> bool:
     """Store the readable entries as documents named by ``label``, and set the others aside."""
     readable = F.col("readable")
     named = entries.withColumns(
@@ -65,29 +76,49 @@ def store_entries(
             "kind": F.when(readable, "document").otherwise("unreadable"),
         }
     )
-    table = BatchTable(entries.sparkSession, location)
-    table.append(named.select(*_ENTRY_SCHEMA.names, "kind"), batch, partition_by=["kind"])
+    table = entry_table(entries.sparkSession, location, options)
+    return table.append(named.select(*_ENTRY_SCHEMA.names, "kind"), batch, partition_by=["kind"])
 
 
-def archive_messages(messages: DataFrame, location: str) -> None:
+def archive_messages(messages: DataFrame, location: str, options: StoreSettings = None) -> None:
     """Store messages as indented documents numbered from 1, by partition and then offset.
 
     A later run takes only the messages past those already archived and continues the numbering,
     so a document never changes its name and is never stored twice.
     """
+    progress = _progress(messages.sparkSession, location, options)
+    _store_new(messages, *progress, location, options)
+
+
+def archive_from(
+    spark: SparkSession, topic: Topic, location: str, options: StoreSettings = None
+) -> None:
+    """Like ``archive_messages``, but asks the topic only for what the archive lacks."""
+    resume_at, last_number = _progress(spark, location, options)
+    _store_new(topic.read(spark, resume_at), resume_at, last_number, location, options)
+
+
+def _progress(spark: SparkSession, location: str, options: StoreSettings) -> tuple[dict, int]:
+    """The next offset of each partition, and the last number given to a document."""
     progress = (
-        read_entries(messages.sparkSession, location)
+        entry_table(spark, location, options)
+        .read()
         .groupBy("msg_partition")
         .agg(F.max("msg_offset") + 1, F.max(document_number(F.col("object_key"))))
         .collect()
     )
     resume_at = {partition: offset for partition, offset, _ in progress}
+    return resume_at, max((number or 0 for _, _, number in progress), default=0)
+
+
+def _store_new(
+    messages: DataFrame, resume_at: dict, last_number: int, location: str, options: StoreSettings
+) -> None:
     if resume_at:
         messages = messages.where(at_or_after(resume_at) | ~F.col("msg_partition").isin(*resume_at))
         if messages.isEmpty():
             return
-    last_number = max((number or 0 for _, _, number in progress), default=0)
-    _store_numbered(on_all_cores(messages), last_number, location)
+    _store_numbered(messages, last_number, location, options)
 
 
 @scratch_scope()
@@ -108,14 +139,18 @@ def backfill(messages: DataFrame, objects: DataFrame, location: str) -> None:
     _store_numbered(missing, last_number, location)
 
 
-def _store_numbered(messages: DataFrame, last_number: int, location: str) -> None:
+def _store_numbered(
+    messages: DataFrame, last_number: int, location: str, options: StoreSettings = None
+) -> None:
     coarse, fine = integer_slices(F.col("msg_offset"))
     numbered = with_sum_before(
-        as_entries(messages, indent=True),
+        as_entries(messages),
         "documents_before",
         F.col("readable").cast("int"),
         keys=[],
         slices=[F.struct("msg_partition", coarse), fine],
         order="msg_offset",
     )
-    store_entries(numbered, F.col("documents_before") + last_number + 1, location)
+    # Indenting makes the text longer, so it comes after the shuffle.
+    indented = numbered.withColumn("body", indent_json(F.col("body")))
+    store_entries(indented, F.col("documents_before") + last_number + 1, location, options=options)

@@ -7,7 +7,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from corkboard.plans.curation import read_records
 from corkboard.schema import OBJECT_SCHEMA, PIN_SCHEMA
-from corkboard.workspace import scratch_scope
+from corkboard.workspace import materialize, scratch_scope
 
 # About 300 MB of JSON.
 RECORDS_PER_FILE = 500_000
@@ -32,7 +32,7 @@ def compact(
 
     Objects without records go to ``quarantine`` with their content. The originals are only read.
     """
-    records = read_records(objects, quarantine)
+    records = materialize(read_records(objects, quarantine))
     files = max(1, math.ceil(records.count() / records_per_file))
     # The records are parsed and stored by now, so merging partitions costs no shuffle and takes
     # no parallelism away from the parsing.

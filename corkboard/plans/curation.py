@@ -10,7 +10,6 @@ from corkboard.plans.schema_inference import infer_schema
 from corkboard.schema import CURATED_FIELDS, OBJECT_SCHEMA, PIN_SCHEMA
 from corkboard.sources.archive import DOCUMENT_PATTERN, key_matches
 from corkboard.sources.outputs import BatchTable
-from corkboard.workspace import materialize
 
 ORIGIN = ("object_key", "element_no")
 
@@ -20,14 +19,14 @@ def read_records(
 ) -> DataFrame:
     """The records in ``objects``. Objects without any are appended to the ``quarantine`` table.
 
-    Fetching and parsing objects is the costly part, so it is done once for both results.
+    Those are found in a first pass that only checks the syntax, so the records need no stored copy.
     """
     keep = ["object_key", "modified_at"]
-    decoded = materialize(decode_documents(objects, "body", keep, schema, keep_unreadable=True))
-    unreadable = F.col("element_no").isNull()
-    set_aside = decoded.where(unreadable).select(*OBJECT_SCHEMA.names)
+    checked = decode_documents(objects, "body", keep, StructType(), keep_unreadable=True)
+    set_aside = checked.where(F.col("element_no").isNull()).select(*OBJECT_SCHEMA.names)
     BatchTable(objects.sparkSession, quarantine).append(set_aside, batch)
-    return decoded.where(~unreadable).select(*ORIGIN, "modified_at", *schema.names)
+    records = decode_documents(objects, "body", keep, schema)
+    return records.select(*ORIGIN, "modified_at", *schema.names)
 
 
 def curate_objects(

@@ -11,12 +11,19 @@ from corkboard.operators.decoding import decode_objects, pin_schema
 from corkboard.plans.archiving import archive_messages
 from corkboard.plans.curation import ORIGIN, read_records
 from corkboard.schema import CURATED_FIELDS, MESSAGE_SCHEMA
-from corkboard.sources.archive import DOCUMENT_PATTERN, Archive, PackedArchive, key_matches
+from corkboard.sources.archive import (
+    DOCUMENT_PATTERN,
+    Archive,
+    LooseArchive,
+    PackedArchive,
+    key_matches,
+)
 from corkboard.sources.files import FileSource
 from corkboard.sources.outputs import BatchTable
 from corkboard.sources.topic import FolderTopic
 from corkboard.streaming.feed import start_ingest
 from corkboard.streaming.runner import start_stream
+from corkboard.workspace import materialize
 
 
 def curate_new_objects(
@@ -26,11 +33,16 @@ def curate_new_objects(
 
     Each row keeps its origin. Objects without records go to ``location``/unreadable.
     """
+    if isinstance(archive, LooseArchive):
+        archive = archive.take_stock(spark, f"{location}/inventory")
     objects = archive.stream(spark).where(key_matches(pattern))
     schema = curate(decode_objects(objects), ORIGIN).schema
     table = BatchTable(spark, f"{location}/pins", schema)
 
     def write(new_objects: DataFrame, batch_id: int) -> None:
+        if not isinstance(archive, PackedArchive):
+            # Single objects are slow to fetch, so that is done only once.
+            new_objects = materialize(new_objects)
         quarantine = f"{location}/unreadable"
         records = read_records(new_objects, quarantine, pin_schema(CURATED_FIELDS), batch_id)
         table.append(curate(records, ORIGIN), batch_id)

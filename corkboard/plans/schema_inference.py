@@ -16,10 +16,11 @@ from pyspark.sql.types import (
 )
 
 from corkboard.functions.json_text import parse_records, utf8_text
-from corkboard.operators.costly_columns import on_all_cores
-from corkboard.operators.decoding import allow_repeated_keys
+from corkboard.functions.json_values import shield, unshield
+from corkboard.operators.decoding import allow_repeated_keys, with_records
 
-MAX_INFERRED_COLUMNS = 1_000
+# The kinds of values are read from variants, which cannot be nested without limit.
+_DESCRIBED_DEPTH = 1_010
 
 # The kind of a JSON value, by how ``schema_of_variant`` begins its name.
 _KINDS = {
@@ -61,39 +62,52 @@ def describe_fields(objects: DataFrame) -> DataFrame:
     )
 
 
-def infer_schema(objects: DataFrame, only: Sequence[str] | None = None) -> StructType:
-    """A schema for decoding ``objects``, in alphabetical order; with ``only``, of just those keys.
+def infer_schema(objects: DataFrame, keys: Sequence[str]) -> StructType:
+    """A schema for those of ``keys`` that occur in ``objects``, in alphabetical order.
 
-    Arrays and objects are read as JSON text. Spark's column names ignore case, so of keys that
-    differ only in case the commonest is taken.
+    Arrays and objects are read as JSON text.
     """
-    fields = describe_fields(objects)
-    if only is not None:
-        fields = fields.where(F.col("field_name").isin(*only))
-    found = fields.orderBy("records", "field_name").take(MAX_INFERRED_COLUMNS + 1)
-    if len(found) > MAX_INFERRED_COLUMNS:
-        raise ValueError(f"over {MAX_INFERRED_COLUMNS} different keys; declare a schema instead")
-    commonest = sorted({row.field_name.lower(): row for row in found}.values())
+    found = sorted(describe_fields(objects).where(F.col("field_name").isin(*keys)).collect())
     return StructType(
-        [StructField(r.field_name, _TYPES.get(r.inferred_type, StringType())) for r in commonest]
+        [StructField(r.field_name, _TYPES.get(r.inferred_type, StringType())) for r in found]
+    )
+
+
+def read_with_inferred_types(objects: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per record: ``keys`` as columns of inferred types, and a map of all other keys.
+
+    The map, ``other_fields``, holds each value as text. It takes any number of keys, also those
+    that differ from a column only in case.
+    """
+    types = {field.name: field.dataType for field in infer_schema(objects, keys)}
+    schema = StructType([StructField(key, types.get(key, StringType())) for key in sorted(keys)])
+    texts = parse_records(shield(utf8_text(F.col("body")), ()), MapType(StringType(), StringType()))
+    others = F.filter(_entries(F.col("texts")), lambda entry: ~entry["key"].isin(*keys))
+    other_fields = F.transform_values(F.map_from_entries(others), lambda _, text: unshield(text))
+    return (
+        with_records(objects, "body", schema)
+        .select(F.inline(F.arrays_zip("records", texts.alias("texts"))))
+        .select("records.*", F.coalesce(other_fields, F.create_map()).alias("other_fields"))
     )
 
 
 def _members(objects: DataFrame) -> DataFrame:
-    """One row per record and key. A parsed map keeps repeated keys, of which the last counts."""
+    """One row per record and key."""
     allow_repeated_keys(objects.sparkSession)
-    records = parse_records(utf8_text(F.col("body")), MapType(StringType(), VariantType()))
-    keys, entries = F.map_keys("record"), F.map_entries("record")
+    record_type = MapType(StringType(), VariantType())
+    records = parse_records(utf8_text(F.col("body")), record_type, _DESCRIBED_DEPTH)
+    return objects.select("modified_at", F.explode(records).alias("record")).select(
+        "modified_at", F.inline(_entries(F.col("record"))).alias("field_name", "value")
+    )
+
+
+def _entries(record: Column) -> Column:
+    """A parsed map keeps repeated keys, of which the last counts."""
+    keys, entries = F.map_keys(record), F.map_entries(record)
     last_of_each_key = F.filter(
         entries, lambda e, i: i == F.size(keys) - F.array_position(F.reverse(keys), e["key"])
     )
-    repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-    members = F.inline(F.when(repeats, last_of_each_key).otherwise(entries))
-    return (
-        on_all_cores(objects)
-        .select("modified_at", F.explode(records).alias("record"))
-        .select("modified_at", members.alias("field_name", "value"))
-    )
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), last_of_each_key).otherwise(entries)
 
 
 def _kind(value: Column) -> Column:

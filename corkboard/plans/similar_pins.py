@@ -17,7 +17,8 @@ def recommend_by_tags(
 ) -> DataFrame:
     """Up to ``per_pin`` related pins for each pin, with the Jaccard similarity of their tags.
 
-    A pin gets fewer only if no more exist. Pins with under ``min_tags`` tags take no part.
+    Pins with under ``min_tags`` tags take no part. Every partner can be found, except for at most
+    about one in a hundred of those that must share nine tags or more.
     """
     related = similar_baskets(tag_baskets(pins), min_similarity, per_pin, min_tags)
     return related.toDF("unique_id", "related_id", "similarity")

@@ -7,13 +7,12 @@ from corkboard.functions.text import split_tags
 from corkboard.operators.baskets import Baskets
 from corkboard.operators.centrality import rank_items
 from corkboard.operators.cooccurrence import frequent_pairs
-from corkboard.operators.costly_columns import on_all_cores
 from corkboard.operators.decoding import decode_postings
 from corkboard.operators.ordering import top_per_group
 
 
 def _named(pins: DataFrame) -> DataFrame:
-    return on_all_cores(pins).where(F.col("unique_id").isNotNull())
+    return pins.where(F.col("unique_id").isNotNull())
 
 
 def tags_of_pins(pins: DataFrame) -> DataFrame:

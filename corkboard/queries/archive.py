@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corkboard.operators.decoding import decode_objects, with_records
+from corkboard.operators.decoding import decode_objects, string_member
 from corkboard.operators.sampling import PREVIEW_ROWS
-from corkboard.plans import archiving, compaction, curation, schema_inference
+from corkboard.plans import archiving, compaction, curation, recovery, schema_inference
 from corkboard.queries import sql_parts as sql
-from corkboard.schema import PIN_FIELDS
+from corkboard.schema import MESSAGE_POSITION, PIN_FIELDS
 from corkboard.sources import dataset
 from corkboard.sources.archive import DOCUMENT_PATTERN, key_matches
+from corkboard.sources.topic import FolderTopic
 from corkboard.workspace import scratch_folder
 
 
@@ -38,10 +39,9 @@ SCAN_ALL_OBJECTS_SQL = f"SELECT * FROM {sql.ARCHIVE_RECORDS}"
 
 
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw records of the objects named like documents, with all fields found in them."""
+    """The raw records of the objects named like documents, with unknown keys in a map."""
     documents = dataset.objects(spark, data_dir).where(key_matches(DOCUMENT_PATTERN))
-    schema = schema_inference.infer_schema(documents)
-    return with_records(documents, "body", schema).select(F.inline("records"))
+    return schema_inference.read_with_inferred_types(documents, PIN_FIELDS)
 
 
 def curate_archive(spark: SparkSession, data_dir: str, infer: bool = False) -> DataFrame:
@@ -76,6 +76,31 @@ def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 COMPACT_ARCHIVE_SQL = SCAN_ALL_OBJECTS_SQL
 
 
+def inventory_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored list of all objects with size, checksum and readability."""
+    return recovery.take_inventory(dataset.objects(spark, data_dir), scratch_folder(spark))
+
+
+def restore_topic_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the archived documents to a new topic, oldest first, and read the messages back."""
+    folder = scratch_folder(spark)
+    topic = FolderTopic(f"{folder}/topic")
+    sent = recovery.restore_topic(dataset.objects(spark, data_dir), topic, f"{folder}/unreadable")
+    messages = topic.read(spark).withColumns(
+        {
+            "msg_no": F.col("msg_offset") * topic.partitions + F.col("msg_partition"),
+            "payload": F.col("msg_value").cast("string"),
+        }
+    )
+    return messages.join(sent, "msg_no").select(
+        "object_key",
+        F.col("msg_ts").alias("modified_at"),
+        *MESSAGE_POSITION,
+        string_member(messages, "payload", "unique_id").alias("unique_id"),
+        "payload",
+    )
+
+
 def infer_archive_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that occur in the documents, with their kinds of value and inferred types."""
     documents = dataset.objects(spark, data_dir).where(key_matches(DOCUMENT_PATTERN))

@@ -5,19 +5,17 @@ All readers deliver ``OBJECT_SCHEMA``, one row per object, so no job depends on
 
 import re
 from collections.abc import Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corkboard.functions.times import utc_clock
 from corkboard.schema import OBJECT_SCHEMA
 from corkboard.sources.files import FileSource
-from corkboard.sources.folders import Folder
+from corkboard.sources.object_store import list_objects, object_bytes, open_store, spread
+from corkboard.sources.outputs import BatchTable
 
 # Archived messages are named consumer1.json, consumer2.json and so on.
 DOCUMENT_PREFIX = "consumer"
@@ -25,9 +23,7 @@ DOCUMENT_SUFFIX = ".json"
 DOCUMENT_PATTERN = f"{DOCUMENT_PREFIX}*{DOCUMENT_SUFFIX}"
 
 _WILDCARDS = {"**": ".*", "*": "[^/]*", "?": "[^/]"}
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_INVENTORY_SCHEMA = "object_key string, modified_at timestamp_ntz"
-_REQUESTS_PER_TASK = 16
+_INVENTORY_SCHEMA = OBJECT_SCHEMA[:2]
 
 
 @dataclass(frozen=True)
@@ -56,40 +52,29 @@ class PackedArchive:
 class LooseArchive:
     """One file per document, in a folder or bucket; the key is the path below ``location``.
 
-    Spark keeps the list of files in memory, and skips empty files and names that start with ``_``
-    or ``.``. ``ListedArchive`` has none of these limits.
+    Every object counts, whatever its name or size. A filter on the key acts before the fetch.
     """
 
     location: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._objects(self._source().read(spark))
+        return _fetch(list_objects(spark, self.location, self.options), self.location, self.options)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return self._objects(self._source().stream(spark))
-
-    def _source(self) -> FileSource:
-        return FileSource(self.location, _BINARY_FILE_SCHEMA, self.options, "binaryFile")
-
-    def _objects(self, files: DataFrame) -> DataFrame:
-        root = Folder(files.sparkSession, self.location, self.options).qualified()
-        # With the key taken from the metadata, a filter on it drops files before they are fetched.
-        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        return files.select(
-            F.substr(path, F.length(F.lit(f"{root}/")) + 1).alias("object_key"),
-            utc_clock(F.col("modificationTime")).alias("modified_at"),
-            F.col("content").cast("string").alias("body"),
-        )
+    def take_stock(self, spark: SparkSession, inventory: str) -> "ListedArchive":
+        """Append the keys that ``inventory`` lacks, so that a stream on it gets the new objects."""
+        table = BatchTable(spark, inventory, _INVENTORY_SCHEMA, self.options)
+        listing = list_objects(spark, self.location, self.options)
+        table.append(listing.join(table.read(), "object_key", "left_anti"))
+        return ListedArchive(self.location, inventory, self.options)
 
 
 @dataclass(frozen=True)
 class ListedArchive:
     """One file per document, fetched by an ``inventory`` instead of a listing.
 
-    The inventory is a Parquet table of ``object_key`` and ``modified_at``; object stores can
-    export such lists. The tasks fetch the files themselves, so ``location`` is a path on
-    shared storage or a URI that PyArrow understands.
+    The inventory is a Parquet table of ``object_key`` and ``modified_at``. Object stores can export
+    such lists, and ``LooseArchive.take_stock`` makes one.
     """
 
     location: str
@@ -97,29 +82,18 @@ class ListedArchive:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._fetch(FileSource(self.inventory, _INVENTORY_SCHEMA, self.options).read(spark))
+        return _fetch(self._keys().read(spark), self.location, self.options)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        keys = FileSource(self.inventory, _INVENTORY_SCHEMA, self.options).stream(spark)
-        return self._fetch(keys)
+        return _fetch(self._keys().stream(spark), self.location, self.options)
 
-    def _fetch(self, keys: DataFrame) -> DataFrame:
-        store, root = _open_store(self.location)
+    def _keys(self) -> FileSource:
+        return FileSource(self.inventory, _INVENTORY_SCHEMA, self.options)
 
-        def content(key: str) -> bytes:
-            with store.open_input_stream(f"{root}/{key}", compression=None) as source:
-                return source.read()
 
-        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
-                for batch in batches:
-                    bodies = list(pool.map(content, batch["object_key"].to_pylist()))
-                    yield batch.append_column("body", pa.array(bodies, pa.binary()))
-
-        # A key is small but slow to fetch, so the inventory's own splits would be far too few.
-        spread = keys.repartition(keys.sparkSession.sparkContext.defaultParallelism, "object_key")
-        fetched = spread.mapInArrow(fetch, f"{_INVENTORY_SCHEMA}, body binary")
-        return fetched.withColumn("body", F.col("body").cast("string"))
+def _fetch(keys: DataFrame, location: str, options: Mapping[str, str]) -> DataFrame:
+    body = object_bytes(F.col("object_key"), location, options).cast("string")
+    return spread(keys, "object_key").withColumn("body", body)
 
 
 Archive = PackedArchive | LooseArchive | ListedArchive
@@ -145,17 +119,15 @@ def document_number(key: Column) -> Column:
     return F.nullif(F.regexp_extract(key, pattern, 1), F.lit("")).cast("bigint")
 
 
-def _open_store(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(location if ":/" in location else Path(location))
-
-
-def write_loose_objects(objects: DataFrame, location: str) -> int:
+def write_loose_objects(
+    objects: DataFrame, location: str, options: Mapping[str, str] | None = None
+) -> int:
     """Write each object to a file of its own in a new folder, and return how many there were.
 
     This serves tools that fetch single documents. The tasks write the files themselves, so
     ``location`` is a path on shared storage or a URI that PyArrow understands.
     """
-    store, root = _open_store(location)
+    store, root = open_store(location, options)
     if store.get_file_info(root).type != pyarrow.fs.FileType.NotFound:
         raise FileExistsError(location)
 

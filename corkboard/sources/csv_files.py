@@ -4,12 +4,16 @@ An empty field is null and ``""`` is the empty string. Values are never trimmed
 """
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corkboard.schema import PIN_FIELDS, PIN_SCHEMA
 from corkboard.sources.files import FileSource
+from corkboard.sources.object_store import open_store
 
 _DIALECT = {
     "header": "true",
@@ -18,6 +22,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_HEADER_BYTES = 1024
 
 
 def write_pins_csv(pins: DataFrame, location: str) -> None:
@@ -30,8 +35,8 @@ def read_pins_csv(
 ) -> DataFrame:
     """Read raw pins by the declared schema. A file whose header differs from it is an error.
 
-    Files with multi-line values cannot be split, so there is at most one task per file. For files
-    whose lines end in CR LF, set the option ``lineSep``.
+    Files with multi-line values cannot be split, so there is at most one task per file. The lines
+    of each file may end in LF or in CR LF.
     """
     reading = {
         "multiLine": "true",
@@ -40,4 +45,35 @@ def read_pins_csv(
         "nullValue": uuid.uuid4().hex,
     }
     settings = {**_DIALECT, **reading, **(options or {})}
-    return FileSource(location, PIN_SCHEMA, settings, "csv").read(spark)
+    pins = FileSource(location, PIN_SCHEMA, settings, "csv").read(spark)
+    if settings["lineSep"] != "\n" or not (files := _files_with_cr_lf(pins, location, options)):
+        return pins
+    # Told of CR LF, the parser would also change it to LF inside values. So such files are split
+    # at LF too, which leaves a CR after the last name and after an unquoted last value.
+    last = F.col(f"{PIN_FIELDS[-1]}\r")
+    schema = PIN_SCHEMA[:-1].add(f"{PIN_FIELDS[-1]}\r", PIN_SCHEMA[-1].dataType)
+    mended = F.when(last != "\r", F.regexp_replace(last, r"\r\z", ""))
+    has_cr_lf = F.col("_metadata.file_path").isin(files)
+    others = FileSource(location, schema, settings, "csv").read(spark).where(has_cr_lf)
+    return pins.where(~has_cr_lf).union(others.select(*PIN_FIELDS[:-1], mended))
+
+
+def _files_with_cr_lf(
+    pins: DataFrame, location: str, options: Mapping[str, str] | None
+) -> list[str]:
+    """Those of the table's files whose header ends in CR LF. Tasks read the first bytes of each."""
+    store, root = open_store(location, options)
+
+    def has_cr_lf(uri: str) -> bool:
+        parts = urlsplit(uri)
+        path = unquote(parts.path if root.startswith("/") else parts.netloc + parts.path)
+        with store.open_input_stream(path) as file:
+            return file.read(_HEADER_BYTES).partition(b"\n")[0].endswith(b"\r")
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter([has_cr_lf(uri) for uri in batch["uri"].to_pylist()])
+
+    files = pins.sparkSession.createDataFrame([(uri,) for uri in pins.inputFiles()], "uri string")
+    # The metadata column spells a URI without a host with one slash.
+    return [uri.replace(":///", ":/") for (uri,) in files.mapInArrow(select, "uri string").collect()]

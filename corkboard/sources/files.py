@@ -1,11 +1,18 @@
 """Tables held as a file or a folder of files, read whole or as a stream of new files."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
+import pyarrow as pa
+import pyarrow.dataset
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from corkboard.sources.folders import MARKERS, Folder
+from corkboard.sources.object_store import open_store, spread
+from corkboard.sources.outputs import BatchTable
+
 # By default a file stream silently skips files that are a week older than the newest one.
 _NO_AGE_LIMIT = "36500d"
 # A long backlog is taken in steps, so that a failure does not lose all progress.
@@ -16,24 +23,48 @@ _BYTES_PER_MICRO_BATCH = 256 << 30
 class FileSource:
     """Immutable files under ``location``, subfolders included.
 
+    Of an output table that is committed by markers, only the committed files count.
+
     ``options`` go to Spark's reader: store settings such as ``fs.s3a.endpoint``, or
     ``maxBytesPerTrigger`` to change the size of a micro-batch.
     """
 
     location: str
-    schema: StructType | str
+    schema: StructType
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     file_format: str = "parquet"
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark.read)
+        table = BatchTable(spark, self.location, self.schema, self.options)
+        return table.read() if table.folder.has_markers() else self._load(spark.read)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.option("maxFileAge", _NO_AGE_LIMIT)
         if "maxfilespertrigger" not in map(str.lower, self.options):
             reader = reader.option("maxBytesPerTrigger", _BYTES_PER_MICRO_BATCH)
+        if Folder(spark, self.location, self.options).has_markers():
+            markers = reader.options(**self.options).text(f"{self.location}/{MARKERS}")
+            return self._follow(markers)
         return self._load(reader)
 
+    def _follow(self, markers: DataFrame) -> DataFrame:
+        """Read the files that a stream of markers names; a file stream would take unfinished ones."""
+        store, root = open_store(self.location, self.options)
+        columns = to_arrow_schema(self.schema)
+
+        def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for place in (place for batch in batches for place in batch["value"].to_pylist()):
+                files = pyarrow.dataset.dataset(f"{root}/{place}", columns, filesystem=store).files
+                yield pa.record_batch({"file": pa.array(files, pa.string())})
+
+        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for file in (file for batch in batches for file in batch["file"].to_pylist()):
+                rows = pyarrow.dataset.dataset(file, columns, filesystem=store)
+                yield from rows.to_batches(batch_size=10_000, use_threads=False)
+
+        files = spread(markers.mapInArrow(list_files, "file string"), "file")
+        return files.mapInArrow(read_files, self.schema)
+
     def _load(self, reader) -> DataFrame:
         return (
             reader.format(self.file_format)

@@ -7,6 +7,11 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import SparkSession
 
+# Set to "marker" to treat any file system as an object store, which cannot rename.
+COMMIT_SETTING = "corkboard.commit"
+MARKERS = "_commits"
+_RENAMING_SCHEMES = ("file", "hdfs", "viewfs", "webhdfs")
+
 _log = logging.getLogger(__name__)
 
 
@@ -24,14 +29,11 @@ class Folder:
             configuration.set(name, str(value))
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.location}/")
         self._files = self._path.getFileSystem(configuration)
+        self._asked_for_markers = configuration.get(COMMIT_SETTING) == "marker"
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.location}/{name}", self._settings)
 
-    def qualified(self) -> str:
-        """The absolute location with its scheme, spelled as in the file paths Spark reports."""
-        return self._files.makeQualified(self._path).toString().rstrip("/")
-
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -62,18 +64,53 @@ class Folder:
 
         return remove
 
+    def has_markers(self) -> bool:
+        """Whether marker files, not their presence, tell which subfolders are complete."""
+        return self._files.exists(self._path.suffix(f"/{MARKERS}"))
+
+    def added(self, column: str) -> dict[str, str]:
+        """The value and the location of each ``column=value`` that ``add_once`` has completed."""
+        if not self.has_markers():
+            return {v: f"{self.location}/{column}={v}" for v in self.partition_values(column)}
+        markers = (name.rpartition(".") for name in (self / MARKERS).partition_values(column))
+        return {v: f"{self.location}/{column}={v}/attempt={attempt}" for v, _, attempt in markers}
+
     def add_once(self, name: str, write: Callable[[str], None]) -> bool:
-        """Add the subfolder ``name``, filled by ``write(location)``, unless it is there already.
+        """Add the subfolder ``column=value``, filled by ``write(location)``, unless it is there.
 
-        The files are written under a hidden name and then renamed. Readers therefore see all of
-        them or none, and nothing is ever overwritten. Returns whether the folder was added.
+        Readers see all of its files or none, and nothing is ever overwritten. On a file system the
+        files are written under a hidden name, which is then changed. On an object store each attempt
+        writes to a place of its own, and the put of one small marker commits it. Returns whether
+        the folder was added.
         """
-        target = self / name
-        if target.exists():
+        target, (column, _, value) = self / name, name.partition("=")
+        cannot_rename = self._files.getUri().getScheme() not in _RENAMING_SCHEMES
+        by_marker = self._asked_for_markers or cannot_rename or self.has_markers()
+        if value in self.added(column) if by_marker else target.exists():
             _log.warning("%s was written by an earlier run and is kept", target.location)
             return False
+        if by_marker:
+            self._add_by_marker(column, value, write)
+            return True
         draft = self / f".draft-{uuid.uuid4().hex}"
         write(draft.location)
         if target.exists() or not self._files.rename(draft._path, target._path):
             raise OSError(f"cannot commit {target.location}; is another job writing to it?")
         return True
+
+    def _add_by_marker(self, column: str, value: str, write: Callable[[str], None]) -> None:
+        markers, attempt = self / MARKERS, f"x{uuid.uuid4().hex}"
+        if not markers.exists():
+            if self.partition_values(column):
+                raise OSError(f"{self.location} was begun without markers, which would hide it")
+            # From now on, readers ignore whatever has no marker.
+            self._files.mkdirs(markers._path)
+        place = f"{column}={value}/attempt={attempt}"
+        write(f"{self.location}/{place}")
+        markers.put(f"{column}={value}.{attempt}", place)
+
+    def put(self, name: str, text: str) -> None:
+        """Create a small ASCII file, which must be new."""
+        file = self._files.create((self / name)._path, False)
+        file.writeBytes(text)
+        file.close()

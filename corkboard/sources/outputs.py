@@ -4,7 +4,7 @@ Every write adds one new ``batch=...`` folder, whole or not at all. No file is c
 so a job that stops halfway leaves the table as it was. A table has one writer at a time.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,15 +22,22 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 class BatchTable:
     """An append-only table in which a batch that is delivered twice is stored once.
 
-    With a ``schema``, a table that has no batches yet reads as empty.
+    With a ``schema``, a table that has no batches yet reads as empty. ``options`` are store settings.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | None = None):
-        self.folder = Folder(spark, location)
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | None = None,
+        options: Mapping[str, str] | None = None,
+    ):
+        self.folder = Folder(spark, location, options)
         self.schema = schema
+        self._options = options or {}
 
     def batches(self) -> list[str]:
-        return self.folder.partition_values("batch")
+        return sorted(self.folder.added("batch"))
 
     def batch_numbers(self) -> list[int]:
         return sorted(int(batch) for batch in self.batches() if batch.isdigit())
@@ -44,20 +51,27 @@ class BatchTable:
         """Store ``rows`` as ``batch`` (default: the next number); false if it exists already."""
         if batch is None:
             batch = self.next_number()
-        return self.folder.add_once(f"batch={batch}", rows.write.partitionBy(*partition_by).parquet)
+        writer = rows.write.options(**self._options).partitionBy(*partition_by)
+        return self.folder.add_once(f"batch={batch}", writer.parquet)
+
+    def read(
+        self, batches: Iterable[int | str] | None = None, with_partitions: bool = False
+    ) -> DataFrame:
+        """The rows of the given batches, by default of all.
 
-    def read(self, batches: Iterable[int | str] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all."""
+        ``with_partitions`` adds ``batch`` and the partition columns; filters on them skip files.
+        """
         spark, location = self.folder.spark, self.folder.location
-        if batches is None:
-            paths = [location] if self.folder.exists() else []
-        else:
-            paths = [f"{location}/batch={batch}" for batch in batches]
+        stored = self.folder.added("batch")
+        paths = [stored[str(batch)] for batch in (stored if batches is None else batches)]
+        if batches is None and self.folder.exists() and not self.folder.has_markers():
+            paths = [location]
         if not paths:
             if self.schema is None:
                 raise FileNotFoundError(f"nothing has been written to {location}")
             return no_rows(spark, self.schema)
-        return spark.read.load(paths, "parquet", self.schema, recursiveFileLookup=True)
+        layout = {"basePath": location} if with_partitions else {"recursiveFileLookup": True}
+        return spark.read.load(paths, "parquet", self.schema, **layout, **self._options)
 
 
 class KeyedTable:
@@ -113,10 +127,8 @@ class KeyedTable:
         """The last snapshot, and any later changes with their version in the column ``batch``."""
         last = self._snapshots.batch_numbers()[-1:]
         snapshot = self._snapshots.read(last)
-        root = self._changes.folder.location
-        paths = [f"{root}/batch={n}" for n in self._changes.batch_numbers() if n > last[0]]
-        reader = snapshot.sparkSession.read.option("basePath", root)
-        return snapshot, reader.parquet(*paths) if paths else None
+        later = [number for number in self._changes.batch_numbers() if number > last[0]]
+        return snapshot, self._changes.read(later, with_partitions=True) if later else None
 
 
 class DailyTable:
@@ -146,9 +158,10 @@ class DailyTable:
 
     def day_folders(self) -> dict[date, str]:
         """The location of each day's current files."""
-        folders = {}
-        for number in self._batches.batch_numbers():
-            batch = self._batches.folder / f"batch={number}"
+        folders, root = {}, self._batches.folder
+        stored = root.added("batch")
+        for number in sorted(stored, key=int):
+            batch = Folder(root.spark, stored[number])
             for day in batch.partition_values(self.day_column):
                 folders[date.fromisoformat(day)] = f"{batch.location}/{self.day_column}={day}"
         return folders

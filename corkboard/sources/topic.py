@@ -1,18 +1,21 @@
 """The message topic, on Kafka or in a folder of Parquet files.
 
 Both kinds deliver ``MESSAGE_SCHEMA``, so no job depends on the transport. Both publish an *outbox*:
-rows with ``msg_no`` (0, 1, 2, ... within one delivery), ``msg_value`` and ``msg_ts``.
+rows with ``msg_no`` (0, 1, 2, ... within one delivery), ``msg_value``, ``msg_ts`` and perhaps a
+``request_id``.
 """
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corkboard.functions.numbers import quotient
 from corkboard.functions.times import utc_clock
-from corkboard.schema import MESSAGE_SCHEMA
+from corkboard.schema import MESSAGE_POSITION, MESSAGE_SCHEMA
 from corkboard.sources.files import FileSource
 from corkboard.sources.outputs import BatchTable
 from corkboard.workspace import materialize
@@ -21,6 +24,11 @@ DEFAULT_NAME = "pins"
 DEFAULT_PARTITIONS = 3
 _TIME_SET_BY_SENDER = 0
 _MESSAGES_PER_MICRO_BATCH = 100_000_000
+_EARLIEST_OFFSET = -2
+_ID_HEADER = "message_id"
+
+# Where a read may begin: at a time in UTC, or at an offset for each of some partitions.
+Start = datetime | Mapping[int, int] | None
 
 
 @dataclass(frozen=True)
@@ -32,8 +40,8 @@ class FolderTopic:
     partitions: int = DEFAULT_PARTITIONS
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All messages, from the earliest to the latest offset."""
+    def read(self, spark: SparkSession, start: Start = None) -> DataFrame:
+        """All messages. ``start`` is not needed, since the job's own filter skips older files."""
         return FileSource(self.location, MESSAGE_SCHEMA, self.options).read(spark)
 
     def stream(self, spark: SparkSession) -> DataFrame:
@@ -71,49 +79,69 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs Spark's Kafka connector; ``options`` are passed to it."""
+    """A Kafka topic. Needs Spark's Kafka connector; ``options`` are passed to it.
+
+    The connector sends a message at least once. Each therefore carries an id that a retry repeats,
+    and a read or a stream passes on each id only once.
+    """
 
     servers: str
     name: str = DEFAULT_NAME
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    partitions: int = DEFAULT_PARTITIONS
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """A stored snapshot of all messages, from the earliest to the latest offset.
+    def read(self, spark: SparkSession, start: Start = None) -> DataFrame:
+        """A stored snapshot of the messages from ``start``, or the earliest, to the latest offset.
 
         The topic keeps growing, so two passes over the connector would not see the same messages.
         """
-        return materialize(self._load(spark, spark.read))
+        return materialize(self._load(spark.read, self.reader_options(spark, start)))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest offset on, as they arrive."""
-        return self._load(spark, spark.readStream)
+        return self._load(spark.readStream, self.reader_options(spark))
 
     def publish(self, outbox: DataFrame, delivery: str) -> None:
-        """Send the outbox at least once; a ``delivery`` header lets consumers spot repeats."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         to_kafka_rows(outbox, delivery).write.format("kafka").options(**options).save()
 
-    def reader_options(self, spark: SparkSession) -> dict[str, str]:
+    def reader_options(self, spark: SparkSession, start: Start = None) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "startingOffsets": "earliest",
+            "includeHeaders": "true",
             # Without this, a topic of three partitions would be read by three tasks.
             "minPartitions": str(spark.sparkContext.defaultParallelism),
             "maxOffsetsPerTrigger": str(_MESSAGES_PER_MICRO_BATCH),
+            **self._starting_options(start),
             **self.options,
         }
 
-    def _load(self, spark: SparkSession, reader) -> DataFrame:
-        return from_kafka_rows(reader.format("kafka").options(**self.reader_options(spark)).load())
+    def _starting_options(self, start: Start) -> dict[str, str]:
+        if not start:
+            return {"startingOffsets": "earliest"}
+        if isinstance(start, datetime):
+            millis = int(start.replace(tzinfo=start.tzinfo or UTC).timestamp() * 1000)
+            # A partition without so late a message has nothing to read, which is no error.
+            return {"startingTimestamp": str(millis), "startingOffsetsByTimestampStrategy": "latest"}
+        offsets = {**dict.fromkeys(range(self.partitions), _EARLIEST_OFFSET), **start}
+        return {"startingOffsets": json.dumps({self.name: offsets})}
+
+    @staticmethod
+    def _load(reader, options: Mapping[str, str]) -> DataFrame:
+        return from_kafka_rows(reader.format("kafka").options(**options).load())
 
 
 Topic = FolderTopic | KafkaTopic
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
-    """Turn the Kafka connector's columns into ``MESSAGE_SCHEMA``."""
-    return rows.select(
+    """Turn the Kafka connector's columns into ``MESSAGE_SCHEMA``, without messages sent again."""
+    header = F.get(F.filter("headers", lambda each: each["key"] == _ID_HEADER), 0)["value"]
+    # The messages of other producers have no id, and are all different.
+    position = F.concat_ws("@", "offset", "partition")
+    messages = rows.select(
+        F.coalesce(header.cast("string"), position).alias(_ID_HEADER),
         F.col("offset").alias("msg_offset"),
         F.col("partition").alias("msg_partition"),
         "topic",
@@ -122,11 +150,20 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
         utc_clock(F.col("timestamp")).alias("msg_ts"),
         F.col("timestampType").alias("msg_ts_type"),
     )
+    if rows.isStreaming:
+        return messages.dropDuplicates([_ID_HEADER]).drop(_ID_HEADER)
+    first = F.min_by(F.struct(*MESSAGE_SCHEMA.names), F.struct("msg_ts", *MESSAGE_POSITION))
+    return messages.groupBy(_ID_HEADER).agg(first.alias("first")).select("first.*")
 
 
 def to_kafka_rows(outbox: DataFrame, delivery: str) -> DataFrame:
-    """Turn an outbox into the columns that the Kafka connector sends, without a key."""
-    header = F.struct(F.lit("delivery").alias("key"), F.lit(delivery.encode()).alias("value"))
+    """Turn an outbox into the columns that the Kafka connector sends, without a key.
+
+    A message's id is the delivery's name with the request's id, or else its number and content.
+    """
+    own = ["request_id"] if "request_id" in outbox.columns else ["msg_no", F.xxhash64("msg_value")]
+    message_id = F.concat_ws(":", F.lit(delivery), *own).cast("binary")
+    header = F.struct(F.lit(_ID_HEADER).alias("key"), message_id.alias("value"))
     return outbox.select(F.col("msg_value").alias("value"), F.array(header).alias("headers"))
 
 

@@ -53,10 +53,10 @@ def start_archiving(messages: DataFrame, location: str, follow: bool = False) ->
     """
     label = F.concat_ws("-", F.lit(""), *MESSAGE_POSITION)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        archiving.store_entries(batch, label, location, f"stream-{batch_id}")
+    def write(batch: DataFrame, batch_id: int) -> bool:
+        return archiving.store_entries(batch, label, location, f"stream-{batch_id}")
 
-    query = start_stream(archiving.as_entries(messages, indent=False), write, location, follow)
+    query = start_stream(archiving.as_entries(messages), write, location, follow)
     return StreamJob(query, lambda: archiving.read_entries(messages.sparkSession, location))
 
 
@@ -70,10 +70,11 @@ def start_watching(
     records = decode_messages(messages).select(*PIN_FIELDS)
     table = BatchTable(messages.sparkSession, location, records.schema)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch, batch_id)
+    def write(batch: DataFrame, batch_id: int) -> bool:
+        added = table.append(batch, batch_id)
         print(f"Batch {batch_id}")
         table.read([batch_id]).show(rows)
+        return added
 
     records.printSchema()
     return StreamJob(start_stream(records, write, location, follow), table.read)

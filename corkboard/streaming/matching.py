@@ -1,13 +1,12 @@
 """Streams that compare the topic with the source table or with the request log."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.functions.text import fingerprint
-from corkboard.functions.times import clock_literal, floor_time
-from corkboard.operators.costly_columns import on_all_cores
+from corkboard.functions.times import floor_time
 from corkboard.operators.decoding import decode_postings
 from corkboard.operators.joins import join_hot_keys
 from corkboard.operators.validation import is_accepted, validate_bodies
@@ -28,7 +27,7 @@ def start_change_detection(
     to fingerprints when the job starts, so a restart picks up its changes.
     """
     content = fingerprint(PIN_FIELDS).alias("content")
-    known = materialize(on_all_cores(source).select("unique_id", content))
+    known = materialize(source.select("unique_id", content))
     records = decode_postings(messages).select(*_CHANGE_COLUMNS, content)
     schema = records.select(*_CHANGE_COLUMNS, F.lit("").alias("change_kind")).schema
     table = BatchTable(messages.sparkSession, location, schema)
@@ -66,39 +65,62 @@ def start_delivery_check(
     A stream-stream outer join would need a watermark, and would pair all requests of a viral pin
     with all its postings. Instead the job appends to three tables: ``postings``, summarized per pin
     and period; ``raised``, the requests that had no posting when they came; and ``cleared``, those
-    whose posting came later. The output is what is raised and not cleared.
+    whose posting came later. The output is what is raised and not cleared. All three are partitioned
+    by day, and a micro-batch reads only the days that its own rows can match.
     """
-    spark = requests.sparkSession
     accepted = validate_bodies(requests).where(is_accepted())
     accepted = accepted.select("request_id", "unique_id", "received_at")
     posted = decode_postings(messages, []).select("unique_id", "msg_ts")
-    postings = BatchTable(spark, f"{location}/postings", _summarize(posted, deadline).schema)
-    raised = BatchTable(spark, f"{location}/raised", accepted.schema)
-    cleared = BatchTable(spark, f"{location}/cleared", accepted.select("request_id").schema)
+    postings = _DayLog(f"{location}/postings", _summarize(posted, deadline), "period")
+    raised = _DayLog(f"{location}/raised", accepted, "received_at")
+    cleared = _DayLog(f"{location}/cleared", accepted, "received_at")
 
-    def waiting() -> DataFrame:
-        return raised.read().join(cleared.read(), "request_id", "left_anti")
+    def waiting(days: list[date] | None = None) -> DataFrame:
+        return raised.read(days).join(cleared.read(days), "request_id", "left_anti")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         events = materialize(batch)
         is_request = F.col("request_id").isNotNull()
-        postings.append(_summarize(events.where(~is_request), deadline), batch_id)
-        if raised.batches():
-            earlier = waiting()
-            still_waiting = _undelivered(earlier, postings.read([batch_id]), deadline)
-            answered = earlier.join(still_waiting, "request_id", "left_anti")
-            cleared.append(answered.select("request_id"), batch_id)
+        summaries = _summarize(events.where(~is_request), deadline)
+        postings.append(summaries, batch_id)
+        if batch_id > 0:
+            earlier = waiting(_days_around(events, "msg_ts", deadline))
+            still_waiting = _undelivered(earlier, summaries, deadline)
+            cleared.append(earlier.join(still_waiting, "request_id", "left_anti"), batch_id)
         arrivals = events.where(is_request).select(*accepted.columns)
-        oldest = arrivals.agg(F.min("received_at")).first()[0]
-        if oldest is not None:
-            # Parquet statistics let this skip the postings that are too old to matter.
-            recent = postings.read().where(F.col("last_ts") >= clock_literal(oldest))
-            raised.append(_undelivered(arrivals, recent, deadline), batch_id)
+        nearby = postings.read(_days_around(arrivals, "received_at", deadline))
+        raised.append(_undelivered(arrivals, nearby, deadline), batch_id)
 
     both = accepted.unionByName(posted, allowMissingColumns=True)
     return StreamJob(start_stream(both, write, location, follow), waiting)
 
 
+class _DayLog:
+    """An append-only table of rows ``like`` the given ones, partitioned by the day of ``time``."""
+
+    def __init__(self, location: str, like: DataFrame, time: str):
+        self._day = F.col(time).cast("date")
+        schema = like.withColumn("day", self._day).schema
+        self._table = BatchTable(like.sparkSession, location, schema)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        by_day = rows.withColumn("day", self._day).hint("rebalance", "day")
+        self._table.append(by_day, batch_id, partition_by=["day"])
+
+    def read(self, days: list[date] | None) -> DataFrame:
+        rows = self._table.read(with_partitions=True)
+        if days is not None:
+            rows = rows.where(F.col("day").isin(days))
+        return rows.select(*self._table.schema.names[:-1])
+
+
+def _days_around(rows: DataFrame, time: str, margin: timedelta) -> list[date]:
+    """The calendar days within ``margin`` of any row's time."""
+    first, last = ((F.col(time) + F.lit(shift)).cast("date") for shift in (-margin, margin))
+    days = rows.select(F.explode(F.sequence(first, last))).distinct()
+    return [day for (day,) in days.collect()]
+
+
 def _summarize(posted: DataFrame, deadline: timedelta) -> DataFrame:
     return posted.groupBy(
         F.col("unique_id").alias("pin"), floor_time(F.col("msg_ts"), deadline).alias("period")

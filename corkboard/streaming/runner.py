@@ -48,11 +48,16 @@ class StreamJob:
 def start_stream(
     rows: DataFrame, write: BatchWriter, location: str, follow: bool = False, mode: str = "append"
 ) -> StreamingQuery:
-    """Hand each micro-batch and its id to ``write``. After a failure, the last may come again."""
+    """Hand each micro-batch and its id to ``write``. After a failure, the last may come again.
+
+    ``write`` returns False if it has skipped a batch. The batch is then run all the same, because
+    Spark saves state only while computing the rows.
+    """
 
     def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            write(batch, batch_id)
+            if write(batch, batch_id) is False:
+                batch.write.format("noop").mode("append").save()
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(write_and_tidy)
     writer = writer.option("checkpointLocation", f"{location}/_checkpoint")
@@ -65,7 +70,7 @@ def start_stream(
 def start_appending(rows: DataFrame, location: str, follow: bool = False) -> StreamJob:
     """Append the stream's rows to the table at ``location``."""
     table = BatchTable(rows.sparkSession, location, rows.schema)
-    return StreamJob(start_stream(rows, _consuming(table.append), location, follow), table.read)
+    return StreamJob(start_stream(rows, table.append, location, follow), table.read)
 
 
 def start_upserting(
@@ -78,20 +83,10 @@ def start_upserting(
     def read() -> DataFrame:
         return no_rows(spark, totals.schema) if table.version() is None else table.read()
 
-    query = start_stream(totals, _consuming(table.upsert), location, follow, mode="update")
+    query = start_stream(totals, table.upsert, location, follow, mode="update")
     return StreamJob(query, read)
 
 
-def _consuming(store: Callable[[DataFrame, int], bool]) -> BatchWriter:
-    """Run a batch even if it is stored already: Spark saves state only while computing the rows."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if not store(batch, batch_id):
-            batch.write.format("noop").mode("append").save()
-
-    return write
-
-
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, just while a stream copies them.

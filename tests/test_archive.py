@@ -1,15 +1,24 @@
+import hashlib
 import json
 import os
+import re
 from datetime import date
 
 import pytest
 
 from corkboard.plans import archiving, compaction, curation, incremental, pin_state, reprocessing
-from corkboard.queries.archive import backfill_archive, curate_archive, scan_documents
+from corkboard.queries.archive import (
+    backfill_archive,
+    curate_archive,
+    inventory_archive,
+    restore_topic_from_archive,
+    scan_documents,
+)
 from corkboard.schema import MESSAGE_SCHEMA, OBJECT_SCHEMA, REQUEST_SCHEMA
 from corkboard.sources import dataset
-from corkboard.sources.archive import LooseArchive, PackedArchive
+from corkboard.sources.archive import LooseArchive, PackedArchive, write_loose_objects
 from corkboard.sources.files import FileSource
+from corkboard.sources.folders import COMMIT_SETTING
 from corkboard.sources.outputs import BatchTable
 from tests import brute_force
 from tests.support import (
@@ -113,14 +122,70 @@ def test_curation_with_an_inferred_schema(spark, tmp_path):
     assert bag(found) == bag([("7", None, 5, None), ("8", None, 6, True)])
 
 
-def test_scanning_with_all_inferred_fields(spark, tmp_path):
-    bodies = ['{"n": 1, "x.y": 1, "ok": true}', '[{"n": 2, "N": 9, "x.y": 0.5, "list": [1, 2]}]']
+def test_scanning_types_the_pin_fields_and_loses_no_other_key(spark, tmp_path):
+    many = {f"key{n}": str(n) for n in range(5_000)}
+    bodies = [
+        '{"index": 1, "title": "a", "Title": "b", "x.y": 1, "x.y": 1e-4, "downloaded": true}',
+        '[{"index": 2, "list": [1, 2], "none": null}, null]',
+        json.dumps({"index": 3, **many}),
+    ]
     objects = [archived(f"consumer{n}.json", text) for n, text in enumerate(bodies)]
     data = write_data_folder(tmp_path, pin_archive=[*objects, archived("other.json", '{"z": 1}')])
-    result = scan_documents(spark, data)
-    types = {"list": "string", "n": "bigint", "ok": "boolean", "x.y": "double"}
-    assert result.dtypes == list(types.items())
-    assert bag(result) == bag([(None, 1, True, 1.0), ("[1,2]", 2, None, 0.5)])
+    result = scan_documents(spark, data).select("index", "title", "downloaded", "other_fields")
+    assert result.orderBy("index").collect() == [
+        (None, None, None, {}),
+        (1, "a", True, {"Title": "b", "x.y": "0.0001"}),
+        (2, None, None, {"list": "[1,2]", "none": None}),
+        (3, None, None, many),
+    ]
+
+
+def test_an_inferred_double_keeps_whole_and_fractional_numbers(spark, tmp_path):
+    objects = [archived("consumer1.json", '[{"index": 1}, {"index": 2.5e-1}]')]
+    result = scan_documents(spark, write_data_folder(tmp_path, pin_archive=objects))
+    assert bag(result.select("index")) == bag([(1.0,), (0.25,)])
+
+
+def test_a_folder_of_objects_gives_the_same_as_the_packed_archive(spark, medium_data, tmp_path):
+    packed = dataset.objects(spark, medium_data)
+    write_loose_objects(packed, f"{tmp_path}/bucket")
+    results = []
+    for name, objects in (("a", packed), ("b", LooseArchive(f"{tmp_path}/bucket").read(spark))):
+        counts = curation.follower_counts(objects, f"{tmp_path}/{name}")
+        set_aside = BatchTable(spark, f"{tmp_path}/{name}").read().select("object_key", "body")
+        results.append((bag(counts), bag(set_aside)))
+    assert results[0] == results[1] and any(text == "" for _, text in results[1][1])
+
+
+def is_document(row: dict) -> bool:
+    return bool(re.fullmatch(r"consumer[^/]*\.json", row["object_key"]))
+
+
+def test_inventory(spark, odd_data, odd_tables):
+    def entry(row: dict) -> tuple:
+        data, records = row["body"].encode(), len(brute_force.decode(row["body"]))
+        status = "readable" if records else "no_records"
+        if brute_force.load(data) is brute_force.NOT_JSON:
+            status = "malformed" if data else "empty"
+        facts = (len(data), hashlib.md5(data).hexdigest(), is_document(row), records, status)
+        return row["object_key"], row["modified_at"], *facts
+
+    assert bag(inventory_archive(spark, odd_data)) == bag(map(entry, odd_tables["pin_archive"]))
+
+
+def test_a_restored_topic_has_the_documents_in_order(spark, odd_data, odd_tables):
+    stored = (row for row in odd_tables["pin_archive"] if is_document(row))
+    values = {row["object_key"]: brute_force.load(row["body"]) for row in stored}
+    rows = sorted(restore_topic_from_archive(spark, odd_data).collect(), key=position)
+    assert len(rows) == len({position(row) for row in rows})
+    assert {row.object_key: json.loads(row.payload) for row in rows} == {
+        key: value for key, value in values.items() if value is not brute_force.NOT_JSON
+    }
+    assert rows == sorted(rows, key=lambda row: (row.msg_partition, row.modified_at))
+    for row in rows:
+        named = isinstance(value := values[row.object_key], dict) and value.get("unique_id")
+        assert row.unique_id == (named if isinstance(named, str) else None)
+        assert row.payload.isascii() and not re.search("[\r\n]", row.payload)
 
 
 def test_compaction_writes_few_files_with_a_record_per_line(spark, tmp_path):
@@ -153,7 +218,9 @@ def test_incremental_curation_takes_each_object_once(spark, tmp_path):
     assert BatchTable(spark, f"{tmp_path}/out/unreadable").read().count() == 1
 
 
-def test_the_batch_route_resumes_after_a_stop(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("commit", ["rename", "marker"])
+def test_the_batch_route_resumes_after_a_stop(spark, tmp_path, monkeypatch, configure, commit):
+    configure({COMMIT_SETTING: commit})
     log = FileSource(f"{tmp_path}/log", REQUEST_SCHEMA)
 
     def run() -> list[int]:

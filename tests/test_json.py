@@ -13,7 +13,7 @@ from corkboard.operators.validation import validate_bodies
 from corkboard.schema import MESSAGE_SCHEMA, PIN_FIELDS, REQUEST_SCHEMA
 from tests import brute_force
 from tests.odd_rows import MALFORMED, NOT_UTF8, TEXTS, WELL_FORMED
-from tests.support import body, frame, message, pin, request
+from tests.support import body, body_with, frame, message, pin, request
 
 JSON_VALUES = st.recursive(
     st.none()
@@ -85,6 +85,51 @@ def test_validation(spark):
         assert {name: row[name] for name in PIN_FIELDS if row[name] is not None} == fields
 
 
+def test_numbers_have_one_spelling_in_decoding_and_validation(spark):
+    spellings = {
+        "12345678.9": "12345678.9",
+        "0.0001": "0.0001",
+        "1.50": "1.5",
+        "-0.0": "-0.0",
+        "4E+2": "400.0",
+        "-0.012e1": "-0.12",
+        "1e22": "1" + "0" * 22,
+        "1e-30": "0." + "0" * 29 + "1",
+        "1e999": "1" + "0" * 999,
+        "7" * 50: "7" * 50,
+        "1e99999999999": "1e99999999999",
+        '"x: 1.0E22"': "x: 1.0E22",
+    }
+    rows = as_requests(spark, [body_with("title", raw) for raw in [*spellings, '[1e-4, "1e-4"]']])
+    decoded = decode_documents(rows, "body", ["request_id"]).orderBy("request_id").collect()
+    judged = validate_bodies(rows).orderBy("request_id").collect()
+    assert [row.title for row in decoded] == [*spellings.values(), '[0.0001,"1e-4"]']
+    assert [row.title for row in judged] == [*spellings.values(), None]
+
+
+def test_oversized_pins_are_decoded_accepted_and_archived(spark):
+    bodies = [
+        body(description="x" * 20_000_001),
+        body_with("extra", "7" * 1_001),
+        body_with("extra", "[" * 50_000 + "]" * 50_000),
+    ]
+    rows = as_requests(spark, bodies)
+    lengths = decode_documents(rows, "body", []).select(F.length("description"))
+    assert sorted(lengths.collect()) == [(13,), (13,), (20_000_001,)]
+    assert validate_bodies(rows).select("status").collect() == [("accepted",)] * 3
+    assert evaluate(spark, [*bodies, "[" * 50_000 + "]" * 50_000], is_json) == [True] * 4
+
+
+def test_deep_nesting_in_a_known_field_fails_no_task(spark):
+    deep = '[{"a":' * 30_000 + "1" + "}]" * 30_000
+    names = ["index", r"ind\u0065x", "title", "tag_list"]
+    rows = as_requests(spark, [body_with(name, deep) for name in names])
+    decoded = decode_documents(rows, "body", ["request_id"]).select("request_id", "index", "title")
+    assert sorted(decoded.collect()) == [(0, None, "A title"), (1, None, "A title")]
+    faults = [row.faults for row in validate_bodies(rows).orderBy("request_id").collect()]
+    assert faults == [[(name, "nested")] for name in ("index", "index", "title", "tag_list")]
+
+
 def test_encoding_is_ascii_and_loses_nothing(spark):
     pins = [pin(index=n, title=text, category=None) for n, text in enumerate(TEXTS)]
     rows = frame(spark, pins).select("index", to_ascii_json(F.struct(*PIN_FIELDS))).collect()

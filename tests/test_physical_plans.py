@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from corkboard.operators.costly_columns import on_all_cores
 from corkboard.operators.joins import join_hot_keys
 from corkboard.queries.catalog import all_queries
 from tests.support import final_plan
@@ -14,9 +13,10 @@ QUERIES = all_queries()
 @pytest.mark.parametrize(
     "name", ["clean_pins", "curated_pins", "decode_topic", "validate_requests", "encoded_payloads"]
 )
-def test_record_work_needs_no_shuffle_and_no_python(spark, odd_data, name):
-    plan = final_plan(QUERIES[name](spark, odd_data))
-    assert "Exchange" not in plan and "Python" not in plan
+def test_record_work_needs_no_shuffle_and_no_python(spark, odd_data, large_data, name):
+    at_scale = QUERIES[name](spark, large_data)._jdf.queryExecution().executedPlan().toString()
+    for plan in (final_plan(QUERIES[name](spark, odd_data)), at_scale):
+        assert "Exchange" not in plan and "Python" not in plan
 
 
 @pytest.mark.parametrize(
@@ -36,12 +36,6 @@ def test_json_is_parsed_by_one_operator(spark, odd_data, name):
     assert sum("from_json" in operator for operator in operators) == 1
 
 
-@pytest.mark.parametrize(("rows", "spread"), [(100, False), (100_000, True), (10**10, False)])
-def test_only_inputs_of_a_few_megabytes_are_spread_over_the_cores(spark, rows, spread):
-    table = spark.range(rows)
-    assert (on_all_cores(table) is not table) == spread
-
-
 def test_offset_audits_do_not_read_payloads(spark, odd_data):
     for name in ("topic_offset_gaps", "topic_lateness"):
         assert "msg_value" not in final_plan(QUERIES[name](spark, odd_data))

@@ -12,7 +12,9 @@ from corkboard.sources import dataset
 from corkboard.sources.archive import ListedArchive, LooseArchive, key_matches, write_loose_objects
 from corkboard.sources.csv_files import read_pins_csv, write_pins_csv
 from corkboard.sources.database import DatabaseTable
-from corkboard.sources.folders import Folder
+from corkboard.sources.files import FileSource
+from corkboard.sources.folders import COMMIT_SETTING, Folder
+from corkboard.sources.object_store import open_store
 from corkboard.sources.outputs import BatchTable, DailyTable, KeyedTable
 from corkboard.sources.topic import KafkaTopic, from_kafka_rows, to_kafka_rows
 from corkboard.streaming.runner import start_appending
@@ -26,10 +28,15 @@ def test_csv_files(spark, odd_data, tmp_path):
     assert bag(read_pins_csv(spark, f"{tmp_path}/csv")) == bag(pins)
 
 
-def test_csv_files_with_windows_line_ends(spark, tmp_path):
-    rows = [PIN_FIELDS, [f'"{value}"' for value in pin().values()]]
-    (tmp_path / "pins.csv").write_bytes("".join(",".join(row) + "\r\n" for row in rows).encode())
-    assert bag(read_pins_csv(spark, str(tmp_path), {"lineSep": "\r\n"})) == bag([pin()])
+def test_csv_files_with_either_line_end(spark, tmp_path):
+    endings = {'"a,b"': "a,b", " plain ": " plain ", '""': "", "": None}
+    first = pin(title="one\r\ntwo\nthree\r")
+    leading = ",".join(f'"{value}"' for value in list(first.values())[:-1])
+    lines = [",".join(PIN_FIELDS), *(f"{leading},{last}" for last in endings)]
+    for name, line_end in (("unix.csv", "\n"), ("from windows+é.csv", "\r\n")):
+        (tmp_path / name).write_bytes("".join(line + line_end for line in lines).encode())
+    expected = [first | {"save_location": value} for value in endings.values()]
+    assert bag(read_pins_csv(spark, str(tmp_path))) == bag(expected * 2)
 
 
 def test_csv_files_with_other_columns_are_refused(spark, tmp_path):
@@ -86,14 +93,33 @@ def test_loose_objects(spark, tmp_path):
         write_loose_objects(frame(spark, objects, OBJECT_SCHEMA), location)
 
 
-def test_loose_objects_of_other_names_are_not_fetched(spark, tmp_path, configure):
-    configure({"spark.sql.sources.binaryFile.maxLength": "10"})
+def test_loose_objects_count_whatever_their_name_or_size(spark, tmp_path):
+    bodies = {"consumer1.json": "{}", "_old.json": "{}", ".x.json": "", "_retry/deep/c.json": "{}"}
+    objects = frame(spark, (archived(*item) for item in bodies.items()), OBJECT_SCHEMA)
+    write_loose_objects(objects, f"{tmp_path}/bucket")
+    found = LooseArchive(f"file://{tmp_path}/bucket/").read(spark)
+    assert dict(found.select("object_key", "body").collect()) == bodies
+    assert not any("bucket" in path for path in found.inputFiles())
+
+
+def test_loose_objects_of_other_names_are_not_fetched(spark, tmp_path):
     (tmp_path / "small.json").write_text("{}")
-    (tmp_path / "too-large.bin").write_bytes(bytes(100))
+    (tmp_path / "gone.bin").write_bytes(bytes(100))
     objects = LooseArchive(str(tmp_path)).read(spark).where(key_matches("*.json"))
+    (tmp_path / "gone.bin").unlink()
     assert objects.select("body").collect() == [("{}",)]
 
 
+def test_store_settings_reach_the_tasks(spark, configure):
+    # The login is made up for the test.
+    configure({"fs.s3a.endpoint": "store.example:9000", "fs.s3a.access.key": "session"})
+    own = {"fs.s3a.access.key": "id", "fs.s3a.secret.key": "hush", "fs.s3a.endpoint.region": "r1"}
+    store, root = open_store("s3a://bucket/pins/", own)
+    _, (sent,) = store.__reduce__()
+    found = [sent[name] for name in ("endpoint_override", "access_key", "secret_key", "region")]
+    assert (root, found) == ("bucket/pins", ["store.example:9000", "id", "hush", "r1"])
+
+
 def test_an_inventory_reaches_objects_of_any_name(spark, tmp_path):
     objects = [archived(key, f"é {key}") for key in ("consumer1.json", "export/_SUCCESS", ".x.gz")]
     write_loose_objects(frame(spark, objects, OBJECT_SCHEMA), f"{tmp_path}/bucket")
@@ -123,22 +149,75 @@ def test_key_patterns(spark, pattern, expected):
     assert {row.object_key for row in objects.where(key_matches(pattern)).collect()} == expected
 
 
-def test_kafka_columns(spark):
-    sent_at = datetime(2024, 3, 10, 2, 30, 0, 1000)
-    received = spark.createDataFrame(
-        [(None, b"{}", "pins", 2, 37, sent_at.replace(tzinfo=UTC), 0)],
-        "key binary, value binary, topic string, partition int, offset bigint,"
-        " timestamp timestamp, timestampType int",
+SENT_AT = datetime(2024, 3, 10, 2, 30, 0, 1000)
+
+
+def as_received(spark, headers: list):
+    """What the Kafka connector would deliver for equal payloads with the given headers."""
+    sent_at = SENT_AT.replace(tzinfo=UTC)
+    return spark.createDataFrame(
+        [(None, b"{}", "pins", 2, 37 + n, sent_at, 0, each) for n, each in enumerate(headers)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp,"
+        " timestampType int, headers array<struct<key: string, value: binary>>",
     )
-    messages = from_kafka_rows(received)
+
+
+def test_kafka_columns(spark):
+    messages = from_kafka_rows(as_received(spark, [None]))
     assert messages.schema == MESSAGE_SCHEMA
-    assert messages.first() == (37, 2, "pins", None, b"{}", sent_at, 0)
-    assert to_kafka_rows(messages, "d1").first() == (b"{}", [("delivery", b"d1")])
-    options = KafkaTopic("broker.example:9092").reader_options(spark)
+    assert messages.first() == (37, 2, "pins", None, b"{}", SENT_AT, 0)
+
+
+def test_a_kafka_message_that_is_sent_again_is_read_once(spark, tmp_path):
+    def headers(request_id: int, msg_no: int) -> list:
+        columns = "request_id bigint, msg_no bigint, msg_value binary"
+        outbox = spark.createDataFrame([(request_id, msg_no, b"{}")], columns)
+        return to_kafka_rows(outbox, "d1").first().headers
+
+    received = as_received(spark, [headers(5, 0), headers(6, 1), headers(5, 1), None, []])
+    assert bag(from_kafka_rows(received).select("msg_offset")) == bag([[37], [38], [40], [41]])
+    received.write.parquet(f"{tmp_path}/log")
+    stream = from_kafka_rows(spark.readStream.schema(received.schema).parquet(f"{tmp_path}/log"))
+    assert start_appending(stream, f"{tmp_path}/copy").result().count() == 4
+
+
+def test_kafka_is_read_from_where_the_job_needs_it(spark):
+    topic = KafkaTopic("broker.example:9092")
+    options = topic.reader_options(spark)
     assert (options["subscribe"], options["startingOffsets"]) == ("pins", "earliest")
+    assert options["includeHeaders"] == "true"
+    offsets = json.loads(topic.reader_options(spark, {1: 70})["startingOffsets"])
+    assert offsets == {"pins": {"0": -2, "1": 70, "2": -2}}
+    assert topic.reader_options(spark, datetime(1970, 1, 2))["startingTimestamp"] == "86400000"
+
+
+@pytest.fixture(params=["rename", "marker"])
+def either_commit(request, configure):
+    configure({COMMIT_SETTING: request.param})
+
+
+def test_a_stop_before_the_marker_shows_nothing_and_loses_nothing(spark, tmp_path):
+    rows, location = spark.range(10), f"{tmp_path}/table"
+    table = BatchTable(spark, location, rows.schema, {COMMIT_SETTING: "marker"})
+    source = FileSource(location, rows.schema)
+
+    def write_and_stop(place: str) -> None:
+        rows.write.parquet(place)
+        raise InterruptedError
+
+    def counts() -> set[int]:
+        followed = start_appending(source.stream(spark), f"{tmp_path}/copy").result()
+        return {each.count() for each in (table.read(), source.read(spark), followed)}
+
+    with pytest.raises(InterruptedError):
+        table.folder.add_once("batch=0", write_and_stop)
+    written = set(tmp_path.glob("table/**/*.parquet"))
+    assert written and counts() == {0}
+    assert table.append(rows, 0) and counts() == {10}
+    assert written < set(tmp_path.glob("table/**/*.parquet"))
 
 
-def test_a_batch_is_stored_once_and_whole(spark, tmp_path):
+def test_a_batch_is_stored_once_and_whole(spark, tmp_path, either_commit):
     rows = spark.range(10)
     table = BatchTable(spark, f"{tmp_path}/table", rows.schema)
     assert table.read().count() == 0
@@ -149,7 +228,7 @@ def test_a_batch_is_stored_once_and_whole(spark, tmp_path):
     assert (table.read().count(), table.read([1]).count()) == (20, 10)
 
 
-def test_a_keyed_table_follows_its_upserts_through_snapshots(spark, tmp_path):
+def test_a_keyed_table_follows_its_upserts_through_snapshots(spark, tmp_path, either_commit):
     table = KeyedTable(spark, str(tmp_path), ["key"], check_every=3)
     expected = {}
     for version, keys in enumerate([["a", None], ["b"], [None, "b"], [], ["a"], ["c", "a"]], 8):
@@ -162,7 +241,7 @@ def test_a_keyed_table_follows_its_upserts_through_snapshots(spark, tmp_path):
     assert BatchTable(spark, f"{tmp_path}/snapshots").batch_numbers() == [8, 12]
 
 
-def test_a_day_is_replaced_alone_even_by_nothing(spark, tmp_path):
+def test_a_day_is_replaced_alone_even_by_nothing(spark, tmp_path, either_commit):
     first, second = date(2024, 5, 6), date(2024, 5, 7)
     rows = spark.createDataFrame([(first, 1), (second, 2)], "day date, value int")
     table = DailyTable(spark, str(tmp_path), rows.schema, "day")
