@@ -1,45 +1,62 @@
 """Predicting a pin's category from its words, to fill in missing ones and flag doubtful ones."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.functions.text import as_label
 from corkboard.learning.features import identified, words_of
 from corkboard.learning.holdout import is_held_out
+from corkboard.operators.joins import join_hot_keys
+from corkboard.workspace import materialize
 
 
-def predict_categories(
-    pins: DataFrame, model_weights: int = 1 << 21, max_labels: int = 1_024
-) -> DataFrame:
+def predict_categories(pins: DataFrame, smoothing: float = 1_000) -> DataFrame:
     """Rows (index, unique_id, label, predicted) for the rows that are held out or have no label.
 
-    The model is naive Bayes over the hashed words of title, description and tags, which one
-    aggregation trains. It is sent to every executor, so its size is fixed at ``model_weights``
-    numbers, shared among the ``max_labels`` commonest labels.
+    The model is naive Bayes over the words of title, description and tags. It is a table with a row
+    per word and label, and is applied by a join, so neither is limited in number. Each label's words
+    are blended with ``smoothing`` words of the whole collection. A row gets the best of the labels
+    that it shares a word with, or else the commonest.
     """
-    rows = identified(pins).select(
-        "index",
-        "unique_id",
-        as_label(F.col("category")).alias("label"),
-        words_of("title", "description", "tag_list"),
+    label = as_label(F.col("category"))
+    rows = materialize(
+        identified(pins).select(
+            F.monotonically_increasing_id().alias("row"),
+            "index",
+            "unique_id",
+            label.alias("label"),
+            (label.isNotNull() & ~is_held_out()).alias("trains"),
+            words_of("title", "description", "tag_list"),
+        )
     )
-    trains = F.col("label").isNotNull() & ~is_held_out()
-    commonest = rows.where(trains).groupBy("label").count().orderBy(F.desc("count"), "label")
-    labels = [row.label for row in commonest.take(max_labels)]
-    columns = ["index", "unique_id", "label"]
-    if len(labels) < 2:
-        only = F.lit(labels[0] if labels else None).cast("string")
-        return rows.where(~trains).select(*columns, only.alias("predicted"))
+    examples, asked = rows.where("trains"), rows.where("NOT trains")
+    labels = materialize(
+        examples.groupBy("label").agg(
+            F.count("*").alias("examples"), F.sum(F.size("words")).alias("label_uses")
+        )
+    )
+    commonest = F.min_by("label", F.struct(-F.col("examples"), "label"))
+    all_uses, fallback = labels.agg(F.sum("label_uses"), commonest).first()
+
+    counts = examples.select("label", F.explode("words").alias("word")).groupBy("word", "label")
+    counts = materialize(counts.count())
+    by_word = counts.groupBy("word").agg(F.sum("count").alias("word_uses"))
+    # What a word adds to the labels that have it, over its small chance with any other label.
+    gain = F.log1p(F.col("count") / smoothing * F.lit(all_uses) / F.col("word_uses"))
+    gains = join_hot_keys(counts, by_word, "word").select("word", "label", gain.alias("gain"))
 
-    names = F.lit(labels)
-    features = model_weights // len(labels)
-    hashing = HashingTF(numFeatures=features, inputCol="words", outputCol="features")
-    examples = rows.where(trains & F.col("label").isin(labels)).select(
-        "words", (F.array_position(names, F.col("label")) - 1).alias("class")
+    dilution = F.log1p(F.col("label_uses") / smoothing)
+    # Rounded, so that the order of summation cannot decide a tie.
+    cost = F.round(F.col("length") * dilution - F.col("gain") - F.log("examples"), 6)
+    best = (
+        asked.repartition(pins.sparkSession.sparkContext.defaultParallelism, "row")
+        .select("row", F.size("words").alias("length"), F.explode("words").alias("word"))
+        .join(materialize(gains), "word")
+        .groupBy("row", "length", "label")
+        .agg(F.sum("gain").alias("gain"))
+        .join(labels, "label")
+        .groupBy("row")
+        .agg(F.min(F.struct(cost, "label"))["label"].alias("best"))
     )
-    # Most hashed features are unused, so full Laplace smoothing would drown out small categories.
-    model = NaiveBayes(labelCol="class", smoothing=0.03).fit(hashing.transform(examples))
-    scored = model.transform(hashing.transform(rows.where(~trains)))
-    return scored.select(*columns, F.get(names, F.col("prediction").cast("int")).alias("predicted"))
+    predicted = F.coalesce("best", F.lit(fallback)).alias("predicted")
+    return asked.join(best, "row", "left").select("index", "unique_id", "label", predicted)

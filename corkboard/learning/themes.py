@@ -1,143 +1,134 @@
-"""Discovering themes within each category.
+"""Discovering themes within each category, by spherical k-means over all words.
 
-A theme is a group of words that the category's pins tend to use together. Clustering the words
-instead of the pins needs a fixed number of passes over the data:
-
-1. choose the words that set each category apart from the others;
-2. count how often they occur together, a summary of fixed size per category;
-3. group each summary's words by modularity ("Fast algorithm for detecting community structure in
-   networks", Newman, 2004), which also decides how many themes there are;
-4. give each pin the theme from which it uses the most words.
+Pins and theme centres are sparse vectors, held as one row per word. Every step is a join or an
+aggregate by word or by pin, so no task holds a category. A category starts with more themes than it
+needs, and themes whose centres turn out alike are merged.
 """
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corkboard.learning.features import identified, subject, words_of
 from corkboard.operators.joins import join_hot_keys
 from corkboard.operators.ordering import top_per_group
-from corkboard.workspace import materialize
+from corkboard.workspace import discard, materialize
 
-# Send these functions with the tasks, so that executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# The theme of pins that use none of their category's words.
+# The theme of pins without a single word.
 NO_THEME = 0
 
+_PIN, _WORD, _THEME = ["subject", "unique_id"], ["subject", "word"], ["subject", "theme"]
+# What is left of a word that is no more frequent in its category than elsewhere.
+_LEAST_CONTRAST = 0.05
+
 
-def discover_themes(pins: DataFrame, vocabulary: int = 100, typical_words: int = 8) -> DataFrame:
+def discover_themes(
+    pins: DataFrame,
+    themes_per_category: int = 16,
+    rounds: int = 4,
+    alike: float = 0.5,
+    typical_words: int = 8,
+) -> DataFrame:
     """One row (unique_id, category, theme_no, theme_pins, typical_words) per pin and category.
 
-    Categories are trimmed and lower-cased, and each gets up to ``vocabulary`` words. Themes are
-    numbered from 1 within their category, the one with the most used words first.
+    Categories are trimmed and lower-cased. Themes are numbered from 1 within their category, the
+    largest first; two are merged if their cosine is at least ``alike``. Every pin with a word gets
+    a theme, which is described by the heaviest words of its centre.
     """
     words = words_of("title", "description", "tag_list")
-    texts = materialize(identified(pins).select("unique_id", subject(), words))
-    uses = texts.select("unique_id", "subject", F.explode_outer("words").alias("word"))
-    chosen = materialize(_distinctive_words(uses.dropna(subset="word"), vocabulary))
-    # A pin's set of word numbers cannot outgrow the vocabulary, however many rows the pin has.
-    profiles = materialize(
-        uses.join(chosen, ["subject", "word"], "left")
-        .groupBy("unique_id", "subject")
-        .agg(F.sort_array(F.collect_set("place")).alias("places"))
+    texts = identified(pins).select("unique_id", subject(), words)
+    uses = materialize(texts.select(*_PIN, F.explode_outer("words").alias("word")).distinct())
+    vectors = materialize(_weighted(uses.dropna(subset="word")))
+
+    members = materialize(_seeds(vectors, themes_per_category))
+    for _ in range(rounds):
+        centres = materialize(_centres(vectors, members))
+        superseded, members = members, materialize(_assign(vectors, centres, alike))
+        discard(centres, superseded)
+
+    described = _describe(_centres(vectors, members), members, typical_words)
+    wordless = materialize(
+        uses.where(F.col("word").isNull()).select(*_PIN).join(members, _PIN, "left_anti")
     )
-    themes = materialize(_group_words(profiles, chosen, typical_words))
-    assigned = materialize(_assign(profiles, themes))
-    description = F.get("descriptions", F.col("theme_no") - 1).alias("typical_words")
-    described = (
-        assigned.groupBy("subject", "theme_no")
-        .agg(F.count("*").alias("theme_pins"))
-        .join(themes, "subject", "left")
-        .select("subject", "theme_no", "theme_pins", description)
-    )
-    category = F.nullif("subject", F.lit("")).alias("category")
-    return join_hot_keys(assigned, described, ["subject", "theme_no"]).select(
-        "unique_id", category, "theme_no", "theme_pins", "typical_words"
+    silent = wordless.groupBy("subject").agg(F.count("*").alias("theme_pins"))
+    return (
+        join_hot_keys(members, described, _THEME)
+        .unionByName(join_hot_keys(wordless, silent, "subject"), allowMissingColumns=True)
+        .select(
+            "unique_id",
+            F.nullif("subject", F.lit("")).alias("category"),
+            F.coalesce("theme_no", F.lit(NO_THEME)).alias("theme_no"),
+            "theme_pins",
+            "typical_words",
+        )
     )
 
 
-def _distinctive_words(uses: DataFrame, vocabulary: int) -> DataFrame:
-    """Rows (subject, word, place), ranked by the word's part in the category's divergence from
-    the whole collection. Words that all categories use alike, such as stop words, are left out.
-    """
-    counts = materialize(uses.groupBy("subject", "word").count())
-    total, subjects = counts.agg(F.sum("count"), F.count_distinct("subject")).first()
+def _weighted(uses: DataFrame) -> DataFrame:
+    """Weigh a word by how typical it is of its category, and by how few of its pins have it."""
+    counts = materialize(uses.groupBy(*_WORD).count())
+    total = counts.agg(F.sum("count")).first()[0]
     by_word = counts.groupBy("word").agg(F.sum("count").alias("word_uses"))
-    by_subject = counts.groupBy("subject").agg(F.sum("count").alias("subject_uses"))
-    inside = F.col("count") / F.col("subject_uses")
-    outside = (F.col("word_uses") - F.col("count") + 1) / (F.lit(total) - F.col("subject_uses") + 1)
-    # A lone category has nothing to stand out from, so its commonest words are taken.
-    contrast = F.log2(inside / outside) if subjects > 1 else F.lit(2.0)
-    scored = (
-        join_hot_keys(join_hot_keys(counts, by_word, "word"), by_subject, "subject")
-        .where((F.col("count") > 1) & (contrast > 1))
-        .withColumn("score", inside * contrast)
+    by_subject = counts.groupBy("subject").agg(
+        F.sum("count").alias("subject_uses"), F.max("count").alias("commonest")
     )
-    ranked = top_per_group(scored, ["subject"], [F.desc("score"), "word"], vocabulary)
-    return ranked.select("subject", "word", "place")
+    by_chance = F.col("word_uses") / F.lit(total) * F.col("subject_uses")
+    contrast = F.greatest(F.log2(F.col("count") / (by_chance + 1)), F.lit(_LEAST_CONTRAST))
+    weight = contrast * F.log1p(F.col("commonest") / F.col("count"))
+    weights = join_hot_keys(join_hot_keys(counts, by_word, "word"), by_subject, "subject")
+    return join_hot_keys(uses, weights.select(*_WORD, weight.alias("weight")), _WORD)
 
 
-def _group_words(profiles: DataFrame, chosen: DataFrame, typical_words: int) -> DataFrame:
-    """One row (subject, theme_of_place, descriptions) per category that has words."""
-    together = (
-        profiles.select("subject", "places", F.posexplode("places").alias("at", "a"))
-        .select("subject", "a", F.explode(F.slice("places", 1, F.col("at"))).alias("b"))
-        .groupBy("subject", "a", "b")
-        .count()
+def _seeds(vectors: DataFrame, themes: int) -> DataFrame:
+    """Random pins that each begin a theme: in a small category, the root of its size."""
+    pins = vectors.select(*_PIN).distinct()
+    drawn = top_per_group(pins, ["subject"], [F.xxhash64("unique_id"), "unique_id"], themes)
+    return (
+        drawn.join(pins.groupBy("subject").count(), "subject")
+        .where(F.col("place") <= F.sqrt("count"))
+        .select(*_PIN, F.col("place").alias("theme"))
     )
 
-    def group(vocabulary: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
-        words = vocabulary.sort_values("place")["word"].to_numpy()
-        links = np.zeros((len(words), len(words)))
-        links[counts["a"] - 1, counts["b"] - 1] = counts["count"]
-        groups = _communities(links + links.T)
-        theme_of_place = np.full(len(words), NO_THEME, dtype=np.int32)
-        for theme_no, members in enumerate(groups, 1):
-            theme_of_place[members] = theme_no
-        descriptions = [", ".join(words[members[:typical_words]]) for members in groups]
-        return pd.DataFrame([[vocabulary["subject"].iloc[0], theme_of_place, descriptions]])
-
-    schema = "subject string, theme_of_place array<int>, descriptions array<string>"
-    by_subject = chosen.groupBy("subject").cogroup(together.groupBy("subject"))
-    return by_subject.applyInPandas(group, schema)
 
+def _centres(vectors: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows (subject, theme, word, share): each theme's sum of vectors, scaled to length 1."""
+    sums = vectors.join(members, _PIN).groupBy(*_THEME, "word").agg(F.sum("weight").alias("sum"))
+    lengths = sums.groupBy(*_THEME).agg(F.sqrt(F.sum(F.col("sum") ** 2)).alias("length"))
+    share = F.round(F.col("sum") / F.col("length"), 12).alias("share")
+    return join_hot_keys(sums, lengths, _THEME).select(*_THEME, "word", share)
+
+
+def _assign(vectors: DataFrame, centres: DataFrame, alike: float) -> DataFrame:
+    """Give each pin the first theme that is like its nearest; without one, its category's first."""
+    others = centres.toDF("subject", "other", "word", "other_share")
+    merged = (
+        centres.join(others, _WORD)
+        .where(F.col("other") <= F.col("theme"))
+        .groupBy(*_THEME, "other")
+        .agg(F.sum(F.col("share") * F.col("other_share")).alias("cosine"))
+        .where((F.col("cosine") >= alike) | (F.col("other") == F.col("theme")))
+        .groupBy(*_THEME)
+        .agg(F.min("other").alias("merged"))
+    )
+    distance = F.round(-F.coalesce(F.sum(F.col("weight") * F.col("share")), F.lit(-1.0)), 9)
+    nearest = (
+        vectors.join(centres, _WORD, "left")
+        .groupBy(*_PIN, "theme")
+        .agg(distance.alias("distance"))
+        .groupBy(*_PIN)
+        .agg(F.min(F.struct("distance", "theme"))["theme"].alias("theme"))
+    )
+    theme = F.coalesce("merged", F.lit(1)).alias("theme")
+    return join_hot_keys(nearest, merged, _THEME, "left").select(*_PIN, theme)
 
-def _communities(links: np.ndarray) -> list[np.ndarray]:
-    """Groups of the linked nodes of a symmetric weight matrix, the heaviest group first.
 
-    The two groups with the greatest surplus of links over chance merge, until none has a surplus.
-    """
-    degrees = links.sum(axis=1)
-    linked = np.flatnonzero(degrees)
-    if len(linked) == 0:
-        return []
-    surplus = (links - np.outer(degrees, degrees) / degrees.sum())[np.ix_(linked, linked)]
-    np.fill_diagonal(surplus, -np.inf)
-    group_of = np.arange(len(linked))
-    while surplus.max() > 0:
-        kept, merged = np.unravel_index(surplus.argmax(), surplus.shape)
-        group_of[group_of == merged] = kept
-        surplus[kept] = surplus[:, kept] = surplus[kept] + surplus[merged]
-        surplus[merged] = surplus[:, merged] = -np.inf
-    groups = [linked[group_of == group] for group in np.unique(group_of)]
-    return sorted(groups, key=lambda members: (-degrees[members].sum(), members[0]))
-
-
-def _assign(profiles: DataFrame, themes: DataFrame) -> DataFrame:
-    """Each of a pin's words votes for its theme. The theme with the fewest votes against wins."""
-    votes = F.transform("places", lambda place: F.element_at("theme_of_place", place))
-    against = F.transform(
-        F.array_distinct("votes"),
-        lambda theme: F.struct(F.size(F.array_remove("votes", theme)), theme.alias("theme")),
-    )
-    winner = F.coalesce(F.array_min(against)["theme"], F.lit(NO_THEME))
+def _describe(centres: DataFrame, members: DataFrame, words: int) -> DataFrame:
+    """Rows (subject, theme, theme_pins, theme_no, typical_words)."""
+    heaviest = top_per_group(centres, _THEME, [F.desc("share"), "word"], words)
+    listed = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], ", ")
+    by_size = Window.partitionBy("subject").orderBy(F.desc("theme_pins"), "theme")
     return (
-        profiles.join(themes, "subject", "left")
-        .withColumn("votes", F.array_remove(votes, NO_THEME))
-        .select("unique_id", "subject", winner.alias("theme_no"))
+        members.groupBy(*_THEME)
+        .agg(F.count("*").alias("theme_pins"))
+        .withColumn("theme_no", F.row_number().over(by_size))
+        .join(heaviest.groupBy(*_THEME).agg(listed.alias("typical_words")), _THEME)
     )

@@ -127,3 +127,25 @@ def test_planted_themes_are_recovered(spark):
     for (theme, category, _, size, words), members in found.items():
         assert theme in planted[category] and size == members == 60
         assert sorted(words.split(", ")) == [f"{theme}{k}" for k in range(8)]
+
+
+def test_every_pin_with_a_word_gets_a_described_theme(spark, source):
+    folder, rows = source
+    result = models.discover_pin_themes(spark, folder).collect()
+    worded = set()
+    for row in rows:
+        texts = (row[name] for name in ("title", "description", "tag_list"))
+        real = (text for text in texts if text and text not in brute_force.PLACEHOLDERS.values())
+        if any(character.isalnum() for character in "".join(real)):
+            worded.add((row["unique_id"], label(row)))
+    assert bag(row[:2] for row in result) == bag({(row["unique_id"], label(row)) for row in rows})
+    assert worded <= {row[:2] for row in result if row.theme_no != NO_THEME and row.typical_words}
+
+
+def test_thousands_of_labels_are_all_learned(spark):
+    pins = (
+        pin(unique_id=f"id{n}", category=f"subject{n % 2_000}", title=f"word{n % 2_000}")
+        for n in range(12_000)
+    )
+    result = predict_categories(frame(spark, pins)).collect()
+    assert sum(row.label == row.predicted for row in result) > 0.95 * len(result)
