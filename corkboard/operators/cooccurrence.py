@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from corkboard.functions.numbers import quotient_up
 from corkboard.operators.baskets import Baskets
+from corkboard.operators.joins import join_hot_keys
 from corkboard.workspace import materialize
 
 _FEW_ITEMS = 16
@@ -73,25 +74,49 @@ def _pairs_in_long_baskets(baskets: Baskets, short_pairs: DataFrame, min_shared:
 def neighbour_counts(baskets: Baskets, short_links: DataFrame) -> DataFrame:
     """One row (item, neighbours) per item that shares a basket with another.
 
-    ``short_links`` has the distinct (a, b) of the short baskets, in both directions. An item's
-    largest long basket is counted by its size, and only neighbours outside it are listed.
+    ``short_links`` has the distinct (a, b) of the short baskets, in both directions. Items that the
+    same long baskets hold form a group, which is counted by its size and stands in as its leader.
+    A group's largest basket, its home, is counted by its size too.
     """
     if baskets.long is None:
         return short_links.groupBy(F.col("a").alias("item")).agg(F.count("*").alias("neighbours"))
     long = baskets.distinct_long
-    largest = F.max(F.struct("size", "basket")).alias("largest")
-    homes = materialize(long.groupBy("item").agg(largest).select("item", "largest.*"))
-    away = long.join(homes, ["item", "basket"], "left_anti")
-    outside_home = (
-        short_links.select("a", "b")
-        .union(_pair_up(away, long, baskets.short_limit).drop("copies"))
-        .distinct()
-        .join(homes.select(F.col("item").alias("a"), "basket"), "a", "left")
-        .join(long.withColumnRenamed("item", "b"), ["basket", "b"], "left_anti")
+    # A 128-bit hash of the set of baskets that hold the item.
+    holders = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "basket")) for half in (0, 1)))
+    home = F.max(F.struct("size", "basket")).alias("home")
+    placed = long.groupBy("item").agg(holders.alias("holders"), home)
+    groups = placed.groupBy("holders").agg(
+        F.min("item").alias("leader"), F.count("*").alias("members")
+    )
+    items = materialize(join_hot_keys(placed, groups, "holders").drop("holders"))
+    leaders = items.where(F.col("item") == F.col("leader"))
+    led = materialize(long.join(leaders, "item"))
+
+    def outside_home(links: DataFrame) -> DataFrame:
+        homes = items.select(F.col("item").alias("a"), "home.basket")
+        at_home = long.select("basket", F.col("item").alias("b"))
+        return links.join(homes, "a", "left").join(at_home, ["basket", "b"], "left_anti")
+
+    away = led.where(F.col("basket") != F.col("home.basket"))
+    beyond = outside_home(_pair_up(away, led, baskets.short_limit).select("a", "b").distinct())
+    beyond = materialize(beyond.select(F.col("a").alias("leader"), F.col("b").alias("other")))
+    further = (
+        beyond.join(leaders.select(F.col("item").alias("other"), "members"), "other")
+        .groupBy("leader")
+        .agg(F.sum("members").alias("further"))
+    )
+    through_long = F.col("home.size") - 1 + F.coalesce("further", F.lit(0))
+    leader_of = items.select("item", "leader")
+    only_short = (
+        outside_home(short_links.select("a", "b"))
+        .join(leader_of.toDF("a", "leader"), "a", "left")
+        .join(leader_of.toDF("b", "other"), "b", "left")
+        .join(beyond, ["leader", "other"], "left_anti")
     )
     return (
-        homes.select("item", (F.col("size") - 1).alias("neighbours"))
-        .union(outside_home.select("a", F.lit(1)))
+        join_hot_keys(items, further, "leader", "left")
+        .select("item", through_long.alias("neighbours"))
+        .union(only_short.select("a", F.lit(1)))
         .groupBy("item")
         .agg(F.sum("neighbours").alias("neighbours"))
     )
@@ -100,17 +125,27 @@ def neighbour_counts(baskets: Baskets, short_links: DataFrame) -> DataFrame:
 def _pair_up(left: DataFrame, right: DataFrame, tile: int) -> DataFrame:
     """Rows (a, b, copies) for the items that ``left`` and ``right`` have in the same basket.
 
-    The work is cut into tiles of about ``tile`` by ``tile`` items, which any task can take.
+    A basket's items are cut into strips of about ``tile``. Each strip is sent to the tiles of its
+    row or column before the join, so the tiles of one basket arise in many tasks.
     """
+    cuts = right.groupBy("basket").agg(quotient_up(F.count("*"), tile).alias("strips"))
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    position = ["basket", "copies", "strip_a", "strip_b"]
 
-    def strips(members: DataFrame, name: str) -> DataFrame:
-        strip = F.pmod(F.xxhash64("item"), quotient_up(F.col("size"), tile)).alias(f"strip_{name}")
-        return members.groupBy("basket", "copies", strip).agg(F.collect_list("item").alias(name))
+    def tiles(members: DataFrame, own: str, other: str) -> DataFrame:
+        strip = F.pmod(F.xxhash64("item"), "strips").alias(f"strip_{own}")
+        return (
+            join_hot_keys(members, cuts, "basket")
+            .repartition(tasks, "basket", strip)
+            .groupBy("basket", "copies", "strips", strip)
+            .agg(F.collect_list("item").alias(own))
+            .withColumn(f"strip_{other}", F.explode(F.sequence(F.lit(0), F.col("strips") - 1)))
+            .repartition(tasks, *position)
+        )
 
     return (
-        strips(left, "a")
-        .join(strips(right, "b"), ["basket", "copies"])
-        .repartition("basket", "strip_a", "strip_b")
+        tiles(left, "a", "b")
+        .join(tiles(right, "b", "a").hint("merge"), position)
         .select(F.explode("a").alias("a"), "b", "copies")
         .select("a", F.explode("b").alias("b"), "copies")
     )

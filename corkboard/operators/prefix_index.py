@@ -1,15 +1,18 @@
-"""An index in which any two baskets of high Jaccard similarity share a bucket.
+"""An index in which baskets of high Jaccard similarity share a bucket, and others rarely do.
 
 With items ordered from rare to common, similar baskets have some of their first items in common
 ("Can we beat the prefix filtering?", Wang, Li and Feng, 2012). Each basket is filed under keys made
 of such items. Items and baskets get numbers, so that the bulk of the work moves no text.
+
+That finds every pair that needs an overlap of up to eight items. Larger baskets would have too many
+such keys, and are filed under MinHash bands instead, which miss few pairs even at the threshold.
 """
 
 import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.functions.numbers import quotient, quotient_up
@@ -18,7 +21,10 @@ from corkboard.workspace import materialize
 
 # (least overlap, greatest overlap, items per key). Pairs that need a small overlap are found by
 # keys of several items, which make for small buckets. Longer baskets would have too many of those.
-_BANDS = ((2, 2, 2), (3, 8, 3), (9, None, 1))
+_BANDS = ((2, 2, 2), (3, 8, 3))
+_HASHES_PER_KEY = 4
+# The chance that two large baskets right at the threshold share no key.
+_MISS_RATE = 0.01
 
 
 class PrefixIndex:
@@ -36,7 +42,7 @@ class PrefixIndex:
         self._share = threshold / (1 + threshold)
         if math.ceil(2 * min_size * self._share) < _BANDS[0][0]:
             raise ValueError("threshold and min_size must call for at least two shared items")
-        if threshold * (baskets.short_limit + 1) < _BANDS[-1][0]:
+        if threshold * (baskets.short_limit + 1) <= _BANDS[-1][1]:
             raise ValueError("the limit of short baskets is too low for this threshold")
         self._min_size, self._short_limit = min_size, baskets.short_limit
 
@@ -48,8 +54,8 @@ class PrefixIndex:
         self._long = None
         if baskets.long is not None:
             shared = baskets.long.join(self.names, "basket").join(items.where("uses > 1"), "item")
-            self._long = materialize(shared.select("id", "size", "code", "uses"))
-            entries.append(self._long_entries())
+            self._long = materialize(shared.select("id", "code"))
+        entries.append(self._minhash_entries(baskets))
         self.entries = materialize(reduce(DataFrame.unionByName, entries))
 
     def similar_among(self, candidates: DataFrame) -> DataFrame:
@@ -75,15 +81,14 @@ class PrefixIndex:
         """The size of the largest partner for which ``overlap`` is enough."""
         return quotient(overlap * self._share.denominator, self._share.numerator) - F.col("size")
 
-    def _short_entries(self, low: int, high: int | None, length: int) -> DataFrame:
+    def _short_entries(self, low: int, high: int, length: int) -> DataFrame:
         """An entry for each choice of ``length`` items that can be the first that a basket shares
         with a partner. The later the last of them, the smaller that partner must be.
         """
         shareable = F.array_size("codes")
         needed = F.greatest(self._least_overlap(), F.lit(low))
         rows = self._sets.withColumn("spare", shareable - needed).where(F.col("spare") >= 0)
-        if high is not None:
-            rows = rows.where(needed <= high)
+        rows = rows.where(needed <= high)
         places = [F.lit(0)]
         for number in range(1, length + 1):
             choices = F.sequence(places[-1] + 1, (F.col("spare") + number).cast("int"))
@@ -93,18 +98,23 @@ class PrefixIndex:
         reach = self._reach(shareable - places[-1] + length)
         return rows.select(key.alias("key"), "id", "size", reach.alias("reach"))
 
-    def _long_entries(self) -> DataFrame:
-        """Single-item entries. To spare a sort of the basket, equally rare items share a place."""
-        at_least_as_common = Window.partitionBy("id").orderBy(F.desc("uses"))
-        prefixes = (
-            self._long.groupBy("id", "size", "uses")
-            .count()
-            .withColumn("remaining", F.sum("count").over(at_least_as_common))
-            .where(F.col("remaining") >= self._least_overlap())
-            .select("id", "uses", self._reach(F.col("remaining")).alias("reach"))
+    def _minhash_entries(self, baskets: Baskets) -> DataFrame:
+        """The same number of entries for each basket that can have a large overlap."""
+        large = F.col("codes").isNull() | (F.array_size("codes") > _BANDS[-1][1])
+        members = baskets.short.select("basket", F.explode("items").alias("item"))
+        if baskets.long is not None:
+            members = members.union(baskets.long.select("basket", "item"))
+        agreement = min(float(self._threshold) ** _HASHES_PER_KEY, 1 - _MISS_RATE)
+        keys = math.ceil(math.log(_MISS_RATE, 1 - agreement))
+        least = (F.min(F.xxhash64("hash", "band", F.lit(n))) for n in range(_HASHES_PER_KEY))
+        return (
+            members.join(self._sets.where(large), "basket")
+            .select("id", "size", F.xxhash64("item").alias("hash"))
+            .withColumn("band", F.explode(F.lit(list(range(keys)))))
+            .groupBy("id", "size", "band")
+            .agg(F.xxhash64(*least).alias("key"))
+            .select("key", "id", "size", self._reach(F.col("size")).alias("reach"))
         )
-        in_prefix = self._long.join(prefixes, ["id", "uses"])
-        return in_prefix.select(F.xxhash64("code").alias("key"), "id", "size", "reach")
 
     def _with_overlap(self, pairs: DataFrame) -> DataFrame:
         """Short baskets are intersected as arrays, and long ones by joining their items."""

@@ -3,9 +3,11 @@
 A row's position counts from 0, ascending by the ``order`` columns with nulls last.
 """
 
+from bisect import bisect_right
 from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.operators.ordering import number_rows
@@ -13,6 +15,7 @@ from corkboard.workspace import materialize
 
 PREVIEW_ROWS = 20
 DEFAULT_SEED = 100
+_KEY_RANGES = 256
 
 
 def preview(rows: DataFrame, order: Sequence[str], count: int = PREVIEW_ROWS) -> DataFrame:
@@ -26,29 +29,40 @@ def preview(rows: DataFrame, order: Sequence[str], count: int = PREVIEW_ROWS) ->
 def rows_at(rows: DataFrame, order: Sequence[str], positions: Iterable[int]) -> DataFrame:
     """The rows at ``positions``, with their ``row_position``. Absent positions give no row.
 
-    Only the leading order column is sorted in full. Whole rows are sorted just for the values of
-    that column that the positions fall on.
+    The rows are counted by ranges of the leading order column, which must be numeric, and only the
+    ranges that the positions fall in are sorted.
     """
-    wanted = F.col("row_position").isin(sorted(set(positions)))
-    lead = F.struct(order[0]).alias("_lead")
-    ranked = number_rows(rows.select(order[0]), "row_position", order[:1])
-    # The broadcast tables and the window have at most one row per requested position.
-    hit = F.broadcast(ranked.where(wanted).select(lead))
-    end = F.max("row_position") + 1
-    skips = (
-        ranked.select(lead, "row_position")
-        .join(hit, "_lead", "left_semi")
-        .groupBy("_lead")
-        .agg((end - F.sum(F.count("*")).over(Window.orderBy(end))).alias("_skipped"))
-    )
-    candidates = materialize(rows.select("*", lead).join(F.broadcast(skips), "_lead"))
+    key_range = _key_range(rows, order[0])
+    counts = dict(rows.groupBy(key_range).count().collect())
+    starts = list(accumulate((counts.get(n, 0) for n in range(_KEY_RANGES + 1)), initial=0))
+    wanted = sorted({position for position in positions if 0 <= position < starts[-1]})
+    hit = {bisect_right(starts, position) - 1 for position in wanted}
+    unread = (0 if n in hit else counts.get(n, 0) for n in range(_KEY_RANGES + 1))
+    skipped = _constants(accumulate(unread), "bigint")[key_range]
     return (
-        number_rows(candidates, "_rank", order)
-        .select((F.col("_skipped") + F.col("_rank")).alias("row_position"), *rows.columns)
-        .where(wanted)
+        number_rows(rows.where(key_range.isin(list(hit))), "_rank", order)
+        .select((skipped + F.col("_rank")).alias("row_position"), *rows.columns)
+        .where(F.col("row_position").isin(wanted))
     )
 
 
+def _key_range(rows: DataFrame, name: str) -> Column:
+    """The number of a row's range, among about equally full ones of a numeric column; nulls last."""
+    shares = [n / _KEY_RANGES for n in range(1, _KEY_RANGES)]
+    borders = _constants(rows.approxQuantile(name, shares, 1 / _KEY_RANGES), "double")
+    steps = F.lit([_KEY_RANGES >> shift for shift in range(1, _KEY_RANGES.bit_length())])
+
+    def bisect(passed: Column, step: Column) -> Column:
+        return passed + F.when(F.get(borders, passed + step - 1) < F.col(name), step).otherwise(0)
+
+    return F.when(F.col(name).isNull(), _KEY_RANGES).otherwise(F.aggregate(steps, F.lit(0), bisect))
+
+
+def _constants(numbers: Iterable[float], kind: str) -> Column:
+    """An array literal, sent to the JVM in one call instead of one per element."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").try_cast(f"array<{kind}>")
+
+
 def draw_with_replacement(
     rows: DataFrame, order: Sequence[str], draws: int | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:

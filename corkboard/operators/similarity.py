@@ -2,7 +2,8 @@
 
 A basket first tries only the *front* of each of its buckets in a ``PrefixIndex``: the few smallest
 members. While it is short of partners it tries ever larger samples of the other members that can
-qualify, until none is left. So masses of near-copies settle at linear cost, and nothing is missed.
+qualify, until none is left. So masses of near-copies settle at linear cost, and no bucket is cut
+short.
 """
 
 from fractions import Fraction

@@ -11,7 +11,8 @@ import pytest
 from corkboard.operators.baskets import Baskets
 from corkboard.operators.centrality import rank_items
 from corkboard.operators.components import connected_components
-from corkboard.operators.cooccurrence import frequent_pairs
+from corkboard.operators.cooccurrence import frequent_pairs, neighbour_counts
+from corkboard.operators.prefix_index import PrefixIndex
 from corkboard.operators.similarity import similar_baskets
 from corkboard.queries.tags import related_pins, repin_groups, tag_rank
 from tests import brute_force
@@ -84,6 +85,24 @@ def test_tag_rank(spark, odd_data, odd_tables):
     assert_ranks(tag_rank(spark, odd_data), brute_force.tags_by_pin(odd_tables["pin_source"]))
 
 
+def test_neighbours_in_giant_baskets_are_counted_without_listing_pairs(spark):
+    shared = [f"t{n}" for n in range(50_000)]
+    rows = [("one", [*shared, "a"]), ("two", [*shared, "b", "c"])]
+    no_links = spark.createDataFrame([], "a string, b string")
+    counts = neighbour_counts(Baskets.of(spark.createDataFrame(rows, SET_SCHEMA)), no_links)
+    expected = [(50_002, 50_000), (50_000, 1), (50_001, 2)]
+    assert bag(counts.groupBy("neighbours").count()) == bag(expected)
+
+
+def test_unrelated_large_baskets_rarely_share_a_bucket(spark):
+    chance, work = random.Random(3), []
+    for count in (2_000, 4_000):
+        rows = [(f"s{n}", [f"w{k}" for k in chance.sample(range(1_000), 20)]) for n in range(count)]
+        index = PrefixIndex(Baskets.of(spark.createDataFrame(rows, SET_SCHEMA)), Fraction(1, 2), 3)
+        work.append(index.entries.groupBy("key").count().selectExpr("sum(count * count)").first()[0])
+    assert work[1] < 2.1 * work[0]
+
+
 def assert_similar(result, sets: dict, threshold: Fraction, wanted: int, min_size: int) -> None:
     """Every pair is similar, and every set has as many partners as it can have."""
     sets = {name: items for name, items in sets.items() if len(items) >= min_size}
