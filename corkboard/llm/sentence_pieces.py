@@ -4,7 +4,6 @@ The model file supplies the pieces and the normalisation rules. Segmentation is
 ``piece_lattice`` and gives the same ids as the SentencePiece library.
 """
 
-import re
 from array import array
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -16,7 +15,17 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from corkboard.llm.batches import binary_array, buffers, list_array, list_bounds, map_chunks, utf8
+from corkboard.llm.batches import (
+    binary_array,
+    bounds_of,
+    buffers,
+    list_array,
+    list_bounds,
+    map_chunks,
+    owners,
+    run_starts,
+    utf8,
+)
 from corkboard.llm.piece_lattice import Segmenter
 from corkboard.llm.words import WordMemo, encode_by_word
 
@@ -97,14 +106,23 @@ class _Encoder:
     def __init__(self, model: PieceModel):
         self._model = model
         self._segmenter = Segmenter(model.scores, model.merges)
-        self._memo = WordMemo(lambda words: map(self._encode_word, words))
+        self._memo = WordMemo(self._encode_words)
         self._rules = model.normalizer and SentencePieceProcessor(model_proto=model.normalizer)
-        inside_pieces = re.findall(r"[^\x00- ]([ \n])", "\0".join(model.ids))
-        self._separators = "".join({" ", "\n"}.difference(inside_pieces)).encode()
+        # Every path has a break between two characters whose bytes are adjacent in no piece. The
+        # stretches between such breaks are mostly words, which recur.
+        self._cuts = np.ones((256, 256), bool)
+        self._cuts[:, 0x80:0xC0] = False
+        pieces = np.frombuffer(b"\xff".join(map(str.encode, model.ids)), np.uint8)
+        self._cuts[pieces[:-1], pieces[1:]] = False
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         normal = pa.array([self._normalize(text.decode()) for text in texts.to_pylist()])
-        return list_array(*encode_by_word(normal, self._separators, self._memo))
+        ids, bounds = encode_by_word(normal, self._cuts, self._memo)
+        if not self._model.byte_ids:
+            # A run of unknown characters gives a single id.
+            kept = (ids != self._model.unknown_id) | run_starts(ids, owners(bounds))
+            ids, bounds = ids[kept], bounds_of(kept)[bounds]
+        return list_array(ids, bounds)
 
     def _normalize(self, text: str) -> str:
         if self._rules:
@@ -113,6 +131,10 @@ class _Encoder:
             text = " " + text
         return text.replace(SPACE_MARK, " ")
 
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        encoded = {word: self._encode_word(word) for word in sorted(words)}
+        return [encoded[word] for word in words]
+
     def _encode_word(self, word: bytes) -> bytes:
         model, ids = self._model, array("i")
         for part in self._segmenter.segment(word.decode()):
@@ -120,7 +142,7 @@ class _Encoder:
                 ids.append(model.ids[part])
             elif model.byte_ids:
                 ids.extend(model.byte_ids[byte] for byte in part.encode())
-            elif not ids or ids[-1] != model.unknown_id:
+            else:
                 ids.append(model.unknown_id)
         return ids.tobytes()
 

@@ -15,7 +15,9 @@ any file system that both Spark and PyArrow reach.
 
 import hashlib
 import json
+import os
 import re
+import string
 import uuid
 from array import array
 from collections.abc import Iterator
@@ -40,7 +42,8 @@ from corkboard.llm.batches import (
     run_bounds,
     utf8,
 )
-from corkboard.llm.words import WordMemo, encode_by_word
+from corkboard.llm.samples import collect_sample
+from corkboard.llm.words import WHITE_SPACE, WordMemo, byte_set, encode_by_word
 
 MAGIC = b"TOKZSTD1"
 INDEX_SCHEMA = (
@@ -51,6 +54,7 @@ _LEVEL = 3
 # The dictionary serves short documents, so it learns from this much of each sampled text.
 _SAMPLE_CHARACTERS = 2048
 _TOKENS_PER_READ = 1 << 20
+_SEPARATORS = b" \n.,;:!?#$%&*"
 _PROBE = "It's a test.\n\n  Two   spaces, 12 345 (été)!\nΣ end \n x"
 
 
@@ -58,16 +62,16 @@ _PROBE = "It's a test.\n\n  Two   spaces, 12 345 (été)!\nΣ end \n x"
 class TokenEncoding:
     """A tokenizer in the JSON format of the tokenizers library, and the id that ends a document.
 
-    The tokenizer sees each distinct word once per task. That needs tokens which never run from a
-    word into one of the ``separators``; for other tokenizers, give none.
+    The tokenizer sees each distinct word about once per task. That needs tokens which never run
+    from a letter into one of the ``separators``; for other tokenizers, give none.
     """
 
     definition: str = field(repr=False)
     end_id: int
-    separators: bytes = b" \n"
+    separators: bytes = _SEPARATORS
 
     @classmethod
-    def from_file(cls, path: str | Path, end_id: int, separators: bytes = b" \n"):
+    def from_file(cls, path: str | Path, end_id: int, separators: bytes = _SEPARATORS):
         return cls(Path(path).read_text(encoding="utf-8"), end_id, separators)
 
 
@@ -167,27 +171,36 @@ class _Serializer:
         self._tokenizer = Tokenizer.from_str(encoding.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo(lambda words: map(self._encode, words))
+        self._memo = WordMemo(self._encode)
+        self._cuts = _cuts_before(encoding.separators)
         highest = max(self._tokenizer.get_vocab_size() - 1, encoding.end_id)
         self.id_type = "<u2" if highest < 1 << 16 else "<u4"
-        by_word, _ = encode_by_word(pa.array([_PROBE]), encoding.separators, self._memo)
-        if by_word.tobytes() != self._encode(_PROBE.encode()):
+        by_word, _ = encode_by_word(pa.array([_PROBE]), self._cuts, self._memo)
+        if [by_word.tobytes()] != self._encode([_PROBE.encode()]):
             raise ValueError("this tokenizer cannot encode word by word; give no separators")
 
-    def _encode(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return array("i", ids).tobytes()
+    def _encode(self, words: list[bytes]) -> list[bytes]:
+        texts = [word.decode() for word in words]
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("i", each.ids).tobytes() for each in encoded]
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
-        ids, bounds = encode_by_word(texts, self._encoding.separators, self._memo)
+        ids, bounds = encode_by_word(texts, self._cuts, self._memo)
         ended = np.insert(ids.astype(self.id_type), bounds[1:], self._encoding.end_id)
         return binary_array(ended, bounds + np.arange(len(bounds))).to_pylist()
 
 
+def _cuts_before(separators: bytes) -> np.ndarray:
+    """Cut from a letter to any separator, and from anything visible to one that is white space."""
+    letters = byte_set(string.ascii_letters.encode())
+    ends_of_spaces = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
+    spaces = byte_set(separators) & byte_set(WHITE_SPACE)
+    return np.outer(letters, byte_set(separators)) | np.outer(~byte_set(ends_of_spaces), spaces)
+
+
 def _train_dictionary(docs: DataFrame, serialize: _Serializer, documents: int, size: int) -> bytes:
-    excerpts = docs.select("doc_id", utf8(F.left("text", F.lit(_SAMPLE_CHARACTERS))).alias("text"))
-    sample = excerpts.orderBy(F.xxhash64("doc_id")).limit(documents).collect()
-    arrays = serialize(pa.array([bytes(row.text) for row in sample], pa.binary()))
+    excerpts = docs.select("doc_id", utf8(F.left("text", F.lit(_SAMPLE_CHARACTERS))))
+    arrays = serialize(collect_sample(excerpts.toDF("id", "text"), documents)["text"])
     try:
         return zstandard.train_dictionary(size, arrays, k=200, d=6, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
@@ -203,6 +216,8 @@ def _compress(
 ) -> Iterator[pa.RecordBatch]:
     shared = zstandard.ZstdCompressionDict(dictionary)
     codec = zstandard.ZstdCompressor(_LEVEL, shared, write_checksum=True, write_dict_id=False)
+    # Spark runs one task per core already.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     serialize = None
     for batch in batches:
         serialize = serialize or _Serializer(encoding)

@@ -51,7 +51,7 @@ def ascii_lower(texts: pa.Array) -> pa.Array:
     return binary_array(np.frombuffer(data.tobytes().lower(), np.uint8), bounds)
 
 
-def word_keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_keys(words: pa.Array) -> np.ndarray:
     """Two integers that identify each word: its bytes and length, or a 128-bit hash if it is long."""
     data, bounds = buffers(words)
     padded = np.concatenate([data, np.zeros(16, np.uint8)])
@@ -63,15 +63,15 @@ def word_keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     long = np.flatnonzero(lengths > 15)
     digests = map(xxhash.xxh3_128_digest, words.take(long).to_numpy(zero_copy_only=False))
     keys[long] = np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2)
-    return keys[:, 0], keys[:, 1]
+    return keys
 
 
 def hash_words(words: pa.Array) -> np.ndarray:
-    return _hash_keys(*word_keys(words))
+    return _hash_keys(word_keys(words))
 
 
-def _hash_keys(low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    return scramble(scramble(scramble(scramble(low)) + high))
+def _hash_keys(keys: np.ndarray) -> np.ndarray:
+    return scramble(scramble(scramble(scramble(keys[:, 0])) + keys[:, 1]))
 
 
 def scramble(hashes: np.ndarray) -> np.ndarray:
@@ -82,46 +82,54 @@ def scramble(hashes: np.ndarray) -> np.ndarray:
 
 
 class WordMemo:
-    """Applies a costly function from words to bytes, remembering results in bounded memory."""
+    """Applies a costly function from words to bytes, remembering results in bounded memory.
 
-    _ENTRY_OVERHEAD = 150
+    It is a hash table in NumPy arrays, so a known word costs no Python call. A word that loses its
+    slot to another is computed again when it next comes up, and a full table starts afresh.
+    """
 
-    def __init__(
-        self, compute: Callable[[list[bytes]], Iterable[bytes]], max_bytes: int = 64 << 20
-    ):
+    def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]], capacity: int = 1 << 20):
         self._compute = compute
-        self._max_bytes = max_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
+        self._capacity = capacity
+        self._clear()
+
+    def _clear(self) -> None:
+        # Entry 0 marks an empty slot.
+        self._slots = np.zeros(1 << (4 * self._capacity - 1).bit_length(), np.int32)
+        self._keys = np.zeros((1, 2), np.uint64)
+        self._results = pa.array([b""], pa.binary())
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
-        known = self._known
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in known]
-        for word, result in zip(new, self._compute(new)):
-            known[word] = result
-            self._bytes += len(word) + len(result) + self._ENTRY_OVERHEAD
-        return pa.array([known[word] for word in distinct], pa.binary()).take(coded.indices)
+        if max(len(self._results), self._results.nbytes // 32) > self._capacity:
+            self._clear()
+        keys = word_keys(words)
+        slots = _hash_keys(keys).view(np.int64) & (len(self._slots) - 1)
+        entries = self._slots.take(slots)
+        differences = self._keys.take(entries, axis=0) ^ keys
+        unknown = np.flatnonzero((entries == 0) | (differences[:, 0] | differences[:, 1] != 0))
+
+        coded = words.take(unknown).dictionary_encode()
+        codes, new_keys = coded.indices.to_numpy(), np.empty((len(coded.dictionary), 2), np.uint64)
+        new_keys[codes] = keys[unknown]
+        results = self._compute(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        self._slots[slots[unknown]] = entries[unknown] = len(self._results) + codes
+        self._keys = np.concatenate([self._keys, new_keys])
+        self._results = pa.concat_arrays([self._results, pa.array(results, pa.binary())])
+        return self._results.take(entries)
 
 
 def encode_by_word(
-    texts: pa.Array, separators: bytes, encode: WordMemo
+    texts: pa.Array, cuts: np.ndarray, encode: WordMemo
 ) -> tuple[np.ndarray, np.ndarray]:
     """The 32-bit ids that ``encode`` gives the words, and the bounds of each text among them.
 
-    A word begins with each of the ``separators`` that follows something other than white space,
-    and no byte is dropped. The caller vouches that no token reaches across such a place.
+    A word ends between any two bytes a and b for which ``cuts[a, b]`` is set, and no byte is
+    dropped. The caller vouches that no token reaches across such a place.
     """
     data, bounds = buffers(texts)
-    cuts = np.flatnonzero(byte_set(separators).take(data))
-    one, two, three = (data[np.maximum(cuts - back, 0)] for back in (1, 2, 3))
-    # All white space beyond ASCII has one of these leading bytes.
-    may_follow_space = (one <= 0x20) | (two == 0xC2) | ((three >= 0xE1) & (three <= 0xE3))
     begins = np.zeros(len(data) + 1, bool)
-    begins[cuts[~may_follow_space]] = begins[bounds] = True
+    begins[1:-1] = cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    begins[bounds] = True
     word_bounds = np.flatnonzero(begins)
     ids, id_bounds = buffers(encode(binary_array(data, word_bounds)), np.int32)
     return ids, id_bounds[np.searchsorted(word_bounds, bounds)]
