@@ -101,28 +101,43 @@ class Segmenter:
         self._scores = dict.fromkeys(scores, 0.0) if merges else scores
         self._unknown = min(self._scores.values(), default=0.0) - _UNKNOWN_PENALTY
         self._may_follow = lru_cache(1 << 17)(MergeOrder(scores).may_follow) if merges else None
+        # For each position in the last text: its best score, that path's last piece, and the state.
+        self._text, self._columns = "", [(0.0, "", 0)]
 
     def segment(self, text: str) -> list[str]:
-        """The pieces in order; a character that no piece covers is a part of its own."""
+        """The pieces in order; a character that no piece covers is a part of its own.
+
+        The pass resumes where the text departs from the one before, so sorted texts are cheapest.
+        """
         step, pieces, output = self._automaton.step, self._automaton.piece, self._automaton.output
-        scores, may_follow = self._scores, self._may_follow
-        best, last, state = [0.0], [""], 0
-        for character in text:
+        scores, may_follow, column = self._scores, self._may_follow, self._columns
+        done = 0
+        for old, new in zip(self._text, text):
+            if old != new:
+                break
+            done += 1
+        self._text = text
+        del column[done + 1 :]
+
+        state = column[-1][2]
+        for character in text[done:]:
             state = step(state, character)
-            highest = -inf if character in scores else best[-1] + self._unknown
+            highest = -inf if character in scores else column[-1][0] + self._unknown
             winner = ""
             match = state if pieces[state] else output[state]
             while match:
                 piece = pieces[match]
-                score = best[-len(piece)] + scores[piece]
-                if score > highest and (not may_follow or may_follow(last[-len(piece)], piece)):
+                score, last, _ = column[-len(piece)]
+                score += scores[piece]
+                if score > highest and (not may_follow or may_follow(last, piece)):
                     highest, winner = score, piece
+                    if may_follow:
+                        break
                 match = output[match]
-            best.append(highest)
-            last.append(winner)
+            column.append((highest, winner, state))
 
         parts, end = [], len(text)
         while end:
-            parts.append(last[end] or text[end - 1])
+            parts.append(column[end][1] or text[end - 1])
             end -= len(parts[-1])
         return parts[::-1]
