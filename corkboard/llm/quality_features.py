@@ -16,28 +16,26 @@ from corkboard.llm.words import (
     tokenize,
 )
 
-_BYTE_KINDS = np.column_stack(
-    [
-        byte_set(members)
-        for members in (
-            string.ascii_lowercase.encode() + bytes(range(0x80, 0x100)),
-            string.ascii_uppercase.encode(),
-            string.digits.encode(),
-            b" \t",
-            b".,;:",
-            b"!?",
-            b"\"'()-",
-            b"#$%&*+@^~",
-            b"|/\\_=",
-            b"<>[]{}`",
-        )
-    ]
-).astype(np.float64)
-_WORD_LENGTH_STEPS = (2, 4, 7, 11, 21)
+# Kinds of bytes, each with its rough share in prose.
+_KINDS = {
+    string.ascii_lowercase.encode() + bytes(range(0x80, 0x100)): 0.8,
+    string.ascii_uppercase.encode(): 0.02,
+    string.digits.encode(): 0,
+    b" \t": 0.15,
+    b".,;:": 0.02,
+    b"!?": 0,
+    b"\"'()-": 0,
+    b"#$%&*+@^~": 0,
+    b"|/\\_=": 0,
+    b"<>[]{}`": 0,
+}
+_BYTE_KINDS = np.column_stack([byte_set(members) for members in _KINDS]).astype(np.float64)
+# Classes of word lengths by their least length, each with its rough share in prose.
+_WORD_LENGTHS = {1: 0.03, 2: 0.35, 4: 0.35, 7: 0.22, 11: 0.05, 21: 0}
 _WORD_BUCKETS = 128
 _PHRASE_WORDS, _STRETCH_WORDS = 6, 32
 CATEGORY_BUCKETS = 64
-# Added to the denominators of shares, so that a text of a few words does not look extreme.
+# Shares are blended with this much typical prose, so that a text of a few words is not extreme.
 _PRIOR_BYTES, _PRIOR_WORDS = 40, 8
 _SIZE_STEPS = np.arange(2.0, 13.0)
 
@@ -50,21 +48,22 @@ def content_features(texts: pa.Array) -> np.ndarray:
     per_byte = 1 / (np.diff(bounds)[:, None] + _PRIOR_BYTES)
     per_word = 1 / (np.diff(tokens.text_bounds)[:, None] + _PRIOR_WORDS)
 
-    def word_shares(bucket: np.ndarray, buckets: int) -> np.ndarray:
-        counts = np.bincount(text * buckets + bucket, minlength=len(texts) * buckets)
-        return counts.reshape(len(texts), buckets) * per_word
+    def word_shares(bucket: np.ndarray, typical: list[float]) -> np.ndarray:
+        counts = np.bincount(text * len(typical) + bucket, minlength=len(texts) * len(typical))
+        return (counts.reshape(len(texts), -1) + _PRIOR_WORDS * np.array(typical)) * per_word
 
     byte_counts = [np.bincount(data[start:stop], minlength=256) for start, stop in pairwise(bounds)]
-    length_class = np.searchsorted(_WORD_LENGTH_STEPS, np.arange(32), side="right")
+    length_class = np.searchsorted(list(_WORD_LENGTHS), np.arange(32), side="right") - 1
     lengths = length_class.take(tokens.ends - tokens.starts, mode="clip")
     shares = np.hstack(
         [
-            np.array(byte_counts) @ _BYTE_KINDS * per_byte,
-            word_shares(lengths, len(_WORD_LENGTH_STEPS) + 1),
+            (byte_counts @ _BYTE_KINDS + _PRIOR_BYTES * np.array([*_KINDS.values()])) * per_byte,
+            word_shares(lengths, [*_WORD_LENGTHS.values()]),
             _repeats(words, tokens.text_bounds) * per_word,
         ]
     )
-    frequencies = word_shares(words.view(np.int64) & (_WORD_BUCKETS - 1), _WORD_BUCKETS)
+    buckets = words.view(np.int64) & (_WORD_BUCKETS - 1)
+    frequencies = word_shares(buckets, [1 / _WORD_BUCKETS] * _WORD_BUCKETS)
     # The scale sets how freely the penalised model may use the features.
     return 4 * np.hstack([np.sqrt(shares), shares**2, frequencies])
 
