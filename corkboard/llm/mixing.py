@@ -82,8 +82,9 @@ def mix_sources(
     blocks = _pack_blocks(documents, block_words, seed)
     counts = _draw_shard_counts(sources, shard_blocks, seed)
     slots = _fill_slots(counts, sources, block_words, seed)
-    pieces = (
-        slots.join(blocks, ["source_no", "block"])
+    # Spark's estimate of the exploded slots is far too low, so it must not choose a broadcast.
+    pieces = materialize(
+        slots.join(blocks.hint("merge"), ["source_no", "block"])
         .withColumn("n_words", F.least("n_words", F.col("wanted") - F.col("offset")))
         .where(F.col("n_words") > 0)
     )
@@ -220,11 +221,7 @@ def _draw_shard_counts(sources: DataFrame, shard_blocks: int, seed: int) -> Data
     return (
         sources.where(F.col("draws") > 0)
         .withColumn("portion", F.explode(portions))
-        .repartition(
-            int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-            "source_no",
-            "portion",
-        )
+        .transform(_spread, "source_no", "portion")
         .withColumn("ticket", F.explode(in_portion))
         .groupBy(_div(place, shard_blocks).alias("shard"), "source_no")
         .count()
@@ -251,7 +248,7 @@ def _fill_slots(counts: DataFrame, sources: DataFrame, block_words: int, seed: i
     in_shard = Window.partitionBy("shard").orderBy(F.xxhash64("source_no", "draw", F.lit(seed)))
     return (
         numbered.join(sources, "source_no")
-        .repartition("shard")
+        .transform(_spread, "shard")
         .withColumn("draw", draws)
         .select(
             "shard",
@@ -264,5 +261,10 @@ def _fill_slots(counts: DataFrame, sources: DataFrame, block_words: int, seed: i
     )
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are about to be exploded; Spark would merge such small partitions."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _div(number: Column, divisor: Column | int) -> Column:
     return F.call_function("div", number.cast("long"), F.lit(divisor).cast("long"))
