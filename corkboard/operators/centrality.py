@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from corkboard.operators.baskets import Baskets
 from corkboard.operators.cooccurrence import neighbour_counts, pairs_in_short_baskets
 from corkboard.operators.joins import join_hot_keys
-from corkboard.workspace import materialize
+from corkboard.workspace import discard, materialize
 
 # A node's state is three numbers, so this many make a broadcast of about 100 MB.
 BROADCAST_NODES = 2_000_000
@@ -52,11 +52,13 @@ def rank_items(
     least_share = damping / (total_weight or 1)
     state = nodes.select("id", (base + least_share).alias("share"))
     state = state.withColumns({"previous": F.col("share"), "estimate": F.col("share")})
-    settled = item_count == 0
+    settled, superseded = item_count == 0, []
     while not settled:
         for _ in range(_STEPS_PER_CHECK):
             state = _advance(terms, state, next(momenta), node_count <= broadcast_nodes)
         state = materialize(state)
+        discard(*superseded)
+        superseded = [state]
         settled, least_share = _check(state, least_share, tolerance)
 
     score = F.col("estimate") * F.col("weight")

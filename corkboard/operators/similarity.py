@@ -16,7 +16,7 @@ from corkboard.operators.baskets import Baskets
 from corkboard.operators.joins import join_hot_keys
 from corkboard.operators.ordering import top_per_group
 from corkboard.operators.prefix_index import PrefixIndex
-from corkboard.workspace import materialize
+from corkboard.workspace import discard, materialize
 
 # The members of a bucket that agree in these columns qualify for the same partners.
 _CLASS = ["key", "other_size", "other_reach"]
@@ -48,10 +48,13 @@ def similar_baskets(baskets: Baskets, threshold: Fraction, wanted: int, min_size
         sample = members.where(F.col("turn").between(tried, sample_size - 1))
         more = index.similar_among(join_hot_keys(pending, sample, _CLASS))
         open_ids = pending.select("id").distinct()
-        settled.append(found.join(open_ids, "id", "left_anti"))
+        settled.append(materialize(found.join(open_ids, "id", "left_anti")))
+        superseded = (found, pending)
         found = best(found.join(open_ids, "id", "left_semi").drop("place").union(more).distinct())
         pending = unsatisfied(pending.where(F.col("class_size") > sample_size), found)
+        discard(*superseded)
         tried, sample_size = sample_size, sample_size * _SAMPLE_GROWTH
+    discard(entries, fronts, searching, pending)
 
     found = reduce(DataFrame.unionByName, settled, found)
     named = found.join(index.names.toDF("other_id", "partner"), "other_id").join(index.names, "id")
