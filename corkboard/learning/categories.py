@@ -14,9 +14,9 @@ def predict_categories(pins: DataFrame, smoothing: float = 1_000) -> DataFrame:
     """Rows (index, unique_id, label, predicted) for the rows that are held out or have no label.
 
     The model is naive Bayes over the words of title, description and tags. It is a table with a row
-    per word and label, and is applied by a join, so neither is limited in number. Each label's words
-    are blended with ``smoothing`` words of the whole collection. A row gets the best of the labels
-    that it shares a word with, or else the commonest.
+    per word and label, and is applied by a join, so neither is limited in number. Each label's
+    words are blended with ``smoothing`` words of the whole collection. A row gets the best of the
+    labels that it shares a word with, or else the commonest.
     """
     label = as_label(F.col("category"))
     rows = materialize(

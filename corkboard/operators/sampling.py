@@ -47,7 +47,7 @@ def rows_at(rows: DataFrame, order: Sequence[str], positions: Iterable[int]) ->
 
 
 def _key_range(rows: DataFrame, name: str) -> Column:
-    """The number of a row's range, among about equally full ones of a numeric column; nulls last."""
+    """The number of a row's range, among about equally full ones; nulls come last."""
     shares = [n / _KEY_RANGES for n in range(1, _KEY_RANGES)]
     borders = _constants(rows.approxQuantile(name, shares, 1 / _KEY_RANGES), "double")
     steps = F.lit([_KEY_RANGES >> shift for shift in range(1, _KEY_RANGES.bit_length())])

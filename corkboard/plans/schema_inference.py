@@ -107,7 +107,8 @@ def _entries(record: Column) -> Column:
     last_of_each_key = F.filter(
         entries, lambda e, i: i == F.size(keys) - F.array_position(F.reverse(keys), e["key"])
     )
-    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), last_of_each_key).otherwise(entries)
+    repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(repeats, last_of_each_key).otherwise(entries)
 
 
 def _kind(value: Column) -> Column:

@@ -75,5 +75,6 @@ def _files_with_cr_lf(
             yield batch.filter([has_cr_lf(uri) for uri in batch["uri"].to_pylist()])
 
     files = pins.sparkSession.createDataFrame([(uri,) for uri in pins.inputFiles()], "uri string")
+    found = files.mapInArrow(select, "uri string").collect()
     # The metadata column spells a URI without a host with one slash.
-    return [uri.replace(":///", ":/") for (uri,) in files.mapInArrow(select, "uri string").collect()]
+    return [uri.replace(":///", ":/") for (uri,) in found]

@@ -48,7 +48,7 @@ class FileSource:
         return self._load(reader)
 
     def _follow(self, markers: DataFrame) -> DataFrame:
-        """Read the files that a stream of markers names; a file stream would take unfinished ones."""
+        """Read the files that the markers name; a plain file stream would take unfinished ones."""
         store, root = open_store(self.location, self.options)
         columns = to_arrow_schema(self.schema)
 

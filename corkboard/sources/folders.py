@@ -79,9 +79,9 @@ class Folder:
         """Add the subfolder ``column=value``, filled by ``write(location)``, unless it is there.
 
         Readers see all of its files or none, and nothing is ever overwritten. On a file system the
-        files are written under a hidden name, which is then changed. On an object store each attempt
-        writes to a place of its own, and the put of one small marker commits it. Returns whether
-        the folder was added.
+        files are written under a hidden name, which is then changed. On an object store each
+        attempt writes to a place of its own, and the put of one small marker commits it. Returns
+        whether the folder was added.
         """
         target, (column, _, value) = self / name, name.partition("=")
         cannot_rename = self._files.getUri().getScheme() not in _RENAMING_SCHEMES

@@ -1,8 +1,8 @@
 """Listing and fetching the objects of a folder or bucket from within tasks.
 
 Spark's file readers keep the listing on one machine, and skip empty files and names that start with
-``_`` or ``.``. These functions go through PyArrow instead, so a location is a path on shared storage
-or a URI that PyArrow understands.
+``_`` or ``.``. These functions go through PyArrow instead, so a location is a path on shared
+storage or a URI that PyArrow understands.
 """
 
 import os

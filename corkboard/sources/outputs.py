@@ -22,7 +22,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 class BatchTable:
     """An append-only table in which a batch that is delivered twice is stored once.
 
-    With a ``schema``, a table that has no batches yet reads as empty. ``options`` are store settings.
+    With a ``schema``, a table that has no batches yet reads as empty. ``options`` are store
+    settings.
     """
 
     def __init__(

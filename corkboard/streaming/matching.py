@@ -65,8 +65,8 @@ def start_delivery_check(
     A stream-stream outer join would need a watermark, and would pair all requests of a viral pin
     with all its postings. Instead the job appends to three tables: ``postings``, summarized per pin
     and period; ``raised``, the requests that had no posting when they came; and ``cleared``, those
-    whose posting came later. The output is what is raised and not cleared. All three are partitioned
-    by day, and a micro-batch reads only the days that its own rows can match.
+    whose posting came later. The output is what is raised and not cleared. All three are
+    partitioned by day, and a micro-batch reads only the days that its own rows can match.
     """
     accepted = validate_bodies(requests).where(is_accepted())
     accepted = accepted.select("request_id", "unique_id", "received_at")

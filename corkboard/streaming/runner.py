@@ -7,13 +7,13 @@ No job here uses a watermark, because a message counts however late it comes. St
 never evicted, and is kept on disk in RocksDB unless the session names another state store.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from corkboard.session import session_defaults
 from corkboard.sources.outputs import BatchTable, KeyedTable, no_rows
 from corkboard.workspace import is_local, scratch_scope
 
@@ -63,7 +63,7 @@ def start_stream(
     writer = writer.option("checkpointLocation", f"{location}/_checkpoint")
     if not follow:
         writer = writer.trigger(availableNow=True)
-    with _state_defaults(rows.sparkSession):
+    with session_defaults(rows.sparkSession, _state_defaults(rows.sparkSession)):
         return writer.start()
 
 
@@ -87,21 +87,12 @@ def start_upserting(
     return StreamJob(query, read)
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, just while a stream copies them.
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """The state settings that a stream copies as it starts, unless the session has its own.
 
     Adaptive execution never resizes state partitions, and each is a database that commits with
     every micro-batch, so there is one per core. A cluster may not have all its cores yet.
     """
     cores = spark.sparkContext.defaultParallelism
     partitions = cores if is_local(spark) else max(cores, int(spark.conf.get(_PARTITIONS)))
-    defaults = {**_STATE_SETTINGS, _PARTITIONS: str(partitions)}
-    unset = defaults.keys() - spark.conf.getAll.keys()
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return {**_STATE_SETTINGS, _PARTITIONS: str(partitions)}

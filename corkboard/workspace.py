@@ -9,6 +9,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corkboard.session import session_defaults
 from corkboard.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -70,17 +71,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage and lets several readers share one evaluation. Unlike a checkpoint, the
     table supports column pruning and has a true size, so Spark broadcasts it in a join only if it
-    really is below ``spark.sql.autoBroadcastJoinThreshold``. The shuffle files that led to the table
-    are freed as soon as it is written.
+    really is below ``spark.sql.autoBroadcastJoinThreshold``. The shuffle files that led to the
+    table are freed as soon as it is written.
     """
     spark = rows.sparkSession
     folder, remove = _new_folder(spark)
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with session_defaults(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
         rows.write.parquet(f"{folder}/rows")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
     table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _table_removals[table] = remove
     return table

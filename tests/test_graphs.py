@@ -99,7 +99,8 @@ def test_unrelated_large_baskets_rarely_share_a_bucket(spark):
     for count in (2_000, 4_000):
         rows = [(f"s{n}", [f"w{k}" for k in chance.sample(range(1_000), 20)]) for n in range(count)]
         index = PrefixIndex(Baskets.of(spark.createDataFrame(rows, SET_SCHEMA)), Fraction(1, 2), 3)
-        work.append(index.entries.groupBy("key").count().selectExpr("sum(count * count)").first()[0])
+        buckets = index.entries.groupBy("key").count()
+        work.append(buckets.selectExpr("sum(count * count)").first()[0])
     assert work[1] < 2.1 * work[0]
 
 
