@@ -4,6 +4,8 @@ One suffix array cannot hold a large corpus, so the suffixes are dealt to shards
 (``anchors``). A shard takes its suffixes in batches, in the order of the documents. Each batch gets a
 suffix array, is merge-scanned against the shard's levels for long matches, and then joins them
 (``suffix_levels``). Hashes only route the suffixes; every match is a comparison of bytes.
+
+A later copy of a whole document adds no suffix to the index and is known by its SHA-256.
 """
 
 from collections.abc import Iterator
@@ -28,7 +30,9 @@ from corkboard.llm.batches import (
     ranges,
     run_bounds,
 )
+from corkboard.llm.links import with_representatives
 from corkboard.llm.suffix_levels import SuffixLevels
+from corkboard.operators.joins import broadcast_if_few
 from corkboard.workspace import materialize
 
 _RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
@@ -59,9 +63,14 @@ def remove_repeated_passages(
         F.col("doc_id").cast("long").alias("id"),
         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
     ).where(F.col("id").isNotNull())
-    shards = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes
+    digests = texts.select("id", F.octet_length("text"), F.unhex(F.sha2("text", 256)))
+    sizes = materialize(with_representatives(materialize(digests.toDF("id", "size", "digest"))))
+    is_copy = F.col("id") != F.col("representative")
+    shards = 1 + (sizes.where(~is_copy).agg(F.sum("size")).first()[0] or 0) // shard_bytes
+    copies = sizes.where(is_copy & (F.col("size") >= min_bytes))
+    originals = texts.join(broadcast_if_few(copies.select("id")), "id", "left_anti")
     runs = (
-        materialize(shared_runs(texts, min_bytes, shards))
+        materialize(shared_runs(originals, min_bytes, shards))
         .repartition("id")
         .groupBy("id")
         .agg(F.collect_list(F.struct("start", "windows", "shard")).alias("runs"))
@@ -78,6 +87,7 @@ def remove_repeated_passages(
             lambda batches: _match_shards(batches, min_bytes, batch_suffixes),
             "id long, start int, end int",
         )
+        .union(copies.select("id", F.lit(0), "size"))
         .repartition("id")
         .groupBy("id")
         .agg(F.collect_list(F.struct("start", "end")).alias("matches"))
