@@ -1,8 +1,8 @@
 """Remove the passages that an earlier document already has, exactly, with suffix arrays.
 
 One suffix array cannot hold a large corpus, so the suffixes are dealt to shards by their content
-(``anchors``). A shard takes its suffixes in batches, in the order of the documents. Each batch gets a
-suffix array, is merge-scanned against the shard's levels for long matches, and then joins them
+(``anchors``). A shard takes its suffixes in batches, in the order of the documents. Each batch gets
+a suffix array, is merge-scanned against the shard's levels for long matches, and then joins them
 (``suffix_levels``). Hashes only route the suffixes; every match is a comparison of bytes.
 
 A later copy of a whole document adds no suffix to the index and is known by its SHA-256.
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from corkboard.llm.anchors import shared_runs
 from corkboard.llm.batches import (
-    CHUNK_SIZE,
     binary_array,
     bounds_of,
     buffers,
@@ -35,6 +34,7 @@ from corkboard.llm.suffix_levels import SuffixLevels
 from corkboard.operators.joins import broadcast_if_few
 from corkboard.workspace import materialize
 
+_SNIPPETS_AT_ONCE = 1 << 15
 _RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
 
 
@@ -47,11 +47,11 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """One row (doc_id, n_bytes, spans, kept) per document.
 
-    A byte of the UTF-8 text is removed if it lies in a string of ``min_bytes`` bytes that a document
-    with a smaller ``doc_id`` also has. Strings are judged on the input, never cross documents, and
-    repeats within one document do not count. ``spans`` are the longest removed runs (start, end) and
-    ``kept`` the other bytes, which may have been cut inside a character. There is a shard for each
-    ``shard_bytes`` of text, which bounds the memory of a task.
+    A byte of the UTF-8 text is removed if it lies in a string of ``min_bytes`` bytes that a
+    document with a smaller ``doc_id`` also has. Strings are judged on the input, never cross
+    documents, and repeats within one document do not count. ``spans`` are the longest removed runs
+    (start, end) and ``kept`` the other bytes, which may have been cut inside a character. There is
+    a shard for each ``shard_bytes`` of text, which bounds the memory of a task.
 
     A null text is empty, and texts of any length are used whole. Repeated rows do not match each
     other and all get the same result. Rows without ``doc_id`` are left out, other columns are
@@ -105,14 +105,15 @@ def _cut_snippets(
     documents overloads no shard: the later ones are matches already, and pass by without bytes.
     """
     for batch in batches:
-        # Snippets overlap, and come to several times the size of their texts.
-        for rows in chunks(batch["text"], CHUNK_SIZE // 2):
-            data, bounds = buffers(batch["text"][rows])
-            text = owners(list_bounds(batch["runs"][rows]))
-            ids = batch["id"][rows].to_numpy()[text]
-            starts, windows, shard = (f.to_numpy() for f in batch["runs"][rows].flatten().flatten())
+        data, bounds = buffers(batch["text"])
+        runs, texts = batch["runs"].flatten(), owners(list_bounds(batch["runs"]))
+        for first in range(0, len(runs), _SNIPPETS_AT_ONCE):
+            rows = slice(first, first + _SNIPPETS_AT_ONCE)
+            ids = batch["id"].to_numpy()[texts[rows]]
+            starts, windows, shard = (field.to_numpy() for field in runs[rows].flatten())
             sizes = windows + (length - 1)
-            snippets = binary_array(data[ranges(bounds[text] + starts, sizes)], bounds_of(sizes))
+            positions = ranges(bounds[texts[rows]] + starts, sizes)
+            snippets = binary_array(data[positions], bounds_of(sizes))
             _, codes, first_ids = _distinct(snippets, ids)
             is_copy = ids > first_ids[codes]
             yield pa.record_batch(
@@ -174,7 +175,7 @@ def _match_snippets(
 
 
 def _distinct(snippets: pa.Array, ids: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct snippets as they first appear, each snippet's number, and each one's least id."""
+    """The distinct snippets as they first appear, the number of each row's, and their least ids."""
     coded = snippets.dictionary_encode()
     codes = coded.indices.to_numpy()
     first_ids = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
