@@ -2,7 +2,8 @@
 
 The *anchor* of a window of text is the least hash of its shorter substrings (a minimizer). Equal
 windows have equal anchors, and neighbouring windows mostly do, so a *run* of about a dozen windows
-travels as one record. A run whose anchor no other document has can match nothing and goes no further.
+travels as one record. A run whose anchor no other document has can match nothing and goes no
+further.
 """
 
 from collections.abc import Iterator
@@ -11,15 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from corkboard.llm.batches import (
-    binary_array,
-    buffers,
-    chunks,
-    groups,
-    ranges,
-    run_bounds,
-    run_starts,
-)
+from corkboard.llm.batches import binary_array, buffers, chunks, groups, run_bounds, run_starts
 from corkboard.llm.words import scramble
 
 _LONGEST_RUN = 255

@@ -1,4 +1,4 @@
-"""A linear-chain conditional random field that tags tokens as outside, begin or inside of a span."""
+"""A linear-chain conditional random field that tags tokens as outside, begin or inside."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass

@@ -69,7 +69,8 @@ class LicenseMatcher:
 
         portions = run_bounds(bounds_of(sizes)[:-1] // _TERMS_AT_ONCE)
         for rows in map(slice, portions, portions[1:]):
-            cosines = self._cosines(terms[ranges(starts[rows], sizes[rows])], bounds_of(sizes[rows]))
+            passages = terms[ranges(starts[rows], sizes[rows])]
+            cosines = self._cosines(passages, bounds_of(sizes[rows]))
             for passage in np.flatnonzero(cosines.max(axis=1) >= self._threshold):
                 best = cosines[passage].argmax()
                 cosine = float(cosines[passage, best])

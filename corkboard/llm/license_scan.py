@@ -45,19 +45,20 @@ def declared_license(
 
         return match
 
-    return map_chunks(setup, "license string, similarity double, mentioned array<string>", utf8(text))
+    fields = "license string, similarity double, mentioned array<string>"
+    return map_chunks(setup, fields, utf8(text))
 
 
 def scan_licenses(
     files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8
 ) -> DataFrame:
-    """A row (doc_id, path, license, origin, similarity, licensed_by, mentioned) per row of ``files``.
+    """A row (doc_id, path, license, origin, similarity, licensed_by, mentioned) per file.
 
     ``files`` has ``doc_id``, ``text`` and a ``path`` with ``/`` between its parts. A file's own
     licence has the ``origin`` "declared". Otherwise the nearest directory above it with a licence
-    file decides: the origin is "inherited", and ``licensed_by`` is that file's ``doc_id``. A licence
-    file that matches no template passes on NOASSERTION, not the licence from further up. Among the
-    licence files of one directory the closest match wins, and then the least ``doc_id``.
+    file decides: the origin is "inherited", and ``licensed_by`` is that file's ``doc_id``. A
+    licence file that matches no template passes on NOASSERTION, not the licence from further up.
+    Among the licence files of one directory the closest match wins, and then the least ``doc_id``.
 
     With neither, ``license`` is null and the origin "none". A null or empty text declares nothing,
     and a null path inherits nothing. Repeated rows each get the same result, other columns are

@@ -35,33 +35,34 @@ _NAMES = {
 _SENTENCES = ("{}", "Licensed under {}", "Released under {}", "This work is licensed under {}")
 
 _GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the
-terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of
-the License, or (at your option) any later version."""
+terms of the GNU {} Public License as published by the Free Software Foundation, either version {}
+of the License, or (at your option) any later version."""
 
-_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification,
-are permitted provided that the following conditions are met: Redistributions of source code must
-retain the above copyright notice, this list of conditions and the following disclaimer.
-Redistributions in binary form must reproduce the above copyright notice, this list of conditions and
-the following disclaimer in the documentation and/or other materials provided with the distribution."""
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met: Redistributions of
+source code must retain the above copyright notice, this list of conditions and the following
+disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of
+conditions and the following disclaimer in the documentation and/or other materials provided with
+the distribution."""
 
 # The granting paragraphs of licence files, and the standard file headers.
 _GRANTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
-restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute,
-sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished
-to do so, subject to the following conditions:""",
-    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or
-without fee is hereby granted, provided that the above copyright notice and this permission notice
-appear in all copies.""",
+restriction, including without limitation the rights to use, copy, modify, merge, publish,
+distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+Software is furnished to do so, subject to the following conditions:""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with
+or without fee is hereby granted, provided that the above copyright notice and this permission
+notice appear in all copies.""",
     "BSD-2-Clause": _BSD_CONDITIONS,
-    "BSD-3-Clause": f"""{_BSD_CONDITIONS} Neither the name of the copyright holder nor the names of its
-contributors may be used to endorse or promote products derived from this software without specific
-prior written permission.""",
+    "BSD-3-Clause": f"""{_BSD_CONDITIONS} Neither the name of the copyright holder nor the names of
+its contributors may be used to endorse or promote products derived from this software without
+specific prior written permission.""",
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at""",
-    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
-If a copy of the MPL was not distributed with this file, You can obtain one at""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v.
+2.0. If a copy of the MPL was not distributed with this file, You can obtain one at""",
     "GPL-2.0": _GNU_NOTICE.format("General", "2"),
     "GPL-3.0": _GNU_NOTICE.format("General", "3"),
     "LGPL-2.1": _GNU_NOTICE.format("Lesser General", "2.1"),

@@ -151,10 +151,11 @@ def _source_targets(
         weight = F.lit(values)[F.col("source_no") % len(values)]
     if not values or min(values) < 0:
         raise ValueError("there must be weights, and none may be negative")
+    by_name = Window.orderBy(F.asc_nulls_last("source"))
     sources = (
         sizes.groupBy("source")
         .agg(F.sum("size").alias("source_size"))
-        .withColumn("source_no", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
+        .withColumn("source_no", F.row_number().over(by_name) - 1)
         .withColumns({"weight": weight, "cap": F.col("source_size") * float(max_epochs)})
     )
     # Sources reach their caps in this order. Supposing that just those before a row are capped

@@ -1,8 +1,9 @@
-"""A document quality classifier, learned from a few labels by co-training (Blum and Mitchell, 1998).
+"""A quality classifier, learned from a few labels by co-training (Blum and Mitchell, 1998).
 
 One classifier sees the content of the text, another the metadata and layout of the page. In each
 round both score all unlabelled documents, and each hands some that it is sure of to the other as
-pseudo-labels. The two are calibrated on held-out true labels, and combined by how much each is worth.
+pseudo-labels. The two are calibrated on held-out true labels, and combined by how much each is
+worth.
 """
 
 import math
@@ -68,11 +69,8 @@ def fit_quality_model(
     Null labels and labels of unknown documents are ignored; of conflicting labels the lower counts.
     Documents without an id or without words take no part, and repeated rows count once.
     """
-    known = (
-        labels.select(F.col("doc_id").alias("id"), (F.col("quality").cast("int") > 0).alias("label"))
-        .groupBy("id")
-        .agg(F.min("label").alias("label"))
-    )
+    is_good = F.col("quality").cast("int") > 0
+    known = labels.groupBy(F.col("doc_id").alias("id")).agg(F.min(is_good).alias("label"))
     views = map_chunks(lambda: _packed_views, "content binary, metadata binary", *_inputs(page))
     table = materialize(
         docs.where(F.col("doc_id").isNotNull() & _has_words())
@@ -129,7 +127,7 @@ def quality_scores(model: QualityModel) -> Column:
 
 
 class _Learner:
-    """One view's training rows, its calibrated ``classifier``, and that one's ``held_out`` logits."""
+    """One view's training rows, its calibrated ``classifier``, and its ``held_out`` logits."""
 
     def __init__(self, features: np.ndarray, truth: np.ndarray):
         self._truth = truth
@@ -172,8 +170,8 @@ def _confident_labels(
                 good = sigmoid(teachers[teacher](_unpack(batch[view])))
                 for label, chance in ((False, 1 - good), (True, good)):
                     rows = np.flatnonzero(is_new & (chance >= confidence))[: quotas[label]]
-                    chosen = batch.take(rows).append_column("teacher", pa.repeat(teacher, len(rows)))
-                    yield chosen.append_column("label", pa.repeat(label, len(rows)))
+                    sure = batch.take(rows).append_column("teacher", pa.repeat(teacher, len(rows)))
+                    yield sure.append_column("label", pa.repeat(label, len(rows)))
 
     drawn = unlabelled.withColumn("lot", F.xxhash64("id"))
     proposals = drawn.mapInArrow(propose, f"{drawn.schema.toDDL()}, teacher long, label boolean")

@@ -93,7 +93,7 @@ def _repeats(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def metadata_features(texts: pa.Array, categories: pa.Array, numbers: pa.Array) -> np.ndarray:
-    """Hashed categories, such as the source, and size classes of given numbers and of the layout."""
+    """Hashed categories, such as the source, and size classes of numbers and of the layout."""
     data, bounds = buffers(texts)
     lines = np.diff(np.searchsorted(np.flatnonzero(data == ord("\n")), bounds)) + 1
     given = matrix(numbers, len(numbers[0]), np.float64)

@@ -160,7 +160,8 @@ class _Values(dict):
             case "base64":
                 return base64.b64encode(random.randbytes(random.randint(16, 40))).decode()
             case "block":
-                return base64.encodebytes(random.randbytes(random.randint(90, 400))).decode().strip()
+                lines = base64.encodebytes(random.randbytes(random.randint(90, 400)))
+                return lines.decode().strip()
             case "prefixed":
                 prefix = pick(KEY_PREFIXES)
                 if prefix.isupper():

@@ -1,8 +1,9 @@
 """Exact top-k inner-product search by norm-bucketed retrieval.
 
 Vectors are grouped into bands by length. A sample of the longest gives each query a score that its
-k-th best match is sure to reach, and the query is sent only to bands that can reach it too. Blocks of
-queries and vectors meet in tiles, where ``norm_buckets`` prunes further and verifies the products.
+k-th best match is sure to reach, and the query is sent only to bands that can reach it too. Blocks
+of queries and vectors meet in tiles, where ``norm_buckets`` prunes further and verifies the
+products.
 """
 
 import math
@@ -83,7 +84,8 @@ def top_k_search(
             query_ids if exclude_own else None,
             k,
         )
-        best.search(matrix(members["vector"], width, dtype), members["id"].to_numpy(), bucket_vectors)
+        candidates = matrix(members["vector"], width, dtype)
+        best.search(candidates, members["id"].to_numpy(), bucket_vectors)
         return pa.record_batch(
             {"query_id": query_ids[best.row], "vec_id": best.id, "score": best.score}
         )

@@ -1,7 +1,7 @@
 """From raw documents to token ids: filter, deduplicate, redact, mix and encode.
 
-Each stage takes (spark, docs, sf_dir) and returns the next one's ``docs``; all but the last keep the
-columns of ``documents``. ``sf_dir`` is the folder with the tables ``documents`` and ``labels``.
+Each stage takes (spark, docs, sf_dir) and returns the next one's ``docs``; all but the last keep
+the columns of ``documents``. ``sf_dir`` is the folder with the tables ``documents`` and ``labels``.
 A stage treats odd rows as the docstring of its operator says, and an empty table stays empty.
 """
 
@@ -58,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each written as Parquet to the shared folder and reread."""
+    """Apply the stages to ``documents``, writing each as Parquet and reading it again."""
     docs = table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
