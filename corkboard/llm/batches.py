@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Small enough for the arrays derived from a chunk to stay in the processor's cache.
@@ -107,21 +107,36 @@ def groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordB
         yield pa.concat_batches(parts)
 
 
+def once_per_worker[T](make: Callable[[], T]) -> Callable[[], T]:
+    """A function for tasks to call, which makes its result once in each Python worker.
+
+    A worker keeps a broadcast value for as long as its tasks use it, so a cache stays warm from one
+    task to the next and is freed with the job.
+    """
+    shelf = SparkSession.active().sparkContext.broadcast([])
+
+    def get() -> T:
+        if not shelf.value:
+            shelf.value.append(make())
+        return shelf.value[0]
+
+    return get
+
+
 def map_chunks(
     setup: Callable[[], Callable[..., pa.Array]], return_type: str, *columns: Column | str
 ) -> Column:
-    """Apply the function that ``setup`` makes, once per task, to chunks of the columns.
+    """Apply the function that ``setup`` makes, once per worker, to chunks of the columns.
 
     The first column, which is binary or an array, decides the size of the chunks.
     """
+    function = once_per_worker(setup)
 
     def apply_to_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = None
         for batch in batches:
-            function = function or setup()
             arrays = batch.flatten()
             for rows in chunks(arrays[0]):
-                yield function(*(array[rows] for array in arrays))
+                yield function()(*(array[rows] for array in arrays))
 
     # The mark keeps Spark from copying the call into a filter and so evaluating it twice.
     return F.arrow_udf(apply_to_chunks, return_type).asNondeterministic()(F.struct(*columns))

@@ -5,7 +5,7 @@ frames share a dictionary trained on serialised id arrays. A store is a folder w
 
     dictionary.zdict   the dictionary; empty if the corpus was too small to train one
     shards/*.bin       8 magic bytes, the dictionary's SHA-256, then frames by ascending doc_id
-    index/             Parquet: doc_id, shard, offset, length, n_tokens, tokens_before (in the shard)
+    index/             Parquet: doc_id, shard, offset, length, n_tokens, tokens_before (in shard)
     manifest.json      the id type, the dictionary's SHA-256, and the first token of each shard
 
 Every attempt at a task writes a shard of its own name, and only the attempt that Spark commits gets
@@ -15,11 +15,11 @@ any file system that both Spark and PyArrow reach.
 
 import hashlib
 import json
-import os
 import re
 import string
 import uuid
 from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import accumulate, chain, pairwise
@@ -39,6 +39,7 @@ from corkboard.llm.batches import (
     buffers,
     chunks,
     list_array,
+    once_per_worker,
     run_bounds,
     utf8,
 )
@@ -54,6 +55,7 @@ _LEVEL = 3
 # The dictionary serves short documents, so it learns from this much of each sampled text.
 _SAMPLE_CHARACTERS = 2048
 _TOKENS_PER_READ = 1 << 20
+_WORDS_PER_CALL = 128
 _SEPARATORS = b" \n.,;:!?#$%&*"
 _PROBE = "It's a test.\n\n  Two   spaces, 12 345 (été)!\nΣ end \n x"
 
@@ -62,7 +64,7 @@ _PROBE = "It's a test.\n\n  Two   spaces, 12 345 (été)!\nΣ end \n x"
 class TokenEncoding:
     """A tokenizer in the JSON format of the tokenizers library, and the id that ends a document.
 
-    The tokenizer sees each distinct word about once per task. That needs tokens which never run
+    The tokenizer sees each distinct word about once per worker. That needs tokens which never run
     from a letter into one of the ``separators``; for other tokenizers, give none.
     """
 
@@ -102,9 +104,11 @@ def write_token_store(
     _write_file(f"{location}/dictionary.zdict", dictionary)
 
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    last_ids = docs.approxQuantile("doc_id", [(n + 1) / shards for n in range(shards)], 0.1 / shards)
+    shares = [(number + 1) / shards for number in range(shards)]
+    last_ids = docs.approxQuantile("doc_id", shares, relativeError=0.1 / shards)
+    serializer = once_per_worker(lambda: _Serializer(encoding))
     frames = docs.select("doc_id", utf8("text").alias("text")).mapInArrow(
-        lambda batches: _compress(batches, encoding, dictionary, np.array(last_ids[:-1])),
+        lambda batches: _compress(batches, serializer(), dictionary, np.array(last_ids[:-1])),
         "doc_id long, part int, n_tokens long, frame binary",
     )
     (
@@ -176,13 +180,23 @@ class _Serializer:
         highest = max(self._tokenizer.get_vocab_size() - 1, encoding.end_id)
         self.id_type = "<u2" if highest < 1 << 16 else "<u4"
         by_word, _ = encode_by_word(pa.array([_PROBE]), self._cuts, self._memo)
-        if [by_word.tobytes()] != self._encode([_PROBE.encode()]):
+        if by_word.tolist() != self._tokenizer.encode(_PROBE, add_special_tokens=False).ids:
             raise ValueError("this tokenizer cannot encode word by word; give no separators")
 
-    def _encode(self, words: list[bytes]) -> list[bytes]:
+    def _encode(self, words: list[bytes]) -> Iterator[bytes]:
+        """A call costs more than a word, so words that may follow each other share one."""
         texts = [word.decode() for word in words]
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("i", each.ids).tobytes() for each in encoded]
+        data, bounds = buffers(pa.array(words, pa.binary()))
+        data, empty = np.append(data, 0), np.diff(bounds) == 0
+        may_follow = self._cuts[data[bounds[:-1] - 1], data[bounds[:-1]]] & ~empty
+        may_follow[::_WORDS_PER_CALL] = False
+        for start, stop in pairwise([*np.flatnonzero(~may_follow).tolist(), len(words)]):
+            encoded = self._tokenizer.encode("".join(texts[start:stop]), add_special_tokens=False)
+            ids = array("i", encoded.ids).tobytes()
+            offsets = [first for first, _ in encoded.offsets]
+            starts = accumulate(map(len, texts[start : stop - 1]), initial=0)
+            cuts = [*(4 * bisect_left(offsets, first) for first in starts), len(ids)]
+            yield from (ids[a:b] for a, b in pairwise(cuts))
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         ids, bounds = encode_by_word(texts, self._cuts, self._memo)
@@ -210,18 +224,14 @@ def _train_dictionary(docs: DataFrame, serialize: _Serializer, documents: int, s
 
 def _compress(
     batches: Iterator[pa.RecordBatch],
-    encoding: TokenEncoding,
+    serialize: _Serializer,
     dictionary: bytes,
     last_ids: np.ndarray,
 ) -> Iterator[pa.RecordBatch]:
     shared = zstandard.ZstdCompressionDict(dictionary)
     codec = zstandard.ZstdCompressor(_LEVEL, shared, write_checksum=True, write_dict_id=False)
-    # Spark runs one task per core already.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    serialize = None
+    width = np.dtype(serialize.id_type).itemsize
     for batch in batches:
-        serialize = serialize or _Serializer(encoding)
-        width = np.dtype(serialize.id_type).itemsize
         for rows in chunks(batch["text"]):
             arrays, doc_ids = serialize(batch["text"][rows]), batch["doc_id"][rows]
             yield pa.record_batch(

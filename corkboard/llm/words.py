@@ -1,7 +1,9 @@
 """Vectorised splitting of UTF-8 texts, so that Python only ever sees the distinct words."""
 
+from array import array
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +54,7 @@ def ascii_lower(texts: pa.Array) -> pa.Array:
 
 
 def word_keys(words: pa.Array) -> np.ndarray:
-    """Two integers that identify each word: its bytes and length, or a 128-bit hash if it is long."""
+    """Two integers that identify each word: its bytes and length, or if it is long a hash."""
     data, bounds = buffers(words)
     padded = np.concatenate([data, np.zeros(16, np.uint8)])
     sixteens = np.ndarray(len(data) + 1, "V16", padded, strides=(1,))
@@ -88,34 +90,35 @@ class WordMemo:
     slot to another is computed again when it next comes up, and a full table starts afresh.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]], capacity: int = 1 << 20):
+    def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]], capacity: int = 3 << 19):
         self._compute = compute
         self._capacity = capacity
         self._clear()
 
     def _clear(self) -> None:
         # Entry 0 marks an empty slot.
-        self._slots = np.zeros(1 << (4 * self._capacity - 1).bit_length(), np.int32)
-        self._keys = np.zeros((1, 2), np.uint64)
-        self._results = pa.array([b""], pa.binary())
+        self._slots = np.zeros(1 << (4 * self._capacity).bit_length(), np.int32)
+        self._keys, self._results, self._bounds = bytearray(16), bytearray(), array("i", [0, 0])
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        if max(len(self._results), self._results.nbytes // 32) > self._capacity:
+        if max(len(self._bounds), len(self._results) // 32) > self._capacity:
             self._clear()
         keys = word_keys(words)
         slots = _hash_keys(keys).view(np.int64) & (len(self._slots) - 1)
         entries = self._slots.take(slots)
-        differences = self._keys.take(entries, axis=0) ^ keys
+        differences = np.frombuffer(self._keys, "<u8").reshape(-1, 2).take(entries, axis=0) ^ keys
         unknown = np.flatnonzero((entries == 0) | (differences[:, 0] | differences[:, 1] != 0))
 
         coded = words.take(unknown).dictionary_encode()
-        codes, new_keys = coded.indices.to_numpy(), np.empty((len(coded.dictionary), 2), np.uint64)
+        codes, new_keys = coded.indices.to_numpy(), np.empty((len(coded.dictionary), 2), "<u8")
         new_keys[codes] = keys[unknown]
-        results = self._compute(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        self._slots[slots[unknown]] = entries[unknown] = len(self._results) + codes
-        self._keys = np.concatenate([self._keys, new_keys])
-        self._results = pa.concat_arrays([self._results, pa.array(results, pa.binary())])
-        return self._results.take(entries)
+        results = list(self._compute(coded.dictionary.to_numpy(zero_copy_only=False).tolist()))
+        self._slots[slots[unknown]] = entries[unknown] = len(self._bounds) - 1 + codes
+        self._keys += new_keys.tobytes()
+        self._bounds.extend(accumulate(map(len, results), initial=self._bounds.pop()))
+        self._results += b"".join(results)
+        parts = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._results)]
+        return pa.Array.from_buffers(pa.binary(), len(self._bounds) - 1, parts).take(entries)
 
 
 def encode_by_word(
