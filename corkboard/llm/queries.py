@@ -17,7 +17,7 @@ from corkboard.llm.mixing import Mix, mix_sources
 from corkboard.llm.quality_classifier import fit_quality_model, quality_scores
 from corkboard.llm.repeated_passages import remove_repeated_passages
 from corkboard.llm.secret_scan import RULES, TAGGED, find_secrets, tagger_for
-from corkboard.llm.sentence_pieces import decode_pieces, encode_pieces, load_piece_model
+from corkboard.llm.sentence_pieces import encode_and_verify, load_piece_model
 from corkboard.llm.token_store import TokenEncoding, read_token_store, write_token_store
 from corkboard.llm.top_k_search import top_k_search
 from corkboard.llm.vectors import quantize
@@ -47,15 +47,10 @@ def piece_round_trip(
 ) -> DataFrame:
     """Each document's piece ids, and whether decoding them gives its text back."""
     model = load_piece_model(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    encoded = table(spark, data_dir, "documents").select(
-        "doc_id", "text", encode_pieces("text", model).alias("ids")
-    )
-    return encoded.select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (decode_pieces("ids", model) == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
+    encoded = encode_and_verify("text", model).alias("encoded")
+    n_tokens = F.size("encoded.ids").cast("long").alias("n_tokens")
+    docs = table(spark, data_dir, "documents").select("doc_id", encoded)
+    return docs.select("doc_id", "encoded.ids", n_tokens, "encoded.round_trip")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

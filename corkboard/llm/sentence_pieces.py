@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -102,6 +103,25 @@ def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
     return F.make_valid_utf8(decoded.cast("string"))
 
 
+def encode_and_verify(text: Column | str, model: PieceModel) -> Column:
+    """A struct of the ``ids`` and ``round_trip``: whether decoding them gives the text back.
+
+    It equals the two functions above in a row, without passing the ids through the JVM in between.
+    """
+
+    def setup():
+        encode, decode = _Encoder(model), _Decoder(model)
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            same = pc.equal(decode(ids), texts)
+            return pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
+
+        return both
+
+    return map_chunks(setup, "ids array<int>, round_trip boolean", utf8(text))
+
+
 class _Encoder:
     def __init__(self, model: PieceModel):
         self._model = model

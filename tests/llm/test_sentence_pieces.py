@@ -9,7 +9,12 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from corkboard.llm.piece_lattice import Segmenter
 from corkboard.llm.queries import PIECE_MODEL, tokenizer_file
-from corkboard.llm.sentence_pieces import decode_pieces, encode_pieces, load_piece_model
+from corkboard.llm.sentence_pieces import (
+    decode_pieces,
+    encode_and_verify,
+    encode_pieces,
+    load_piece_model,
+)
 from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, roughened
 
 TEXTS = [*ODD_TEXTS, prose(1, 30_000), *(f"a{' ' * n}b;\r\n{'=' * n}" for n in range(40))]
@@ -58,6 +63,13 @@ def test_odd_ids_decode(spark, model):
     assert table.where(decode_pieces("ids", model) != F.col("expected")).collect() == []
 
 
+def test_verification_notices_what_the_format_cannot_keep(spark, model):
+    checked = documents(spark, ["a b", "a\N{LOWER ONE EIGHTH BLOCK}b", None]).orderBy("doc_id")
+    ids = [model.ids[" a"], model.ids[" b"]]
+    found = [result for (result,) in checked.select(encode_and_verify("text", model)).collect()]
+    assert found == [(ids, True), (ids, False), ([], True)]
+
+
 def test_an_empty_table_and_no_shuffle(spark, model):
     encoded = documents(spark, []).select(decode_pieces(encode_pieces("text", model), model))
     assert encoded.collect() == [] and "Exchange" not in plan_of(encoded)
