@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from corkboard.llm.embedding_dedup import embedding_near_duplicates
 from corkboard.llm.jaccard_join import jaccard_join
+from corkboard.llm.license_scan import scan_licenses
 from corkboard.llm.mixing import Mix, mix_sources
 from corkboard.llm.quality_classifier import fit_quality_model, quality_scores
 from corkboard.llm.repeated_passages import remove_repeated_passages
@@ -122,6 +123,14 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document declares or, if the table has a ``path``, inherits."""
+    docs = table(spark, data_dir, "documents")
+    if "path" not in docs.columns:
+        docs = docs.withColumn("path", F.lit(None).cast("string"))
+    return scan_licenses(docs)
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, by both views and by each, and whether it is kept."""
     docs = table(spark, data_dir, "documents")
