@@ -84,9 +84,10 @@ def parse_records(
     """
 
     def parse(text: Column) -> Column:
-        return F.when(opens_object(text), parse_strictly(text, record_type, max_depth)).otherwise(
-            parse_strictly(text, ArrayType(record_type), max_depth)[0]
-        )
+        is_object = opens_object(text)
+        listed = F.when(is_object, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+        parsed = parse_strictly(listed, ArrayType(record_type), max_depth)[0]
+        return bind(parsed, lambda records: F.when((F.size(records) == 1) | ~is_object, records))
 
     return bind(text, parse)
 

@@ -1,9 +1,9 @@
 """Rewrites that take the values which Spark's JSON parser mishandles safely through it.
 
 The parser turns a number with a fraction or an exponent into a double and spells it as Java does,
-and it builds a variant by recursion, which a deeply nested value would overflow. ``shield`` puts
-such values out of its way, and ``unshield`` takes the traces out of a parsed text again. Neither
-makes a malformed document well-formed.
+and it builds a variant by recursion, which a deeply nested value would overflow. The two shields
+put such values out of its way, and ``unshield`` takes the traces out of a parsed text again. A
+malformed document stays malformed.
 """
 
 import uuid
@@ -18,7 +18,6 @@ from corkboard.functions.json_text import STRING_PATTERN, bind
 _MARK = f"~{uuid.uuid4().hex[:16]}"
 _OPEN, _CLOSE = f"{_MARK}<", f"{_MARK}>"
 
-_MAY_HOLD_INEXACT = r"[:,\[]\s*+-?[0-9]++(?:[.eE]|(?<=[0-9]{20}))"
 _TOKEN = rf'(?s)[-0-9][-+.0-9eE]*+(?:\s*+:)?|(?:{STRING_PATTERN}|[^"0-9-]++)++|".*'
 _INEXACT = r"\A(?!-?[0-9]{1,19}\z)(-?)(0|[1-9][0-9]*+)(?:\.([0-9]++))?(?:[eE]([+-]?[0-9]++))?\z"
 _NESTS = rf'\{{|\[(?:{STRING_PATTERN}|[^"\[\]{{]++)*+[\[{{]'
@@ -28,26 +27,34 @@ _GREATEST_EXPONENT = 9_999
 _SHALLOW_BYTES = 1_000
 
 
-def shield(text: Column, flat_keys: Sequence[str]) -> Column:
+def may_be_respelled(parsed: Column) -> Column:
+    """Whether a parsed string looks as if the parser had made it from or with a double."""
+    return parsed.rlike(r'\A(?:[\[{]|-?[0-9]++\.|"?-?Infinity)')
+
+
+def shield_numbers(text: Column) -> Column:
     """Turn numbers that a long cannot hold into marked strings of their decimal text.
 
-    An object, or an array with more nesting, under one of the ``flat_keys`` may come out as ``{}``.
+    This costs more than parsing, so it is for documents in which something ``may_be_respelled``.
     """
 
     def shielded(token: Column) -> Column:
         marked = F.concat(F.lit(f'"{_OPEN}'), _decimal_text(token), F.lit(f'{_CLOSE}"'))
         return F.when(token.rlike(_INEXACT), marked).otherwise(token)
 
-    def with_numbers(text: Column) -> Column:
-        tokens = F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), shielded)
-        return F.when(text.rlike(_MAY_HOLD_INEXACT), F.array_join(tokens, "")).otherwise(text)
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), shielded), "")
 
-    if flat_keys:
-        # The value moves to an unknown key, which the parser skips without recursion.
-        keys = "|".join(map(_any_spelling, flat_keys))
-        moved = F.regexp_replace(text, rf'"(?:{keys})"\s*+:\s*+(?={_NESTS})', f'$0{{}},"{_MARK}":')
-        text = F.when(F.octet_length(text) > _SHALLOW_BYTES, moved).otherwise(text)
-    return bind(text, with_numbers)
+
+def shield_nesting(text: Column, keys: Sequence[str]) -> Column:
+    """Let an object, or an array with more nesting, under one of the ``keys`` read as ``{}``.
+
+    The value moves to an unknown key, which the parser skips without recursion.
+    """
+    if not keys:
+        return text
+    names = "|".join(map(_any_spelling, keys))
+    moved = F.regexp_replace(text, rf'"(?:{names})"\s*+:\s*+(?={_NESTS})', f'$0{{}},"{_MARK}":')
+    return F.when(F.octet_length(text) > _SHALLOW_BYTES, moved).otherwise(text)
 
 
 def unshield(parsed: Column) -> Column:
@@ -56,11 +63,6 @@ def unshield(parsed: Column) -> Column:
     return F.when(parsed.contains(_MARK), F.regexp_replace(parsed, traces, "")).otherwise(parsed)
 
 
-def whole_part(parsed: Column) -> Column:
-    """The digits before the point, if the string stands for a number; otherwise null."""
-    return F.nullif(F.regexp_extract(parsed, rf"\A{_OPEN}(-?[0-9]+)[.0-9]*{_CLOSE}", 1), F.lit(""))
-
-
 def _decimal_text(number: Column) -> Column:
     """Move the point by the exponent. A whole number below 1e16 keeps ``.0``, as a float does."""
     sign, whole, fraction, power = (F.regexp_extract(number, _INEXACT, n) for n in range(1, 5))

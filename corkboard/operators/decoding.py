@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
 
 from corkboard.functions.json_text import bind, opens_object, parse_records, utf8_text
-from corkboard.functions.json_values import shield, unshield
+from corkboard.functions.json_values import (
+    may_be_respelled,
+    shield_nesting,
+    shield_numbers,
+    unshield,
+)
 from corkboard.operators.costly_columns import with_computed_once
 from corkboard.schema import MESSAGE_POSITION, PIN_FIELDS, PIN_SCHEMA
 
@@ -50,9 +55,18 @@ def parsing_schema(schema: StructType) -> StructType:
 
 def _parse(rows: DataFrame, payload: str, schema: StructType) -> Column:
     allow_repeated_keys(rows.sparkSession)
-    typed = [field.name for field in schema if field.dataType != StringType()]
-    text = utf8_text(F.col(payload))
-    return parse_records(shield(text, typed) if schema else text, parsing_schema(schema))
+    texts = [field.name for field in schema if field.dataType == StringType()]
+    others = [name for name in schema.names if name not in texts]
+    text = shield_nesting(utf8_text(F.col(payload)), others)
+    records = parse_records(text, parsing_schema(schema))
+    if not texts:
+        return records
+
+    def in_doubt(record: Column) -> Column:
+        return F.exists(F.array(*(record[name] for name in texts)), may_be_respelled)
+
+    exact = parse_records(shield_numbers(text), parsing_schema(schema))
+    return bind(records, lambda quick: F.when(F.exists(quick, in_doubt), exact).otherwise(quick))
 
 
 def _convert(value: Column, data_type: DataType) -> Column:
@@ -82,8 +96,7 @@ def string_member(rows: DataFrame, payload: str, key: str) -> Column:
     """The value of ``key`` if the payload is a JSON object and the value a string, else null."""
 
     def if_string(value: Column) -> Column:
-        text = value.try_cast("string")
-        return F.when((F.schema_of_variant(value) == "STRING") & (unshield(text) == text), text)
+        return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
     record = F.get(_parse(rows, payload, StructType().add(key, VariantType())), 0)
     return F.when(opens_object(F.col(payload)), bind(record[key], if_string))

@@ -16,7 +16,7 @@ from pyspark.sql.types import (
 )
 
 from corkboard.functions.json_text import parse_records, utf8_text
-from corkboard.functions.json_values import shield, unshield
+from corkboard.functions.json_values import shield_numbers, unshield
 from corkboard.operators.decoding import allow_repeated_keys, with_records
 
 # The kinds of values are read from variants, which cannot be nested without limit.
@@ -81,7 +81,8 @@ def read_with_inferred_types(objects: DataFrame, keys: Sequence[str]) -> DataFra
     """
     types = {field.name: field.dataType for field in infer_schema(objects, keys)}
     schema = StructType([StructField(key, types.get(key, StringType())) for key in sorted(keys)])
-    texts = parse_records(shield(utf8_text(F.col("body")), ()), MapType(StringType(), StringType()))
+    body = shield_numbers(utf8_text(F.col("body")))
+    texts = parse_records(body, MapType(StringType(), StringType()))
     others = F.filter(_entries(F.col("texts")), lambda entry: ~entry["key"].isin(*keys))
     other_fields = F.transform_values(F.map_from_entries(others), lambda _, text: unshield(text))
     return (

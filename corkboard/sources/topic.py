@@ -121,9 +121,9 @@ class KafkaTopic:
         if not start:
             return {"startingOffsets": "earliest"}
         if isinstance(start, datetime):
-            millis = int(start.replace(tzinfo=start.tzinfo or UTC).timestamp() * 1000)
+            millis = str(int(start.replace(tzinfo=start.tzinfo or UTC).timestamp() * 1000))
             # A partition without so late a message has nothing to read, which is no error.
-            return {"startingTimestamp": str(millis), "startingOffsetsByTimestampStrategy": "latest"}
+            return {"startingTimestamp": millis, "startingOffsetsByTimestampStrategy": "latest"}
         offsets = {**dict.fromkeys(range(self.partitions), _EARLIEST_OFFSET), **start}
         return {"startingOffsets": json.dumps({self.name: offsets})}
 
