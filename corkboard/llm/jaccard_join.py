@@ -11,8 +11,9 @@ which documents have to meet at all:
 2. A document is cleared if too many of its least shingle hashes, its *head*, are in no other head.
 3. The others are grouped by their rarest shingles. No link leads out of a group.
 
-Counting the links in a group of n different near copies does take n * n comparisons. They are spread
-over tiles of bounded size, and no table lists them.
+A group may be huge. Those of its sets that are close to its consensus, the *core*, are similar to
+each other by the triangle inequality, and are counted without being compared. What remains is
+spread over tiles of bounded size, and no table lists pairs.
 """
 
 from collections.abc import Iterator
@@ -25,7 +26,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corkboard.llm.batches import bounds_of, chunks, list_array, utf8
-from corkboard.llm.links import SUMMARY_SCHEMA, summarize_links, with_classes, with_representatives
+from corkboard.llm.links import (
+    SUMMARY_SCHEMA,
+    summarize_cliques,
+    summarize_links,
+    with_classes,
+    with_representatives,
+)
 from corkboard.llm.shingle_sets import shingle_sets, similar_sets
 from corkboard.llm.tiles import map_tiles
 from corkboard.operators.components import connected_components
@@ -51,7 +58,7 @@ def jaccard_join(
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be in (0, 1]")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), utf8("text").alias("text")).dropna()
+    texts = docs.select(F.col("doc_id").cast("long"), utf8("text")).toDF("id", "text").dropna()
     heads = materialize(
         texts.mapInArrow(
             lambda batches: _sketch(batches, shingle_words, ratio),
@@ -71,18 +78,10 @@ def jaccard_join(
         )
         .withColumn("band", F.floor(F.log(1.001 / threshold, "size")))
     )
-    load = F.greatest(F.col("size") / _SHINGLES_PER_TILE, F.lit(1 / tile_documents))
-    groups = broadcast_if_few(materialize(_candidate_groups(sets, ratio)))
-    members = sets.join(groups, "id").withColumn("load", load)
-    visitors = members.withColumn("band", F.explode(F.array(F.col("band") - 1, "band")))
-    summaries = map_tiles(
-        members,
-        visitors,
-        ["group", "band"],
-        lambda ours, theirs: summarize_links(ours, theirs, similar_sets(ours, theirs, ratio)),
-        SUMMARY_SCHEMA,
-    )
-    return with_classes(documents, summaries).select(
+    groups = _with_cores(materialize(_candidate_groups(sets, ratio)), sets, ratio, tile_documents)
+    compared = _compare_in_tiles(sets.join(broadcast_if_few(groups), "id"), ratio, tile_documents)
+    counted = summarize_cliques(groups.where("core").join(suspects, "id"), "group")
+    return with_classes(documents, compared.union(counted)).select(
         F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id", "n_links"
     )
 
@@ -172,7 +171,7 @@ def _with_shingles(
 
 
 def _candidate_groups(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """Rows (id, group) such that similar sets are in one group.
+    """Rows (id, group, group_size) such that similar sets are in one group.
 
     The rarest shingle that two similar sets share is among the (1 - ratio) * size + 1 rarest of
     either. Sets in neighbouring bands are tied together if they meet in such a shingle.
@@ -189,6 +188,44 @@ def _candidate_groups(sets: DataFrame, ratio: Fraction) -> DataFrame:
     )
     firsts = rare.groupBy("shingle", "band").agg(F.min("id").alias("first"))
     ties = join_hot_keys(rare, firsts, ["shingle", "band"]).select("id", "first")
-    return connected_components(ties).select(
-        F.col("node").alias("id"), F.col("component").alias("group")
+    return connected_components(ties).toDF("id", "group", "group_size")
+
+
+def _with_cores(groups: DataFrame, sets: DataFrame, ratio: Fraction, tile: int) -> DataFrame:
+    """Rows (id, group, core). A group that fits into one tile needs no core.
+
+    Two sets are similar if they differ in at most (1 - ratio) / (1 + ratio) of their summed sizes.
+    So they are if each differs from a third set in at most that share of its own size.
+    """
+    crowded = groups.where(F.col("group_size") > tile)
+    if crowded.isEmpty():
+        return groups.select("id", "group", F.lit(False).alias("core"))
+    postings = sets.join(broadcast_if_few(crowded), "id").select(
+        "id", "size", "group", "group_size", F.explode("shingles").alias("shingle")
+    )
+    counts = postings.groupBy("group", "group_size", "shingle").count()
+    consensus = materialize(counts.where("2 * count > group_size").select("group", "shingle"))
+    consensus_sizes = consensus.groupBy("group").agg(F.count("*").alias("consensus_size"))
+    overlaps = (
+        postings.join(consensus, ["group", "shingle"])
+        .groupBy("id", "size", "group")
+        .agg(F.count("*").alias("overlap"))
+    )
+    differing = F.col("size") + F.col("consensus_size") - 2 * F.col("overlap")
+    allowed = (1 - ratio) / (1 + ratio)
+    is_core = differing * allowed.denominator <= F.col("size") * allowed.numerator
+    cores = join_hot_keys(overlaps, consensus_sizes, "group").select("id", is_core.alias("core"))
+    return materialize(groups.select("id", "group").join(cores, "id", "left").fillna(False))
+
+
+def _compare_in_tiles(sets: DataFrame, ratio: Fraction, tile: int) -> DataFrame:
+    """A set visits the smaller ones that may be like it; one of a core visits all, hosts none."""
+    band = F.col("band")
+    sets = sets.withColumn("load", F.greatest(F.col("size") / _SHINGLES_PER_TILE, F.lit(1 / tile)))
+    return map_tiles(
+        sets.where("NOT core"),
+        sets.withColumn("band", F.explode(F.sequence(band - 1, band + F.col("core").cast("int")))),
+        ["group", "band"],
+        lambda ours, theirs: summarize_links(ours, theirs, similar_sets(ours, theirs, ratio)),
+        SUMMARY_SCHEMA,
     )

@@ -61,6 +61,13 @@ def summarize_links(
     return pa.record_batch({"id": nodes[kept], "leader": nodes[leader[kept]], "links": links[kept]})
 
 
+def summarize_cliques(rows: DataFrame, clique: str) -> DataFrame:
+    """Summaries for rows (id, copies) known to link with all others of their ``clique``."""
+    totals = rows.groupBy(clique).agg(F.min("id").alias("leader"), F.sum("copies").alias("total"))
+    links = (F.col("total") - F.col("copies")).alias("links")
+    return join_hot_keys(rows, totals, clique).select("id", "leader", links)
+
+
 def with_classes(rows: DataFrame, summaries: DataFrame) -> DataFrame:
     """Add ``n_links`` and ``component_id`` to the result of ``with_representatives``."""
     summaries = materialize(summaries)

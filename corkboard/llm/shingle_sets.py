@@ -32,11 +32,15 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
 def similar_sets(
     members: pa.RecordBatch, visitors: pa.RecordBatch, threshold: Fraction
 ) -> np.ndarray:
-    """A matrix that marks the similar pairs in which the member comes first by size and then id."""
+    """A matrix that marks similar pairs.
+
+    A pair counts if the visitor is of a ``core``, or comes after the member by size and then id.
+    """
     both = pa.concat_arrays([members["shingles"], visitors["shingles"]])
     shingles, bounds = both.flatten().to_numpy(), list_bounds(both)
     sizes, first_visitor = np.diff(bounds), members.num_rows
     their_sizes, their_ids = sizes[first_visitor:], visitors["id"].to_numpy()
+    of_core = visitors["core"].to_numpy(zero_copy_only=False)
     most_different = int(2 * int(sizes.max()) * (1 - threshold) / (1 + threshold))
     bitmaps = _bitmaps(shingles, bounds, words=1 + most_different * _BITS_PER_DIFFERENCE // 64)
     deviations, deviation_bounds = _deviations(shingles, bounds)
@@ -48,7 +52,8 @@ def similar_sets(
     linked = np.zeros((members.num_rows, visitors.num_rows), bool)
     for row, (own_id, size) in enumerate(zip(members["id"].to_numpy(), sizes)):
         later = (their_sizes > size) | ((their_sizes == size) & (their_ids > own_id))
-        others = first_visitor + np.flatnonzero(later & similar(size, size + their_sizes))
+        fitting = similar(np.minimum(size, their_sizes), size + their_sizes)
+        others = first_visitor + np.flatnonzero((later | of_core) & fitting)
         # Each differing bit stands for at least one shingle that only one of the two sets has.
         differing = np.bitwise_count(bitmaps[others] ^ bitmaps[row]).sum(axis=1, dtype=np.int64)
         total = size + sizes[others]
