@@ -1,6 +1,6 @@
 """Small corpora for the tests. All texts are made up."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +24,8 @@ ODD_TEXTS = [
 
 # Names that the operators use for their own columns.
 _CLASHING_NAMES = (
-    "id size count band cell shard start end copies load label vector score ids spans tile doc copy "
-    "row facts views own directory digest epoch target n_tokens component_id"
+    "id size count band cell shard start end copies load label vector score ids spans tile doc "
+    "copy row facts views own directory digest epoch target n_tokens component_id"
 ).split()
 
 
@@ -69,17 +69,5 @@ def roughened(rows: DataFrame) -> DataFrame:
     return with_clashing_columns(rows.union(repeat).union(repeat.withColumn(key, F.lit(None))))
 
 
-def classes(count: int, links: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-    """(least connected item, number of links) of each item, the slow way."""
-    least, degrees = list(range(count)), [0] * count
-    for a, b in links:
-        degrees[a] += 1
-        degrees[b] += 1
-        low, high = sorted((least[a], least[b]))
-        if low != high:
-            least = [low if value == high else value for value in least]
-    return list(zip(least, degrees))
-
-
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -3,7 +3,8 @@ import pytest
 
 from corkboard.llm.embedding_dedup import embedding_near_duplicates
 from corkboard.llm.multi_index import MultiIndex
-from tests.llm.support import classes, embeddings, roughened
+from tests.llm import brute_force
+from tests.llm.support import embeddings, roughened
 
 
 def clustered_vectors() -> np.ndarray:
@@ -15,16 +16,11 @@ def clustered_vectors() -> np.ndarray:
     return np.vstack([base, partners, crowd, base[[1] * 40]])
 
 
-def brute_force(vectors: np.ndarray) -> list[tuple[int, int]]:
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    return classes(len(vectors), np.argwhere(np.triu(unit @ unit.T >= 0.9, 1)).tolist())
-
-
 def test_recall_against_brute_force_and_no_false_link(spark):
     vectors = clustered_vectors()
     table = roughened(embeddings(spark, vectors.tolist()))
     rows = sorted(embedding_near_duplicates(table, cell_vectors=16, tile_vectors=64).collect())
-    expected = brute_force(vectors)
+    expected = brute_force.cosine_classes(vectors)
     assert [row.vec_id for row in rows] == list(range(len(vectors)))
     for row, (component, links) in zip(rows, expected):
         assert row.n_links <= links and expected[row.component_id][0] == component

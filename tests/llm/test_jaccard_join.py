@@ -1,24 +1,11 @@
-from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from corkboard.llm.jaccard_join import drop_near_duplicates, jaccard_join
-from tests.llm.support import ODD_TEXTS, classes, documents, prose, roughened
-
-
-def brute_force(texts: list, shingle_words: int, percent: int) -> list[tuple]:
-    sets = []
-    for text in texts:
-        words = (text or "").encode().lower().split()
-        starts = range(max(len(words) - shingle_words, 0) + 1) if words else ()
-        sets.append({tuple(words[start : start + shingle_words]) for start in starts})
-    links = [
-        (i, j)
-        for (i, a), (j, b) in combinations(enumerate(sets), 2)
-        if (common := len(a & b)) and 100 * common >= percent * (len(a) + len(b) - common)
-    ]
-    return [(i, len(sets[i]), *found) for i, found in enumerate(classes(len(texts), links))]
+from tests.llm import brute_force
+from tests.llm.support import ODD_TEXTS, documents, prose, roughened
 
 
 def edited_corpus() -> list:
@@ -35,11 +22,13 @@ def edited_corpus() -> list:
     return [*texts, prose(9, 20_000), prose(9, 19_500), *[prose(8, 30)] * 60]
 
 
-@pytest.mark.parametrize("words, percent, tile", [(3, 90, 512), (5, 80, 7), (1, 50, 40), (2, 100, 9)])
+@pytest.mark.parametrize(
+    "words, percent, tile", [(3, 90, 512), (5, 80, 7), (1, 50, 40), (2, 100, 9)]
+)
 def test_equals_brute_force(spark, words, percent, tile):
     texts = edited_corpus()
     result = jaccard_join(roughened(documents(spark, texts)), words, percent / 100, tile)
-    assert sorted(result.collect()) == brute_force(texts, words, percent)
+    assert sorted(result.collect()) == brute_force.jaccard_classes(texts, words, percent)
 
 
 def test_a_tie_links_and_links_chain(spark):
@@ -48,6 +37,14 @@ def test_a_tie_links_and_links_chain(spark):
     assert sorted(result.collect()) == [(0, 100, 0, 1), (1, 90, 0, 2), (2, 81, 0, 1), (3, 72, 3, 0)]
 
 
+def test_a_mass_of_near_copies_is_counted_without_comparing_its_pairs(spark):
+    # All pairs would be more than a billion comparisons.
+    text = F.concat(F.lit(prose(1, 30)), F.col("id").cast("string"))
+    docs = spark.range(50_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    found = jaccard_join(docs).groupBy("component_id", "n_links").count()
+    assert found.collect() == [(0, 49_999, 50_000)]
+
+
 def test_one_of_each_group_stays_with_all_its_columns(spark):
     docs = roughened(documents(spark, [None, None, prose(1, 99), prose(1, 100), prose(2, 100)]))
     kept = drop_near_duplicates(docs)
@@ -57,4 +54,5 @@ def test_one_of_each_group_stays_with_all_its_columns(spark):
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_nothing_to_link(spark, texts):
-    assert sorted(jaccard_join(documents(spark, texts)).collect()) == brute_force(texts, 5, 80)
+    result = jaccard_join(documents(spark, texts))
+    assert sorted(result.collect()) == brute_force.jaccard_classes(texts, 5, 80)

@@ -9,7 +9,7 @@ import pytest
 
 from corkboard.llm.license_matcher import LicenseMatcher
 from corkboard.llm.license_scan import declared_license, scan_licenses
-from corkboard.llm.license_templates import RESERVED, TEMPLATES
+from corkboard.llm.license_templates import TEMPLATES
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 
 FILE_SCHEMA = "doc_id long, path string, text string"

@@ -1,4 +1,3 @@
-import re
 from random import Random
 
 import numpy as np
@@ -6,25 +5,10 @@ import pytest
 
 from corkboard.llm.repeated_passages import remove_repeated_passages
 from corkboard.llm.suffix_levels import SuffixLevels
+from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, prose, roughened
 
 
-def brute_force(texts: list, length: int) -> list[tuple]:
-    seen, rows = set(), []
-    for doc_id, text in enumerate(texts):
-        data = (text or "").encode()
-        windows = [data[start : start + length] for start in range(len(data) - length + 1)]
-        removed = bytearray(len(data))
-        for start, window in enumerate(windows):
-            if window in seen:
-                removed[start : start + length] = b"\1" * length
-        seen.update(windows)
-        spans = [match.span() for match in re.finditer(b"\1+", removed)]
-        kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
-        rows.append((doc_id, len(data), spans, kept))
-    return rows
-
-
 def borrowing_corpus() -> list:
     """Texts with excerpts of earlier ones, at lengths around the limit, and a common footer."""
     random, texts = Random(2), [*ODD_TEXTS, prose(0, 20_000), "é" * 60 + "\0" * 60]
@@ -33,7 +17,8 @@ def borrowing_corpus() -> list:
         for _ in range(random.randrange(4)):
             source = random.choice(texts[3:])
             start = random.randrange(len(source))
-            text += source[start : start + random.choice((8, 48, 49, 50, 51, 400))] + "è"[: seed % 2]
+            text += source[start : start + random.choice((8, 48, 49, 50, 51, 400))]
+            text += "è" * (seed % 2)
         texts.append(text + prose(999, 20) * (seed % 3 == 0))
     return [*texts, *ODD_TEXTS, texts[11], *[texts[20]] * 30]
 
@@ -44,20 +29,21 @@ def test_equals_brute_force(spark, length, shard_bytes, batch):
     result = remove_repeated_passages(
         roughened(documents(spark, texts)), length, shard_bytes=shard_bytes, batch_suffixes=batch
     )
-    expected = brute_force(texts, length)
+    expected = brute_force.without_repeats(texts, length)
     assert sorted(result.collect()) == sorted([*expected, expected[3]])
 
 
 def test_matches_do_not_cross_documents(spark):
     whole = "".join(map(str, range(10, 40)))
-    result = remove_repeated_passages(documents(spark, [whole[:30], whole[30:], whole, whole[5:55]]))
+    texts = [whole[:30], whole[30:], whole, whole[5:55]]
+    result = remove_repeated_passages(documents(spark, texts))
     assert [row.spans for row in sorted(result.collect())] == [[], [], [], [(0, 50)]]
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_nothing_to_match(spark, texts):
     result = remove_repeated_passages(documents(spark, texts))
-    assert sorted(result.collect()) == brute_force(texts, 50)
+    assert sorted(result.collect()) == brute_force.without_repeats(texts, 50)
 
 
 def test_levels_stay_few_and_find_the_earliest_match():

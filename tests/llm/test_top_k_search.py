@@ -5,18 +5,10 @@ from pyspark.sql import functions as F
 from corkboard.llm.norm_buckets import candidates
 from corkboard.llm.top_k_search import top_k_search
 from corkboard.llm.vectors import quantize
+from tests.llm import brute_force
 from tests.llm.support import embeddings, roughened
 
 
-def brute_force(vectors: np.ndarray, query_ids: range, k: int) -> list[tuple]:
-    rows = []
-    for query in query_ids:
-        scores = (vectors @ vectors[query]).tolist()
-        best = sorted((-score, other) for other, score in enumerate(scores) if other != query)
-        rows += [(query, rank, other, -score) for rank, (score, other) in enumerate(best[:k], 1)]
-    return rows
-
-
 @pytest.mark.parametrize("width, k, count", [(3, 5, 3000), (40, 20, 2500), (2, 50, 30)])
 def test_equals_brute_force(spark, width, k, count):
     random = np.random.default_rng(width)
@@ -27,18 +19,19 @@ def test_equals_brute_force(spark, width, k, count):
     table = roughened(embeddings(spark, vectors.tolist(), "long"))
     queries = table.where(F.col("vec_id") % 20 == 0)
     found = top_k_search(queries, table, k, bucket_vectors=50, tile_vectors=300, tile_queries=60)
-    assert sorted(found.collect()) == brute_force(vectors, range(0, count, 20), k)
+    assert sorted(found.collect()) == brute_force.top_products(vectors, range(0, count, 20), k)
 
 
 def test_large_integers_stay_exact(spark):
     vectors = np.array([[2**31, 1], [2**31, 3], [2**31, 2], [-(2**31), 0]])
     table = embeddings(spark, [*vectors.tolist(), [2**62, 1]], "long")
-    assert sorted(top_k_search(table, table, 2).collect()) == brute_force(vectors, range(4), 2)
+    found = top_k_search(table, table, 2)
+    assert sorted(found.collect()) == brute_force.top_products(vectors, range(4), 2)
 
 
 def test_odd_vectors_and_double_scores(spark):
-    vectors = [[0.5, 1.0], None, [None, 1.0], [np.nan, 1.0], [-np.inf, 1.0], [], [3.0], [-1.0, 0, 7]]
-    table = embeddings(spark, [v and [x if x is None else float(x) for x in v] for v in vectors])
+    unusable = [None, [None, 1.0], [np.nan, 1.0], [-np.inf, 1.0]]
+    table = embeddings(spark, [[0.5, 1.0], *unusable, [], [3.0], [-1.0, 0.0, 7.0]])
     found = top_k_search(table.where("vec_id < 5"), table, 9, exclude_own=False)
     assert found.collect() == [(0, 1, 6, 1.5), (0, 2, 0, 1.25), (0, 3, 5, 0.0), (0, 4, 7, -0.5)]
 
