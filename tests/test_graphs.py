@@ -1,6 +1,7 @@
 """Pair counts, ranks, similar sets and components equal their brute-force versions."""
 
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
@@ -16,7 +17,7 @@ from corkboard.operators.prefix_index import PrefixIndex
 from corkboard.operators.similarity import similar_baskets
 from corkboard.queries.tags import related_pins, repin_groups, tag_rank
 from tests import brute_force
-from tests.support import bag
+from tests.support import bag, final_plan
 
 
 def awkward_sets() -> dict[str, set[str]]:
@@ -61,6 +62,11 @@ def test_frequent_pairs(baskets, min_shared):
     )
 
 
+def test_the_tiles_of_a_long_basket_are_joined_in_many_tasks(baskets):
+    plan = final_plan(frequent_pairs(baskets, 1))
+    assert re.search(r"SortMergeJoin \[basket[^]]*strip_a[^]]*strip_b", plan)
+
+
 def assert_ranks(result, sets: dict[str, set[str]]) -> None:
     pairs = pair_counts(sets)
     number = {item: n for n, item in enumerate(sorted({item for pair in pairs for item in pair}))}
