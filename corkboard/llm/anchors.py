@@ -28,8 +28,10 @@ def shared_runs(texts: DataFrame, length: int, shards: int) -> DataFrame:
 
     ``texts`` has ``id`` and binary ``text``; a window is ``length`` bytes, at least 8.
     """
+    # Where a run goes depends on its chunk, so a retried task must see its rows in the same order.
     return (
-        texts.mapInArrow(lambda batches: _deal(batches, length, shards), "shard long, runs binary")
+        texts.sortWithinPartitions("id")
+        .mapInArrow(lambda batches: _deal(batches, length, shards), "shard long, runs binary")
         .repartition("shard")
         .sortWithinPartitions("shard")
         .mapInArrow(_keep_shared, "id long, start int, windows int, shard int")

@@ -73,10 +73,11 @@ def remove_repeated_passages(
         materialize(shared_runs(originals, min_bytes, shards))
         .repartition("id")
         .groupBy("id")
-        .agg(F.collect_list(F.struct("start", "windows", "shard")).alias("runs"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "windows", "shard"))).alias("runs"))
     )
     matches = (
         texts.join(runs, "id")
+        .sortWithinPartitions("id")
         .mapInArrow(
             lambda batches: _cut_snippets(batches, min_bytes, shards),
             "shard int, id long, start int, end int, snippet binary",
@@ -103,6 +104,7 @@ def _cut_snippets(
 
     Copies of a snippet are combined before the shuffle, so that a passage in a third of all
     documents overloads no shard: the later ones are matches already, and pass by without bytes.
+    The runs come sorted, so that a retried task combines the same ones.
     """
     for batch in batches:
         data, bounds = buffers(batch["text"])
