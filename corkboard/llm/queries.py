@@ -19,7 +19,8 @@ from corkboard.llm.quality_classifier import fit_quality_model, quality_scores
 from corkboard.llm.repeated_passages import remove_repeated_passages
 from corkboard.llm.secret_scan import RULES, TAGGED, find_secrets, tagger_for
 from corkboard.llm.sentence_pieces import encode_and_verify, load_piece_model
-from corkboard.llm.token_store import TokenEncoding, read_token_store, write_token_store
+from corkboard.llm.token_encoding import TokenEncoding
+from corkboard.llm.token_store import read_token_store, write_token_store
 from corkboard.llm.top_k_search import top_k_search
 from corkboard.llm.vectors import quantize
 from corkboard.workspace import scratch_folder

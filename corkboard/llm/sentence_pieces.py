@@ -24,6 +24,7 @@ from corkboard.llm.batches import (
     list_bounds,
     map_chunks,
     owners,
+    ranges,
     run_starts,
     utf8,
 )
@@ -44,6 +45,7 @@ class PieceModel:
     unknown_id: int
     merges: bool
     leading_space: bool
+    tidy_spaces: bool
     # The serialised model, kept only if it has rules that rewrite the text.
     normalizer: bytes | None = field(repr=False)
 
@@ -79,6 +81,7 @@ def load_piece_model(path: str | Path) -> PieceModel:
         unknown_id=training.unk_id,
         merges=training.model_type == TrainerSpec.BPE,
         leading_space=rules.add_dummy_prefix,
+        tidy_spaces=rules.remove_extra_whitespaces,
         normalizer=serialized if rewrites else None,
     )
 
@@ -171,19 +174,19 @@ class _Decoder:
     def __init__(self, model: PieceModel):
         self._model = model
         opening = list(model.surfaces)
-        if model.leading_space:
+        if model.leading_space or model.tidy_spaces:
             for number in model.ids.values():
                 opening[number] = opening[number].removeprefix(b" ")
-        # Each id has a second surface, which it takes at the start of a text.
+        # Each id has a second surface, which it takes until its text has begun.
         self._surfaces = pa.array(model.surfaces + opening, pa.binary())
-        self._audible = np.array([bool(surface) for surface in model.surfaces])
+        self._begins = np.array([*map(bool, opening if model.tidy_spaces else model.surfaces)])
 
     def __call__(self, lists: pa.Array) -> pa.Array:
         size, bounds = len(self._model.surfaces), list_bounds(lists)
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < size), ids, self._model.unknown_id)
-        audible = np.append(np.flatnonzero(self._audible.take(ids)), len(ids))
-        first = audible[np.searchsorted(audible, bounds[:-1])]
-        ids[first[first < bounds[1:]]] += size
+        beginners = np.append(np.flatnonzero(self._begins.take(ids)), len(ids))
+        begun = np.minimum(beginners[np.searchsorted(beginners, bounds[:-1])] + 1, bounds[1:])
+        ids[ranges(bounds[:-1], begun - bounds[:-1])] += size
         data, piece_bounds = buffers(self._surfaces.take(ids))
         return binary_array(data, piece_bounds[bounds])

@@ -15,23 +15,17 @@ any file system that both Spark and PyArrow reach.
 
 import hashlib
 import json
-import re
-import string
 import uuid
-from array import array
-from bisect import bisect_left
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from itertools import accumulate, chain, pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from corkboard.llm.batches import (
     binary_array,
@@ -44,7 +38,8 @@ from corkboard.llm.batches import (
     utf8,
 )
 from corkboard.llm.samples import collect_sample
-from corkboard.llm.words import WHITE_SPACE, WordMemo, byte_set, encode_by_word
+from corkboard.llm.token_encoding import IdSerializer, TokenEncoding
+from corkboard.sources.object_store import open_store
 
 MAGIC = b"TOKZSTD1"
 INDEX_SCHEMA = (
@@ -55,26 +50,20 @@ _LEVEL = 3
 # The dictionary serves short documents, so it learns from this much of each sampled text.
 _SAMPLE_CHARACTERS = 2048
 _TOKENS_PER_READ = 1 << 20
-_WORDS_PER_CALL = 128
-_SEPARATORS = b" \n.,;:!?#$%&*"
-_PROBE = "It's a test.\n\n  Two   spaces, 12 345 (été)!\nΣ end \n x"
 
 
 @dataclass(frozen=True)
-class TokenEncoding:
-    """A tokenizer in the JSON format of the tokenizers library, and the id that ends a document.
+class _Files:
+    """The folder of a store, as both the tasks and the submitting process reach it."""
 
-    The tokenizer sees each distinct word about once per worker. That needs tokens which never run
-    from a letter into one of the ``separators``; for other tokenizers, give none.
-    """
+    system: FileSystem
+    root: str
 
-    definition: str = field(repr=False)
-    end_id: int
-    separators: bytes = _SEPARATORS
+    def create(self, name: str) -> pa.NativeFile:
+        return self.system.open_output_stream(f"{self.root}/{name}")
 
-    @classmethod
-    def from_file(cls, path: str | Path, end_id: int, separators: bytes = _SEPARATORS):
-        return cls(Path(path).read_text(encoding="utf-8"), end_id, separators)
+    def open(self, name: str) -> pa.NativeFile:
+        return self.system.open_input_file(f"{self.root}/{name}")
 
 
 def write_token_store(
@@ -92,21 +81,22 @@ def write_token_store(
     all stored, and other columns are ignored. An empty table gives an empty store. Only compressed
     frames are shuffled, into ``shards`` ranges of ids (default: the shuffle partitions).
     """
-    files, root = _open(location)
-    if files.get_file_info(root).type != fs.FileType.NotFound:
+    files = _Files(*open_store(location))
+    if files.system.get_file_info(files.root).type != FileType.NotFound:
         raise FileExistsError(location)
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
-    serialize = _Serializer(encoding)
+    serialize = IdSerializer(encoding)
     dictionary = _train_dictionary(docs, serialize, sample_documents, dictionary_bytes)
     digest = hashlib.sha256(dictionary).digest()
-    files.create_dir(f"{root}/shards")
-    _write_file(f"{location}/dictionary.zdict", dictionary)
+    files.system.create_dir(f"{files.root}/shards")
+    with files.create("dictionary.zdict") as file:
+        file.write(dictionary)
 
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     shares = [(number + 1) / shards for number in range(shards)]
     last_ids = docs.approxQuantile("doc_id", shares, relativeError=0.1 / shards)
-    serializer = once_per_worker(lambda: _Serializer(encoding))
+    serializer = once_per_worker(lambda: IdSerializer(encoding))
     frames = docs.select("doc_id", utf8("text").alias("text")).mapInArrow(
         lambda batches: _compress(batches, serializer(), dictionary, np.array(last_ids[:-1])),
         "doc_id long, part int, n_tokens long, frame binary",
@@ -114,7 +104,7 @@ def write_token_store(
     (
         frames.repartitionById(shards, "part")
         .sortWithinPartitions("doc_id", "frame")
-        .mapInArrow(lambda batches: _write_shard(batches, location, MAGIC + digest), INDEX_SCHEMA)
+        .mapInArrow(lambda batches: _write_shard(batches, files, MAGIC + digest), INDEX_SCHEMA)
         .write.parquet(f"{location}/index")
     )
 
@@ -126,7 +116,8 @@ def write_token_store(
         "dictionary_sha256": digest.hex(),
         "shard_starts": {shard: start for (shard, _), start in zip(totals, starts)},
     }
-    _write_file(f"{location}/manifest.json", json.dumps(manifest, indent=1).encode())
+    with files.create("manifest.json") as file:
+        file.write(json.dumps(manifest, indent=1).encode())
 
 
 def read_token_store(
@@ -138,8 +129,9 @@ def read_token_store(
     ``packed`` the bytes of little-endian 32-bit integers. A dictionary or shard that does not match
     the recorded hash, or a frame that fails its checksum, is an error.
     """
-    manifest = json.loads(_read_file(f"{location}/manifest.json"))
-    dictionary = _read_file(f"{location}/dictionary.zdict")
+    files = _Files(*open_store(location))
+    with files.open("manifest.json") as first, files.open("dictionary.zdict") as second:
+        manifest, dictionary = json.load(first), second.read()
     digest = hashlib.sha256(dictionary).digest()
     if digest.hex() != manifest["dictionary_sha256"]:
         raise ValueError(f"{location} was written with another dictionary")
@@ -148,7 +140,7 @@ def read_token_store(
         codec = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
         for entries in chain.from_iterable(map(_adjacent_entries, batches)):
             shard = entries["shard"][0].as_py()
-            frames = _read_frames(f"{location}/shards/{shard}", MAGIC + digest, entries)
+            frames = _read_frames(files, shard, MAGIC + digest, entries)
             serialized = pa.array([codec.decompress(frame) for frame in frames], pa.binary())
             ids, bounds = buffers(serialized, manifest["id_type"])
             yield pa.record_batch(
@@ -167,52 +159,7 @@ def read_token_store(
     return index.mapInArrow(fetch, f"doc_id long, start long, n_tokens long, ids {id_type}")
 
 
-class _Serializer:
-    """Turns texts into the bytes of their ids, in the narrowest type that holds every id."""
-
-    def __init__(self, encoding: TokenEncoding):
-        self._encoding = encoding
-        self._tokenizer = Tokenizer.from_str(encoding.definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._memo = WordMemo(self._encode)
-        self._cuts = _cuts_before(encoding.separators)
-        highest = max(self._tokenizer.get_vocab_size() - 1, encoding.end_id)
-        self.id_type = "<u2" if highest < 1 << 16 else "<u4"
-        by_word, _ = encode_by_word(pa.array([_PROBE]), self._cuts, self._memo)
-        if by_word.tolist() != self._tokenizer.encode(_PROBE, add_special_tokens=False).ids:
-            raise ValueError("this tokenizer cannot encode word by word; give no separators")
-
-    def _encode(self, words: list[bytes]) -> Iterator[bytes]:
-        """A call costs more than a word, so words that may follow each other share one."""
-        texts = [word.decode() for word in words]
-        data, bounds = buffers(pa.array(words, pa.binary()))
-        data, empty = np.append(data, 0), np.diff(bounds) == 0
-        may_follow = self._cuts[data[bounds[:-1] - 1], data[bounds[:-1]]] & ~empty
-        may_follow[::_WORDS_PER_CALL] = False
-        for start, stop in pairwise([*np.flatnonzero(~may_follow).tolist(), len(words)]):
-            encoded = self._tokenizer.encode("".join(texts[start:stop]), add_special_tokens=False)
-            ids = array("i", encoded.ids).tobytes()
-            offsets = [first for first, _ in encoded.offsets]
-            starts = accumulate(map(len, texts[start : stop - 1]), initial=0)
-            cuts = [*(4 * bisect_left(offsets, first) for first in starts), len(ids)]
-            yield from (ids[a:b] for a, b in pairwise(cuts))
-
-    def __call__(self, texts: pa.Array) -> list[bytes]:
-        ids, bounds = encode_by_word(texts, self._cuts, self._memo)
-        ended = np.insert(ids.astype(self.id_type), bounds[1:], self._encoding.end_id)
-        return binary_array(ended, bounds + np.arange(len(bounds))).to_pylist()
-
-
-def _cuts_before(separators: bytes) -> np.ndarray:
-    """Cut from a letter to any separator, and from anything visible to one that is white space."""
-    letters = byte_set(string.ascii_letters.encode())
-    ends_of_spaces = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
-    spaces = byte_set(separators) & byte_set(WHITE_SPACE)
-    return np.outer(letters, byte_set(separators)) | np.outer(~byte_set(ends_of_spaces), spaces)
-
-
-def _train_dictionary(docs: DataFrame, serialize: _Serializer, documents: int, size: int) -> bytes:
+def _train_dictionary(docs: DataFrame, serialize: IdSerializer, documents: int, size: int) -> bytes:
     excerpts = docs.select("doc_id", utf8(F.left("text", F.lit(_SAMPLE_CHARACTERS))))
     arrays = serialize(collect_sample(excerpts.toDF("id", "text"), documents)["text"])
     try:
@@ -224,7 +171,7 @@ def _train_dictionary(docs: DataFrame, serialize: _Serializer, documents: int, s
 
 def _compress(
     batches: Iterator[pa.RecordBatch],
-    serialize: _Serializer,
+    serialize: IdSerializer,
     dictionary: bytes,
     last_ids: np.ndarray,
 ) -> Iterator[pa.RecordBatch]:
@@ -245,15 +192,14 @@ def _compress(
 
 
 def _write_shard(
-    batches: Iterator[pa.RecordBatch], location: str, header: bytes
+    batches: Iterator[pa.RecordBatch], files: _Files, header: bytes
 ) -> Iterator[pa.RecordBatch]:
     """Stream one task's frames into a file, and yield their index entries."""
     if (first := next(batches, None)) is None:
         return
     name = f"{first['part'][0].as_py():08}-{uuid.uuid4().hex}.bin"
-    files, root = _open(location)
     offset, tokens = len(header), 0
-    with files.open_output_stream(f"{root}/shards/{name}") as shard:
+    with files.create(f"shards/{name}") as shard:
         shard.write(header)
         for batch in chain([first], batches):
             data, bounds = buffers(batch["frame"])
@@ -280,31 +226,14 @@ def _adjacent_entries(entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (entries[a:b] for a, b in pairwise(run_bounds(shard, skipped, portion).tolist()))
 
 
-def _read_frames(location: str, header: bytes, entries: pa.RecordBatch) -> list[bytes]:
-    files, path = _open(location)
+def _read_frames(files: _Files, name: str, header: bytes, entries: pa.RecordBatch) -> list[bytes]:
     bounds = bounds_of(entries["length"].to_numpy()).tolist()
-    with files.open_input_file(path) as shard:
+    with files.open(f"shards/{name}") as shard:
         if shard.read_at(len(header), 0) != header:
-            raise ValueError(f"{location} was written with another dictionary")
+            raise ValueError(f"the shard {name} was written with another dictionary")
         data = shard.read_at(bounds[-1], entries["offset"][0].as_py())
     return [data[start:stop] for start, stop in pairwise(bounds)]
 
 
 def _index(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(INDEX_SCHEMA).parquet(f"{location}/index")
-
-
-def _open(location: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", str(location)))
-
-
-def _write_file(location: str, content: bytes) -> None:
-    files, path = _open(location)
-    with files.open_output_stream(path) as file:
-        file.write(content)
-
-
-def _read_file(location: str) -> bytes:
-    files, path = _open(location)
-    with files.open_input_stream(path) as file:
-        return file.read()

@@ -41,6 +41,18 @@ def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
     return "".join(word() + random.choice([" "] * 12 + [", ", ". ", ".\n"]) for _ in range(words))
 
 
+def jumbles(count: int) -> list[str]:
+    """Short mixtures of the characters that normalisers and pre-tokenizers treat specially."""
+    random = Random(0)
+    parts = [
+        *"    \n\n\t\r.,;!?'#*-_7aeSs",
+        *"\x00\x1c\x85\xa0  　‍﻿̣́̈́क़▁",
+        *"İßẞΣǅﬁÅ한日🙂àÅé",
+        *("한", "'ll", "'S", "word", "<|endoftext|>", "<s>"),
+    ]
+    return ["".join(random.choices(parts, k=random.randrange(25))) for _ in range(count)]
+
+
 def documents(
     spark: SparkSession, texts: Sequence[str | None], sources: Sequence[str | None] = ("web",)
 ) -> DataFrame:

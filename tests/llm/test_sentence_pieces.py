@@ -10,14 +10,16 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from corkboard.llm.piece_lattice import Segmenter
 from corkboard.llm.queries import PIECE_MODEL, tokenizer_file
 from corkboard.llm.sentence_pieces import (
+    SPACE_MARK,
     decode_pieces,
     encode_and_verify,
     encode_pieces,
     load_piece_model,
 )
-from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, roughened
+from tests.llm.support import ODD_TEXTS, documents, jumbles, plan_of, prose, roughened
 
 TEXTS = [*ODD_TEXTS, prose(1, 30_000), *(f"a{' ' * n}b;\r\n{'=' * n}" for n in range(40))]
+TEXTS += jumbles(3000)
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +54,7 @@ def test_ids_and_texts_equal_those_of_the_library(spark, tmp_path, changes):
     for row in rows:
         assert row.ids == library.encode(row.text or "")
         assert row.decoded == library.decode(row.ids)
-        assert "tidy_spaces" in changes or row.decoded == (row.text or "")
+        assert "tidy_spaces" in changes or row.decoded == (row.text or "").replace(SPACE_MARK, " ")
 
 
 def test_odd_ids_decode(spark, model):
@@ -64,7 +66,7 @@ def test_odd_ids_decode(spark, model):
 
 
 def test_verification_notices_what_the_format_cannot_keep(spark, model):
-    checked = documents(spark, ["a b", "a\N{LOWER ONE EIGHTH BLOCK}b", None]).orderBy("doc_id")
+    checked = documents(spark, ["a b", f"a{SPACE_MARK}b", None]).orderBy("doc_id")
     ids = [model.ids[" a"], model.ids[" b"]]
     found = [result for (result,) in checked.select(encode_and_verify("text", model)).collect()]
     assert found == [(ids, True), (ids, False), ([], True)]

@@ -2,10 +2,11 @@ import pytest
 from tokenizers import Tokenizer
 
 from corkboard.llm.queries import WORD_TOKENIZER, tokenizer_file
-from corkboard.llm.token_store import TokenEncoding, read_token_store, write_token_store
-from tests.llm.support import ODD_TEXTS, documents, prose, roughened
+from corkboard.llm.token_encoding import TokenEncoding
+from corkboard.llm.token_store import read_token_store, write_token_store
+from tests.llm.support import ODD_TEXTS, documents, jumbles, prose, roughened
 
-TEXTS = [*ODD_TEXTS, prose(0, 30_000), *(prose(seed, 40) for seed in range(400))]
+TEXTS = [*ODD_TEXTS, prose(0, 30_000), *(prose(n, 40) for n in range(400)), *jumbles(3000)]
 
 
 def encoding(name: str = WORD_TOKENIZER, end_id: int = 2) -> TokenEncoding:
