@@ -10,13 +10,14 @@ from corkboard.operators.joins import join_hot_keys
 from corkboard.workspace import materialize
 
 
-def predict_categories(pins: DataFrame, smoothing: float = 1_000) -> DataFrame:
+def predict_categories(pins: DataFrame, least_odds: float = 2.0) -> DataFrame:
     """Rows (index, unique_id, label, predicted) for the rows that are held out or have no label.
 
-    The model is naive Bayes over the words of title, description and tags. It is a table with a row
-    per word and label, and is applied by a join, so neither is limited in number. Each label's
-    words are blended with ``smoothing`` words of the whole collection. A row gets the best of the
-    labels that it shares a word with, or else the commonest.
+    The model is naive Bayes over the words of title, description and tags, each label against the
+    rest. A word speaks for a label that has it at least ``least_odds`` times as often as the rest
+    suggests; words that all labels use alike speak for none. The model is a table of words and
+    labels that is applied by a join, so neither is limited in number. A row whose words speak for
+    no label gets the commonest.
     """
     label = as_label(F.col("category"))
     rows = materialize(
@@ -41,22 +42,25 @@ def predict_categories(pins: DataFrame, smoothing: float = 1_000) -> DataFrame:
     counts = examples.select("label", F.explode("words").alias("word")).groupBy("word", "label")
     counts = materialize(counts.count())
     by_word = counts.groupBy("word").agg(F.sum("count").alias("word_uses"))
-    # What a word adds to the labels that have it, over its small chance with any other label.
-    gain = F.log1p(F.col("count") / smoothing * F.lit(all_uses) / F.col("word_uses"))
-    gains = join_hot_keys(counts, by_word, "word").select("word", "label", gain.alias("gain"))
-
-    dilution = F.log1p(F.col("label_uses") / smoothing)
+    elsewhere = F.try_divide(
+        F.col("word_uses") - F.col("count"), F.lit(all_uses) - F.col("label_uses")
+    )
+    odds = (F.col("count") + 1) / (elsewhere * F.col("label_uses") + 1)
+    model = materialize(
+        join_hot_keys(counts, by_word, "word")
+        .join(labels, "label")
+        .where(odds >= least_odds)
+        .select("word", "label", "examples", F.log(odds).alias("evidence"))
+    )
     # Rounded, so that the order of summation cannot decide a tie.
-    cost = F.round(F.col("length") * dilution - F.col("gain") - F.log("examples"), 6)
+    score = F.round(F.sum("evidence") + F.log("examples"), 6)
     best = (
-        asked.repartition(pins.sparkSession.sparkContext.defaultParallelism, "row")
-        .select("row", F.size("words").alias("length"), F.explode("words").alias("word"))
-        .join(materialize(gains), "word")
-        .groupBy("row", "length", "label")
-        .agg(F.sum("gain").alias("gain"))
-        .join(labels, "label")
+        asked.select("row", F.explode("words").alias("word"))
+        .join(model, "word")
+        .groupBy("row", "label", "examples")
+        .agg(score.alias("score"))
         .groupBy("row")
-        .agg(F.min(F.struct(cost, "label"))["label"].alias("best"))
+        .agg(F.min(F.struct(-F.col("score"), "label"))["label"].alias("best"))
     )
     predicted = F.coalesce("best", F.lit(fallback)).alias("predicted")
     return asked.join(best, "row", "left").select("index", "unique_id", "label", predicted)
