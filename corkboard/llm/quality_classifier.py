@@ -7,7 +7,7 @@ worth.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,11 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corkboard.llm.batches import binary_array, buffers, map_chunks, utf8
+from corkboard.llm.batches import binary_array, buffers, list_array, map_chunks, utf8
 from corkboard.llm.logistic import Linear, fit_calibration, fit_logistic, sigmoid
 from corkboard.llm.quality_features import CATEGORY_BUCKETS, content_features, metadata_features
 from corkboard.llm.samples import collect_sample
-from corkboard.operators.ordering import top_per_group
 from corkboard.workspace import materialize, scratch_scope
 
 VIEWS = ("content", "metadata")
@@ -62,7 +61,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Co-train on ``labels`` (doc_id, quality 0 or 1) and all documents that have none.
 
-    At most ``max_labelled`` labelled documents are used. In a round, a view hands over up to
+    At most ``max_labelled`` labelled documents are used. In a round, a view hands over about
     ``growth`` times as many, in the proportions of the labels, from those it gives a calibrated
     probability of at least ``confidence``.
 
@@ -89,9 +88,10 @@ def fit_quality_model(
     quotas = [math.ceil(growth * np.count_nonzero(truth == label)) for label in (False, True)]
     unlabelled = table.where(F.col("label").isNull()).drop("label")
     used, taught = np.empty(0, np.int64), [0, 0]
-    for _ in range(rounds):
+    for seed in range(rounds):
         teachers = [learner.classifier for learner in learners]
-        lessons = _confident_labels(unlabelled, teachers, confidence, quotas, used)
+        lessons = _confident_labels(unlabelled, teachers, confidence, quotas, seed)
+        lessons = lessons.filter(~np.isin(lessons["id"].to_numpy(), used))
         used = np.append(used, lessons["id"].to_numpy())
         for teacher, pupil in ((0, 1), (1, 0)):
             if given := lessons.filter(lessons["teacher"].to_numpy() == teacher):
@@ -155,29 +155,28 @@ def _confident_labels(
     teachers: Sequence[Linear],
     confidence: float,
     quotas: Sequence[int],
-    used: np.ndarray,
+    seed: int,
 ) -> pa.Table:
-    """For each view and label, a quota of the documents that the view is sure of.
+    """For each view and label, about a quota of all the documents that the view is sure of.
 
-    They are drawn by hash: the surest of all would be mostly alike, and teach little.
+    They are drawn by hash, where they lie: the surest would be mostly alike, and teach little.
     """
 
-    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.sort_by("lot")
-            is_new = ~np.isin(batch["id"].to_numpy(), used)
-            for teacher, view in enumerate(VIEWS):
-                good = sigmoid(teachers[teacher](_unpack(batch[view])))
-                for label, chance in ((False, 1 - good), (True, good)):
-                    rows = np.flatnonzero(is_new & (chance >= confidence))[: quotas[label]]
-                    sure = batch.take(rows).append_column("teacher", pa.repeat(teacher, len(rows)))
-                    yield sure.append_column("label", pa.repeat(label, len(rows)))
-
-    drawn = unlabelled.withColumn("lot", F.xxhash64("id"))
-    proposals = drawn.mapInArrow(propose, f"{drawn.schema.toDDL()}, teacher long, label boolean")
-    chosen = top_per_group(proposals, ["teacher", "label"], ["lot"], max(quotas))
-    quota = F.when(F.col("label"), quotas[True]).otherwise(quotas[False])
-    return chosen.where(F.col("place") <= quota).toArrow().sort_by("lot")
+    def judge(*views: pa.Array) -> pa.Array:
+        logits = np.column_stack([teacher(_unpack(view)) for teacher, view in zip(teachers, views)])
+        return list_array(sigmoid(logits).ravel(), np.arange(len(logits) + 1) * len(views))
+
+    sure = (
+        unlabelled.withColumn("good", map_chunks(lambda: judge, "array<double>", *VIEWS))
+        .select("id", *VIEWS, F.posexplode("good").alias("teacher", "good"))
+        .where(F.greatest("good", 1 - F.col("good")) >= confidence)
+        .withColumn("label", F.col("good") > 0.5)
+    )
+    drawn = F.lit(False)
+    for teacher, label, total in sure.groupBy("teacher", "label").count().collect():
+        has_luck = F.pmod(F.xxhash64("id", F.lit(seed)), total) < quotas[label]
+        drawn |= (F.col("teacher") == teacher) & (F.col("label") == label) & has_luck
+    return sure.where(drawn).toArrow().sort_by("id")
 
 
 def _has_words() -> Column:
