@@ -10,6 +10,18 @@ from pyspark.sql import functions as F
 
 # Small enough for the arrays derived from a chunk to stay in the processor's cache.
 CHUNK_SIZE = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches() -> None:
+    """Have Spark hand over about two chunks at a time, unless the session says otherwise.
+
+    Its usual batches of long texts hold hundreds of megabytes per executor outside the heap. Spark
+    has only a session setting for this, which it reads when a query runs.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, str(2 * CHUNK_SIZE))
 
 
 def utf8(text: Column | str) -> Column:
@@ -130,6 +142,7 @@ def map_chunks(
 
     The first column, which is binary or an array, decides the size of the chunks.
     """
+    prefer_small_batches()
     function = once_per_worker(setup)
 
     def apply_to_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from corkboard.llm.batches import bounds_of, chunks, list_array, utf8
+from corkboard.llm.batches import bounds_of, chunks, list_array, prefer_small_batches, utf8
 from corkboard.llm.links import (
     SUMMARY_SCHEMA,
     summarize_cliques,
@@ -57,6 +57,7 @@ def jaccard_join(
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be in (0, 1]")
+    prefer_small_batches()
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text")).toDF("id", "text").dropna()
     heads = materialize(

@@ -26,6 +26,7 @@ from corkboard.llm.batches import (
     list_array,
     list_bounds,
     owners,
+    prefer_small_batches,
     ranges,
     run_bounds,
 )
@@ -59,6 +60,7 @@ def remove_repeated_passages(
     """
     if min_bytes < 8:
         raise ValueError("passages must be at least 8 bytes long")
+    prefer_small_batches()
     texts = docs.select(
         F.col("doc_id").cast("long").alias("id"),
         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),

@@ -34,6 +34,7 @@ from corkboard.llm.batches import (
     chunks,
     list_array,
     once_per_worker,
+    prefer_small_batches,
     run_bounds,
     utf8,
 )
@@ -84,6 +85,7 @@ def write_token_store(
     files = _Files(*open_store(location))
     if files.system.get_file_info(files.root).type != FileType.NotFound:
         raise FileExistsError(location)
+    prefer_small_batches()
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
     serialize = IdSerializer(encoding)
