@@ -1,8 +1,11 @@
 """Near-duplicate embeddings, found through an inverted multi-index.
 
-Every vector is filed in its nearest cell and calls on the cells next to it. How many cells it visits
-is calibrated against brute force until the target recall is met. All who meet in a cell are verified
-by their exact cosine, in tiles, so a crowded cell is shared among many tasks.
+Every vector is filed in its nearest cell and calls on the cells next to it. How many cells it
+visits is calibrated against brute force until the target recall is met. All who meet in a cell are
+verified by their exact cosine, in tiles, so a crowded cell is shared among many tasks.
+
+A mass of near copies would still cost the square of its size. Vectors within half the allowed angle
+of its centre form a *clique*: they link by the triangle inequality, and are counted, not compared.
 """
 
 import math
@@ -14,7 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corkboard.llm.batches import bounds_of, list_array, map_chunks, matrix
-from corkboard.llm.links import SUMMARY_SCHEMA, summarize_links, with_classes, with_representatives
+from corkboard.llm.links import (
+    SUMMARY_SCHEMA,
+    summarize_cliques,
+    summarize_links,
+    with_classes,
+    with_representatives,
+)
 from corkboard.llm.multi_index import MultiIndex, is_caller
 from corkboard.llm.samples import collect_sample
 from corkboard.llm.tiles import map_tiles
@@ -26,6 +35,9 @@ _SAMPLE_ROWS_PER_WORD = 8
 # Recall is measured on this many vectors against all rows, and on this many links of each.
 _PROBES, _LINKS_PER_PROBE = 512, 8
 _BORDERLINE_PAIRS = 4096
+# A clique is worth having if it holds this many of that many sampled vectors.
+_CLIQUE_MEMBERS, _CLIQUE_SAMPLE = 32, 4096
+_NO_CLIQUE = -1
 
 
 def embedding_near_duplicates(
@@ -76,7 +88,8 @@ def embedding_near_duplicates(
         visits = 1
         while (recall := min(index.recall(*pairs, visits) for pairs in trials)) < target_recall:
             visits = math.ceil(visits * 1.2)
-        summaries = _verify_cells(vectors, index, width, visits, threshold, tile_vectors)
+        filed = materialize(_file_vectors(vectors, index, visits, sample, threshold))
+        summaries = _verify_cells(filed, threshold, tile_vectors)
 
     return with_classes(rows.select("id", "representative", "copies"), summaries).select(
         F.col("id").alias("vec_id"),
@@ -87,18 +100,38 @@ def embedding_near_duplicates(
     )
 
 
-def _verify_cells(
-    vectors: DataFrame,
-    index: MultiIndex,
-    width: int,
-    visits: int,
-    threshold: float,
-    tile_vectors: int,
+def _file_vectors(
+    vectors: DataFrame, index: MultiIndex, visits: int, sample: np.ndarray, threshold: float
 ) -> DataFrame:
-    def cells_to_call(lists: pa.Array) -> pa.Array:
-        cells = index.nearest_cells(_unit_rows(lists, width), visits)
+    """Add each vector's ``clique`` and the ``cells`` that it calls on, its own first."""
+    half_angle_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
+    centres = _clique_centres(sample[:_CLIQUE_SAMPLE], half_angle_cosine)
+
+    def place(lists: pa.Array) -> pa.Array:
+        unit = _unit_rows(lists, centres.shape[1])
+        cells = index.nearest_cells(unit, visits)
         calls = is_caller(cells[:, :1], cells)
-        return list_array(cells[calls], bounds_of(calls.sum(axis=1)))
+        within = np.where(unit @ centres.T >= half_angle_cosine, range(len(centres)), _NO_CLIQUE)
+        clique = within.max(axis=1, initial=_NO_CLIQUE).astype(np.int32)
+        called = list_array(cells[calls], bounds_of(calls.sum(axis=1)))
+        return pa.StructArray.from_arrays([clique, called], ["clique", "cells"])
+
+    placed = map_chunks(lambda: place, "clique int, cells array<long>", "vector")
+    return vectors.withColumn("placed", placed).select(*vectors.columns, "placed.*")
+
+
+def _clique_centres(sample: np.ndarray, least_cosine: float) -> np.ndarray:
+    centres = sample[:0]
+    for probe, near in zip(sample, sample[:_PROBES] @ sample.T >= least_cosine):
+        if near.sum() >= _CLIQUE_MEMBERS and not (centres @ probe >= least_cosine).any():
+            middle = sample[near].mean(axis=0)
+            centres = np.vstack([centres, middle / np.linalg.norm(middle)])
+    return centres
+
+
+def _verify_cells(filed: DataFrame, threshold: float, tile_vectors: int) -> DataFrame:
+    """Summaries of all links. In a cell, a visitor meets the members outside its own clique."""
+    width, last_clique = filed.agg(F.max(F.size("vector")), F.max("clique")).first()
 
     def compare(members: pa.RecordBatch, visitors: pa.RecordBatch) -> pa.RecordBatch:
         ours, theirs = (_scaled_rows(side["vector"], width) for side in (members, visitors))
@@ -108,12 +141,16 @@ def _verify_cells(
         linked = (ours @ theirs.T / lengths >= threshold) & (from_elsewhere | in_order)
         return summarize_links(members, visitors, linked)
 
-    filed = materialize(
-        vectors.withColumn("cell", map_chunks(lambda: cells_to_call, "array<long>", "vector"))
-    ).withColumns({"home": F.col("cell")[0], "load": F.lit(1 / tile_vectors)})
-    members = filed.withColumn("cell", F.col("home"))
-    visitors = filed.withColumn("cell", F.explode("cell"))
-    return map_tiles(members, visitors, ["cell"], compare, SUMMARY_SCHEMA)
+    rows = filed.withColumns({"home": F.col("cells")[0], "load": F.lit(1 / tile_vectors)})
+    other_cliques = F.filter(
+        F.sequence(F.lit(_NO_CLIQUE), F.lit(last_clique)),
+        lambda clique: (clique == _NO_CLIQUE) | (clique != F.col("clique")),
+    )
+    members = rows.withColumn("cell", F.col("home")).drop("cells")
+    visitors = rows.withColumn("cell", F.explode("cells")).drop("cells")
+    visitors = visitors.withColumn("clique", F.explode(other_cliques))
+    compared = map_tiles(members, visitors, ["cell", "clique"], compare, SUMMARY_SCHEMA)
+    return compared.union(summarize_cliques(filed.where(F.col("clique") != _NO_CLIQUE), "clique"))
 
 
 def _true_pairs(
