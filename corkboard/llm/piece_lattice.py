@@ -100,7 +100,7 @@ class Segmenter:
         self._automaton = PieceAutomaton(scores)
         self._scores = dict.fromkeys(scores, 0.0) if merges else scores
         self._unknown = min(self._scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        self._may_follow = lru_cache(1 << 17)(MergeOrder(scores).may_follow) if merges else None
+        self._may_follow = lru_cache(1 << 16)(MergeOrder(scores).may_follow) if merges else None
         # For each position in the last text: its best score, that path's last piece, and the state.
         self._text, self._columns = "", [(0.0, "", 0)]
 

@@ -16,6 +16,7 @@ from corkboard.llm.batches import binary_array, buffers
 from corkboard.llm.words import WHITE_SPACE, WordMemo, byte_set, encode_by_word
 
 _WORDS_PER_CALL = 128
+_REMEMBERED_WORDS = 3 << 19
 _SEPARATORS = b" \n.,;:!?#$%&*"
 _PROBE = "It's a test.\n\n  Two   spaces, 12 345 (été)!\nΣ end \n x"
 
@@ -45,7 +46,7 @@ class IdSerializer:
         self._tokenizer = Tokenizer.from_str(encoding.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo(self._encode)
+        self._memo = WordMemo(self._encode, _REMEMBERED_WORDS)
         self._cuts = _cuts_before(encoding.separators)
         highest = max(self._tokenizer.get_vocab_size() - 1, encoding.end_id)
         self.id_type = "<u2" if highest < 1 << 16 else "<u4"

@@ -90,7 +90,7 @@ class WordMemo:
     slot to another is computed again when it next comes up, and a full table starts afresh.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]], capacity: int = 3 << 19):
+    def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]], capacity: int = 3 << 18):
         self._compute = compute
         self._capacity = capacity
         self._clear()
