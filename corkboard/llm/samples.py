@@ -4,6 +4,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corkboard.llm.batches import utf8
+
 
 def collect_sample(rows: DataFrame, size: int, total: int | None = None) -> dict[str, pa.Array]:
     """The columns of at most ``size`` rows, chosen and ordered by a hash of ``id``.
@@ -16,3 +18,15 @@ def collect_sample(rows: DataFrame, size: int, total: int | None = None) -> dict
     thinned = rows.where(F.pmod(lot, max(total, 1)) < 2 * size + 50)
     table = thinned.orderBy(lot).limit(size).toArrow()
     return {name: table[name].combine_chunks() for name in table.column_names}
+
+
+def collect_excerpts(docs: DataFrame, size: int, characters: int) -> pa.Array:
+    """The UTF-8 bytes of a stretch of up to ``characters`` from each of at most ``size`` documents.
+
+    A hash of ``doc_id`` decides where in a longer text the stretch lies, so that a model does not
+    learn from headers alone. A null text is empty, and rows without an id are left out.
+    """
+    places = F.greatest(F.length("text") - characters + 1, F.lit(1))
+    start = F.pmod(F.xxhash64("doc_id", F.lit("excerpt")), places).cast("int") + 1
+    excerpts = docs.select("doc_id", utf8(F.substring("text", start, characters)))
+    return collect_sample(excerpts.toDF("id", "text").dropna(subset="id"), size)["text"]

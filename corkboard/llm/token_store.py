@@ -38,7 +38,7 @@ from corkboard.llm.batches import (
     run_bounds,
     utf8,
 )
-from corkboard.llm.samples import collect_sample
+from corkboard.llm.samples import collect_excerpts
 from corkboard.llm.token_encoding import IdSerializer, TokenEncoding
 from corkboard.sources.object_store import open_store
 
@@ -48,8 +48,6 @@ INDEX_SCHEMA = (
 )
 
 _LEVEL = 3
-# The dictionary serves short documents, so it learns from this much of each sampled text.
-_SAMPLE_CHARACTERS = 2048
 _TOKENS_PER_READ = 1 << 20
 
 
@@ -74,6 +72,7 @@ def write_token_store(
     *,
     shards: int | None = None,
     sample_documents: int = 2000,
+    sample_characters: int = 2048,
     dictionary_bytes: int = 110 << 10,
 ) -> None:
     """Encode every whole text and write a new store at ``location``, which must not exist.
@@ -81,6 +80,9 @@ def write_token_store(
     A null or empty text is just the end id, a row without ``doc_id`` is left out, repeated rows are
     all stored, and other columns are ignored. An empty table gives an empty store. Only compressed
     frames are shuffled, into ``shards`` ranges of ids (default: the shuffle partitions).
+
+    The dictionary serves short documents, so it learns from ``sample_characters`` of each of at
+    most ``sample_documents`` texts.
     """
     files = _Files(*open_store(location))
     if files.system.get_file_info(files.root).type != FileType.NotFound:
@@ -89,7 +91,8 @@ def write_token_store(
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
     serialize = IdSerializer(encoding)
-    dictionary = _train_dictionary(docs, serialize, sample_documents, dictionary_bytes)
+    sample = serialize(collect_excerpts(docs, sample_documents, sample_characters))
+    dictionary = _train_dictionary(sample, dictionary_bytes)
     digest = hashlib.sha256(dictionary).digest()
     files.system.create_dir(f"{files.root}/shards")
     with files.create("dictionary.zdict") as file:
@@ -161,9 +164,7 @@ def read_token_store(
     return index.mapInArrow(fetch, f"doc_id long, start long, n_tokens long, ids {id_type}")
 
 
-def _train_dictionary(docs: DataFrame, serialize: IdSerializer, documents: int, size: int) -> bytes:
-    excerpts = docs.select("doc_id", utf8(F.left("text", F.lit(_SAMPLE_CHARACTERS))))
-    arrays = serialize(collect_sample(excerpts.toDF("id", "text"), documents)["text"])
+def _train_dictionary(arrays: list[bytes], size: int) -> bytes:
     try:
         return zstandard.train_dictionary(size, arrays, k=200, d=6, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
