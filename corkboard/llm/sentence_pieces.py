@@ -4,6 +4,7 @@ The model file supplies the pieces and the normalisation rules. Segmentation is
 ``piece_lattice`` and gives the same ids as the SentencePiece library.
 """
 
+import re
 from array import array
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -32,6 +33,8 @@ from corkboard.llm.piece_lattice import Segmenter
 from corkboard.llm.words import WordMemo, encode_by_word
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
+# What a unigram model scores for a user-defined piece, which outbids any trained one.
+_USER_DEFINED_SCORE = -0.1
 
 
 @dataclass(frozen=True)
@@ -42,6 +45,8 @@ class PieceModel:
     scores: dict[str, float] = field(repr=False)
     byte_ids: dict[int, int] = field(repr=False)
     surfaces: list[bytes] = field(repr=False)
+    # The user-defined pieces of a BPE model, which are cut out before anything is merged.
+    reserved: list[str] = field(repr=False)
     unknown_id: int
     merges: bool
     leading_space: bool
@@ -59,27 +64,35 @@ def load_piece_model(path: str | Path) -> PieceModel:
         raise ValueError(f"{path} is neither a unigram nor a BPE model")
     if training.treat_whitespace_as_suffix:
         raise ValueError(f"{path} ends its words with a space, which is not supported")
-    ids, scores, byte_ids, surfaces = {}, {}, {}, []
+    merges = training.model_type == TrainerSpec.BPE
+    ids, scores, byte_ids, surfaces, reserved = {}, {}, {}, [], []
     for number, entry in enumerate(proto.pieces):
-        if entry.type == kinds.NORMAL:
+        if entry.type in (kinds.NORMAL, kinds.USER_DEFINED):
             piece = entry.piece.replace(SPACE_MARK, " ")
-            ids[piece], scores[piece] = number, entry.score
+            ids[piece] = number
             surfaces.append(piece.encode())
+            if entry.type == kinds.NORMAL:
+                scores[piece] = entry.score
+            elif merges:
+                reserved.append(piece)
+            else:
+                scores[piece] = _USER_DEFINED_SCORE
         elif entry.type == kinds.BYTE:
             surfaces.append(bytes.fromhex(entry.piece[3:5]))
             byte_ids[surfaces[-1][0]] = number
         elif entry.type in (kinds.UNKNOWN, kinds.CONTROL):
             surfaces.append(training.unk_surface.encode() if entry.type == kinds.UNKNOWN else b"")
         else:
-            raise ValueError(f"{path} has user-defined or unused pieces, which are not supported")
+            raise ValueError(f"{path} has unused pieces, which are not supported")
     rewrites = rules.precompiled_charsmap or rules.remove_extra_whitespaces
     return PieceModel(
         ids,
         scores,
         byte_ids,
         surfaces,
+        reserved,
         unknown_id=training.unk_id,
-        merges=training.model_type == TrainerSpec.BPE,
+        merges=merges,
         leading_space=rules.add_dummy_prefix,
         tidy_spaces=rules.remove_extra_whitespaces,
         normalizer=serialized if rewrites else None,
@@ -129,6 +142,8 @@ class _Encoder:
     def __init__(self, model: PieceModel):
         self._model = model
         self._segmenter = Segmenter(model.scores, model.merges)
+        longest_first = sorted(model.reserved, key=len, reverse=True)
+        self._reserved = re.compile(f"({'|'.join(map(re.escape, longest_first))})")
         self._memo = WordMemo(self._encode_words)
         self._rules = model.normalizer and SentencePieceProcessor(model_proto=model.normalizer)
         # Every path has a break between two characters whose bytes are adjacent in no piece. The
@@ -158,9 +173,17 @@ class _Encoder:
         encoded = {word: self._encode_word(word) for word in sorted(words)}
         return [encoded[word] for word in words]
 
+    def _segment(self, word: str) -> list[str]:
+        if not self._model.reserved:
+            return self._segmenter.segment(word)
+        parts = []
+        for place, stretch in enumerate(self._reserved.split(word)):
+            parts += [stretch] if place % 2 else self._segmenter.segment(stretch)
+        return parts
+
     def _encode_word(self, word: bytes) -> bytes:
         model, ids = self._model, array("i")
-        for part in self._segmenter.segment(word.decode()):
+        for part in self._segment(word.decode()):
             if part in model.ids:
                 ids.append(model.ids[part])
             elif model.byte_ids:

@@ -19,7 +19,8 @@ from corkboard.llm.sentence_pieces import (
 from tests.llm.support import ODD_TEXTS, documents, jumbles, plan_of, prose, roughened
 
 TEXTS = [*ODD_TEXTS, prose(1, 30_000), *(f"a{' ' * n}b;\r\n{'=' * n}" for n in range(40))]
-TEXTS += jumbles(3000)
+TEXTS += [*jumbles(3000), "<turn>hello<turn><turn>s <turn <turn>>\n\n\n\nend"]
+USER_PIECES = ("<turn>", "<|endoftext|>", "\n", "\n\n", "\n\n\n", "🙂🙂")
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +28,7 @@ def model():
     return load_piece_model(tokenizer_file(PIECE_MODEL))
 
 
-def altered_model(folder, unigram=False, tidy_spaces=False, byte_pieces=True):
+def altered_model(folder, unigram=False, tidy_spaces=False, byte_pieces=True, user_pieces=False):
     """The public vocabulary under other settings."""
     proto = ModelProto.FromString(tokenizer_file(PIECE_MODEL).read_bytes())
     proto.normalizer_spec.remove_extra_whitespaces = tidy_spaces
@@ -38,12 +39,22 @@ def altered_model(folder, unigram=False, tidy_spaces=False, byte_pieces=True):
     if not byte_pieces:
         proto.trainer_spec.byte_fallback = False
         del proto.pieces[3:259]
+    for piece in USER_PIECES if user_pieces else ():
+        proto.pieces.add(piece=piece, type=ModelProto.SentencePiece.USER_DEFINED)
     (folder / "altered.model").write_bytes(proto.SerializeToString())
     return folder / "altered.model"
 
 
 @pytest.mark.parametrize(
-    "changes", [{}, {"unigram": True}, {"tidy_spaces": True, "byte_pieces": False}], ids=str
+    "changes",
+    [
+        {},
+        {"unigram": True},
+        {"tidy_spaces": True, "byte_pieces": False},
+        {"user_pieces": True},
+        {"user_pieces": True, "unigram": True},
+    ],
+    ids=str,
 )
 def test_ids_and_texts_equal_those_of_the_library(spark, tmp_path, changes):
     path = altered_model(tmp_path, **changes)
