@@ -20,6 +20,7 @@ from corkboard.plans import (
     pin_state,
     recovery,
     reprocessing,
+    takedown,
 )
 from corkboard.queries.catalog import all_queries
 from corkboard.schema import PIN_FIELDS, REQUEST_SCHEMA, SOURCE_ORDER
@@ -90,6 +91,7 @@ _OPTIONS = {
     "--connection": {"type": _json_file, "default": {}, "help": "JSON file of JDBC properties"},
     "--readers": {"type": int, "default": 8, "help": "parallel database connections"},
     "--csv": {"required": True, "help": "folder of CSV files with a header"},
+    "--ids": {"required": True, "help": "Parquet table with the unique_id of each pin to erase"},
     "--rejects": {"required": True, "help": "table for the records that are not published"},
     "--quarantine": {"required": True, "help": "table for the objects that cannot be read"},
     "--output": {"required": True, "help": "folder that the job writes to"},
@@ -209,6 +211,16 @@ def _inventory(spark: SparkSession, args: Namespace) -> DataFrame:
     return recovery.take_inventory(_archive(args).read(spark), args.output, dict(args.option))
 
 
+@_command("erase", *_ARCHIVE, "--ids", "--output", "--save-to")
+def _erase(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy the archive without the listed pins, and report what became of each object."""
+    options = dict(args.option)
+    copy = takedown.WorkingCopy(_archive(args).read(spark))
+    report = copy.erase(spark.read.options(**options).parquet(args.ids))
+    copy.read().write.options(**options).parquet(args.output)
+    return report
+
+
 @_command("restore", *_ARCHIVE, "--topic", "--quarantine", "--pattern")
 def _restore(spark: SparkSession, args: Namespace) -> None:
     """Publish the archived documents to a new topic."""

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corkboard.functions.cleaners import PLACEHOLDERS
 from corkboard.operators.decoding import decode_objects, string_member
 from corkboard.operators.sampling import PREVIEW_ROWS
-from corkboard.plans import archiving, compaction, curation, recovery, schema_inference
+from corkboard.plans import archiving, compaction, curation, recovery, schema_inference, takedown
 from corkboard.queries import sql_parts as sql
 from corkboard.schema import MESSAGE_POSITION, PIN_FIELDS
 from corkboard.sources import dataset
@@ -81,6 +82,13 @@ def inventory_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovery.take_inventory(dataset.objects(spark, data_dir), scratch_folder(spark))
 
 
+def erase_archived_pins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the pins with a broken image from a copy of the archive, and report on each object."""
+    has_broken_image = F.col("image_src") == PLACEHOLDERS["image_src"]
+    listed = dataset.source_table(spark, data_dir).where(has_broken_image)
+    return takedown.WorkingCopy(dataset.objects(spark, data_dir)).erase(listed)
+
+
 def restore_topic_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archived documents to a new topic, oldest first, and read the messages back."""
     folder = scratch_folder(spark)

@@ -56,6 +56,7 @@ SOURCE = "--source @pin_source.parquet"
     ("line", "shown"),
     [
         ("query validate_requests --data-dir @", "malformed"),
+        (f"erase {ARCHIVE} --ids @pin_source.parquet --output @erased", "kept"),
         (f"fetch {SOURCE} --positions 1 9", " b|"),
         (f"curate {ARCHIVE} --quarantine @bad --infer-schema", "Stored"),
         (f"curate-new {ARCHIVE} --output @out", "consumer1.json"),
