@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # Small enough for the arrays derived from a chunk to stay in the processor's cache.
 CHUNK_SIZE = 2 << 20
+# Column functions derive some thirty bytes from each one, and keep models and caches besides.
+_COLUMN_CHUNK_SIZE = CHUNK_SIZE // 4
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -148,8 +150,10 @@ def map_chunks(
     def apply_to_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             arrays = batch.flatten()
-            for rows in chunks(arrays[0]):
+            for rows in chunks(arrays[0], _COLUMN_CHUNK_SIZE):
                 yield function()(*(array[rows] for array in arrays))
+            # Arrow's allocator would hold on to the freed pages for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
     # The mark keeps Spark from copying the call into a filter and so evaluating it twice.
     return F.arrow_udf(apply_to_chunks, return_type).asNondeterministic()(F.struct(*columns))
