@@ -71,7 +71,7 @@ def rule_matches(text: str) -> list[str]:
         ("hex", "([0-9a-f]+)", 32),
     ]
     found = [
-        (match.start(1), place, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, pattern, least) in enumerate(rules)
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= least
