@@ -1,22 +1,31 @@
 """Discovering themes within each category, by spherical k-means over all words.
 
-Pins and theme centres are sparse vectors, held as one row per word. Every step is a join or an
-aggregate by word or by pin, so no task holds a category. A category starts with more themes than it
+A pin is one row with its words, and a theme's centre is one row per word. A category is cut into
+blocks of pins, and each block meets only the centres' rows for its own words, so no task holds a
+category and no pin is shuffled once per word or theme. A category starts with more themes than it
 needs, and themes whose centres turn out alike are merged.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from corkboard.functions.numbers import quotient_up
 from corkboard.learning.features import identified, subject, words_of
+from corkboard.operators.baskets import Baskets
 from corkboard.operators.joins import join_hot_keys
 from corkboard.operators.ordering import top_per_group
 from corkboard.workspace import discard, materialize
 
 # The theme of pins without a single word.
 NO_THEME = 0
+# The pins of a block have about this many words together, which take a task some 50 MB.
+BLOCK_WORDS = 1_000_000
 
 _PIN, _WORD, _THEME = ["subject", "unique_id"], ["subject", "word"], ["subject", "theme"]
+_BLOCK = ["subject", "block"]
 # What is left of a word that is no more frequent in its category than elsewhere.
 _LEAST_CONTRAST = 0.05
 
@@ -27,28 +36,34 @@ def discover_themes(
     rounds: int = 4,
     alike: float = 0.5,
     typical_words: int = 8,
+    block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
     """One row (unique_id, category, theme_no, theme_pins, typical_words) per pin and category.
 
     Categories are trimmed and lower-cased. Themes are numbered from 1 within their category, the
     largest first; two are merged if their cosine is at least ``alike``. Every pin with a word gets
-    a theme, which is described by the heaviest words of its centre.
+    a theme, which is described by the heaviest words of its centre. ``block_words`` only divides
+    the work.
     """
     words = words_of("title", "description", "tag_list")
-    texts = identified(pins).select("unique_id", subject(), words)
-    uses = materialize(texts.select(*_PIN, F.explode_outer("words").alias("word")).distinct())
-    vectors = materialize(_weighted(uses.dropna(subset="word")))
-
-    members = materialize(_seeds(vectors, themes_per_category))
+    rows = materialize(identified(pins).select(subject(), "unique_id", words))
+    texts = _in_blocks(rows, block_words)
+    blank = rows.where(F.size("words") == 0).select(*_PIN).distinct()
+    wordless = materialize(blank.join(texts, _PIN, "left_anti"))
+    discard(rows)
+    vocabulary = materialize(_word_counts(texts, _BLOCK))
+    weights = materialize(_weights(vocabulary))
+
+    members, superseded = _seeds(texts, themes_per_category), []
     for _ in range(rounds):
-        centres = materialize(_centres(vectors, members))
-        superseded, members = members, materialize(_assign(vectors, centres, alike))
-        discard(centres, superseded)
-
-    described = _describe(_centres(vectors, members), members, typical_words)
-    wordless = materialize(
-        uses.where(F.col("word").isNull()).select(*_PIN).join(members, _PIN, "left_anti")
-    )
+        centres = _centres(members, weights)
+        discard(*superseded)
+        members, superseded = _assign(texts, vocabulary, centres, alike), [centres]
+    members = materialize(members)
+    discard(texts, vocabulary, *superseded)
+
+    centres, members = _centres(members, weights), members.drop("words")
+    described = _describe(centres, members, typical_words)
     silent = wordless.groupBy("subject").agg(F.count("*").alias("theme_pins"))
     return (
         join_hot_keys(members, described, _THEME)
@@ -63,9 +78,33 @@ def discover_themes(
     )
 
 
-def _weighted(uses: DataFrame) -> DataFrame:
+def _in_blocks(rows: DataFrame, block_words: int) -> DataFrame:
+    """Stored rows (subject, block, unique_id, words): a pin's distinct words, joined by spaces."""
+    baskets = Baskets.of(rows.select(F.struct(*_PIN), "words"))
+    united = baskets.short
+    if baskets.long is not None:
+        united = united.union(baskets.long.groupBy("basket").agg(F.collect_list("item")))
+    united = united.select("basket.*", "items")
+    blocks = quotient_up(F.sum(F.size("items")), block_words).alias("blocks")
+    block = F.pmod(F.xxhash64("unique_id"), "blocks").alias("block")
+    texts = materialize(
+        join_hot_keys(united, united.groupBy("subject").agg(blocks), "subject").select(
+            "subject", block, "unique_id", F.array_join("items", " ").alias("words")
+        )
+    )
+    discard(baskets.short)
+    return texts
+
+
+def _word_counts(texts: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``count`` of the pins that have each ``word``, within each group."""
+    uses = texts.select(*keys, F.explode(F.split("words", " ")).alias("word"))
+    return uses.groupBy(*keys, "word").count()
+
+
+def _weights(vocabulary: DataFrame) -> DataFrame:
     """Weigh a word by how typical it is of its category, and by how few of its pins have it."""
-    counts = materialize(uses.groupBy(*_WORD).count())
+    counts = materialize(vocabulary.groupBy(*_WORD).agg(F.sum("count").alias("count")))
     total = counts.agg(F.sum("count")).first()[0]
     by_word = counts.groupBy("word").agg(F.sum("count").alias("word_uses"))
     by_subject = counts.groupBy("subject").agg(
@@ -75,31 +114,37 @@ def _weighted(uses: DataFrame) -> DataFrame:
     contrast = F.greatest(F.log2(F.col("count") / (by_chance + 1)), F.lit(_LEAST_CONTRAST))
     weight = contrast * F.log1p(F.col("commonest") / F.col("count"))
     weights = join_hot_keys(join_hot_keys(counts, by_word, "word"), by_subject, "subject")
-    return join_hot_keys(uses, weights.select(*_WORD, weight.alias("weight")), _WORD)
+    return weights.select(*_WORD, weight.alias("weight"))
 
 
-def _seeds(vectors: DataFrame, themes: int) -> DataFrame:
+def _seeds(texts: DataFrame, themes: int) -> DataFrame:
     """Random pins that each begin a theme: in a small category, the root of its size."""
-    pins = vectors.select(*_PIN).distinct()
-    drawn = top_per_group(pins, ["subject"], [F.xxhash64("unique_id"), "unique_id"], themes)
+    drawn = top_per_group(texts, ["subject"], [F.xxhash64("unique_id"), "unique_id"], themes)
     return (
-        drawn.join(pins.groupBy("subject").count(), "subject")
+        drawn.join(texts.groupBy("subject").count(), "subject")
         .where(F.col("place") <= F.sqrt("count"))
-        .select(*_PIN, F.col("place").alias("theme"))
+        .select(*_PIN, "words", F.col("place").alias("theme"))
     )
 
 
-def _centres(vectors: DataFrame, members: DataFrame) -> DataFrame:
-    """Rows (subject, theme, word, share): each theme's sum of vectors, scaled to length 1."""
-    sums = vectors.join(members, _PIN).groupBy(*_THEME, "word").agg(F.sum("weight").alias("sum"))
+def _centres(members: DataFrame, weights: DataFrame) -> DataFrame:
+    """Stored rows (subject, theme, word, weight, share).
+
+    A theme's shares are the sum of its pins' vectors, scaled to length 1.
+    """
+    counts = _word_counts(members, _THEME).join(weights, _WORD)
+    sums = materialize(counts.withColumn("sum", F.col("count") * F.col("weight")))
     lengths = sums.groupBy(*_THEME).agg(F.sqrt(F.sum(F.col("sum") ** 2)).alias("length"))
     share = F.round(F.col("sum") / F.col("length"), 12).alias("share")
-    return join_hot_keys(sums, lengths, _THEME).select(*_THEME, "word", share)
+    scaled = join_hot_keys(sums, lengths, _THEME).select(*_THEME, "word", "weight", share)
+    centres = materialize(scaled)
+    discard(sums)
+    return centres
 
 
-def _assign(vectors: DataFrame, centres: DataFrame, alike: float) -> DataFrame:
+def _assign(texts: DataFrame, vocabulary: DataFrame, centres: DataFrame, alike: float) -> DataFrame:
     """Give each pin the first theme that is like its nearest; without one, its category's first."""
-    others = centres.toDF("subject", "other", "word", "other_share")
+    others = centres.drop("weight").toDF("subject", "other", "word", "other_share")
     merged = (
         centres.join(others, _WORD)
         .where(F.col("other") <= F.col("theme"))
@@ -109,16 +154,32 @@ def _assign(vectors: DataFrame, centres: DataFrame, alike: float) -> DataFrame:
         .groupBy(*_THEME)
         .agg(F.min("other").alias("merged"))
     )
-    distance = F.round(-F.coalesce(F.sum(F.col("weight") * F.col("share")), F.lit(-1.0)), 9)
-    nearest = (
-        vectors.join(centres, _WORD, "left")
-        .groupBy(*_PIN, "theme")
-        .agg(distance.alias("distance"))
-        .groupBy(*_PIN)
-        .agg(F.min(F.struct("distance", "theme"))["theme"].alias("theme"))
+    pull = (F.col("weight") * F.col("share")).alias("pull")
+    pulls = (
+        join_hot_keys(centres, merged, _THEME)
+        .join(vocabulary, _WORD)
+        .select(*_BLOCK, "word", "theme", "merged", pull)
     )
-    theme = F.coalesce("merged", F.lit(1)).alias("theme")
-    return join_hot_keys(nearest, merged, _THEME, "left").select(*_PIN, theme)
+
+    def with_themes(pins: pa.Table, pulls: pa.Table) -> pa.Table:
+        lists = pc.split_pattern(pins["words"].combine_chunks(), " ")
+        owners, uses = lists.value_parent_indices().to_numpy(), lists.flatten().dictionary_encode()
+        word = pc.index_in(pulls["word"], uses.dictionary).to_numpy()
+        theme, merged, pull = (pulls[name].to_numpy() for name in ("theme", "merged", "pull"))
+        best, chosen = np.full(len(pins), -1.0), np.ones(len(pins), np.int32)
+        for number, first in zip(*np.unique(theme, return_index=True), strict=True):
+            centre = np.zeros(len(uses.dictionary))
+            centre[word[theme == number]] = pull[theme == number]
+            product = np.bincount(owners, centre[uses.indices.to_numpy()])
+            nearer = (product > 0) & (product.round(9) > best)
+            best[nearer], chosen[nearer] = product[nearer].round(9), merged[first]
+        return pins.select(["subject", "unique_id", "words"]).append_column("theme", [chosen])
+
+    # A fixed number of tasks, as the compressed size of these rows understates their work.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pins, pulls = (rows.repartition(tasks, *_BLOCK).groupBy(*_BLOCK) for rows in (texts, pulls))
+    schema = "subject string, unique_id string, words string, theme int"
+    return pins.cogroup(pulls).applyInArrow(with_themes, schema)
 
 
 def _describe(centres: DataFrame, members: DataFrame, words: int) -> DataFrame:

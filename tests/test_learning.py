@@ -12,6 +12,7 @@ from corkboard.learning.downloads import predict_failures
 from corkboard.learning.tag_suggestions import suggest
 from corkboard.learning.themes import NO_THEME, discover_themes
 from corkboard.queries import models
+from corkboard.workspace import materialize
 from tests import brute_force, odd_rows
 from tests.support import bag, frame, pin, write_data_folder
 
@@ -129,6 +130,34 @@ def test_planted_themes_are_recovered(spark):
         assert sorted(words.split(", ")) == [f"{theme}{k}" for k in range(8)]
 
 
+def wordy_pins(count: int, words: int) -> list[dict]:
+    chance = random.Random(7)
+    titles = (" ".join(f"w{k}" for k in chance.sample(range(50), words)) for _ in range(count))
+    blank = {"description": None, "tag_list": None}
+    return [pin(unique_id=f"id{n}", title=title, **blank) for n, title in enumerate(titles)]
+
+
+def test_themes_store_no_row_per_pin_and_word(spark, monkeypatch):
+    sizes = []
+
+    def counted(rows):
+        table = materialize(rows)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr("corkboard.learning.themes.materialize", counted)
+    assert discover_themes(frame(spark, wordy_pins(1_000, 30)), rounds=1).count() == 1_000
+    assert max(sizes) <= 1_000
+
+
+def test_themes_do_not_depend_on_the_blocks(spark):
+    giant = pin(unique_id="id0", title=" ".join(f"w{k}" for k in range(400)))
+    pins = frame(spark, [*wordy_pins(200, 4), giant])
+    whole = bag(discover_themes(pins, rounds=2))
+    assert len(whole) == 200 and len({row[2] for row in whole}) > 1
+    assert bag(discover_themes(pins, rounds=2, block_words=10)) == whole
+
+
 def test_every_pin_with_a_word_gets_a_described_theme(spark, source):
     folder, rows = source
     result = models.discover_pin_themes(spark, folder).collect()
