@@ -156,6 +156,29 @@ def test_a_mass_of_copies_behind_the_fronts_is_not_compared_pairwise(spark):
     assert bag(result.groupBy("similarity").count()) == bag([(1.0, 5 * len(rows))])
 
 
+def test_pairs_that_only_meet_by_common_items_are_not_shuffled(spark, monkeypatch):
+    chance, shuffled = random.Random(4), []
+    sets = {f"s{n}": {f"w{k}" for k in chance.sample(range(40), 6 + n % 6)} for n in range(1_000)}
+    rows = [(name, sorted(items)) for name, items in sets.items()]
+    with_overlap = PrefixIndex._with_overlap
+
+    def counted(index, pairs):
+        shuffled.append(pairs.count())
+        return with_overlap(index, pairs)
+
+    monkeypatch.setattr(PrefixIndex, "_with_overlap", counted)
+    baskets = Baskets.of(spark.createDataFrame(rows, SET_SCHEMA))
+    result = similar_baskets(baskets, Fraction(1, 2), 5, 3).collect()
+    assert result and sum(shuffled) < 5 * len(sets)
+    assert all(len(sets[a] & sets[b]) / len(sets[a] | sets[b]) == s >= 0.5 for a, b, s in result)
+
+
+def test_groups_too_large_for_a_task_give_the_same_partners(baskets):
+    in_tasks = similar_baskets(baskets, Fraction(1, 2), 5, 3)
+    mixed = similar_baskets(baskets, Fraction(1, 2), 5, 3, group_limit=300)
+    assert bag(mixed) == bag(in_tasks)
+
+
 def test_related_pins(spark, odd_data, odd_tables):
     pins = brute_force.tags_by_pin(odd_tables["pin_source"])
     assert_similar(related_pins(spark, odd_data), pins, Fraction(1, 2), 5, 3)
