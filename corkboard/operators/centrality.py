@@ -16,7 +16,7 @@ from corkboard.operators.cooccurrence import neighbour_counts, pairs_in_short_ba
 from corkboard.operators.joins import join_hot_keys
 from corkboard.workspace import discard, materialize
 
-# A node's state is three numbers, so this many make a broadcast of about 100 MB.
+# A node's state is three numbers, so this many make broadcasts of about 100 MB in all.
 BROADCAST_NODES = 2_000_000
 _STEPS_PER_CHECK = 5
 
@@ -30,6 +30,7 @@ def rank_items(
     """One row (item, neighbours, score) per item that has a neighbour.
 
     It iterates until the residual proves every score's relative error to be within ``tolerance``.
+    All steps together broadcast at most ``broadcast_nodes`` states; further steps join by shuffle.
     """
     if not (0 < damping < 1 and 0 < tolerance < 1):
         raise ValueError("damping and tolerance must lie between 0 and 1")
@@ -53,9 +54,11 @@ def rank_items(
     state = nodes.select("id", (base + least_share).alias("share"))
     state = state.withColumns({"previous": F.col("share"), "estimate": F.col("share")})
     settled, superseded = item_count == 0, []
+    states_sent = 0
     while not settled:
         for _ in range(_STEPS_PER_CHECK):
-            state = _advance(terms, state, next(momenta), node_count <= broadcast_nodes)
+            states_sent += node_count
+            state = _advance(terms, state, next(momenta), states_sent <= broadcast_nodes)
         state = materialize(state)
         discard(*superseded)
         superseded = [state]
@@ -120,7 +123,8 @@ def _advance(terms: DataFrame, state: DataFrame, momentum: float, broadcast: boo
     if broadcast:
         flows = terms.join(F.broadcast(shares), "id")
     else:
-        flows = join_hot_keys(terms, shares, "id")
+        # The hint spares sorting the terms, and keeps Spark from broadcasting of its own accord.
+        flows = join_hot_keys(terms, shares.hint("shuffle_hash"), "id")
 
     def own(name: str) -> Column:
         return F.max(F.when(F.col("factor").isNull(), F.col(name)))

@@ -9,6 +9,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from corkboard.operators import centrality
 from corkboard.operators.baskets import Baskets
 from corkboard.operators.centrality import rank_items
 from corkboard.operators.components import connected_components
@@ -16,6 +17,7 @@ from corkboard.operators.cooccurrence import frequent_pairs, neighbour_counts
 from corkboard.operators.prefix_index import PrefixIndex
 from corkboard.operators.similarity import similar_baskets
 from corkboard.queries.tags import related_pins, repin_groups, tag_rank
+from corkboard.workspace import materialize
 from tests import brute_force
 from tests.support import bag, final_plan
 
@@ -87,6 +89,22 @@ def test_ranks_with_long_baskets(baskets, broadcast_nodes):
     assert_ranks(rank_items(baskets, broadcast_nodes=broadcast_nodes), SETS)
 
 
+def test_all_steps_of_a_ranking_share_one_broadcast_budget(spark, monkeypatch):
+    sets = {f"s{n}": {f"w{n}", f"w{n + 1}"} for n in range(9)}
+    rows = [(name, sorted(items)) for name, items in sets.items()]
+    plans = []
+
+    def recorded(rows):
+        if "share" in rows.columns:
+            plans.append(final_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(centrality, "materialize", recorded)
+    chain = Baskets.of(spark.createDataFrame(rows, SET_SCHEMA))
+    assert_ranks(rank_items(chain, broadcast_nodes=25), sets)
+    assert "".join(plans).count("BroadcastHashJoin") == 2
+
+
 def test_tag_rank(spark, odd_data, odd_tables):
     assert_ranks(tag_rank(spark, odd_data), brute_force.tags_by_pin(odd_tables["pin_source"]))
 
