@@ -16,6 +16,9 @@ from corkboard.streaming.runner import StreamJob, start_stream
 from corkboard.workspace import materialize
 
 _CHANGE_COLUMNS = (*MESSAGE_POSITION, "element_no", "unique_id")
+# Narrowing the source to a micro-batch moves each posted pin about four more times, so it pays
+# only if the source has more than that many rows per record.
+_NARROWING_COST = 4
 
 
 def start_change_detection(
@@ -27,32 +30,53 @@ def start_change_detection(
     to fingerprints when the job starts, so a restart picks up its changes.
     """
     content = fingerprint(PIN_FIELDS).alias("content")
-    known = materialize(source.select("unique_id", content))
+    known = materialize(source.select("unique_id", content).where(F.col("unique_id").isNotNull()))
+    known_rows = known.count()
     records = decode_postings(messages).select(*_CHANGE_COLUMNS, content)
     schema = records.select(*_CHANGE_COLUMNS, F.lit("").alias("change_kind")).schema
     table = BatchTable(messages.sparkSession, location, schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.append(_changes(materialize(batch), known), batch_id)
+        arrivals = materialize(batch)
+        is_small = arrivals.count() * _NARROWING_COST < known_rows
+        versions = _narrowed_to(arrivals, known) if is_small else known
+        table.append(_changes(arrivals, versions), batch_id)
 
     return StreamJob(start_stream(records, write, location, follow), table.read)
 
 
-def _changes(records: DataFrame, known: DataFrame) -> DataFrame:
-    """The source is first narrowed to the pins in the micro-batch. Spark broadcasts a small batch
-    for that, where a stream-static anti join would shuffle the whole source every time.
+def _narrowed_to(records: DataFrame, known: DataFrame) -> DataFrame:
+    """The source rows of the pins in ``records``. Spark broadcasts a small batch for this, which
+    spares a shuffle of the whole source every time.
     """
     posted = records.select("unique_id").distinct()
-    versions = materialize(join_hot_keys(known, posted, "unique_id", "left_semi"))
-    changed = join_hot_keys(records, versions.select("content").distinct(), "content", "left_anti")
-    pins = versions.select("unique_id", F.lit("changed").alias("change_kind")).distinct()
+    return materialize(join_hot_keys(known, posted, "unique_id", "left_semi"))
+
+
+def _changes(records: DataFrame, known: DataFrame) -> DataFrame:
+    """A fingerprint covers the id, so ids are looked up only for the records that differ."""
+    # Stored, so that Spark knows its size and shuffles no records if few of them differ.
+    unseen = materialize(_unknown_values(records, known, "content"))
+    changed = materialize(records.join(unseen, "content", "left_semi").select(*_CHANGE_COLUMNS))
+    new_pins = _unknown_values(changed, known, "unique_id").withColumn("change_kind", F.lit("new"))
     return (
-        join_hot_keys(changed, pins, "unique_id", "left")
-        .fillna({"change_kind": "new"})
+        join_hot_keys(changed, new_pins, "unique_id", "left")
+        .fillna({"change_kind": "changed"})
         .select(*_CHANGE_COLUMNS, "change_kind")
     )
 
 
+def _unknown_values(records: DataFrame, known: DataFrame, column: str) -> DataFrame:
+    """The distinct values of ``column`` that ``records`` has and ``known`` lacks.
+
+    Unlike an anti join, the aggregate folds the repeats of both sides before its one shuffle.
+    """
+    posted = records.select(column, F.lit(False).alias("is_known"))
+    both = posted.union(known.select(column, F.lit(True)))
+    values = both.groupBy(column).agg(F.bool_or("is_known").alias("is_known"))
+    return values.where(~F.col("is_known")).select(column)
+
+
 def start_delivery_check(
     requests: DataFrame,
     messages: DataFrame,

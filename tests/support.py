@@ -125,3 +125,21 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan that Spark ends up with after running ``result``."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """The number of rows that all shuffles together write when ``result`` is run."""
+
+    def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        children = node.children()
+        below = sum(written(children.apply(place)) for place in range(children.size()))
+        if node.nodeName() != "Exchange":
+            return below
+        return below + node.metrics().apply("shuffleRecordsWritten").value()
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan())

@@ -13,9 +13,20 @@ from corkboard.queries.ingest import INGEST_REQUESTS_SQL
 from corkboard.schema import MESSAGE_SCHEMA, PIN_FIELDS
 from corkboard.sources import dataset
 from corkboard.sources.folders import Folder
+from corkboard.sources.outputs import BatchTable
 from corkboard.sources.topic import FolderTopic
 from corkboard.streaming import aggregates, feed, matching
-from tests.support import TABLE_SCHEMAS, assert_equals_sql, bag, body, message, write_rows
+from tests.support import (
+    TABLE_SCHEMAS,
+    assert_equals_sql,
+    bag,
+    body,
+    message,
+    shuffled_rows,
+    source_row,
+    write_data_folder,
+    write_rows,
+)
 
 TOPIC_JOBS = {
     feed.start_cleaning: streams.STREAM_CLEAN_PINS_SQL,
@@ -119,6 +130,59 @@ def test_change_detection(spark, arrivals, odd_data):
     assert_equals_sql(result, streams.STREAM_SOURCE_CHANGES_SQL, odd_data)
 
 
+@pytest.mark.parametrize("unposted", [0, 500], ids=["backlog", "small_batch"])
+def test_change_detection_with_nulls_and_repeats(spark, tmp_path, unposted):
+    source = [
+        *[source_row(unique_id="a")] * 2,
+        source_row(unique_id="a", title=None),
+        source_row(unique_id=""),
+        source_row(unique_id=None),
+        *(source_row(unique_id=f"unposted-{number}") for number in range(unposted)),
+    ]
+    payloads = [
+        body(unique_id="a"),
+        body(unique_id="a", without="title"),
+        *[body(unique_id="a", title="")] * 2,
+        f"[{body(unique_id='b')}, null, {body(unique_id='b')}, {body(unique_id='')}]",
+        body(unique_id="", index=2),
+        body(unique_id=None, index=2),
+        None,
+    ]
+    messages = [message(offset, payload) for offset, payload in enumerate(payloads)]
+    data = write_data_folder(tmp_path, pin_source=source, pin_messages=messages)
+    assert sorted(streams.stream_source_changes(spark, data).collect()) == [
+        (0, 2, 0, "a", "changed"),
+        (0, 3, 0, "a", "changed"),
+        (0, 4, 0, "b", "new"),
+        (0, 4, 2, "b", "new"),
+        (0, 5, 0, "", "changed"),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("posted", "broadcast_limit", "most_shuffled"),
+    [(1_000, "-1", 4_100), (10, "10m", 100)],
+    ids=["backlog", "small_batch"],
+)
+def test_change_detection_shuffles_in_proportion_to_the_batch(
+    spark, tmp_path, configure, monkeypatch, posted, broadcast_limit, most_shuffled
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    source = [source_row(unique_id=f"pin-{number}") for number in range(1, 1_001)]
+    messages = [message(number, body(unique_id=f"pin-{number}")) for number in range(posted)]
+    data = write_data_folder(tmp_path, pin_source=source, pin_messages=messages)
+    materialize, append, shuffled = matching.materialize, BatchTable.append, []
+
+    def measured(rows):
+        shuffled.append(shuffled_rows(rows))
+        return rows
+
+    monkeypatch.setattr(matching, "materialize", lambda rows: materialize(measured(rows)))
+    monkeypatch.setattr(BatchTable, "append", lambda to, rows, no: append(to, measured(rows), no))
+    assert streams.stream_source_changes(spark, data).collect() == [(0, 0, 0, "pin-0", "new")]
+    assert posted <= sum(shuffled) <= most_shuffled
+
+
 @pytest.mark.parametrize("fatal_write", [1, 3], ids=["after_postings", "after_all_tables"])
 def test_delivery_check(arrivals, odd_data, fatal_write):
     def start():
