top_tags_per_category: split tag lists after the shuffle

Symptom: top_tags_per_category wrote and read 168 MB of shuffle for a source table of 53 MB.
Evidence: Tags were exploded before the distinct count, so 0.55 million rows became 2.95 million shuffled rows (158 MB), each carrying its pin's id and category.
Fix: Shuffle each row once by pin, unite the pin's tags there and count plainly; a first count by hash bucket finds pins with over 256 rows, which are still spread by tag.
Effect: at 1 GB of input CPU 246 -> 204 s, shuffle 1.82 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.34 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 436 -> 126 MB; at 6 GB of input CPU 894 -> 593 s, shuffle 10.94 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 2.05 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 772 -> 185 MB; with hot keys, at 1 GB of input CPU 258 -> 206 s, shuffle 1.82 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.34 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 436 -> 126 MB.

@@ -1,6 +1,6 @@
 """Tag tables and reports. A pin has the tags of all its rows together."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corkboard.functions.text import split_tags
@@ -8,6 +8,7 @@ from corkboard.operators.baskets import Baskets
 from corkboard.operators.centrality import rank_items
 from corkboard.operators.cooccurrence import frequent_pairs
 from corkboard.operators.decoding import decode_postings
+from corkboard.operators.hot_keys import split_hot_keys
 from corkboard.operators.ordering import top_per_group
 
 
@@ -43,14 +44,8 @@ def store_tag_index(pins: DataFrame, location: str) -> DataFrame:
 
 def most_used(pins: DataFrame, places: int = 10) -> DataFrame:
     """Each category's most used tags, with the share of its pins that carry them."""
-    # Every pin also gets a null tag. That counts the category's pins and always ranks first.
-    tags = F.explode(F.array_append(split_tags(F.col("tag_list")), None)).alias("tag")
-    counts = (
-        _named(pins)
-        .select("category", "unique_id", tags)
-        .groupBy("category", "tag")
-        .agg(F.count_distinct("unique_id").alias("pins"))
-    )
+    # The null tag counts the category's pins and always ranks first.
+    counts = _tag_uses(pins).groupBy("category", "tag").agg(F.count("*").alias("pins"))
     ranked = top_per_group(counts, ["category"], [F.desc("pins"), "tag"], places + 1)
     share = F.col("pins") / F.max("pins").over(Window.partitionBy("category"))
     return ranked.select(
@@ -58,6 +53,31 @@ def most_used(pins: DataFrame, places: int = 10) -> DataFrame:
     ).where(F.col("tag").isNotNull())
 
 
+def _tag_uses(pins: DataFrame) -> DataFrame:
+    """A row (category, tag) for each distinct tag of a pin in a category, and one with a null tag.
+
+    Tag lists are shuffled whole and split afterwards, so an id travels once per row and not once
+    per tag. Only a pin with very many rows is split first, which spreads it over the tasks.
+    """
+
+    def each_and_null(tags: Column) -> Column:
+        return F.explode(F.array_append(tags, None)).alias("tag")
+
+    ordinary, hot = split_hot_keys(_named(pins), "unique_id", pins.count())
+    # A window sorts the rows once. A grouped collect_set sorts on both sides of the shuffle.
+    of_pin = Window.partitionBy("unique_id", "category").orderBy("tag_list")
+    whole_pin = of_pin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gathered = ordinary.select(
+        "category",
+        F.row_number().over(of_pin).alias("row_no"),
+        F.collect_set("tag_list").over(whole_pin).alias("tag_lists"),
+    ).where(F.col("row_no") == 1)
+    united = F.array_distinct(F.flatten(F.transform("tag_lists", split_tags)))
+    spread = hot.select("category", "unique_id", each_and_null(split_tags(F.col("tag_list"))))
+    hot_uses = spread.distinct().drop("unique_id")
+    return gathered.select("category", each_and_null(united)).unionByName(hot_uses)
+
+
 def fastest_rising(messages: DataFrame, places: int = 20) -> DataFrame:
     """Each day's tags with the greatest gain in distinct posted pins over the day before."""
     daily = (

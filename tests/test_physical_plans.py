@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from corkboard.operators.joins import join_hot_keys
 from corkboard.queries.catalog import all_queries
-from tests.support import final_plan
+from tests.support import final_plan, shuffled_rows, source_row, write_data_folder
 
 QUERIES = all_queries()
 
@@ -55,6 +55,13 @@ def test_top_lists_are_cut_before_the_shuffle(spark, odd_data, name):
     assert any("WindowGroupLimit" in line and "Partial" in line for line in operators)
 
 
+@pytest.mark.parametrize("name", ["top_tags_per_category"])
+def test_counting_distinct_pins_shuffles_each_row_once(spark, tmp_path, name):
+    source = [source_row(unique_id=f"pin-{number}") for number in range(1_000)]
+    data = write_data_folder(tmp_path, pin_source=source)
+    assert len(source) <= shuffled_rows(QUERIES[name](spark, data)) < 1.1 * len(source)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, configure, how):
     configure(
