category_media_summary: shuffle pin ids once for all grains

Symptom: category_media_summary wrote and read 91 MB of shuffle for a source table of 53 MB.
Evidence: The distinct count inside the rollup sent each id once per grain, together with the buffers of all other measures: 0.55 million rows became 1.64 million shuffled rows (90 MB).
Fix: Shuffle id, category and media type once, flag each pin's first row at every grain, and let the rollup count the flags; pins with very many rows lose their repeats first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 149 -> 157 s, shuffle 0.97 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.26 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 302 -> 118 MB; at 6 GB of input CPU 469 -> 299 s, shuffle 5.82 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.55 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 537 -> 202 MB; with hot keys, at 1 GB of input CPU 158 -> 144 s, shuffle 0.95 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.26 GB, longest task 7 -> 2 s, peak JVM execution memory of a task 302 -> 118 MB.

@@ -1,11 +1,12 @@
 """Reports on the pins themselves: categories, followers, downloads and postings."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corkboard.functions.text import is_web_address
 from corkboard.operators.cleaning import clean, cleaned
 from corkboard.operators.decoding import decode_postings
+from corkboard.operators.hot_keys import split_hot_keys
 from corkboard.operators.ordering import top_per_group
 from corkboard.operators.quantiles import exact_percentiles
 from corkboard.schema import RECORD_ORDER
@@ -19,18 +20,24 @@ def summarize_categories(pins: DataFrame) -> DataFrame:
         .when(F.grouping(media) == 1, "category")
         .otherwise("media")
     )
+    distinct_pins = (
+        F.when(grain == "all", F.count_if("first_of_all"))
+        .when(grain == "category", F.count_if("first_in_category"))
+        .otherwise(F.count_if("first_in_media"))
+    )
     # One row that does not count gives even an empty table its grand total.
     nothing = pins.sparkSession.range(1, numPartitions=1).select(F.lit(False).alias("counts"))
     return (
         clean(pins)
         .withColumn("counts", F.lit(True))
         .unionByName(nothing, allowMissingColumns=True)
+        .unionByName(_first_rows_of_pins(pins), allowMissingColumns=True)
         .rollup(category, media)
         .agg(
             grain.alias("grain"),
             F.struct(
                 F.count_if("counts").alias("row_count"),
-                F.count_distinct("unique_id").alias("pins"),
+                distinct_pins.alias("pins"),
                 F.avg(F.col("downloaded").cast("int")).alias("download_rate"),
                 F.avg("follower_count").alias("mean_followers"),
                 F.max("follower_count").alias("max_followers"),
@@ -41,6 +48,35 @@ def summarize_categories(pins: DataFrame) -> DataFrame:
     )
 
 
+def _first_rows_of_pins(pins: DataFrame) -> DataFrame:
+    """Flag each pin's first row of all, in each category, and in each media type of a category.
+
+    Counting the flags counts distinct pins with one shuffle of the ids. A distinct count in a
+    rollup shuffles them once per grain.
+    """
+    named = pins.where(F.col("unique_id").isNotNull())
+    groups = named.select("unique_id", "category", "is_image_or_video")
+    ordinary, hot = split_hot_keys(groups, "unique_id", pins.count())
+    of_pin = Window.partitionBy("unique_id").orderBy("category", "is_image_or_video")
+
+    def changes(name: str) -> Column:
+        return ~F.col(name).eqNullSafe(F.lag(name).over(of_pin))
+
+    # Without its repeats, even a hot pin has fewer rows than the report.
+    compared = ordinary.union(hot.distinct()).select(
+        "category",
+        "is_image_or_video",
+        (F.row_number().over(of_pin) == 1).alias("first_of_all"),
+        changes("category").alias("other_category"),
+        changes("is_image_or_video").alias("other_media"),
+    )
+    return (
+        compared.withColumn("first_in_category", F.col("first_of_all") | F.col("other_category"))
+        .withColumn("first_in_media", F.col("first_in_category") | F.col("other_media"))
+        .drop("other_category", "other_media")
+    )
+
+
 def most_followed(pins: DataFrame, places: int = 10) -> DataFrame:
     """Each category's pins with the most followers; a pin counts with its highest count there."""
     best = (

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from corkboard.operators.hot_keys import ORDINARY_LIMIT, split_hot_keys
-from corkboard.queries import tags
+from corkboard.queries import audience, tags
 from tests.brute_force import NO_TAGS
 from tests.support import assert_equals_sql, bag, frame, pin, source_row, write_data_folder
 
@@ -54,3 +54,8 @@ def conflicting_pins(request, tmp_path_factory) -> str:
 def test_top_tags_count_a_pin_once_per_category_and_tag(spark, conflicting_pins):
     result = tags.top_tags_per_category(spark, conflicting_pins)
     assert_equals_sql(result, tags.TOP_TAGS_PER_CATEGORY_SQL, conflicting_pins)
+
+
+def test_the_summary_counts_a_pin_once_at_each_grain(spark, conflicting_pins):
+    result = audience.category_media_summary(spark, conflicting_pins)
+    assert_equals_sql(result, audience.CATEGORY_MEDIA_SUMMARY_SQL, conflicting_pins)

@@ -55,7 +55,7 @@ def test_top_lists_are_cut_before_the_shuffle(spark, odd_data, name):
     assert any("WindowGroupLimit" in line and "Partial" in line for line in operators)
 
 
-@pytest.mark.parametrize("name", ["top_tags_per_category"])
+@pytest.mark.parametrize("name", ["top_tags_per_category", "category_media_summary"])
 def test_counting_distinct_pins_shuffles_each_row_once(spark, tmp_path, name):
     source = [source_row(unique_id=f"pin-{number}") for number in range(1_000)]
     data = write_data_folder(tmp_path, pin_source=source)
